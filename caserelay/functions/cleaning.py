@@ -7,10 +7,12 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caserelay.functions.quoting import name_sql
+
 
 def is_yes(column: str) -> Column:
     """True for exactly ``yes``. Any other spelling is false, and so is null."""
-    return F.col(column).eqNullSafe("yes")
+    return F.expr(f"{name_sql(column)} <=> 'yes'")
 
 
 def with_yes_flags(rows: DataFrame, flags: Iterable[str]) -> DataFrame:

@@ -6,7 +6,7 @@ time zone, which moves it when the clocks change. Nothing here does.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 # What the source stores when an incident's date is not known.
 PLACEHOLDER_DATE = date(1970, 1, 1)
 
+_EPOCH = datetime(1970, 1, 1)
+
 
 def parse_cursor(value: str | datetime) -> datetime:
     """Read a cursor as a zoneless UTC time, or raise ``ValueError`` if it is not a time."""
@@ -41,6 +43,16 @@ def whole_seconds(earlier: Column, later: Column) -> Column:
     return F.floor((later - earlier).cast("decimal(18,6)")).cast("bigint")
 
 
+def epoch_micros(at: Column) -> Column:
+    """A stamp as microseconds since 1970."""
+    return ((at - stamp(_EPOCH)).cast("decimal(18,6)") * 1_000_000).cast("bigint")
+
+
+def from_epoch_micros(micros: float) -> datetime:
+    """The stamp so many microseconds after 1970. A double is exact up to the year 2255."""
+    return _EPOCH + min(timedelta(microseconds=int(micros)), datetime.max - _EPOCH)
+
+
 def hour_start(column: str) -> Column:
     """The start of a stamp's clock hour."""
     midnight = F.col(column).cast("date").cast("timestamp_ntz")

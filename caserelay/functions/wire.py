@@ -7,6 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from caserelay.functions.quoting import row_of
+
 # The wire format: nulls are explicit; times are UTC cut to milliseconds; dates are midnight.
 WIRE_OPTIONS = {
     "ignoreNullFields": "false",
@@ -17,4 +19,4 @@ WIRE_OPTIONS = {
 
 def wire_json(fields: Iterable[str]) -> Column:
     """The named columns as one line of JSON, nested values included."""
-    return F.to_json(F.struct(*fields), WIRE_OPTIONS)
+    return F.to_json(row_of(fields), WIRE_OPTIONS)

@@ -1,4 +1,4 @@
-"""Joins that hold up when one key has a large share of the rows."""
+"""Joins and aggregates that hold up when one key has a large share of the rows."""
 
 from __future__ import annotations
 
@@ -6,20 +6,33 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from caserelay.session import shuffle_partitions
 
 BROADCAST_KEYS = 1_000_000
 HOT_KEY_ROWS = 5_000
+SHARDS = 256
 TRACKED_KEYS = 1_000
 
 
-def few_keys(rows: DataFrame, keys: Sequence[str], most: int = BROADCAST_KEYS) -> DataFrame | None:
-    """The keys of the rows, marked for broadcast; ``None`` if there are too many for that."""
+def few_keys(rows: DataFrame, keys: Sequence[str], count: int | None = None) -> DataFrame | None:
+    """The keys of the rows, marked for broadcast; ``None`` if there are too many for that.
+
+    The rows are counted unless the caller already knows their ``count``.
+    """
     selected = rows.select(*keys)
-    return F.broadcast(selected) if selected.count() <= most else None
+    count = selected.count() if count is None else count
+    return F.broadcast(selected) if count <= BROADCAST_KEYS else None
+
+
+def in_shards(rows: DataFrame, *keys: str) -> GroupedData:
+    """Groups for the first step of an aggregate with few groups and a large, mergeable state.
+
+    Aggregated in one step, every task's sketch would be merged by a single last task.
+    """
+    return rows.withColumn("_shard", F.spark_partition_id() % SHARDS).groupBy("_shard", *keys)
 
 
 @dataclass(frozen=True)

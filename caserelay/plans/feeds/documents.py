@@ -45,7 +45,10 @@ def case_documents(cases: Cases) -> DataFrame:
 
 def codes_as_entered(cases: Cases) -> DataFrame:
     """Each report's nature and status ids with the nulls, zeros and repeats that they have."""
-    return cases.reports.join(tally_codes(cases), "id", "left").select(
+    natures = tally_codes(cases.natures, "nature_of_violence_id", "natures")
+    statuses = tally_codes(cases.statuses, "survivor_status_id", "statuses")
+    tallied = cases.reports.join(natures, "id", "left").join(statuses, "id", "left")
+    return tallied.select(
         "id",
         repeat_codes(or_one_null("natures")).alias("nature_ids"),
         repeat_codes(or_one_null("statuses")).alias("status_ids"),

@@ -6,6 +6,7 @@ the stacked ``lookup_entries`` otherwise, which is scanned once for all of them.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from datetime import datetime
 
@@ -20,13 +21,14 @@ from caserelay.bundle import (
     LOOKUP_FIELDS,
     LookupFields,
 )
-from caserelay.functions.times import stamp
+from caserelay.functions.quoting import name_sql, text_sql
+from caserelay.functions.times import stamp_sql
 from caserelay.functions.wire import wire_json
 from caserelay.operators.changes import changed_since, stack
 from caserelay.operators.nesting import nest_children
 from caserelay.schema import GEOGRAPHY_CAP, LOOKUP_CAP, META_START, TABLE_SCHEMAS
 from caserelay.session import session_settings
-from caserelay.sources.tables import FolderSource, SourceError, read_tables, require_columns
+from caserelay.sources.tables import FolderSource, read_tables, require_columns
 from caserelay.storage.scratch import materialize
 
 Tables = Mapping[str, DataFrame]
@@ -34,6 +36,8 @@ Cursors = Mapping[str, datetime]
 
 START_CURSORS: Cursors = dict.fromkeys(BUNDLE_KEYS, META_START)
 
+_GEOGRAPHY = ("counties", "sub_counties")
+
 # The order in which the columns of all lookups are shown side by side.
 LOOKUP_COLUMNS = (
     "table_name",
@@ -55,20 +59,29 @@ LOOKUP_COLUMNS = (
 )
 
 
+def check_metadata(tables: Tables, fields: LookupFields = LOOKUP_FIELDS) -> None:
+    """Raise ``SourceError`` unless the geography and every configured lookup column exist."""
+    for name in _GEOGRAPHY:
+        require_columns(name, tables.get(name), TABLE_SCHEMAS[name].names)
+    _check_lookups(tables, fields)
+
+
+def _check_lookups(tables: Tables, fields: LookupFields) -> None:
+    for name, columns in fields.items():
+        require_columns(name, tables.get(name, tables.get("lookup_entries")), columns)
+
+
 def exported_sub_counties(sub_counties: DataFrame) -> DataFrame:
     """Sub-counties as the receiver knows them, with ``subcounty`` called ``name``."""
-    columns = TABLE_SCHEMAS["sub_counties"].names
-    require_columns("sub_counties", sub_counties, columns)
-    return sub_counties.select(*columns).withColumnRenamed("subcounty", "name")
+    exported = sub_counties.selectExpr(*TABLE_SCHEMAS["sub_counties"].names)
+    return exported.withColumnRenamed("subcounty", "name")
 
 
 def nest_geography(counties: DataFrame, sub_counties: DataFrame) -> DataFrame:
     """Each given county with the given sub-counties that belong to it, oldest change first."""
-    columns = TABLE_SCHEMAS["counties"].names
-    require_columns("counties", counties, columns)
     children = exported_sub_counties(sub_counties)
     return nest_children(
-        counties.select(*columns),
+        counties.selectExpr(*TABLE_SCHEMAS["counties"].names),
         children,
         link={"id": "county_id"},
         name="subcounties",
@@ -84,6 +97,7 @@ def changed_lookups(
 
     A column that a lookup does not export is null in its rows.
     """
+    _check_lookups(tables, fields)
     return stack(_cut(rows, held, cursors) for rows, held in _lookup_sources(tables, fields))
 
 
@@ -93,44 +107,36 @@ def _lookup_sources(
     """Each table that holds lookups, with ``table_name``, and the fields of those it holds."""
     stacked = {name: columns for name, columns in fields.items() if name not in tables}
     if stacked:
-        if "lookup_entries" not in tables:
-            raise SourceError(f"no table holds {', '.join(stacked)}")
-        yield tables["lookup_entries"].where(F.col("table_name").isin(*stacked)), stacked
+        yield tables["lookup_entries"].where(f"table_name IN ({text_sql(*stacked)})"), stacked
     for name, columns in fields.items():
         if name in tables:
             yield tables[name].withColumn("table_name", F.lit(name)), {name: columns}
 
 
 def _cut(rows: DataFrame, fields: LookupFields, cursors: Cursors) -> DataFrame:
-    for name, columns in fields.items():
-        require_columns(name, rows, columns)
-    own_cursor = _by_table({name: cursors[name] for name in fields}, stamp)
-    # The earliest cursor is a constant that the scan can apply; each table's own one follows.
-    changed = changed_since(rows, min(cursors[name] for name in fields))
-    changed = changed.where(F.col("updated_at") > own_cursor)
-    changed = changed.withColumn("fields", _by_table(fields, lambda f: F.lit(",".join(f))))
+    def where_exported(column: str) -> str:
+        value = name_sql(column)
+        masked = {name: value if column in columns else "NULL" for name, columns in fields.items()}
+        return f"{_by_table(masked)} AS {value}"
 
-    shapes = set(fields.values())
+    listing = _by_table({name: text_sql(",".join(columns)) for name, columns in fields.items()})
     exported = dict.fromkeys(column for columns in fields.values() for column in columns)
-
-    def masked(column: str) -> Column:
-        lacking = [",".join(shape) for shape in shapes if column not in shape]
-        return F.when(~changed.fields.isin(lacking), F.col(column)).alias(column)
-
-    return changed.select("table_name", "fields", *map(masked, exported))
+    # The earliest cursor is a constant that the scan can apply; each table's own one follows.
+    return (
+        changed_since(rows, min(cursors[name] for name in fields))
+        .where(f"updated_at > {_by_table({name: stamp_sql(cursors[name]) for name in fields})}")
+        .selectExpr("table_name", f"{listing} AS fields", *map(where_exported, exported))
+    )
 
 
-def _by_table(settings: Mapping[str, object], to_column) -> Column:
-    """A column chosen by ``table_name``, with one branch for each distinct setting."""
-    tables_with: dict[object, list[str]] = {}
-    for name, setting in settings.items():
-        tables_with.setdefault(setting, []).append(name)
-    commonest = max(tables_with, key=lambda setting: len(tables_with[setting]))
-    chosen = to_column(commonest)
-    for setting, names in tables_with.items():
-        if setting != commonest:
-            chosen = F.when(F.col("table_name").isin(names), to_column(setting)).otherwise(chosen)
-    return chosen
+def _by_table(choices: Mapping[str, str]) -> str:
+    """SQL that picks an expression by ``table_name``, with one branch per distinct expression."""
+    tables_with = defaultdict(list)
+    for name, expression in choices.items():
+        tables_with[expression].append(name)
+    *others, commonest = sorted(tables_with, key=lambda expression: len(tables_with[expression]))
+    branches = [f"WHEN table_name IN ({text_sql(*tables_with[e])}) THEN {e}" for e in others]
+    return f"CASE {' '.join(branches)} ELSE {commonest} END" if branches else commonest
 
 
 def changed_metadata(
@@ -141,9 +147,8 @@ def changed_metadata(
     Counties and sub-counties are filtered before they are nested, so a changed sub-county of an
     unchanged county is left out. ``plans.audits.blind_spots`` finds those.
     """
-    counties, sub_counties = (
-        changed_since(tables[name], cursors["counties"]) for name in ("counties", "sub_counties")
-    )
+    check_metadata(tables, fields)
+    counties, sub_counties = (changed_since(tables[n], cursors["counties"]) for n in _GEOGRAPHY)
     geography = nest_geography(counties, sub_counties).withColumns(
         {"table_name": F.lit("counties"), "fields": F.lit(",".join(COUNTY_FIELDS))}
     )
@@ -152,7 +157,9 @@ def changed_metadata(
 
 def encode_bundle(rows: DataFrame, fields: LookupFields = BUNDLE_FIELDS) -> DataFrame:
     """Bundle rows of any shape as ``record``, the JSON of exactly their own fields."""
-    record = _by_table(fields, wire_json).alias("record")
+    shapes = dict.fromkeys(fields.values())
+    spellings = (F.when(rows.fields == ",".join(shape), wire_json(shape)) for shape in shapes)
+    record = F.coalesce(*spellings).alias("record")
     return rows.select("table_name", "id", _label(rows), "updated_at", record)
 
 

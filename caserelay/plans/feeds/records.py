@@ -9,10 +9,14 @@ arrays are spelled out from those numbers.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caserelay.functions.cleaning import is_code, with_yes_flags
+from caserelay.functions.quoting import name_sql
 from caserelay.functions.wire import wire_json
 from caserelay.operators.changes import oldest_first, stack
 from caserelay.operators.nesting import repeat_codes
@@ -22,24 +26,21 @@ from caserelay.sources.tables import Cases, FolderSource
 from caserelay.storage.scratch import fresh_folder, materialize
 
 
-def tally_codes(cases: Cases) -> DataFrame:
-    """Per report ``id``, its ``natures`` and ``statuses`` as ascending ``(code, copies)``."""
-    links = cases.natures.selectExpr(
-        "case_id AS id", "true AS is_nature", "nature_of_violence_id AS code"
-    ).union(cases.statuses.selectExpr("case_id", "false", "survivor_status_id"))
-    counted = links.groupBy("id", "is_nature", "code").agg(F.count("*").alias("copies"))
-    entry, is_nature = F.struct("code", "copies"), F.col("is_nature")
-    return counted.groupBy("id").agg(
-        F.sort_array(F.collect_list(F.when(is_nature, entry))).alias("natures"),
-        F.sort_array(F.collect_list(F.when(~is_nature, entry))).alias("statuses"),
-        F.sum(F.when(~is_nature, F.col("copies"))).alias("status_rows"),
-    )
+def _distinct_rows(child: DataFrame, columns: Sequence[str], copies: str) -> DataFrame:
+    """A child table's distinct rows by report ``id``, each with its number of ``copies``."""
+    rows = child.selectExpr("case_id AS id", *columns)
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias(copies))
+
+
+def tally_codes(bridge: DataFrame, column: str, tally: str) -> DataFrame:
+    """Per report ``id``, a ``tally`` of a column's codes: ascending ``(code, copies)`` entries."""
+    entries = F.expr(f"sort_array(collect_list(struct({column} AS code, copies))) AS {tally}")
+    return _distinct_rows(bridge, [column], "copies").groupBy("id").agg(entries)
 
 
 def or_one_null(tally: str) -> Column:
     """A tally in which no rows count as one null, as they do in an outer join."""
-    one_null = F.expr("array(named_struct('code', CAST(NULL AS BIGINT), 'copies', 1L))")
-    return F.when(F.size(tally) > 0, F.col(tally)).otherwise(one_null)
+    return F.expr(f"coalesce({tally}, array(struct(bigint(NULL) AS code, 1L AS copies)))")
 
 
 def group_records(
@@ -51,37 +52,48 @@ def group_records(
     occurs ``repeats`` times over. If report ids repeat, ``versions`` names the column that tells
     their rows apart.
     """
-    details = cases.details.groupBy(
-        F.col("case_id").alias("id"), *SURVIVOR_COLUMNS, "created_at", "updated_at"
-    ).agg(F.count("*").alias("detail_copies"))
-    joined = _join_children(
-        cases, tally_codes(cases), details.drop("created_at", "updated_at"), versions, hot_rows
+    groups = _join_children(cases, versions, hot_rows).withColumns(
+        {
+            "statuses": or_one_null("statuses"),
+            "repeats": F.expr("coalesce(nature_copies, 1) * coalesce(detail_copies, 1)"),
+        }
     )
-    repeats = F.col("nature.copies") * F.coalesce("detail_copies", F.lit(1))
-    return joined.withColumn("nature", F.explode(or_one_null("natures"))).select(
-        *cases.reports.columns,
+    return groups.selectExpr(
+        *map(name_sql, cases.reports.columns),
         *SURVIVOR_COLUMNS,
-        F.col("nature.code").alias("nature_of_violence_id"),
-        (repeats * F.coalesce("status_rows", F.lit(1))).alias("combinations"),
-        repeats.alias("repeats"),
-        or_one_null("statuses").alias("statuses"),
+        "nature_of_violence_id",
+        "statuses",
+        "repeats",
+        "repeats * aggregate(statuses, 0L, (total, entry) -> total + entry.copies) AS combinations",
     )
 
 
-def _join_children(
-    cases: Cases, codes: DataFrame, details: DataFrame, versions: str | None, hot_rows: int
-) -> DataFrame:
+def _join_children(cases: Cases, versions: str | None, hot_rows: int) -> DataFrame:
     """Left-join on one partitioning, salting ids with very many details or versions."""
-    reports, keys = cases.reports, ["id"]
-    if crowded := HotKeys.find(cases.details.selectExpr("case_id AS id"), ["id"], hot_rows):
-        details = crowded.scatter(details, "_detail_lane", SURVIVOR_COLUMNS)
-        reports, codes = (crowded.replicate(rows, "_detail_lane") for rows in (reports, codes))
-        keys.append("_detail_lane")
+    # Details that differ only in their stamps give separate records, which then look the same.
+    stamps = ("created_at", "updated_at")
+    details = _distinct_rows(cases.details, (*SURVIVOR_COLUMNS, *stamps), "detail_copies")
+    sides = {
+        "reports": cases.reports,
+        "statuses": tally_codes(cases.statuses, "survivor_status_id", "statuses"),
+        "natures": _distinct_rows(cases.natures, ["nature_of_violence_id"], "nature_copies"),
+        "details": details,
+    }
+    keys = ["id"]
+
+    def salt(hot: HotKeys, heavy: str, by: Sequence[str]) -> None:
+        lane = f"_{heavy}_lane"
+        keys.append(lane)
+        for key, rows in sides.items():
+            sides[key] = hot.scatter(rows, lane, by) if key == heavy else hot.replicate(rows, lane)
+
+    linked = cases.details.selectExpr("case_id AS id").dropna()
+    if crowded := HotKeys.find(linked, ["id"], hot_rows):
+        salt(crowded, "details", details.columns)
     if versions and (busy := HotKeys.find(cases.reports, ["id"], hot_rows)):
-        reports = busy.scatter(reports, "_version_lane", [versions])
-        codes, details = (busy.replicate(rows, "_version_lane") for rows in (codes, details))
-        keys.append("_version_lane")
-    joined = reports.join(codes, keys, "left").join(details, keys, "left")
+        salt(busy, "reports", [versions])
+    sides["details"] = sides["details"].drop(*stamps)
+    joined = reduce(lambda left, right: left.join(right, keys, "left"), sides.values())
     if crowded:
         # A crowded report has details, so a lane that got none must not count as "no details".
         joined = joined.where(F.col("detail_copies").isNotNull() | ~crowded.is_hot())
@@ -100,13 +112,12 @@ def build_records(
     nature_count = F.when(is_code(nature), F.col("combinations").cast("int")).otherwise(0)
     real_statuses = F.filter("statuses", lambda entry: is_code(entry["code"]))
     flagged = cases.with_reports(with_yes_flags(cases.reports, FLAGS))
-    return group_records(flagged, versions, hot_rows).select(
-        *cases.reports.columns,
-        *SURVIVOR_COLUMNS,
-        nature,
-        F.array_repeat(nature, nature_count).alias("nature_of_violences"),
-        repeat_codes(real_statuses, F.col("repeats")).alias("survivor_statuses"),
-    )
+    arrays = {
+        "nature_of_violences": F.array_repeat(nature, nature_count),
+        "survivor_statuses": repeat_codes(real_statuses, F.col("repeats")),
+    }
+    groups = group_records(flagged, versions, hot_rows)
+    return groups.withColumns(arrays).drop("statuses", "repeats", "combinations")
 
 
 def count_children(cases: Cases) -> DataFrame:

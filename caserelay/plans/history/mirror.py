@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caserelay.functions.cleaning import names_where
+from caserelay.functions.quoting import row_of
 from caserelay.operators.changes import newest_per_key, split_at
 from caserelay.plans.feeds.records import build_records
 from caserelay.schema import CHANGE_ORDER, REPORT_COLUMNS
@@ -16,9 +17,8 @@ from caserelay.storage.keyed_table import KeyedTable
 from caserelay.storage.scratch import fresh_folder, materialize
 
 
-def newest_changes(changes: DataFrame) -> DataFrame:
-    """Each report as its newest change has it, with that ``change_id``."""
-    return newest_per_key(changes.select("change_id", *REPORT_COLUMNS), ["id"], CHANGE_ORDER)
+def _versions(changes: DataFrame) -> DataFrame:
+    return changes.selectExpr("change_id", *REPORT_COLUMNS)
 
 
 class ReportMirror:
@@ -29,7 +29,7 @@ class ReportMirror:
 
     def merge(self, changes: DataFrame) -> None:
         """Insert new reports and replace, whole, those of which the load has a newer change."""
-        self._table.upsert(newest_changes(changes), CHANGE_ORDER)
+        self._table.upsert(_versions(changes), CHANGE_ORDER)
 
     def read(self) -> DataFrame:
         """The current copy."""
@@ -48,7 +48,7 @@ class RecordMirror:
         def records_of(winners: DataFrame) -> DataFrame:
             return build_records(children.with_reports(materialize(winners, "winners")).narrowed())
 
-        self._table.upsert(newest_changes(changes), CHANGE_ORDER, expand=records_of)
+        self._table.upsert(_versions(changes), CHANGE_ORDER, expand=records_of)
 
     def read(self) -> DataFrame:
         """The current records."""
@@ -58,8 +58,8 @@ class RecordMirror:
 def compare_with_source(reports: DataFrame, copy: DataFrame) -> DataFrame:
     """The reports in which a copy differs from the source, and how."""
     values = [column for column in REPORT_COLUMNS if column != "id"]
-    sides = reports.select("id", F.struct(*values).alias("source")).join(
-        copy.select("id", F.struct(*values).alias("copy")), "id", "full"
+    sides = reports.select("id", row_of(values).alias("source")).join(
+        copy.select("id", row_of(values).alias("copy")), "id", "full"
     )
     source, copied = sides["source"], sides["copy"]
     # Inside a struct, null compares as the least value.
@@ -71,7 +71,7 @@ def compare_with_source(reports: DataFrame, copy: DataFrame) -> DataFrame:
         .when(source_stamp < copy_stamp, "ahead")
         .otherwise("silent_edit")
     )
-    changed = names_where({name: ~source[name].eqNullSafe(copied[name]) for name in values})
+    changed = names_where({name: F.expr(f"NOT source.{name} <=> copy.{name}") for name in values})
     in_both = source.isNotNull() & copied.isNotNull()
     return sides.where(~source.eqNullSafe(copied)).select(
         "id",
@@ -105,4 +105,4 @@ def refresh_record_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deletions, missed changes and unstamped edits: the source against the landed changes."""
     reports, changes = read_tables(spark, data_dir, "incident_reports", "report_changes")
-    return compare_with_source(reports, newest_changes(changes))
+    return compare_with_source(reports, newest_per_key(changes, ["id"], CHANGE_ORDER))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caserelay.functions.quoting import row_of
 from caserelay.operators.changes import newest_per_key
 from caserelay.operators.skew import HOT_KEY_ROWS
 from caserelay.operators.timeline import Timeline, following, previous, sum_before
@@ -29,7 +30,7 @@ def stamped_versions(changes: DataFrame) -> DataFrame:
 def validity_periods(changes: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Every state of each report with the period in which it held. Idle saves start no period."""
     timeline = Timeline.per_key(changes, "id", "updated_at", hot_rows)
-    state = F.struct(*_STATE)
+    state = row_of(_STATE)
     versions = timeline.look(stamped_versions(changes), before=previous(state))
     states = versions.where(~state.eqNullSafe(F.col("before"))).select("change_id", *REPORT_COLUMNS)
     periods = timeline.look(
@@ -47,7 +48,7 @@ def validity_periods(changes: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFr
 def field_changes(changes: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """One row for each field in which a version differs from the one before it, as text."""
     timeline = Timeline.per_key(changes, "id", "updated_at", hot_rows)
-    versions = timeline.look(stamped_versions(changes), before=previous(F.struct(*AUDITED_COLUMNS)))
+    versions = timeline.look(stamped_versions(changes), before=previous(row_of(AUDITED_COLUMNS)))
     differences = [
         F.expr(
             f"IF(before.{name} <=> {name}, NULL, named_struct('column_name', '{name}',"

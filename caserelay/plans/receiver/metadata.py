@@ -54,8 +54,7 @@ class ReceivedLookups:
             F.to_json("item").alias("record"),
             F.when(key.isin(*LOOKUPS), key).otherwise("other").alias("lookup"),
         )
-        newest = newest_per_key(entries, _ENTRY, _VERSION)
-        self._table.upsert(materialize(newest, "received"), _VERSION)
+        self._table.upsert(materialize(entries, "received"), _VERSION)
 
     def read(self, table_name: str | None = None) -> DataFrame:
         """The stored rows of all lookups, or of one, whose folder alone is then scanned."""
@@ -85,7 +84,7 @@ def received_geography(posted: DataFrame) -> DataFrame:
     counties = materialize(counties, "posted-counties")
     sub_counties = (
         counties.select("*", F.posexplode("children").alias("child_no", "child"))
-        .select("source", "envelope_id", "item_no", "child_no", counties.id.alias("county"), "child.*")
+        .selectExpr("source", "envelope_id", "item_no", "child_no", "id AS county", "child.*")
         .dropna(subset=["id", "updated_at"])
     )
     return nest_children(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caserelay.functions.strict_json import field
-from caserelay.operators.changes import newest_per_key, split_at
+from caserelay.operators.changes import split_at
 from caserelay.plans.receiver.envelopes import record_items, usable_stamp
 from caserelay.schema import RECORD_TYPES
 from caserelay.sinks.split import Split, write_split
@@ -52,8 +52,7 @@ class ReceivedRecords:
     def merge(self, posted: DataFrame) -> None:
         """Take in a load of envelopes. Neither the order of loads nor repeating one matters."""
         records = typed_items(posted).where("unusable_json IS NULL").drop("unusable_json")
-        newest = newest_per_key(records, _REPORT, _VERSION, keep_ties=True)
-        self._table.upsert(materialize(newest, "received"), _VERSION)
+        self._table.upsert(materialize(records, "received"), _VERSION, keep_ties=True)
 
     def read(self) -> DataFrame:
         """The stored records."""

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caserelay.functions.quoting import name_sql, text_sql
 from caserelay.operators.changes import stack
-from caserelay.schema import CASE_TABLES
+from caserelay.operators.skew import in_shards
+from caserelay.schema import CASE_TABLES, TEXT, struct_of
+from caserelay.session import small_frame
 from caserelay.sources.tables import read_table, read_tables
 from caserelay.storage.keyed_table import KeyedTable
 from caserelay.storage.scratch import fresh_folder
@@ -19,23 +22,34 @@ SKETCH_BITS = 14
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact row and null counts and estimated distinct values, in one scan of each table."""
-    return stack(
-        rows.agg(F.array(*map(_profile, rows.columns)).alias("columns")).select(
-            F.lit(name).alias("table_name"), F.inline("columns")
-        )
-        for name, rows in tables.items()
+    summaries = stack(
+        _summaries(rows).withColumn("table_name", F.lit(name)) for name, rows in tables.items()
+    )
+    totals = summaries.groupBy("table_name", "column_name").agg(
+        F.sum("rows").alias("row_count"),
+        F.sum("nulls").alias("null_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
+    )
+    columns = small_frame(
+        totals.sparkSession,
+        [(name, column) for name, rows in tables.items() for column in rows.columns],
+        struct_of(table_name=TEXT, column_name=TEXT),
     )
+    return columns.join(totals, columns.columns, "left").fillna(0)
 
 
-def _profile(column: str) -> Column:
-    # The sketch takes neither dates nor empty strings, but it takes their hashes.
-    hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
-    return F.struct(
-        F.lit(column).alias("column_name"),
-        F.count("*").alias("row_count"),
-        (F.count("*") - F.count(column)).alias("null_count"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_BITS)).alias("distinct_estimate"),
-    )
+def _summaries(rows: DataFrame) -> DataFrame:
+    def summary(column: str) -> str:
+        # The sketch takes neither dates nor empty strings, but it takes their hashes.
+        value = name_sql(column)
+        sketch = f"hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {SKETCH_BITS})"
+        return (
+            f"struct({text_sql(column)} AS column_name, count(*) AS rows,"
+            f" count(*) - count({value}) AS nulls, {sketch} AS sketch)"
+        )
+
+    columns = F.expr(f"array({', '.join(map(summary, rows.columns))}) AS columns")
+    return in_shards(rows).agg(columns).select(F.inline("columns"))
 
 
 class DailyActivity:

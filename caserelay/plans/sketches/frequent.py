@@ -8,6 +8,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caserelay.operators.skew import in_shards
 from caserelay.sources.tables import read_table
 
 
@@ -18,11 +19,13 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     The sketch is sized to miscount by less than a twentieth of ``share``, and the threshold is
     lowered by a tenth to make up for it.
     """
-    wanted, tracked = F.lit(ceil(2 / share)), F.lit(ceil(100 / share))
-    sketches = (F.call_function("approx_top_k", F.col(c), wanted, tracked).alias(c) for c in columns)
+    wanted, tracked = ceil(2 / share), ceil(100 / share)
+    merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {wanted})"
     return (
-        rows.agg(F.count("*").alias("total"), *sketches)
-        .unpivot("total", list(columns), "column_name", "top")
+        in_shards(rows.unpivot([], list(columns), "column_name", "value"), "column_name")
+        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(value, {tracked}) sketch"))
+        .groupBy("column_name")
+        .agg(F.sum("rows").alias("total"), F.expr(merged).alias("top"))
         .select("total", "column_name", F.inline("top"))
         .where(F.col("item").isNotNull() & (F.col("count") >= F.col("total") * 0.9 * share))
         .selectExpr("column_name", "item AS key_value", "count AS rows_estimate")

@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from caserelay.functions.times import whole_seconds
 from caserelay.operators.changes import changed_since
-from caserelay.operators.timeline import QUANTILE_ACCURACY, cuts_before, quantile_stamps
+from caserelay.operators.timeline import cuts_before, quantile_stamps
 from caserelay.plans.feeds.cursors import is_accepted
-from caserelay.schema import DATA_START, INT, STAMP, struct_of
+from caserelay.schema import BIGINT, DATA_START, INT, STAMP, struct_of
 from caserelay.session import small_frame
 from caserelay.sources.tables import read_table
 
 LAG_PERCENTILES = (50, 95, 99)
 
+# A percentile is off by at most one in this many rows.
+QUANTILE_ACCURACY = 2_000
+
 
 def lag_by_month(log: DataFrame) -> DataFrame:
     """Per feed and month, percentiles of the seconds from a row's change to its acceptance."""
@@ -40,17 +43,17 @@ def cursor_ranges(reports: DataFrame, cursor: datetime, parts: int) -> DataFrame
     Reports with one stamp stay together, so a range can be large and its neighbours empty.
     """
     backlog = changed_since(reports, cursor)
-    cuts, newest = backlog.agg(quantile_stamps("updated_at", parts), F.max("updated_at")).first()
-    cuts = [min(cut, newest) for cut in cuts or ()]
-    bounds = [] if newest is None else [cursor, *cuts, newest]
-    ranges = small_frame(
-        reports.sparkSession,
-        zip(range(1, parts + 1), bounds, bounds[1:]),
-        struct_of(range_no=INT, cursor_from=STAMP, cursor_to=STAMP),
-    )
-    range_no = (cuts_before(backlog.updated_at, cuts) + 1).alias("range_no")
-    sizes = backlog.select(range_no).groupBy("range_no").agg(F.count("*").alias("reports"))
-    return ranges.join(sizes, "range_no", "left").fillna({"reports": 0})
+    cuts = quantile_stamps(backlog, "updated_at", parts)[:-1]
+    placed = backlog.withColumn("place", cuts_before(backlog.updated_at, cuts))
+    found = placed.groupBy("place").agg(F.max("updated_at"), F.count("*")).collect()
+    filled = {place: (end, count) for place, end, count in found}
+    ranges, start = [], cursor
+    for place in range(parts if filled else 0):
+        end, count = filled.get(place, (start, 0))
+        ranges.append((place + 1, start, end, count))
+        start = end
+    schema = struct_of(range_no=INT, cursor_from=STAMP, cursor_to=STAMP, reports=BIGINT)
+    return small_frame(reports.sparkSession, ranges, schema)
 
 
 def approx_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from caserelay.operators.changes import changed_since
 from caserelay.operators.skew import few_keys
@@ -21,8 +22,10 @@ class SourceError(LookupError):
     """The source lacks a table or column that a job is configured to read."""
 
 
-def require_columns(name: str, table: DataFrame, columns: Iterable[str]) -> None:
-    """Raise ``SourceError`` unless the table has all of the columns."""
+def require_columns(name: str, table: DataFrame | None, columns: Iterable[str]) -> None:
+    """Raise ``SourceError`` unless there is a table and it has all of the columns."""
+    if table is None:
+        raise SourceError(f"no table holds {name}")
     present = set(table.columns)
     missing = [column for column in columns if column not in present]
     if missing:
@@ -42,13 +45,13 @@ class Cases:
         """The same children under other reports."""
         return replace(self, reports=reports)
 
-    def narrowed(self) -> Cases:
+    def narrowed(self, report_count: int | None = None) -> Cases:
         """Drop the children of other reports at the scan, if the reports are few.
 
         An hourly run changes a tiny share of the reports; this keeps it from shuffling the child
         tables whole. With too many reports to broadcast their ids, nothing changes.
         """
-        ids = few_keys(self.reports.selectExpr("id AS case_id"), ["case_id"])
+        ids = few_keys(self.reports.selectExpr("id AS case_id"), ["case_id"], report_count)
         if ids is None:
             return self
         children = self.details, self.natures, self.statuses
@@ -101,13 +104,17 @@ class FolderSource(Source):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark)
         self.folder = folder.rstrip("/")
+        self._stored_schemas: dict[str, StructType] = {}
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def as_stored(self, name: str) -> DataFrame:
+        path = f"{self.folder}/{name}.parquet"
         try:
-            return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+            if name not in self._stored_schemas:
+                self._stored_schemas[name] = self.spark.read.parquet(path).schema
+            return self.spark.read.schema(self._stored_schemas[name]).parquet(path)
         except AnalysisException as error:
             raise SourceError(f"{self.folder} has no readable table {name}") from error
 

@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caserelay.operators.changes import newest_per_key
 from caserelay.operators.skew import few_keys
 from caserelay.storage.ledger import WRITE_ID, Draft, Ledger
 
@@ -55,7 +56,7 @@ class KeyedTable:
         """
         if self.ledger.latest() is None:
             return None
-        keys = few_keys(load, self.keys) or load.select(*self.keys)
+        keys = few_keys(load, self.keys) or load.select(*self.keys).distinct()
         return self.read().join(keys, self.keys, "left_semi")
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
@@ -63,13 +64,19 @@ class KeyedTable:
         self._publish(self.ledger.begin(), rows, notes)
 
     def upsert(
-        self, load: DataFrame, version: Sequence[str], expand: Transform | None = None
+        self,
+        load: DataFrame,
+        version: Sequence[str],
+        keep_ties: bool = False,
+        expand: Transform | None = None,
     ) -> None:
-        """Store the rows whose key is new or held in a lesser version, null being the least.
+        """Store each key's newest row, unless the table holds that version or a greater one.
 
-        The load has one version per key. ``expand`` turns the winners into the rows to store.
+        Null is the least version. With ``keep_ties`` a version can consist of several rows.
+        ``expand`` turns the winners into the rows to store.
         """
         draft, stored = self.ledger.begin(), self.stored_for(load)
+        load = newest_per_key(load, self.keys, version, keep_ties)
         if stored is not None:
             held = stored.groupBy(*self.keys).agg(F.max(F.struct(*version)).alias("held"))
             is_newer = F.col("held").isNull() | (F.struct(*version) > F.col("held"))

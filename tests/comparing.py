@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -23,16 +22,6 @@ def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def _comparable(value, name: str = ""):
-    if name == "record":
-        return _comparable(json.loads(value))
-    if isinstance(value, dict):
-        return tuple(sorted((key, _comparable(inner, key)) for key, inner in value.items()))
-    if isinstance(value, list):
-        return tuple(map(_comparable, value))
-    return float(f"{value:.11g}") if isinstance(value, float) else value
-
-
 def _type_name(kind: pa.DataType) -> str:
     if pa.types.is_list(kind):
         return f"list<{_type_name(kind.value_type)}>"
@@ -41,16 +30,39 @@ def _type_name(kind: pa.DataType) -> str:
     return str(kind)
 
 
+def _respelled(text: str) -> str:
+    return json.dumps(json.loads(text, parse_int=float), sort_keys=True)
+
+
+def _comparable(table: pa.Table) -> pa.Table:
+    """JSON in one spelling, and doubles without the last digits that summation order decides."""
+    for place, field in enumerate(table.schema):
+        if field.name == "record" or pa.types.is_floating(field.type):
+            spell = _respelled if field.name == "record" else "{:.11g}".format
+            values = [None if value is None else spell(value) for value in table[place].to_pylist()]
+            table = table.set_column(place, field.name, pa.array(values, pa.string()))
+    return table
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """Require equal columns, types and rows in any order. JSON in ``record`` is compared parsed."""
-    actual, expected = result.toArrow(), pa.table(open_tables(data_dir).sql(sql))
+    """Require equal columns, equal types and equal rows, repeats included, in any order."""
+    tables = open_tables(data_dir)
+    actual, expected = result.toArrow(), pa.table(tables.sql(sql))
     assert _type_name(pa.struct(actual.schema)) == _type_name(pa.struct(expected.schema))
-    got, wanted = (Counter(map(_comparable, table.to_pylist())) for table in (actual, expected))
-    unexpected, missing = list(got - wanted)[:3], list(wanted - got)[:3]
+    tables.register("actual", _comparable(actual))
+    tables.register("expected", _comparable(expected))
+    unexpected = tables.sql("FROM actual EXCEPT ALL FROM expected").limit(3).fetchall()
+    missing = tables.sql("FROM expected EXCEPT ALL FROM actual").limit(3).fetchall()
     assert not unexpected and not missing, f"unexpected: {unexpected}\nmissing: {missing}"
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples in ascending order, nulls first."""
-    selected = frame.select(*columns) if columns else frame
-    return [tuple(row) for row in selected.orderBy(*selected.columns).collect()]
+    rows = (frame.select(*columns) if columns else frame).collect()
+    return sorted(map(tuple, rows), key=_nulls_first)
+
+
+def _nulls_first(value):
+    if isinstance(value, (list, tuple)):
+        return True, [_nulls_first(inner) for inner in value]
+    return value is not None, value
