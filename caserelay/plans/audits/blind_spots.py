@@ -27,8 +27,8 @@ def late_versions(changes: DataFrame) -> DataFrame:
     """The versions that first landed after a cursor had already passed their stamp."""
     stamped = changes.where(changes.updated_at.isNotNull())
     landings = stamped.groupBy("landed_at").agg(F.max("updated_at").alias("newest"))
-    timeline = Timeline.overall(stamped, "landed_at")
-    cursors = timeline.look(landings, cursor_at=max_before(F.col("newest"))).drop("newest")
+    timeline = Timeline.sliced(stamped, "landed_at")
+    cursors = timeline.look(landings, cursor_at=max_before(F.col("newest")))
     versions = stamped.groupBy("id", "updated_at").agg(F.min("landed_at").alias("landed_at"))
     return (
         lookup_join(materialize(versions, "versions"), cursors, ["landed_at"], ["id", "updated_at"])

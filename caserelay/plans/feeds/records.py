@@ -122,31 +122,17 @@ def build_records(
 
 def count_children(cases: Cases) -> DataFrame:
     """Per report, its rows in each child table and how many ``records`` it yields."""
-
-    def counts(child: DataFrame, rows: str, distinct: str) -> DataFrame:
-        copies = child.groupBy(*child.columns).agg(F.count("*").alias(rows))
-        return copies.select(F.col("case_id").alias("id"), rows, F.lit(1).alias(distinct))
-
-    measures = ("nature_rows", "natures", "detail_rows", "details")
-    multiplying = stack(
-        [
-            counts(cases.natures, "nature_rows", "natures"),
-            counts(cases.details, "detail_rows", "details"),
-        ]
-    )
-    totals = multiplying.groupBy("id").agg(*(F.sum(name).alias(name) for name in measures))
-    statuses = cases.statuses.groupBy(F.col("case_id").alias("id")).count()
-    return (
-        cases.reports.join(totals, "id", "left")
-        .join(statuses, "id", "left")
-        .selectExpr(
-            "id",
-            "updated_at",
-            "coalesce(nature_rows, 0) AS nature_rows",
-            "coalesce(count, 0) AS status_rows",
-            "coalesce(detail_rows, 0) AS detail_rows",
-            "coalesce(natures, 1) * coalesce(details, 1) AS records",
-        )
+    counted = cases.reports.select("id", "updated_at")
+    children = {"nature": cases.natures, "status": cases.statuses, "detail": cases.details}
+    for name, child in children.items():
+        distinct = _distinct_rows(child, child.drop("case_id").columns, "copies").groupBy("id")
+        totals = F.sum("copies").alias(f"{name}_rows"), F.count("*").alias(f"{name}_kinds")
+        counted = counted.join(distinct.agg(*totals), "id", "left")
+    return counted.selectExpr(
+        "id",
+        "updated_at",
+        *(f"coalesce({name}_rows, 0) AS {name}_rows" for name in children),
+        "coalesce(nature_kinds, 1) * coalesce(detail_kinds, 1) AS records",
     )
 
 

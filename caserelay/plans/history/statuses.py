@@ -11,7 +11,7 @@ from caserelay.functions.cleaning import clean_status
 from caserelay.functions.times import month_start, whole_seconds
 from caserelay.operators.changes import newest_per_key
 from caserelay.operators.skew import HOT_KEY_ROWS
-from caserelay.operators.timeline import Timeline, following, previous
+from caserelay.operators.timeline import Timeline, along_histories, following, previous
 from caserelay.plans.history.versions import stamped_versions
 from caserelay.schema import CHANGE_ORDER
 from caserelay.sources.tables import read_table
@@ -52,10 +52,13 @@ def monthly_caseload(changes: DataFrame, first: date, last: date) -> DataFrame:
 
 def status_moves(changes: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """How often cases went from one status to another, and how long they had stayed in it."""
-    timeline = Timeline.per_key(changes, "id", "updated_at", hot_rows)
-    versions = timeline.look(stamped_versions(_statuses(changes)), before=previous(F.col("status")))
-    stays = versions.where("NOT status <=> before").select("id", "updated_at", "status")
-    moves = timeline.look(stays, then=following(F.struct("status", "updated_at")))
+
+    def stays_of(changes: DataFrame, timeline: Timeline) -> DataFrame:
+        versions = timeline.look(stamped_versions(changes), before=previous(F.col("status")))
+        stays = versions.where("NOT status <=> before")
+        return timeline.look(stays, then=following(F.struct("status", "updated_at")))
+
+    moves = along_histories(_statuses(changes), "id", "updated_at", stays_of, hot_rows)
     seconds = whole_seconds(F.col("updated_at"), F.col("then.updated_at"))
     return (
         moves.where(F.col("then").isNotNull())

@@ -1,7 +1,7 @@
 """The history that the source does not keep, rebuilt from the landed changes.
 
 A catch-all report can hold a large share of all changes, so nothing here windows over a report's
-versions directly; ``Timeline`` slices such a report by time.
+versions directly; ``along_histories`` slices such a report by time.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from caserelay.functions.quoting import row_of
 from caserelay.operators.changes import newest_per_key
 from caserelay.operators.skew import HOT_KEY_ROWS
-from caserelay.operators.timeline import Timeline, following, previous, sum_before
+from caserelay.operators.timeline import Timeline, along_histories, following, previous, sum_before
 from caserelay.schema import REPORT_COLUMNS
 from caserelay.sources.tables import read_table
 from caserelay.storage.scratch import fresh_folder, write_table
@@ -29,26 +29,31 @@ def stamped_versions(changes: DataFrame) -> DataFrame:
 
 def validity_periods(changes: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Every state of each report with the period in which it held. Idle saves start no period."""
-    timeline = Timeline.per_key(changes, "id", "updated_at", hot_rows)
     state = row_of(_STATE)
-    versions = timeline.look(stamped_versions(changes), before=previous(state))
-    states = versions.where(~state.eqNullSafe(F.col("before"))).select("change_id", *REPORT_COLUMNS)
-    periods = timeline.look(
-        states, valid_to=following(F.col("updated_at")), earlier=sum_before(F.lit(1))
-    )
-    return periods.select(
-        *states.columns,
-        (F.col("earlier") + 1).cast("int").alias("version_no"),
-        F.col("updated_at").alias("valid_from"),
+
+    def periods_of(changes: DataFrame, timeline: Timeline) -> DataFrame:
+        versions = timeline.look(stamped_versions(changes), before=previous(state))
+        states = versions.where(~state.eqNullSafe(F.col("before"))).drop("before")
+        ends = following(F.col("updated_at"))
+        return timeline.look(states, valid_to=ends, earlier=sum_before(F.lit(1)))
+
+    return along_histories(changes, "id", "updated_at", periods_of, hot_rows).selectExpr(
+        "change_id",
+        *REPORT_COLUMNS,
+        "int(earlier + 1) AS version_no",
+        "updated_at AS valid_from",
         "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
+        "valid_to IS NULL AS is_current",
     )
 
 
 def field_changes(changes: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """One row for each field in which a version differs from the one before it, as text."""
-    timeline = Timeline.per_key(changes, "id", "updated_at", hot_rows)
-    versions = timeline.look(stamped_versions(changes), before=previous(row_of(AUDITED_COLUMNS)))
+
+    def with_before(changes: DataFrame, timeline: Timeline) -> DataFrame:
+        return timeline.look(stamped_versions(changes), before=previous(row_of(AUDITED_COLUMNS)))
+
+    versions = along_histories(changes, "id", "updated_at", with_before, hot_rows)
     differences = [
         F.expr(
             f"IF(before.{name} <=> {name}, NULL, named_struct('column_name', '{name}',"

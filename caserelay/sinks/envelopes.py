@@ -1,22 +1,24 @@
 """Framing rows as ``{"apiKey", "name", "data"}`` envelopes, and reading them back.
 
 A payload is the ``data`` part alone. It holds no secret, so it can be staged and inspected; the
-secret and the site's name are added by whatever delivers it.
+secret and the site's name are added by whatever delivers it. Each row becomes one piece of its
+payload's text, so envelopes are written as the rows pass and are never held in memory.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType
 
+from caserelay.functions.quoting import text_sql
 from caserelay.functions.secrets import hidden_text
-from caserelay.functions.wire import wire_json
 from caserelay.operators.nesting import ordered_list
-from caserelay.schema import DATE, RECORD_COLUMNS, RECORD_TYPES, STAMP, TEXT, struct_of
+from caserelay.schema import BOOLEAN, DATE, INT, RECORD_TYPES, STAMP, TEXT, struct_of
+from caserelay.session import small_frame
 
 WIRE_RECORD = struct_of(
     **{name: TEXT if kind in (DATE, STAMP) else kind for name, kind in RECORD_TYPES.items()}
@@ -28,47 +30,55 @@ def envelope_head(site: str, secret: str) -> str:
     return f'{{"apiKey":{json.dumps(secret)},"name":{json.dumps(site)},"data":'
 
 
-def _joined(text: Column) -> Column:
-    return F.array_join(ordered_list(text, ["place"]), ",")
+def payload_pieces(
+    packed: DataFrame, record: Column, empty_payload: str, openings: Mapping[str, int]
+) -> DataFrame:
+    """Turn packed rows into the pieces of their parcel's payload, numbered by ``piece_no``.
+
+    A payload is the empty payload with each table's rows put in at that table's opening. A piece
+    is a row's ``record`` with whatever text lies between it and the row before, and the piece that
+    ``is_last`` also has the rest.
+    """
+    by_table = ", ".join(f"{text_sql(table)}, {offset}" for table, offset in openings.items())
+    in_order = Window.partitionBy("lane", "parcel").orderBy("opening", "place")
+    placed = packed.withColumn("opening", F.expr(f"map({by_table})[table_name]")).withColumns(
+        {
+            "piece_no": F.row_number().over(in_order),
+            "written": F.lag("opening", default=0).over(in_order),
+            "is_last": F.lead("opening").over(in_order).isNull(),
+        }
+    )
+    frame, opening, written = F.lit(empty_payload), placed.opening, placed.written
+    before = F.when(opening > written, frame.substr(written + 1, opening - written)).otherwise(",")
+    after = F.when(placed.is_last, F.substr(frame, opening + 1)).otherwise("")
+    kept = "lane", "parcel", "place", "piece_no", "is_last", "table_name", "updated_at"
+    ordered = placed.sortWithinPartitions("lane", "parcel", "opening", "place")
+    return ordered.select(*kept, F.concat(before, record, after).alias("piece"))
 
 
-def record_payloads(packed: DataFrame) -> DataFrame:
-    """One JSON array for each parcel of records, with a ``tally`` and its ``newest`` stamp."""
-    parcels = packed.groupBy("lane", "parcel").agg(
+def whole_payloads(pieces: DataFrame) -> DataFrame:
+    """One row per parcel with its ``payload``, its ``place`` in its lane and its ``newest`` stamp."""
+    parcels = pieces.groupBy("lane", "parcel").agg(
         F.min("place").alias("place"),
         F.max("updated_at").alias("newest"),
-        F.create_map(F.lit("incident_reports"), F.count("*")).alias("tally"),
-        F.concat(F.lit("["), _joined(wire_json(RECORD_COLUMNS)), F.lit("]")).alias("payload"),
+        F.array_join(ordered_list(pieces.piece, ["piece_no"]), "").alias("payload"),
     )
     return parcels.drop("parcel")
 
 
-def bundle_payloads(packed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One JSON object for each parcel of bundle rows. Every key is there, if only as ``[]``."""
-    tables = packed.groupBy("lane", "parcel", "table_name").agg(
-        F.min("place").alias("place"),
-        F.max("updated_at").alias("newest"),
-        F.count("*").alias("row_count"),
-        _joined(F.col("record")).alias("text"),
-    )
-    parcels = tables.groupBy("lane", "parcel").agg(
-        F.min("place").alias("place"),
-        F.max("newest").alias("newest"),
-        F.map_from_entries(F.collect_list(F.struct("table_name", "row_count"))).alias("tally"),
-        F.map_from_entries(F.collect_list(F.struct("table_name", "text"))).alias("texts"),
-    )
-    entries = F.transform(
-        F.lit(list(keys)),
-        lambda key: F.concat_ws("", F.lit('"'), key, F.lit('":['), parcels.texts[key], F.lit("]")),
-    )
-    payload = F.concat(F.lit("{"), F.array_join(entries, ","), F.lit("}"))
-    return parcels.select("lane", "place", "newest", "tally", payload.alias("payload"))
+def only_piece(spark: SparkSession, payload: str) -> DataFrame:
+    """A payload without rows, in the form that ``write_envelopes`` takes."""
+    schema = struct_of(piece_no=INT, is_last=BOOLEAN, piece=TEXT)
+    return small_frame(spark, [(1, True, payload)], schema)
 
 
-def write_envelopes(payloads: DataFrame, folder: str, site: str, secret: str) -> None:
+def write_envelopes(pieces: DataFrame, folder: str, site: str, secret: str) -> None:
     """Write one envelope per line into a new folder."""
-    head = hidden_text(payloads.sparkSession, envelope_head(site, secret))
-    payloads.select(F.concat(head, "payload", F.lit("}"))).write.text(folder)
+    head = hidden_text(pieces.sparkSession, envelope_head(site, secret))
+    opening, closing = F.when(pieces.piece_no == 1, head), F.when(pieces.is_last, "}\n")
+    # Spark must put something after each piece, and JSON ignores a space between values.
+    writer = pieces.select(F.concat_ws("", opening, "piece", closing)).write
+    writer.options(lineSep=" ", maxRecordsPerFile=0).text(folder)
 
 
 def read_record_envelopes(spark: SparkSession, folders: Sequence[str]) -> DataFrame:

@@ -118,11 +118,17 @@ class Draft:
         self.write_id = f"{self._number:010d}-{uuid4().hex}"
         self.folder = ledger.folder(self.write_id)
 
-    def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Write the draft's rows as Parquet. A large division is written by several tasks."""
-        self._schema = rows.schema.jsonValue()
+    def write(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), split_by: Sequence[str] = ()
+    ) -> None:
+        """Write the draft's rows as Parquet, in few files per division.
+
+        Spark gives a large division to several tasks. ``split_by`` names columns that divide the
+        work further and are not stored.
+        """
         if partition_by:
-            rows = rows.hint("rebalance", *partition_by)
+            rows = rows.hint("rebalance", *partition_by, *split_by).drop(*split_by)
+        self._schema = rows.schema.jsonValue()
         rows.write.partitionBy(*partition_by).parquet(self.folder)
 
     def read(self) -> DataFrame:

@@ -39,7 +39,7 @@ def sync(source, tmp_path):
 
 def envelopes_in(folder: str) -> list[dict]:
     files = Path(folder).glob("part-*")
-    return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+    return [json.loads(line) for file in files for line in file.read_bytes().rstrip().splitlines()]
 
 
 def test_envelopes_keep_reports_whole_and_within_capacity(sync):

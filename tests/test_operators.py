@@ -19,6 +19,7 @@ from caserelay.operators.paging import number_pages
 from caserelay.operators.skew import BROADCAST_KEYS, HotKeys, expanding_join, few_keys, lookup_join
 from caserelay.operators.timeline import (
     Timeline,
+    along_histories,
     cuts_before,
     following,
     max_before,
@@ -86,14 +87,17 @@ def test_a_sliced_timeline_sees_what_a_window_sees(spark, keys):
     random = Random(3)
     ids = [random.choice([1, 1, 1, 2, random.randrange(3, 30)]) for _ in range(300)]
     rows = stamped(spark, [(key, day(n), random.randrange(-50, 50)) for n, key in enumerate(ids)])
+    value = F.col("value")
+    looks = {"a": previous, "b": following, "c": sum_before, "d": max_before}
+
+    def look_around(rows, timeline):
+        assert timeline.cuts is None or len(timeline.cuts) > 10
+        return timeline.look(rows, **{name: look(value) for name, look in looks.items()})
+
     if keys:
-        timeline = Timeline.per_key(rows, "id", "updated_at", hot_rows=20)
+        seen = along_histories(rows, "id", "updated_at", look_around, hot_rows=20)
     else:
-        timeline = Timeline.overall(rows, "updated_at")
-    value = F.col("value")
-    seen = timeline.look(
-        rows, a=previous(value), b=following(value), c=sum_before(value), d=max_before(value)
-    )
+        seen = look_around(rows, Timeline.sliced(rows, "updated_at"))
     window = Window.partitionBy(*keys).orderBy("updated_at")
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     expected = rows.select(
@@ -103,7 +107,7 @@ def test_a_sliced_timeline_sees_what_a_window_sees(spark, keys):
         F.coalesce(F.sum(value).over(earlier), F.lit(0)),
         F.max(value).over(earlier),
     )
-    assert len(timeline.cuts) > 10
+    assert "time_slice" in plan_of(seen)
     assert rows_of(seen, "updated_at", *"abcd") == rows_of(expected)
 
 
