@@ -14,6 +14,7 @@ from caserelay.plans.privacy import erasure, risk
 from caserelay.plans.quality import distortion, duplicates, integrity, validation
 from caserelay.plans.receiver import drift, envelopes
 from caserelay.plans.receiver import metadata as received_metadata
+from caserelay.plans.receiver import records as received_records
 from caserelay.plans.sketches import distinct, frequent, quantiles, sampling
 from caserelay.plans.statistics import cooccurrence, labels, outcomes, people, places, trends
 
@@ -35,8 +36,10 @@ REPORTS: dict[str, Report] = {
         statuses.caseload_as_of,
         statuses.status_transitions,
         mirror.snapshot_diff,
+        mirror.mirror_checksum_diff,
         envelopes.validate_envelopes,
         received_metadata.merge_received_counties,
+        received_records.received_cases,
         drift.envelope_schema_drift,
         deliveries.delivery_reconciliation,
         deliveries.incomplete_pages,
@@ -44,6 +47,7 @@ REPORTS: dict[str, Report] = {
         deliveries.delivery_outages,
         health.feed_health,
         blind_spots.late_commits,
+        blind_spots.reread_overlap,
         blind_spots.page_edge_losses,
         blind_spots.resync_child_edits,
         blind_spots.skipped_metadata,
@@ -55,6 +59,7 @@ REPORTS: dict[str, Report] = {
         duplicates.contact_clusters,
         erasure.erasure_requests,
         risk.reidentification_risk,
+        risk.anonymous_survivor_counts,
         labels.resolve_labels,
         trends.monthly_case_counts,
         trends.weekly_surges,

@@ -6,12 +6,13 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from caserelay.catalog import REPORTS
-from caserelay.functions.times import parse_cursor
+from caserelay.functions.times import parse_cursor, utc_now
 from caserelay.plans.feeds.backfill import MonthlyRecordTable
 from caserelay.plans.feeds.catch_up import PagedCatchUp
 from caserelay.plans.feeds.posting import HttpSync
@@ -20,8 +21,10 @@ from caserelay.plans.feeds.sync import FolderSync
 from caserelay.plans.history.compaction import compact_changes
 from caserelay.plans.history.mirror import RecordMirror, ReportMirror
 from caserelay.plans.privacy.export import export_with_consent
+from caserelay.plans.quality.validation import sort_reports, with_problems
+from caserelay.plans.receiver.envelopes import sort_envelopes
 from caserelay.plans.receiver.metadata import ReceivedLookups
-from caserelay.plans.receiver.records import ReceivedRecords
+from caserelay.plans.receiver.records import ReceivedRecords, ingest_records
 from caserelay.schema import DATA_START, RECORD_CAP, TABLE_SCHEMAS
 from caserelay.session import build_session
 from caserelay.sinks.http import Receiver
@@ -44,7 +47,7 @@ _STREAMS = {
     "mirror": LiveMirror,
     "volume": HourlyVolume,
     "bursts": SettledChanges,
-    "overdue": OverdueChanges,
+    "overdue": partial(OverdueChanges, clock=utc_now),
     "intake": EnvelopeIntake,
 }
 
@@ -72,7 +75,10 @@ def _files(spark: SparkSession, table: str, path: str) -> DataFrame:
 def _sync(spark: SparkSession, options: Namespace) -> None:
     """Deliver both feeds to a folder as JSON envelopes."""
     log = options.delivery_log and _files(spark, "delivery_log", options.delivery_log)
-    FolderSync(_source(spark, options), options.destination, options.site, _secret(), log).run()
+    sync = FolderSync(_source(spark, options), options.destination, options.site, _secret(), log)
+    if options.resend:
+        sync.resend(spark.read.parquet(options.resend))
+    sync.run()
 
 
 def _post(spark: SparkSession, options: Namespace) -> None:
@@ -83,7 +89,7 @@ def _post(spark: SparkSession, options: Namespace) -> None:
 
 def _catch_up(spark: SparkSession, options: Namespace) -> None:
     """Work through the backlog of records in pages."""
-    until = parse_cursor(datetime.now(timezone.utc)) - timedelta(minutes=options.lag_minutes)
+    until = utc_now() - timedelta(minutes=options.lag_minutes)
     catch_up = PagedCatchUp(spark, options.destination, options.since)
     catch_up.run(_source(spark, options), options.page_size, options.max_pages, until)
 
@@ -108,6 +114,20 @@ def _load_dump(spark: SparkSession, options: Namespace) -> None:
     load_dump(spark, options.dump, TABLE_SCHEMAS[options.table], options.destination)
 
 
+def _validate(spark: SparkSession, options: Namespace) -> None:
+    """Write the sound reports as a table and quarantine the others with their problems."""
+    source = _source(spark, options)
+    cases, sub_counties = source.cases(), source.table("sub_counties")
+    sort_reports(with_problems(cases.reports, cases.details, sub_counties), options.destination)
+
+
+def _ingest(spark: SparkSession, options: Namespace) -> None:
+    """Unpack posted records into a typed table and quarantine bad envelopes and items."""
+    posted = _files(spark, "posted_envelopes", options.envelopes)
+    sort_envelopes(posted, f"{options.destination}/envelopes")
+    ingest_records(posted, f"{options.destination}/records")
+
+
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Rewrite landed changes with each version once."""
     compact_changes(_files(spark, "report_changes", options.changes), options.destination)
@@ -118,8 +138,8 @@ def _mirror(spark: SparkSession, options: Namespace) -> None:
     changes = _files(spark, "report_changes", options.changes)
     ReportMirror(spark, f"{options.destination}/reports").merge(changes)
     if options.source:
-        children = _source(spark, options).cases()
-        RecordMirror(spark, f"{options.destination}/records").refresh(changes, children)
+        source = _source(spark, options)
+        RecordMirror(spark, f"{options.destination}/records").refresh(changes, source)
 
 
 def _receive(spark: SparkSession, options: Namespace) -> None:
@@ -165,6 +185,7 @@ def build_parser() -> ArgumentParser:
     sync = command("sync", _sync, source=True)
     sync.add_argument("--site", required=True, help="this site's name at the receiver")
     sync.add_argument("--delivery-log", help="log of earlier deliveries, to start where it ends")
+    sync.add_argument("--resend", help="Parquet table of report ids to deliver again first")
 
     post = command("post", _post, source=True)
     post.add_argument("--site", required=True, help="this site's name at the receiver")
@@ -176,7 +197,7 @@ def build_parser() -> ArgumentParser:
     catch_up.add_argument("--since", type=parse_cursor, default=DATA_START, help="first cursor")
     catch_up.add_argument("--page-size", type=int, default=RECORD_CAP)
     catch_up.add_argument("--max-pages", type=int)
-    catch_up.add_argument("--lag-minutes", type=int, default=5, help="leave newer changes for later")
+    catch_up.add_argument("--lag-minutes", type=int, default=5, help="leave newer changes")
 
     backfill = command("backfill", _backfill, source=True)
     backfill.add_argument("--month", type=_month, action="append", help="YYYY-MM or 'none'")
@@ -189,6 +210,8 @@ def build_parser() -> ArgumentParser:
     dump.add_argument("--dump", required=True, help="CSV file or folder")
     dump.add_argument("--table", choices=TABLE_SCHEMAS, default="incident_reports")
 
+    command("validate", _validate, source=True)
+    command("ingest", _ingest).add_argument("--envelopes", required=True)
     command("compact", _compact).add_argument("--changes", required=True)
     command("mirror", _mirror, source=True).add_argument("--changes", required=True)
     command("receive", _receive).add_argument("--envelopes", required=True)

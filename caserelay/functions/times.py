@@ -28,6 +28,11 @@ def parse_cursor(value: str | datetime) -> datetime:
     return parsed.astimezone(timezone.utc).replace(tzinfo=None)
 
 
+def utc_now() -> datetime:
+    """The present as a zoneless UTC time."""
+    return parse_cursor(datetime.now(timezone.utc))
+
+
 def stamp_sql(value: datetime) -> str:
     """A zoneless stamp as Spark SQL text."""
     return f"TIMESTAMP_NTZ '{value.isoformat(' ')}'"

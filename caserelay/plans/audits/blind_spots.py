@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from caserelay.session import small_frame
 from caserelay.sources.tables import Cases, FolderSource, Source, read_table
 from caserelay.storage.scratch import materialize
 
+OVERLAP_HOURS = (1, 6, 24, 24 * 7, 24 * 30, 24 * 90, 24 * 365)
+
 
 def late_versions(changes: DataFrame) -> DataFrame:
     """The versions that first landed after a cursor had already passed their stamp."""
@@ -43,6 +46,21 @@ def late_versions(changes: DataFrame) -> DataFrame:
     )
 
 
+def recovery_by_overlap(late: DataFrame, hours: Sequence[int] = OVERLAP_HOURS) -> DataFrame:
+    """How many late versions a poll would catch by starting so many hours before its cursor."""
+    options = ", ".join(
+        f"struct({overlap} AS overlap_hours, count_if(behind_seconds < {overlap * 3600}) AS caught)"
+        for overlap in hours
+    )
+    totals = late.agg(F.count("*").alias("late"), F.expr(f"array({options})").alias("options"))
+    return totals.select("late", F.inline("options")).selectExpr(
+        "overlap_hours",
+        "caught",
+        "late - caught AS missed",
+        "try_divide(caught, late) AS caught_share",
+    )
+
+
 def hard_page_losses(cases: Cases, cap: int = RECORD_CAP) -> DataFrame:
     """What each page loses if it stops at ``cap`` records and the cursor moves on regardless.
 
@@ -109,6 +127,11 @@ def late_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_versions(read_table(spark, data_dir, "report_changes"))
 
 
+def reread_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What rereading an hour, a day, a week or longer would win back of the late versions."""
+    return recovery_by_overlap(late_commits(spark, data_dir))
+
+
 def page_edge_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """What paging the data feed with a hard cap of 5,000 records loses at each page's edge."""
     return hard_page_losses(FolderSource(spark, data_dir).changed_cases(DATA_START))

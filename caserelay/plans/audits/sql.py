@@ -9,6 +9,7 @@ from caserelay.plans.feeds.sql import (
     DATA_START,
     METADATA_ROWS_SQL,
     records_of,
+    wire_records_of,
 )
 from caserelay.plans.history.sql import seconds_between
 
@@ -28,6 +29,13 @@ FULL JOIN (SELECT case_id, max(row_updated_at) AS delivered_updated_at FROM deli
            WHERE feed = 'data' AND case_id IS NOT NULL AND {ACCEPTED} GROUP BY 1) ON case_id = r.id
 """
 
+LOST_WIRE_RECORDS_SQL = wire_records_of(
+    f"""
+    SELECT * FROM incident_reports
+    WHERE id IN (SELECT id FROM ({REPORT_STATES_SQL}) WHERE state IN ('missing', 'stale'))
+      AND updated_at <= (SELECT cursor_at FROM ({CURSORS_SQL}) WHERE feed = 'data')"""
+)
+
 PAGES_TO_MEND_SQL = f"""
 WITH pages AS (
     SELECT page_id, max(chunk_count) AS chunk_count, max(sent_at) AS last_sent_at
@@ -88,6 +96,15 @@ FROM seen
 QUALIFY row_number() OVER (PARTITION BY id, updated_at ORDER BY landed_at) = 1
     AND updated_at <= cursor_at"""
 
+RECOVERY_BY_OVERLAP_SQL = f"""
+WITH late AS MATERIALIZED ({LATE_VERSIONS_SQL})
+SELECT *, (SELECT count(*) FROM late) - caught AS missed,
+       caught / nullif((SELECT count(*) FROM late), 0) AS caught_share
+FROM (SELECT overlap_hours,
+             (SELECT count(*) FROM late WHERE updated_at > cursor_at - to_hours(overlap_hours))
+                 AS caught
+      FROM unnest([1, 6, 24, 168, 720, 2160, 8760]) options(overlap_hours))"""
+
 HARD_PAGE_LOSSES_SQL = f"""
 WITH RECURSIVE backlog AS MATERIALIZED (
     SELECT updated_at, row_number() OVER (ORDER BY updated_at) AS place,

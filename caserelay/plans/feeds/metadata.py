@@ -179,13 +179,14 @@ def capped_metadata(
     geography_cap: int = GEOGRAPHY_CAP,
     lookup_cap: int = LOOKUP_CAP,
 ) -> DataFrame:
-    """Each table's changed rows up to its cap, oldest first and numbered; counties are unordered."""
+    """Each table's changed rows up to its cap, numbered oldest first. Counties have no order."""
     lookups = changed_lookups(tables, dict.fromkeys(BUNDLE_KEYS, cursor))
     sub_counties = exported_sub_counties(changed_since(tables["sub_counties"], cursor))
     counties = any_counties(tables["counties"], cursor, geography_cap)
 
     def brief(rows: DataFrame, table: Column) -> DataFrame:
-        return rows.select(table.alias("table_name"), "id", _label(rows), "created_at", "updated_at")
+        named = rows.withColumn("table_name", table)
+        return named.select("table_name", "id", _label(rows), "created_at", "updated_at")
 
     def first(rows: DataFrame, cap: int) -> DataFrame:
         oldest = Window.partitionBy("table_name").orderBy("updated_at", "id")

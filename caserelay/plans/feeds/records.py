@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from caserelay.functions.cleaning import is_code, with_yes_flags
 from caserelay.functions.quoting import name_sql
 from caserelay.functions.wire import wire_json
-from caserelay.operators.changes import oldest_first, stack
+from caserelay.operators.changes import oldest_first
 from caserelay.operators.nesting import repeat_codes
 from caserelay.operators.skew import HOT_KEY_ROWS, HotKeys
 from caserelay.schema import DATA_START, FLAGS, RECORD_CAP, RECORD_COLUMNS, SURVIVOR_COLUMNS
@@ -93,6 +93,8 @@ def _join_children(cases: Cases, versions: str | None, hot_rows: int) -> DataFra
     if versions and (busy := HotKeys.find(cases.reports, ["id"], hot_rows)):
         salt(busy, "reports", [versions])
     sides["details"] = sides["details"].drop(*stamps)
+    # A large join needs this shuffle anyway. After a small one it still gives every core a share.
+    sides["reports"] = sides["reports"].repartition(*keys)
     joined = reduce(lambda left, right: left.join(right, keys, "left"), sides.values())
     if crowded:
         # A crowded report has details, so a lane that got none must not count as "no details".

@@ -291,8 +291,6 @@ FROM ({records_of("FROM incident_reports")})"""
 
 EXPORTED_FLAGS_SQL = f"SELECT id, {YES_FLAGS} FROM incident_reports"
 
-EXPORTED_SUB_COUNTIES_SQL = "SELECT * RENAME (subcounty AS name) FROM sub_counties"
-
 EXPORTED_HEALTH_CENTERS_SQL = """
 SELECT id, created_at, updated_at, center_name, county_id, phone_number_1, phone_number_2,
        email_address
@@ -300,5 +298,3 @@ FROM health_centers_contacts"""
 
 OLDEST_HEALTH_CENTERS_SQL = f"""
 {EXPORTED_HEALTH_CENTERS_SQL} WHERE updated_at > {META_START} ORDER BY updated_at, id LIMIT 50000"""
-
-CAPPED_COUNTIES_SQL = f"SELECT * FROM counties WHERE updated_at > {META_START} LIMIT 5000"

@@ -13,14 +13,12 @@ from caserelay.operators.skew import expanding_join
 from caserelay.plans.feeds.extracts import MetadataFeed, RecordFeed
 from caserelay.plans.feeds.metadata import (
     LOOKUP_COLUMNS,
-    any_counties,
     changed_lookups,
     changed_metadata,
     encode_bundle,
-    exported_sub_counties,
 )
 from caserelay.plans.feeds.records import group_records
-from caserelay.plans.feeds.sync import DEMO_SECRET, DEMO_SITE, FolderSync
+from caserelay.plans.feeds.sync import trial_sync
 from caserelay.schema import (
     DATA_START,
     FLAGS,
@@ -30,7 +28,6 @@ from caserelay.schema import (
     SURVIVOR_COLUMNS,
 )
 from caserelay.sources.tables import FolderSource, read_table, require_columns
-from caserelay.storage.scratch import fresh_folder
 
 
 def filter_changed_since(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,11 +85,6 @@ def cast_yes_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_yes_flags(reports.select("id", *FLAGS), FLAGS)
 
 
-def project_rename(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sub-county under the field names that the receiver uses."""
-    return exported_sub_counties(read_table(spark, data_dir, "sub_counties"))
-
-
 def project_column_spec(
     spark: SparkSession, data_dir: str, table: str = "health_centers_contacts"
 ) -> DataFrame:
@@ -110,11 +102,6 @@ def scan_incremental(
     return oldest_first(changed, LOOKUP_CAP)
 
 
-def limit_cap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What one capped run takes from the counties, which it does not order."""
-    return any_counties(read_table(spark, data_dir, "counties"), META_START)
-
-
 def scan_lookup_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changed rows of all 34 lookups under one shared cursor, without geography."""
     return changed_lookups(FolderSource(spark, data_dir).metadata_tables()).select(*LOOKUP_COLUMNS)
@@ -125,20 +112,15 @@ def union_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_bundle(changed_metadata(FolderSource(spark, data_dir).metadata_tables()))
 
 
-def _first_sync(spark: SparkSession, data_dir: str) -> FolderSync:
-    destination = fresh_folder(spark, "sync")
-    return FolderSync(FolderSource(spark, data_dir), destination, DEMO_SITE, DEMO_SECRET)
-
-
 def sink_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a receiver that holds nothing gets from the data feed, read back from its envelopes."""
-    sync = _first_sync(spark, data_dir)
+    sync = trial_sync(FolderSource(spark, data_dir), logged=False)
     sync.deliver(RecordFeed())
     return sync.records()
 
 
 def sink_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a receiver that holds nothing gets from the metadata feed, read back likewise."""
-    sync = _first_sync(spark, data_dir)
+    sync = trial_sync(FolderSource(spark, data_dir), logged=False)
     sync.deliver(MetadataFeed())
     return sync.bundle_rows()

@@ -12,10 +12,12 @@ from caserelay.functions.quoting import row_of
 from caserelay.operators.changes import newest_per_key, split_at
 from caserelay.plans.feeds.records import build_records
 from caserelay.schema import CHANGE_ORDER, REPORT_COLUMNS
-from caserelay.sources.tables import Cases, FolderSource, read_table, read_tables
+from caserelay.sources.tables import FolderSource, Source, read_table, read_tables
 from caserelay.storage.keyed_table import KeyedTable
 from caserelay.storage.scratch import fresh_folder, materialize
 
+DIGEST_RANGE = 32
+
 
 def _versions(changes: DataFrame) -> DataFrame:
     return changes.selectExpr("change_id", *REPORT_COLUMNS)
@@ -42,11 +44,11 @@ class RecordMirror:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = KeyedTable(spark, path, ["id"])
 
-    def refresh(self, changes: DataFrame, children: Cases) -> None:
+    def refresh(self, changes: DataFrame, source: Source) -> None:
         """Rebuild the records of the reports of which the load has a newer change, and no other."""
 
         def records_of(winners: DataFrame) -> DataFrame:
-            return build_records(children.with_reports(materialize(winners, "winners")).narrowed())
+            return build_records(source.children_of(materialize(winners, "winners")))
 
         self._table.upsert(_versions(changes), CHANGE_ORDER, expand=records_of)
 
@@ -82,6 +84,26 @@ def compare_with_source(reports: DataFrame, copy: DataFrame) -> DataFrame:
     )
 
 
+def range_digests(reports: DataFrame, width: int = DIGEST_RANGE) -> DataFrame:
+    """A count and an order-free checksum of the reports in each range of ``width`` ids.
+
+    Each side of a comparison can compute these where its data lies. They hold no case contents.
+    """
+    # A hash skips nulls, so on its own it would miss a value that moved to the next column.
+    values = ", ".join(f"{column}, {column} IS NULL" for column in REPORT_COLUMNS)
+    return reports.groupBy(F.expr(f"id - pmod(id, {width}) AS first_id")).agg(
+        F.count("*").alias("reports"), F.expr(f"bit_xor(xxhash64({values})) AS digest")
+    )
+
+
+def differing_ranges(source_digests: DataFrame, copy_digests: DataFrame) -> DataFrame:
+    """The id ranges whose digests disagree, which are all that needs comparing row by row."""
+    source = source_digests.toDF("first_id", "source_reports", "source_digest")
+    copy = copy_digests.toDF("first_id", "copy_reports", "copy_digest")
+    ranges = source.join(copy, "first_id", "full").where("NOT source_digest <=> copy_digest")
+    return ranges.select("first_id", "source_reports", "copy_reports").fillna(0)
+
+
 def upsert_report_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a new mirror in three loads by landing year; the second is retried at the end."""
     changes = read_table(spark, data_dir, "report_changes")
@@ -98,7 +120,7 @@ def refresh_record_table(spark: SparkSession, data_dir: str) -> DataFrame:
     early, late = split_at(source.table("report_changes"), "landed_at", datetime(2024, 1, 1))
     table = RecordMirror(spark, fresh_folder(spark, "record-mirror"))
     for load in (early, late, late):
-        table.refresh(load, source.cases())
+        table.refresh(load, source)
     return table.read()
 
 
@@ -106,3 +128,10 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deletions, missed changes and unstamped edits: the source against the landed changes."""
     reports, changes = read_tables(spark, data_dir, "incident_reports", "report_changes")
     return compare_with_source(reports, newest_per_key(changes, ["id"], CHANGE_ORDER))
+
+
+def mirror_checksum_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id ranges in which the source and the landed changes differ, by checksums alone."""
+    reports, changes = read_tables(spark, data_dir, "incident_reports", "report_changes")
+    copy = newest_per_key(changes, ["id"], CHANGE_ORDER)
+    return differing_ranges(range_digests(reports), range_digests(copy))

@@ -45,6 +45,12 @@ SELECT coalesce(s.id, c.id) AS id,
 FROM incident_reports s FULL JOIN ({NEWEST_CHANGES_SQL}) c ON c.id = s.id
 WHERE {" OR ".join(f"s.{name} IS DISTINCT FROM c.{name}" for name in REPORT_COLUMNS)}"""
 
+DIFFERING_RANGES_SQL = f"""
+SELECT first_id,
+       (SELECT count(*) FROM incident_reports WHERE (id & ~31) = first_id) AS source_reports,
+       (SELECT count(DISTINCT id) FROM report_changes WHERE (id & ~31) = first_id) AS copy_reports
+FROM (SELECT DISTINCT id & ~31 AS first_id FROM ({SOURCE_DIFFERENCES_SQL}))"""
+
 VALIDITY_PERIODS_SQL = f"""
 SELECT id, (row_number() OVER {_IN_TIME})::INT AS version_no, change_id, status,
        client_consent_share_data, updated_at AS valid_from,

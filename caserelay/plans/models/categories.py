@@ -37,7 +37,7 @@ def train_category_model(labelled: DataFrame, path: str) -> None:
 
 
 def suggest_categories(reports: DataFrame, path: str) -> DataFrame:
-    """Add the saved model's ``predicted_category`` and its ``confidence`` to reports' ``natures``."""
+    """Add the ``predicted_category`` and ``confidence`` that the saved model gives each report."""
     model = PipelineModel.load(path)
     naming = IndexToString(inputCol="prediction", outputCol="named", labels=model.stages[0].labels)
     return naming.transform(model.transform(reports)).select(

@@ -33,7 +33,7 @@ def train_referral_model(labelled: DataFrame, path: str) -> None:
     """Fit a logistic regression to reports with a 0/1 ``label`` and save it in a new folder."""
     cells = _as_categories(labelled).groupBy(*FEATURES, "label").agg(F.count("*").alias("weight"))
     # One answer each way without features keeps the fit defined when real answers are one-sided.
-    prior = small_frame(labelled.sparkSession, [(0, 1), (1, 1)], struct_of(label=INT, weight=BIGINT))
+    prior = small_frame(cells.sparkSession, [(0, 1), (1, 1)], struct_of(label=INT, weight=BIGINT))
     examples = materialize(stack([cells, prior]).hint("rebalance"), "referral-examples")
     learner = LogisticRegression(weightCol="weight", regParam=0.005, maxIter=50, tol=1e-4)
     learner.fit(_encoded(examples)).save(path)

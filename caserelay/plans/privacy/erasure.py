@@ -21,7 +21,7 @@ def reports_to_erase(log: DataFrame, reports: DataFrame, changes: DataFrame) ->
         F.max("sent_at").alias("last_sent_at"),
     )
     now = reports.select(F.col("id").alias("case_id"), is_yes(CONSENT).alias("consents"))
-    once = changes.where(is_yes(CONSENT)).selectExpr("id AS case_id", "true AS consented").distinct()
+    once = changes.where(is_yes(CONSENT)).selectExpr("id AS case_id", "true AS consented")
     reason = (
         F.when(F.col("consents").isNull(), "deleted")
         .when(F.col("consented"), "withdrawn")
@@ -30,7 +30,7 @@ def reports_to_erase(log: DataFrame, reports: DataFrame, changes: DataFrame) ->
     return (
         sent.join(now, "case_id", "left")
         .where("consents IS NOT TRUE")
-        .join(once, "case_id", "left")
+        .join(once.distinct(), "case_id", "left")
         .select("case_id", reason.alias("reason"), "versions", "first_sent_at", "last_sent_at")
     )
 

@@ -1,28 +1,39 @@
-"""How easily an exported survivor could be singled out."""
+"""How easily an exported survivor could be singled out, and a release that prevents it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caserelay.schema import DATA_START, SURVIVOR_COLUMNS
+from caserelay.functions.cleaning import folded
+from caserelay.operators.changes import stack
+from caserelay.schema import DATA_START, OLDEST_AGE, SURVIVOR_COLUMNS
 from caserelay.sources.tables import FolderSource
+from caserelay.storage.scratch import materialize
 
 SAFE_GROUP_SIZE = 5
 
+# The steps by which a profile that is too rare gives up detail, each on top of those before.
+BLURRING_STEPS = (
+    {"ward_id": "NULL", "age_from": "age_from div 5 * 5", "age_to": "age_from div 5 * 5 + 4"},
+    {"sub_county_id": "NULL"},
+    {"age_from": "age_from div 20 * 20", "age_to": "age_from div 20 * 20 + 19"},
+    {"county_id": "NULL"},
+    {"age_from": "NULL", "age_to": "NULL", "gender": "NULL", "incident_year": "NULL"},
+)
+
+
+def _survivors(reports: DataFrame, details: DataFrame) -> DataFrame:
+    years = reports.selectExpr("id AS case_id", "year(incident_date) AS incident_year")
+    return details.select("case_id", *SURVIVOR_COLUMNS).distinct().join(years, "case_id")
+
 
 def rare_profiles(
     reports: DataFrame, details: DataFrame, safe_size: int = SAFE_GROUP_SIZE
 ) -> DataFrame:
     """Per county, how many reports share their place, age, gender and year with too few others."""
-    years = reports.select(F.col("id").alias("case_id"), F.year("incident_date").alias("year"))
-    profiles = (
-        details.select("case_id", *SURVIVOR_COLUMNS)
-        .distinct()
-        .join(years, "case_id")
-        .groupBy(*SURVIVOR_COLUMNS, "year")
-        .agg(F.count("*").alias("reports"))
-    )
+    profiles = _survivors(reports, details).groupBy(*SURVIVOR_COLUMNS, "incident_year")
+    profiles = profiles.agg(F.count("*").alias("reports"))
     size = profiles.reports
     counties = profiles.groupBy("county_id").agg(
         F.count("*").alias("profiles"),
@@ -33,7 +44,43 @@ def rare_profiles(
     return counties.withColumn("rare_share", counties.rare_entries / counties.entries)
 
 
+def blur_rare_profiles(
+    reports: DataFrame, details: DataFrame, safe_size: int = SAFE_GROUP_SIZE
+) -> DataFrame:
+    """Count survivors by profile, each in as much detail as ``safe_size`` of them share.
+
+    Profiles that are too rare lose detail step by step and merge with the other rare ones, so
+    common profiles stay exact. ``blurring`` is the number of steps taken. Every survivor is counted
+    once; those left for the last step are counted with no detail at all.
+    """
+    age = F.when(F.col("age_estimate").between(0, OLDEST_AGE), F.col("age_estimate"))
+    exact = _survivors(reports, details).select(
+        "county_id",
+        "sub_county_id",
+        "ward_id",
+        age.alias("age_from"),
+        age.alias("age_to"),
+        folded("gender").alias("gender"),
+        "incident_year",
+    )
+    groups = materialize(exact.groupBy(*exact.columns).agg(F.count("*").alias("survivors")), "rare")
+    released = []
+    for step in BLURRING_STEPS:
+        released.append(groups.where(groups.survivors >= safe_size))
+        coarse = {name: F.expr(sql).cast(exact.schema[name].dataType) for name, sql in step.items()}
+        rare = groups.where(groups.survivors < safe_size).withColumns(coarse)
+        groups = rare.groupBy(*exact.columns).agg(F.sum("survivors").alias("survivors"))
+    levels = enumerate([*released, groups])
+    return stack(level.withColumn("blurring", F.lit(steps)) for steps, level in levels)
+
+
 def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk by county among the reports that the data feed exports."""
     cases = FolderSource(spark, data_dir).changed_cases(DATA_START)
     return rare_profiles(cases.reports, cases.details)
+
+
+def anonymous_survivor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported survivors as counts in which every described group has at least five."""
+    cases = FolderSource(spark, data_dir).changed_cases(DATA_START)
+    return blur_rare_profiles(cases.reports, cases.details)

@@ -13,7 +13,7 @@ from caserelay.operators.changes import stack
 from caserelay.operators.components import connected_components, link_by_shared_values
 from caserelay.operators.skew import lookup_join
 from caserelay.schema import CONTACT_TABLES
-from caserelay.sources.tables import read_tables
+from caserelay.sources.tables import read_table, read_tables
 
 SHORTEST_PHONE_NUMBER = 7
 
@@ -60,7 +60,8 @@ def cluster_contacts(directories: Mapping[str, DataFrame]) -> DataFrame:
         F.regexp_replace("node", r":[^:]*\z", "").alias("table_name"),
         F.substring_index("node", ":", -1).cast("bigint").alias("id"),
     )
-    linked = _with_cluster(connected_components(link_by_shared_values(holdings, ["contact"])), entry)
+    edges = link_by_shared_values(holdings, ["contact"])
+    linked = _with_cluster(connected_components(edges), entry)
     first = F.coalesce("first", entry)
     return entries.join(linked, "node", "left").select(
         entry.table_name.alias("table_name"),
@@ -87,4 +88,4 @@ def duplicate_case_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contact_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of the two contact directories with the cluster that it belongs to."""
-    return cluster_contacts(dict(zip(CONTACT_TABLES, read_tables(spark, data_dir, *CONTACT_TABLES))))
+    return cluster_contacts({name: read_table(spark, data_dir, name) for name in CONTACT_TABLES})

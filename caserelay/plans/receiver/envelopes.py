@@ -46,7 +46,7 @@ def is_ok() -> Column:
 
 
 def usable_stamp(item: Column) -> Column:
-    """An item's ``updated_at`` if the item is usable, that is, has such a time and an integer id."""
+    """An item's ``updated_at`` if it is usable, that is, has such a time and an integer id."""
     return F.when(field(item, "id", BIGINT).isNotNull(), field(item, "updated_at", STAMP))
 
 

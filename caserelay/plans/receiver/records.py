@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caserelay.functions.cleaning import drop_blank_codes
+from caserelay.functions.quoting import row_of
 from caserelay.functions.strict_json import field
-from caserelay.operators.changes import split_at
+from caserelay.operators.changes import newest_per_key, split_at
 from caserelay.plans.receiver.envelopes import record_items, usable_stamp
-from caserelay.schema import RECORD_TYPES
+from caserelay.schema import RECORD_TYPES, REPORT_COLUMNS, SURVIVOR_COLUMNS
 from caserelay.sinks.split import Split, write_split
 from caserelay.sources.tables import read_table
 from caserelay.storage.keyed_table import KeyedTable
@@ -18,6 +20,10 @@ from caserelay.storage.scratch import fresh_folder, materialize
 
 _REPORT = ("source", "id")
 _VERSION = ("updated_at", "envelope_id")
+_CODE_ARRAYS = ("nature_of_violences", "survivor_statuses")
+
+# A report without survivor details is sent with all of these null.
+_HAS_SURVIVOR = " OR ".join(f"{column} IS NOT NULL" for column in SURVIVOR_COLUMNS)
 
 
 def typed_items(posted: DataFrame) -> DataFrame:
@@ -35,6 +41,11 @@ def typed_items(posted: DataFrame) -> DataFrame:
     )
 
 
+def usable_records(posted: DataFrame) -> DataFrame:
+    """The typed records that have a proper id and stamp."""
+    return typed_items(posted).where("unusable_json IS NULL").drop("unusable_json")
+
+
 def ingest_records(posted: DataFrame, destination: str) -> Split:
     """Write the usable records as a typed table and quarantine the other items as JSON text."""
     usable, others = write_split(typed_items(posted), F.col("unusable_json").isNull(), destination)
@@ -51,14 +62,33 @@ class ReceivedRecords:
 
     def merge(self, posted: DataFrame) -> None:
         """Take in a load of envelopes. Neither the order of loads nor repeating one matters."""
-        records = typed_items(posted).where("unusable_json IS NULL").drop("unusable_json")
-        self._table.upsert(materialize(records, "received"), _VERSION, keep_ties=True)
+        records = materialize(usable_records(posted), "received")
+        self._table.upsert(records, _VERSION, keep_ties=True)
 
     def read(self) -> DataFrame:
         """The stored records."""
         return self._table.read()
 
 
+def unflatten(records: DataFrame) -> DataFrame:
+    """One row per report from its flat records, with distinct natures, statuses and survivors.
+
+    Counting flat records counts a case once per nature and survivor. The records must be one
+    version of each report, as the store keeps them, so a group is never larger than an envelope.
+    """
+
+    def distinct_codes(column: str) -> Column:
+        return F.sort_array(F.array_distinct(F.flatten(F.collect_set(F.array_distinct(column)))))
+
+    survivor = F.when(F.expr(_HAS_SURVIVOR), row_of(SURVIVOR_COLUMNS))
+    cases = records.groupBy(*_REPORT).agg(
+        F.min_by(row_of(REPORT_COLUMNS), "item_no").alias("report"),
+        *(drop_blank_codes(distinct_codes(column)).alias(column) for column in _CODE_ARRAYS),
+        F.sort_array(F.collect_set(survivor)).alias("survivors"),
+    )
+    return cases.select("source", "report.*", *_CODE_ARRAYS, "survivors")
+
+
 def ingest_data_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all posted records into a new typed table and return it."""
     posted = read_table(spark, data_dir, "posted_envelopes")
@@ -77,3 +107,9 @@ def upsert_received_records(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("records"),
         F.sort_array(F.collect_list("nature_of_violence_id")).alias("nature_ids"),
     )
+
+
+def received_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest version of every site's reports as one nested row each, fit for counting."""
+    records = usable_records(read_table(spark, data_dir, "posted_envelopes"))
+    return unflatten(newest_per_key(records, _REPORT, _VERSION, keep_ties=True))

@@ -5,8 +5,18 @@ from __future__ import annotations
 from pyspark.sql.types import DataType
 
 from caserelay.bundle import LABEL_FIELDS
-from caserelay.plans.feeds.sql import listed
-from caserelay.schema import BIGINT, BOOLEAN, DATE, INT, RECORD_COLUMNS, RECORD_TYPES, STAMP, TEXT
+from caserelay.plans.feeds.sql import REPORT, SURVIVOR, listed
+from caserelay.schema import (
+    BIGINT,
+    BOOLEAN,
+    DATE,
+    INT,
+    RECORD_COLUMNS,
+    RECORD_TYPES,
+    STAMP,
+    SURVIVOR_COLUMNS,
+    TEXT,
+)
 
 _INTEGERS = "('BIGINT', 'UBIGINT')"
 
@@ -79,6 +89,22 @@ FROM ({TYPED_RECORDS_SQL}) GROUP BY source, id, updated_at, envelope_id
 QUALIFY row_number() OVER (PARTITION BY source, id ORDER BY updated_at DESC, envelope_id DESC) = 1
 """
 
+_DISTINCT_CODES = "[c FOR c IN list_sort(list_distinct(flatten(list({0})))) IF c <> 0] AS {0}"
+
+RECEIVED_CASES_SQL = f"""
+WITH newest AS MATERIALIZED (
+    SELECT * FROM ({TYPED_RECORDS_SQL})
+    QUALIFY rank() OVER (PARTITION BY source, id ORDER BY updated_at DESC, envelope_id DESC) = 1)
+SELECT * FROM (SELECT DISTINCT ON (source, id) source, {REPORT} FROM newest ORDER BY item_no)
+JOIN (SELECT source, id, {listed(("nature_of_violences", "survivor_statuses"), _DISTINCT_CODES)},
+             coalesce((SELECT list(struct_pack({SURVIVOR})
+                                   ORDER BY {listed(SURVIVOR_COLUMNS, "{} NULLS FIRST")})
+                       FROM (SELECT DISTINCT source, id, {SURVIVOR} FROM newest) s
+                       WHERE s.source = n.source AND s.id = n.id
+                         AND coalesce({listed(SURVIVOR_COLUMNS, "{}::VARCHAR")}) IS NOT NULL),
+                      []) AS survivors
+      FROM newest n GROUP BY source, id) USING (source, id)"""
+
 _NEWEST_FIRST = "updated_at DESC, envelope_id DESC, item_no DESC"
 
 RECEIVED_LOOKUPS_SQL = f"""{OPENED}

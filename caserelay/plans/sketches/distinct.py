@@ -68,7 +68,7 @@ class DailyActivity:
         self._days.merge(days, lambda both: _combined(both, "day"))
 
     def by_period(self) -> DataFrame:
-        """Changes and estimated distinct reports per day, month and year, from the sketches alone."""
+        """Changes and estimated reports per day, month and year, from the sketches alone."""
         periods = self._days.read().selectExpr(
             "stack(3, 'day', day, 'month', trunc(day, 'month'), 'year', trunc(day, 'year'))"
             " AS (grain, period_start)",

@@ -20,10 +20,11 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     lowered by a tenth to make up for it.
     """
     wanted, tracked = ceil(2 / share), ceil(100 / share)
+    sketch = f"approx_top_k_accumulate(value, {tracked})"
     merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {wanted})"
     return (
         in_shards(rows.unpivot([], list(columns), "column_name", "value"), "column_name")
-        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(value, {tracked}) sketch"))
+        .agg(F.count("*").alias("rows"), F.expr(sketch).alias("sketch"))
         .groupBy("column_name")
         .agg(F.sum("rows").alias("total"), F.expr(merged).alias("top"))
         .select("total", "column_name", F.inline("top"))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from caserelay.schema import CODED_COLUMNS
 
-REPORT_COUNTIES = "SELECT DISTINCT case_id AS id, county_id FROM survivor_details WHERE county_id <> 0"
+REPORT_COUNTIES = """
+SELECT DISTINCT case_id AS id, county_id FROM survivor_details WHERE county_id <> 0"""
 
 _REPORT_NATURES = """
 SELECT DISTINCT case_id AS id, nature_of_violence_id FROM case_natures

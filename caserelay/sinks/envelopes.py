@@ -57,7 +57,7 @@ def payload_pieces(
 
 
 def whole_payloads(pieces: DataFrame) -> DataFrame:
-    """One row per parcel with its ``payload``, its ``place`` in its lane and its ``newest`` stamp."""
+    """Each parcel's ``payload``, with its ``place`` in its lane and its ``newest`` stamp."""
     parcels = pieces.groupBy("lane", "parcel").agg(
         F.min("place").alias("place"),
         F.max("updated_at").alias("newest"),

@@ -7,6 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caserelay.storage.scratch import write_table
+
 
 class Split(NamedTuple):
     """The two sides of a check, as read back from where they were written."""
@@ -17,7 +19,6 @@ class Split(NamedTuple):
 
 def write_split(rows: DataFrame, is_accepted: Column, destination: str) -> Split:
     """Write the Parquet tables ``outcome=accepted`` and ``outcome=quarantined`` in a new folder."""
-    sorted_out = rows.withColumn("outcome", F.when(is_accepted, "accepted").otherwise("quarantined"))
-    sorted_out.write.partitionBy("outcome").parquet(destination)
-    written = rows.sparkSession.read.schema(sorted_out.schema).parquet(destination)
-    return Split(*(written.where(written.outcome == side).drop("outcome") for side in Split._fields))
+    outcome = F.when(is_accepted, "accepted").otherwise("quarantined")
+    both = write_table(rows.withColumn("outcome", outcome), destination, ["outcome"])
+    return Split(*(both.where(both.outcome == side).drop("outcome") for side in Split._fields))

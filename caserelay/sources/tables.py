@@ -85,6 +85,10 @@ class Source(ABC):
         cases = self.cases()
         return cases.with_reports(changed_since(cases.reports, cursor, until))
 
+    def children_of(self, reports: DataFrame) -> Cases:
+        """Reports from elsewhere, such as landed changes, with this source's child tables."""
+        return Cases(reports, *map(self.table, CASE_TABLES[1:])).narrowed()
+
     def check_cases(self) -> None:
         """Raise ``SourceError`` unless the four case tables have their declared columns."""
         for name, table in self._all_as_stored(CASE_TABLES).items():

@@ -18,14 +18,15 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
-    def has(self, name: str) -> bool:
-        """Whether a file or folder of this name is there."""
-        return self._files.exists(self._child(name))
-
     def count(self, pattern: str) -> int:
         """How many names match a glob pattern."""
         return len(self._files.globStatus(self._child(pattern)) or ())
 
+    def names(self) -> list[str]:
+        """What the folder holds."""
+        entries = self._files.globStatus(self._child("*")) or ()
+        return [entry.getPath().getName() for entry in entries]
+
     def read(self, name: str) -> str:
         """The text of a small file."""
         stream = self._files.open(self._child(name))

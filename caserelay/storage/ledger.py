@@ -72,6 +72,16 @@ class Ledger:
         """Where the files of a write lie."""
         return f"{self.path}/files/{WRITE_ID}={write_id}"
 
+    def obsolete_folders(self) -> list[str]:
+        """Writes that were replaced or abandoned, for a retention job. Nothing here deletes."""
+        live = self.live()
+        kept = {commit.write_id for commit in live}
+        names = Folder(self.spark, f"{self.path}/files").names()
+        writes = (name.removeprefix(f"{WRITE_ID}=") for name in names)
+        # A write that is numbered beyond the last commit may still be going on.
+        going_on = f"{live[-1].number + 1 if live else 1:010d}"
+        return [self.folder(write) for write in writes if write not in kept and write < going_on]
+
     def begin(self) -> Draft:
         """Start a write that builds on what is committed now."""
         return Draft(self)

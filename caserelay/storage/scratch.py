@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,12 +28,12 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return Folder(spark, shared_root(spark)).new_subfolder(label, temporary=True)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows as a new Parquet table and return them as read from there."""
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once and cut their lineage, in a way that outlives any executor."""
-    return write_table(rows, f"{fresh_folder(rows.sparkSession, label)}/rows")
+    return write_table(rows, f"{fresh_folder(rows.sparkSession, label)}/rows", partition_by)

@@ -35,8 +35,8 @@ class RecordStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as changes:
-            cases = self._source.cases().with_reports(changes).narrowed()
-            self.ledger.publish(build_records(cases, versions="change_id"), batch_id=batch_id)
+            records = build_records(self._source.children_of(changes), versions="change_id")
+            self.ledger.publish(records, batch_id=batch_id)
 
     def read(self) -> DataFrame:
         return self.ledger.read()
@@ -63,4 +63,5 @@ class LookupStream(StreamJob):
 
     def read(self) -> DataFrame:
         """The delivered rows, with ``updated_at`` as it was written."""
-        return self.ledger.read().withColumn("updated_at", F.get_json_object("record", "$.updated_at"))
+        written = F.get_json_object("record", "$.updated_at")
+        return self.ledger.read().withColumn("updated_at", written)

@@ -90,7 +90,8 @@ class StreamJob(ABC):
         schedule, settings = self._schedule, dict(_STATE_SETTINGS)
         if schedule.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(schedule.state_partitions)
-        trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
+        interval = schedule.interval
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.stream()
             .writeStream.outputMode(self.output_mode)

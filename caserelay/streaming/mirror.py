@@ -79,7 +79,7 @@ class LiveCaseload(StreamJob):
             self._statuses.replace(after, batch_id=batch_id)
 
     def _recount(self, before: DataFrame, after: DataFrame) -> DataFrame:
-        details = self._source.cases().with_reports(after).narrowed().details
+        details = self._source.children_of(after).details
         steps = after.selectExpr("id", "status", "1L AS reports").union(
             before.selectExpr("id", "status", "-1L")
         )

@@ -5,6 +5,7 @@ Each job is a streaming aggregation in update mode, whose changed groups replace
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -110,10 +111,27 @@ class OverdueChanges(_StoredAggregate):
 
     An outer join of the two streams would need a watermark and drop late rows. Both are instead
     turned into facts about a version, which add up to the same whichever stream runs ahead.
+    Given a ``clock``, the job publishes the alerts as of that time after every batch.
     """
 
     keys = ("id", "updated_at")
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        landing: str,
+        destination: str,
+        schedule: Schedule = ONCE,
+        clock: Callable[[], datetime] | None = None,
+    ) -> None:
+        super().__init__(spark, landing, destination, schedule)
+        self._clock = clock
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        super().store(batch, batch_id)
+        if self._clock:
+            self.publish_alerts(self._clock())
+
     def stream(self) -> DataFrame:
         changes = changed_since(self.landed("report_changes"), DATA_START)
         accepted = report_attempts(self.landed("delivery_log")).where(is_accepted())

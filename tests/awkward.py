@@ -82,7 +82,8 @@ _SENT_TABLES = [
     ("meta", "incident_reports"),
     ("Data", "incident_reports"),
 ]
-_WRONG_JSON = [None, "7", "yes", 1.0, 1.5, True, 2**31, 2**63, [], [1, None], [1.0], ["1"], {"a": 1}]
+_WRONG_SCALARS = [None, "7", "yes", 1.0, 1.5, True, 2**31, 2**63]
+_WRONG_JSON = [*_WRONG_SCALARS, [], [1, None], [1.0], ["1"], {"a": 1}]
 _WRONG_TIMES = ["2023-02-30T00:00:00.000Z", "2023-01-01T00:00:00Z", "2023-01-01T00:00:00.000Z\n"]
 
 
@@ -173,17 +174,18 @@ def _envelopes(random: Random) -> list[dict]:
         return {"counties": counties, **lookups, "not_an_array": {"id": 1}}
 
     sites = ["north", "North", " south"]
-    good = body([])
+    good, record = body([]), RECORD_TYPES | {"ID": INT}
+    shapes = [], {}, None, "[]"
     bodies = [
-        *(("data", body(items(RECORD_TYPES | {"ID": INT}), random.choice(sites))) for _ in range(25)),
+        *(("data", body(items(record), random.choice(sites))) for _ in range(25)),
         *(("meta", body(bundle(), random.choice(sites))) for _ in range(25)),
         *(("data", text) for text in (None, "", "null", "7", good[:-1], f"[{good}]", f"{good} x")),
         *(("data", text) for text in (f"{good},{good}", f"{good}]", f"\n {good} \n", "{'a': 1}")),
         *(("data", body([], name)) for name in ("", 7, None, ["site"])),
-        *((feed, body(data)) for feed in ("data", "meta", "other") for data in ([], {}, None, "[]")),
+        *((feed, body(data)) for feed in ("data", "meta", "other") for data in shapes),
     ]
     bodies += random.sample(bodies, 10)
     return [
-        {"envelope_id": number, "received_at": random.choice(STAMPS[4:]), "feed": feed, "body": text}
-        for number, (feed, text) in enumerate(bodies)
+        {"envelope_id": no, "received_at": random.choice(STAMPS[4:]), "feed": feed, "body": text}
+        for no, (feed, text) in enumerate(bodies)
     ]

@@ -16,6 +16,7 @@ def run(spark, tmp_path, monkeypatch):
     changes = [{"change_id": 1, "id": 1, "landed_at": day(1), "updated_at": day(0)}] * 2
     source = write_tables(tmp_path / "source", **CASES, report_changes=changes)
     land(tmp_path / "source", "report_changes", changes)
+    land(tmp_path / "source", "delivery_log", [])
 
     def run_command(line: str) -> str:
         main([*line.replace("SOURCE", source).split(), "--destination", str(tmp_path / "out")])
@@ -32,7 +33,7 @@ def run(spark, tmp_path, monkeypatch):
         ("export --source SOURCE --consented", "", 2),
         ("compact --changes SOURCE/report_changes.parquet", "", 1),
         ("mirror --changes SOURCE/report_changes.parquet --source SOURCE", "records", 2),
-        ("stream mirror --landing SOURCE", "", 1),
+        ("stream overdue --landing SOURCE", "alerts", 1),
     ],
     ids=lambda value: value.split()[0] if " " in str(value) else "",
 )
@@ -45,6 +46,10 @@ def test_sync_stores_its_progress(spark, run):
     assert Ledger(spark, f"{destination}/data").latest().notes["rows"] == {"incident_reports": 9}
 
 
+def test_sound_reports_get_a_table_of_their_own(spark, run):
+    assert spark.read.parquet(f"{run('validate --source SOURCE')}/outcome=accepted").count() == 1
+
+
 def test_a_report_is_written_as_parquet(spark, run):
     assert spark.read.parquet(run("report outcome_rates --tables SOURCE")).count() == 3
 

@@ -124,7 +124,8 @@ def test_a_pseudonym_keeps_its_secret_out_of_the_plan(spark):
 
 def test_quoted_text_and_names_survive(spark):
     text = "it's \\' `odd`"
-    assert spark.sql(f"SELECT {text_sql(text)} AS {name_sql(text)}").first().asDict() == {text: text}
+    row = spark.sql(f"SELECT {text_sql(text)} AS {name_sql(text)}").first()
+    assert row.asDict() == {text: text}
 
 
 def test_edits_apply_in_order():

@@ -49,7 +49,7 @@ def test_the_cursor_is_strict_and_the_upper_bound_is_not(spark):
 
 
 def test_newest_per_key_ranks_null_lowest_and_prunes_before_the_shuffle(spark):
-    rows = stamped(spark, [(1, None, 9), (1, day(1), 1), (1, day(1), 1), (2, None, 1), (2, None, 2)])
+    rows = stamped(spark, [(1, None, 9), *[(1, day(1), 1)] * 2, (2, None, 1), (2, None, 2)])
     newest = newest_per_key(rows, ["id"], ["updated_at", "value"])
     tied = newest_per_key(rows, ["id"], ["updated_at", "value"], keep_ties=True)
     assert rows_of(newest) == [(1, day(1), 1), (2, None, 2)]

@@ -65,7 +65,9 @@ def test_the_cursor_reaches_the_scan_and_reports_are_shuffled_once(spark, small_
 
 def test_the_hard_cap_can_cut_through_a_report(source):
     oldest = oldest_records(source.changed_cases(DATA_START), cap=4)
-    assert rows_of(oldest, "id", "nature_of_violence_id") == [(1, 10), (1, 11), (2, None), (3, None)]
+    assert rows_of(oldest, "id", "nature_of_violence_id") == (
+        [(1, 10), (1, 11), (2, None), (3, None)]
+    )
 
 
 def test_the_export_counts_what_it_withholds(spark, source, tmp_path):

@@ -48,7 +48,8 @@ def database_of(spark, data_dir: str, tables) -> Database:
 
 @pytest.fixture(scope="module")
 def database(spark, awkward_dir) -> Database:
-    return database_of(spark, awkward_dir, (*CASE_TABLES, "counties", "sub_counties", *CONTACT_TABLES))
+    tables = *CASE_TABLES, "counties", "sub_counties", *CONTACT_TABLES
+    return database_of(spark, awkward_dir, tables)
 
 
 def test_a_parallel_read_is_whole_and_even_despite_a_huge_gap_in_ids(spark, database, awkward_dir):
