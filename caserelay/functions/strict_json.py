@@ -6,24 +6,30 @@ a variant and give null unless it already has the right JSON type.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from caserelay.functions.quoting import name_sql
 from caserelay.schema import BIGINT, BOOLEAN, DATE, INT, STAMP, TEXT
 
 # The only form of time that the wire allows, such as 2024-05-06T07:08:09.000Z.
 WIRE_TIME = r"\A(?!0000)(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3})Z\z"
 
+# Taking a part out of a variant copies it, so a parsed object is read in place, below this path.
+OBJECT = "$[0]"
+
 _VARIANT_TYPES = {BIGINT: "BIGINT", INT: "BIGINT", BOOLEAN: "BOOLEAN", TEXT: "STRING"}
 
 
-def parse_document(text: Column) -> Column:
-    """An array holding the one JSON value in a text; null or empty if the text is anything else.
+def parse_object(text: Column) -> Column:
+    """Parse a text that is exactly one JSON object, which then lies at the path ``OBJECT``.
 
     The variant parser stops after the first value and overlooks what follows. The text is
     therefore parsed inside an array that ends with the text's own hash, which is in second place
-    only if the text was one whole value.
+    only if the text was one whole value. Any other text gives null.
     """
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
@@ -31,22 +37,28 @@ def parse_document(text: Column) -> Column:
         F.array(F.try_parse_json(sealed)),
         lambda parsed: F.try_variant_get(parsed, "$[1]", "bigint") == seal,
     )
-    return F.transform(whole, lambda parsed: F.try_variant_get(parsed, "$[0]", "variant"))
+    return F.when(text.rlike(r"\A\s*\{"), F.get(whole, 0))
+
+
+def member(value: Column, path: str) -> Column:
+    """The value at a path; null if there is none."""
+    return F.try_variant_get(value, path, "variant")
 
 
-def member(value: Column, name: str) -> Column:
-    """A field of an object; null if the value lacks it or is no object."""
-    return F.try_variant_get(value, f"$['{name}']", "variant")
+def members(value: Column, path: str = "$") -> Column:
+    """The object at a path as a map from field names to values; null for anything else."""
+    return F.try_variant_get(value, path, "map<string,variant>")
 
 
-def members(value: Column) -> Column:
-    """An object as a map from field names to values; null for anything else."""
-    return F.try_variant_get(value, "$", "map<string,variant>")
+def named_members(value: Column, names: Iterable[str]) -> Column:
+    """Some fields of an object as a struct of values, found in one pass; null for a non-object."""
+    shape = ", ".join(f"{name_sql(name)}: variant" for name in names)
+    return F.try_variant_get(value, "$", f"struct<{shape}>")
 
 
-def elements(value: Column) -> Column:
-    """The elements of an array; null for anything else."""
-    return F.try_variant_get(value, "$", "array<variant>")
+def elements(value: Column, path: str = "$") -> Column:
+    """The elements of the array at a path; null for anything else."""
+    return F.try_variant_get(value, path, "array<variant>")
 
 
 def json_type(value: Column) -> Column:
@@ -72,4 +84,4 @@ def strictly(value: Column, kind: T.DataType) -> Column:
 
 def field(value: Column, name: str, kind: T.DataType) -> Column:
     """A field of an object, read strictly as the given type."""
-    return strictly(member(value, name), kind)
+    return strictly(member(value, f"$['{name}']"), kind)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from math import ceil
+from itertools import groupby
+from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from caserelay.functions.quoting import name_sql
 from caserelay.session import shuffle_partitions
 
 BROADCAST_KEYS = 1_000_000
@@ -41,9 +43,10 @@ class HotKeys:
 
     For a join, ``scatter`` deals a hot key's rows over its lanes, ``replicate`` copies the other
     side's rows into each of them, and the lane joins the key. Other keys have a single lane.
+    Keys are known by their ``fingerprint``, a hash in SQL text; a collision only salts one more.
     """
 
-    fingerprint: Column
+    fingerprint: str
     lanes: Mapping[int, int]
 
     @classmethod
@@ -54,22 +57,28 @@ class HotKeys:
         out is no larger than an average partition.
         """
         partitions = shuffle_partitions(rows.sparkSession)
-        fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-        counts = rows.groupBy(fingerprint.alias("key")).count().where(F.col("count") > hot_rows)
+        typed = (f"CAST({name_sql(k)} AS {rows.schema[k].dataType.simpleString()})" for k in keys)
+        fingerprint = f"xxhash64({', '.join(typed)})"
+        counts = rows.groupBy(F.expr(fingerprint)).count().where(F.col("count") > hot_rows)
         heaviest = counts.orderBy(F.desc("count")).take(max(TRACKED_KEYS, partitions))
-        lanes = {key: min(ceil(count / hot_rows), 2 * partitions) for key, count in heaviest}
-        return cls(fingerprint, lanes)
+        # Powers of two keep the different lane counts few, and with them the tests on each row.
+        lanes = {key: 2 ** ceil(log2(count / hot_rows)) for key, count in heaviest}
+        return cls(fingerprint, {key: min(count, 2 * partitions) for key, count in lanes.items()})
 
     def __bool__(self) -> bool:
         return bool(self.lanes)
 
     def is_hot(self) -> Column:
         """Whether a row has one of the hot keys."""
-        return self.fingerprint.isin(*self.lanes)
+        return F.expr(self._is_among(self.lanes))
+
+    def _is_among(self, keys: Iterable[int]) -> str:
+        return f"{self.fingerprint} IN ({', '.join(f'{key}L' for key in keys)})"
 
     def _lane_count(self) -> Column:
-        entries = ", ".join(f"{key}L, {lanes}" for key, lanes in self.lanes.items())
-        return F.when(self.is_hot(), F.expr(f"map({entries})")[self.fingerprint]).otherwise(1)
+        by_count = groupby(sorted(self.lanes, key=self.lanes.get), self.lanes.get)
+        branches = (f"WHEN {self._is_among(keys)} THEN {count}" for count, keys in by_count)
+        return F.expr(f"CASE {' '.join(branches)} ELSE 1 END")
 
     def scatter(self, rows: DataFrame, lane: str, by: Sequence[str]) -> DataFrame:
         """Put each row in one lane of its key, by a hash so that a retried task does the same."""

@@ -8,7 +8,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caserelay.functions.strict_json import elements, field, member, members, parse_document
+from caserelay.functions.strict_json import (
+    OBJECT,
+    elements,
+    field,
+    member,
+    members,
+    parse_object,
+    strictly,
+)
 from caserelay.schema import BIGINT, STAMP, TEXT
 from caserelay.session import spread
 from caserelay.sinks.split import Split, write_split
@@ -17,27 +25,27 @@ from caserelay.storage.scratch import fresh_folder
 
 
 def open_envelopes(posted: DataFrame) -> DataFrame:
-    """Add each envelope's ``verdict`` and, if that is ``ok``, its ``source`` and its ``data``."""
+    """Add each envelope's ``verdict``, its ``records`` or ``bundle`` and, if ok, its ``source``."""
     # JSON allows a field to repeat, and the last one counts. Spark's default is to refuse the text.
     posted.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Exploding keeps the optimizer from parsing the body again for every use of the document.
-    opened = spread(posted).withColumn("document", F.explode_outer(parse_document(F.col("body"))))
-    name, data = field(opened.document, "name", TEXT), member(opened.document, "data")
-    fits_feed = F.when(opened.feed == "data", elements(data).isNotNull()).otherwise(
-        (opened.feed == "meta") & members(data).isNotNull()
+    opened = spread(posted).withColumn("document", F.explode(F.array(parse_object(posted.body))))
+    document, data = opened.document, f"{OBJECT}.data"
+    parts = opened.select(
+        *posted.columns,
+        strictly(member(document, f"{OBJECT}.name"), TEXT).alias("name"),
+        F.when(opened.feed == "data", elements(document, data)).alias("records"),
+        F.when(opened.feed == "meta", members(document, data)).alias("bundle"),
+        document.isNull().alias("is_malformed"),
     )
     verdict = (
-        F.when(members(opened.document).isNull(), "malformed")
-        .when(F.coalesce(name, F.lit("")) == "", "bad_name")
-        .when(fits_feed, "ok")
-        .otherwise("bad_data")
-    )
-    return opened.withColumn("verdict", verdict).select(
-        *posted.columns,
-        "verdict",
-        F.when(is_ok(), name).alias("source"),
-        F.when(is_ok(), data).alias("data"),
+        F.when(parts.is_malformed, "malformed")
+        .when(F.coalesce("name", F.lit("")) == "", "bad_name")
+        .when(parts.records.isNull() & parts.bundle.isNull(), "bad_data")
+        .otherwise("ok")
     )
+    judged = parts.withColumn("verdict", verdict)
+    return judged.withColumn("source", F.when(is_ok(), parts["name"])).drop("name", "is_malformed")
 
 
 def is_ok() -> Column:
@@ -58,23 +66,23 @@ def _one_row_per_item(arrays: DataFrame, items: Column, *kept: str) -> DataFrame
 def record_items(posted: DataFrame) -> DataFrame:
     """Every ``item`` of the ok envelopes of the data feed, numbered from 1 in its envelope."""
     opened = open_envelopes(posted.where(posted.feed == "data"))
-    return _one_row_per_item(opened, elements(opened.data), "envelope_id", "received_at", "source")
+    records = F.when(is_ok(), opened.records)
+    return _one_row_per_item(opened, records, "envelope_id", "received_at", "source")
 
 
 def bundle_items(posted: DataFrame) -> DataFrame:
     """Every ``item`` of the ok envelopes of the metadata feed, numbered from 1 in its table."""
     opened = open_envelopes(posted.where(posted.feed == "meta"))
-    tables = opened.select(
-        "envelope_id", "source", F.explode(members(opened.data)).alias("table_name", "rows")
-    )
+    bundle = F.when(is_ok(), opened.bundle)
+    tables = opened.select("envelope_id", "source", F.explode(bundle).alias("table_name", "rows"))
     return _one_row_per_item(tables, elements(tables.rows), "envelope_id", "source", "table_name")
 
 
 def check_envelopes(posted: DataFrame) -> DataFrame:
     """Each envelope's verdict, item counts and ``newest`` stamp. Only rejects keep their body."""
     opened = open_envelopes(posted)
-    bundled = F.flatten(F.array_compact(F.transform(F.map_values(members(opened.data)), elements)))
-    items = F.when(opened.feed == "data", elements(opened.data)).otherwise(bundled)
+    tables = F.transform(F.map_values("bundle"), lambda rows: elements(rows))
+    items = F.when(is_ok(), F.coalesce("records", F.flatten(F.array_compact(tables))))
     usable = F.array_size(F.array_compact("stamps")).cast("bigint")
     return opened.withColumn("stamps", F.transform(items, usable_stamp)).select(
         "envelope_id",

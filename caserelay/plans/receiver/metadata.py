@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caserelay.bundle import LABEL_FIELDS, LOOKUPS
-from caserelay.functions.strict_json import elements, field, member
+from caserelay.functions.strict_json import elements, field
 from caserelay.operators.changes import newest_per_key, split_at
 from caserelay.operators.nesting import nest_children
 from caserelay.plans.receiver.envelopes import bundle_items
@@ -72,7 +72,7 @@ def received_geography(posted: DataFrame) -> DataFrame:
     version of its own and belongs to whichever county enclosed that version.
     """
     items = bundle_items(posted).where("table_name = 'counties'")
-    children = F.transform(elements(member(items.item, "subcounties")), _place)
+    children = F.transform(elements(items.item, "$.subcounties"), _place)
     counties = _usable(
         items,
         "source",

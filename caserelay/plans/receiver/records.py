@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from caserelay.functions.cleaning import drop_blank_codes
 from caserelay.functions.quoting import row_of
-from caserelay.functions.strict_json import field
+from caserelay.functions.strict_json import named_members, strictly
 from caserelay.operators.changes import newest_per_key, split_at
 from caserelay.plans.receiver.envelopes import record_items, usable_stamp
 from caserelay.schema import RECORD_TYPES, REPORT_COLUMNS, SURVIVOR_COLUMNS
@@ -26,32 +26,26 @@ _CODE_ARRAYS = ("nature_of_violences", "survivor_statuses")
 _HAS_SURVIVOR = " OR ".join(f"{column} IS NOT NULL" for column in SURVIVOR_COLUMNS)
 
 
-def typed_items(posted: DataFrame) -> DataFrame:
-    """Every posted record with its fields typed; a field that does not fit is null.
-
-    ``unusable_json`` is the text of an item that lacks a proper id or stamp, and null otherwise.
-    """
-    items = record_items(posted)
-    return items.select(
-        "envelope_id",
-        "item_no",
-        "source",
-        *(field(items.item, name, kind).alias(name) for name, kind in RECORD_TYPES.items()),
-        F.when(usable_stamp(items.item).isNull(), F.to_json("item")).alias("unusable_json"),
-    )
+def _typed(items: DataFrame, *kept: str) -> DataFrame:
+    """The record fields of each item; one that does not fit its type is null."""
+    items = items.withColumn("fields", named_members(items.item, RECORD_TYPES))
+    typed = (strictly(items.fields[name], kind).alias(name) for name, kind in RECORD_TYPES.items())
+    return items.select("envelope_id", "item_no", "source", *typed, *kept)
 
 
 def usable_records(posted: DataFrame) -> DataFrame:
-    """The typed records that have a proper id and stamp."""
-    return typed_items(posted).where("unusable_json IS NULL").drop("unusable_json")
+    """The posted records that have a proper id and stamp, with their fields typed."""
+    items = record_items(posted)
+    return _typed(items.where(usable_stamp(items.item).isNotNull()))
 
 
 def ingest_records(posted: DataFrame, destination: str) -> Split:
     """Write the usable records as a typed table and quarantine the other items as JSON text."""
-    usable, others = write_split(typed_items(posted), F.col("unusable_json").isNull(), destination)
-    return Split(
-        usable.drop("unusable_json"), others.select("envelope_id", "item_no", "unusable_json")
-    )
+    items = record_items(posted)
+    text = F.when(usable_stamp(items.item).isNull(), F.to_json("item"))
+    typed = _typed(items.withColumn("item_json", text), "item_json")
+    usable, others = write_split(typed, typed.item_json.isNull(), destination)
+    return Split(usable.drop("item_json"), others.select("envelope_id", "item_no", "item_json"))
 
 
 class ReceivedRecords:

@@ -147,6 +147,18 @@ def test_a_restart_neither_loses_nor_repeats_a_record(spark, source, tmp_path):
     assert rows_of(restarted.pages(), "page_no", "run_no", "records") == rows_of(counts)
 
 
+def test_a_run_that_fails_on_its_first_page_shows_nothing_but_is_counted(spark, source, tmp_path):
+    def refuse(page):
+        raise OSError("connection lost")
+
+    catch_up = PagedCatchUp(spark, str(tmp_path / "pages"))
+    with pytest.raises(OSError):
+        catch_up.run(source, hand_over=refuse)
+    assert (catch_up.cursor(), catch_up.records().count()) == (DATA_START, 0)
+    catch_up.run(source)
+    assert rows_of(catch_up.pages(), "page_no", "records", "run_no") == [(1, 9, 2)]
+
+
 def test_loading_months_again_replaces_only_those(spark, source, tmp_path):
     table = backfill.MonthlyRecordTable(spark, str(tmp_path / "months"))
     table.load(source.cases())

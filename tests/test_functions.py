@@ -16,7 +16,7 @@ from caserelay.bundle import BUNDLE_KEYS, DEFAULT_FIELDS, LOOKUP_FIELDS, resolve
 from caserelay.functions.cleaning import answer, drop_blank_codes, is_yes
 from caserelay.functions.quoting import name_sql, text_sql
 from caserelay.functions.secrets import pseudonym
-from caserelay.functions.strict_json import json_type, parse_document, strictly
+from caserelay.functions.strict_json import json_type, parse_object, strictly
 from caserelay.functions.times import hour_start, parse_cursor, stamp, whole_seconds
 from caserelay.functions.wire import wire_json
 from caserelay.schema import BIGINT, BOOLEAN, DATE, INT, STAMP, TEXT, struct_of
@@ -69,11 +69,12 @@ def test_malformed_cursors_are_rejected(cursor):
         parse_cursor(cursor)
 
 
-def test_only_one_whole_json_value_is_a_document(spark):
-    whole = ['{"a": 1}', " [] \n", "7"]
+def test_only_one_whole_json_object_is_parsed(spark):
+    whole = ['{"a": 1}', " \r\n\t{} \n"]
     broken = [None, "", "{} x", "{},{}", "{}]", "{},1] x", '{"a": 1', '{"a": 1,}', '{"a": NaN}']
-    parses = F.coalesce(F.array_size(parse_document(F.col("value"))), F.lit(0))
-    assert apply(spark, parses, whole + broken) == [1] * len(whole) + [0] * len(broken)
+    others = [*broken, "[]", "7", '"{}"']
+    parses = parse_object(F.col("value")).isNotNull()
+    assert apply(spark, parses, whole + others) == [True] * len(whole) + [False] * len(others)
 
 
 @pytest.mark.parametrize(
