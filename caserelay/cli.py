@@ -68,6 +68,12 @@ def _source(spark: SparkSession, options: Namespace) -> Source:
     return DatabaseSource(spark, database, staging_schema=options.staging_schema)
 
 
+def _case_source(spark: SparkSession, options: Namespace) -> Source:
+    source = _source(spark, options)
+    source.check_cases()
+    return source
+
+
 def _files(spark: SparkSession, table: str, path: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[table]).parquet(path)
 
@@ -91,18 +97,18 @@ def _catch_up(spark: SparkSession, options: Namespace) -> None:
     """Work through the backlog of records in pages."""
     until = utc_now() - timedelta(minutes=options.lag_minutes)
     catch_up = PagedCatchUp(spark, options.destination, options.since)
-    catch_up.run(_source(spark, options), options.page_size, options.max_pages, until)
+    catch_up.run(_case_source(spark, options), options.page_size, options.max_pages, until)
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Load the records of all reports, or of some months again, into a table by month."""
     table = MonthlyRecordTable(spark, options.destination)
-    table.load(_source(spark, options).cases(), options.month)
+    table.load(_case_source(spark, options).cases(), options.month)
 
 
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Export changed records: all as JSON lines, or the consented ones under a pseudonym."""
-    cases = _source(spark, options).changed_cases(options.since)
+    cases = _case_source(spark, options).changed_cases(options.since)
     if options.consented:
         export_with_consent(cases, options.destination, _secret())
     else:
@@ -116,7 +122,7 @@ def _load_dump(spark: SparkSession, options: Namespace) -> None:
 
 def _validate(spark: SparkSession, options: Namespace) -> None:
     """Write the sound reports as a table and quarantine the others with their problems."""
-    source = _source(spark, options)
+    source = _case_source(spark, options)
     cases, sub_counties = source.cases(), source.table("sub_counties")
     sort_reports(with_problems(cases.reports, cases.details, sub_counties), options.destination)
 

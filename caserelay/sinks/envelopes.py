@@ -41,17 +41,19 @@ def payload_pieces(
     """
     by_table = ", ".join(f"{text_sql(table)}, {offset}" for table, offset in openings.items())
     in_order = Window.partitionBy("lane", "parcel").orderBy("opening", "place")
+    whole_parcel = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     placed = packed.withColumn("opening", F.expr(f"map({by_table})[table_name]")).withColumns(
         {
             "piece_no": F.row_number().over(in_order),
             "written": F.lag("opening", default=0).over(in_order),
             "is_last": F.lead("opening").over(in_order).isNull(),
+            "parcel_place": F.min("place").over(whole_parcel),
         }
     )
     frame, opening, written = F.lit(empty_payload), placed.opening, placed.written
     before = F.when(opening > written, frame.substr(written + 1, opening - written)).otherwise(",")
     after = F.when(placed.is_last, F.substr(frame, opening + 1)).otherwise("")
-    kept = "lane", "parcel", "place", "piece_no", "is_last", "table_name", "updated_at"
+    kept = "lane", "parcel", "parcel_place", "piece_no", "is_last", "table_name", "updated_at"
     ordered = placed.sortWithinPartitions("lane", "parcel", "opening", "place")
     return ordered.select(*kept, F.concat(before, record, after).alias("piece"))
 
@@ -59,7 +61,7 @@ def payload_pieces(
 def whole_payloads(pieces: DataFrame) -> DataFrame:
     """Each parcel's ``payload``, with its ``place`` in its lane and its ``newest`` stamp."""
     parcels = pieces.groupBy("lane", "parcel").agg(
-        F.min("place").alias("place"),
+        F.min("parcel_place").alias("place"),
         F.max("updated_at").alias("newest"),
         F.array_join(ordered_list(pieces.piece, ["piece_no"]), "").alias("payload"),
     )
@@ -68,17 +70,19 @@ def whole_payloads(pieces: DataFrame) -> DataFrame:
 
 def only_piece(spark: SparkSession, payload: str) -> DataFrame:
     """A payload without rows, in the form that ``write_envelopes`` takes."""
-    schema = struct_of(piece_no=INT, is_last=BOOLEAN, piece=TEXT)
-    return small_frame(spark, [(1, True, payload)], schema)
+    schema = struct_of(parcel_place=INT, piece_no=INT, is_last=BOOLEAN, piece=TEXT)
+    return small_frame(spark, [(0, 1, True, payload)], schema)
 
 
 def write_envelopes(pieces: DataFrame, folder: str, site: str, secret: str) -> None:
-    """Write one envelope per line into a new folder."""
+    """Write one envelope per line, and one file per lane, into a new folder."""
     head = hidden_text(pieces.sparkSession, envelope_head(site, secret))
-    opening, closing = F.when(pieces.piece_no == 1, head), F.when(pieces.is_last, "}\n")
-    # Spark must put something after each piece, and JSON ignores a space between values.
-    writer = pieces.select(F.concat_ws("", opening, "piece", closing)).write
-    writer.options(lineSep=" ", maxRecordsPerFile=0).text(folder)
+    line_break = F.when(pieces.parcel_place > 0, "\n")
+    opening = F.when(pieces.piece_no == 1, F.concat_ws("", line_break, head))
+    # Spark ends every row with a separator. As a brace, it closes the record, or the envelope.
+    unclosed = F.expr("IF(is_last, piece, left(piece, length(piece) - 1))")
+    writer = pieces.select(F.concat_ws("", opening, unclosed)).write
+    writer.options(lineSep="}", maxRecordsPerFile=0).text(folder)
 
 
 def read_record_envelopes(spark: SparkSession, folders: Sequence[str]) -> DataFrame:

@@ -53,7 +53,7 @@ DATES = [
     *(date(2022, 3, 12) + timedelta(days) for days in (0, 1, 2, 4, 56, 63, 365, 366)),
     date(2030, 1, 1),
 ]
-TEXTS = ["", " ", "NULL", '"', 'a "b", c', "back\\slash\\", "two\r\nlines\n", "é📞\t\x01 ", "#x"]
+TEXTS = ["", " ", "NULL", '"', '\0"b", c', "a\\b\\", "two\r\nlines\n", "é📞\t\x01\u2028", "#x"]
 IDS = [*range(-2, 38), 2**62]
 
 _BY_TYPE = {

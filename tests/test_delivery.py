@@ -39,7 +39,7 @@ def sync(source, tmp_path):
 
 def envelopes_in(folder: str) -> list[dict]:
     files = Path(folder).glob("part-*")
-    return [json.loads(line) for file in files for line in file.read_bytes().rstrip().splitlines()]
+    return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
 
 
 def test_envelopes_keep_reports_whole_and_within_capacity(sync):
@@ -51,6 +51,17 @@ def test_envelopes_keep_reports_whole_and_within_capacity(sync):
     assert tuple(envelopes[0]["data"][0]) == RECORD_COLUMNS
 
 
+def test_every_line_is_one_compact_envelope(spark, small_dir, tmp_path):
+    sync = FolderSync(FolderSource(spark, small_dir), str(tmp_path), "site", SECRET)
+    [progress] = sync.deliver(RecordFeed(capacity=20))
+    files = list(Path(*sync.envelope_folders("data")).glob("part-*"))
+    lines = [line for file in files for line in file.read_text().split("\n")]
+    envelopes = [json.loads(line) for line in lines]
+    assert lines == [json.dumps(e, ensure_ascii=False, separators=",:") for e in envelopes]
+    assert len(lines) > len(files)
+    assert sum(len(envelope["data"]) for envelope in envelopes) == progress.rows_delivered
+
+
 def test_every_bundle_has_every_key(sync):
     sync.deliver(MetadataFeed(capacity=2))
     bundles = [envelope["data"] for envelope in envelopes_in(*sync.envelope_folders("meta"))]
