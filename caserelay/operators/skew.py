@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from caserelay.functions.quoting import name_sql
 from caserelay.session import shuffle_partitions
 
+BROADCAST_BYTES = 64 << 20
 BROADCAST_KEYS = 1_000_000
 HOT_KEY_ROWS = 5_000
 SHARDS = 256
@@ -29,6 +30,15 @@ def few_keys(rows: DataFrame, keys: Sequence[str], count: int | None = None) ->
     return F.broadcast(selected) if count <= BROADCAST_KEYS else None
 
 
+def broadcast_if_small(lookup: DataFrame, most_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure a lookup table and mark it for broadcast if it is small; else leave it as it is.
+
+    Codes are few and uneven, which makes them poor keys to shuffle the other side by.
+    """
+    size = lookup.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
+    return F.broadcast(lookup) if size <= most_bytes else lookup
+
+
 def in_shards(rows: DataFrame, *keys: str) -> GroupedData:
     """Groups for the first step of an aggregate with few groups and a large, mergeable state.
 
@@ -78,7 +88,7 @@ class HotKeys:
     def _lane_count(self) -> Column:
         by_count = groupby(sorted(self.lanes, key=self.lanes.get), self.lanes.get)
         branches = (f"WHEN {self._is_among(keys)} THEN {count}" for count, keys in by_count)
-        return F.expr(f"CASE {' '.join(branches)} ELSE 1 END")
+        return F.expr(f"CASE {' '.join(branches)} ELSE 1 END") if self else F.lit(1)
 
     def scatter(self, rows: DataFrame, lane: str, by: Sequence[str]) -> DataFrame:
         """Put each row in one lane of its key, by a hash so that a retried task does the same."""

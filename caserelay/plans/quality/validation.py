@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from caserelay.functions.cleaning import names_where
 from caserelay.functions.times import is_known_date
+from caserelay.operators.skew import broadcast_if_small
 from caserelay.schema import FLAGS, OLDEST_AGE
 from caserelay.sinks.split import Split, write_split
 from caserelay.sources.tables import read_tables
@@ -18,11 +19,8 @@ from caserelay.storage.scratch import fresh_folder
 
 def with_problems(reports: DataFrame, details: DataFrame, sub_counties: DataFrame) -> DataFrame:
     """Add ``problems``, the names of the checks that a report fails. An unknown fails nothing."""
-    located = details.join(
-        sub_counties.selectExpr("id AS sub_county_id", "county_id AS listed_county_id"),
-        "sub_county_id",
-        "left",
-    )
+    listed = sub_counties.selectExpr("id AS sub_county_id", "county_id AS listed_county_id")
+    located = details.join(broadcast_if_small(listed), "sub_county_id", "left")
     findings = located.groupBy(F.col("case_id").alias("id")).agg(
         F.count("*").alias("detail_rows"),
         F.bool_or(~F.col("age_estimate").between(0, OLDEST_AGE)).alias("bad_age"),

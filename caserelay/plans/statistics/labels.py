@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from caserelay.bundle import LABEL_FIELDS, LOOKUP_FIELDS
 from caserelay.functions.cleaning import is_code
+from caserelay.operators.skew import broadcast_if_small
 from caserelay.schema import CODED_COLUMNS
 from caserelay.sources.tables import read_tables
 
 
 def label_codes(reports: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Each report's ten codes as names, and how many real codes have no lookup row.
-
-    The joins carry no hint: Spark broadcasts a lookup when its files are small enough.
-    """
+    """Each report's ten codes as names, and how many real codes have no lookup row."""
+    lookups = broadcast_if_small(lookups)
     labels, unresolved = [], F.lit(0)
     for column, lookup in CODED_COLUMNS.items():
         label = next(field for field in LABEL_FIELDS if field in LOOKUP_FIELDS[lookup])

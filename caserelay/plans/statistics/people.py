@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caserelay.functions.cleaning import folded
+from caserelay.operators.skew import broadcast_if_small
 from caserelay.schema import OLDEST_AGE
 from caserelay.sources.tables import read_tables
 
@@ -27,7 +28,7 @@ def count_by_age_and_gender(
     spelled = folded("gender")
     gender = F.when(spelled.isin("female", "male"), spelled).otherwise("other_or_unknown")
     groups = (
-        details.join(_ages_in_brackets(lookups), "age_estimate", "left")
+        details.join(broadcast_if_small(_ages_in_brackets(lookups)), "age_estimate", "left")
         .select(F.col("case_id").alias("id"), "bracket_id", gender.alias("gender"))
         .distinct()
     )

@@ -40,14 +40,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        commits = self.ledger.live()
-        rows = self.ledger.read_commits(commits)
-        if len(commits) > 1:
-            recent = self.ledger.read_commits(commits[1:])
-            later = recent.groupBy(*self.keys).agg(F.max(WRITE_ID).alias("replaced_by"))
-            replaced = [rows[key] == later[key] for key in self.keys]
-            rows = rows.join(later, [*replaced, rows[WRITE_ID] < later.replaced_by], "left_anti")
-        return rows.drop(WRITE_ID)
+        return self._current(lambda rows: rows)
 
     def stored_for(self, load: DataFrame) -> DataFrame | None:
         """The stored rows of a load's keys; ``None`` before the first load.
@@ -57,7 +50,7 @@ class KeyedTable:
         if self.ledger.latest() is None:
             return None
         keys = few_keys(load, self.keys) or load.select(*self.keys).distinct()
-        return self.read().join(keys, self.keys, "left_semi")
+        return self._current(lambda rows: rows.join(keys, self.keys, "left_semi"))
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Store rows in place of whatever their keys held."""
@@ -94,6 +87,17 @@ class KeyedTable:
         draft.write(self.read(), self._partition_by)
         draft.commit(replaces=True, **draft.previous.notes)
 
+    def _current(self, narrow: Transform) -> DataFrame:
+        """Narrowing comes first, because Spark does not push it below the anti-join."""
+        commits = self.ledger.live()
+        rows = narrow(self.ledger.read_commits(commits))
+        if len(commits) > 1:
+            recent = narrow(self.ledger.read_commits(commits[1:]))
+            later = recent.groupBy(*self.keys).agg(F.max(WRITE_ID).alias("replaced_by"))
+            replaced = [rows[key] == later[key] for key in self.keys]
+            rows = rows.join(later, [*replaced, rows[WRITE_ID] < later.replaced_by], "left_anti")
+        return rows.drop(WRITE_ID)
+
     def _publish(self, draft: Draft, rows: DataFrame, notes: dict[str, Any]) -> None:
         draft.write(rows, self._partition_by)
         draft.commit(**notes)

@@ -16,7 +16,14 @@ from caserelay.operators.changes import changed_since, newest_per_key, split_at
 from caserelay.operators.components import connected_components, link_by_shared_values
 from caserelay.operators.packing import hashed_lanes, ordered_lanes, pack
 from caserelay.operators.paging import number_pages
-from caserelay.operators.skew import BROADCAST_KEYS, HotKeys, expanding_join, few_keys, lookup_join
+from caserelay.operators.skew import (
+    BROADCAST_KEYS,
+    HotKeys,
+    broadcast_if_small,
+    expanding_join,
+    few_keys,
+    lookup_join,
+)
 from caserelay.operators.timeline import (
     Timeline,
     along_histories,
@@ -27,7 +34,7 @@ from caserelay.operators.timeline import (
     sum_before,
 )
 from caserelay.schema import BIGINT, STAMP, struct_of
-from caserelay.session import small_frame
+from caserelay.session import session_settings, small_frame
 from tests.brute_force import clusters_of
 from tests.building import day, plan_of
 from tests.comparing import rows_of
@@ -62,6 +69,14 @@ def test_only_few_keys_are_broadcast(spark):
     assert few_keys(spark.range(BROADCAST_KEYS + 1), ["id"]) is None
 
 
+def test_only_a_small_lookup_is_broadcast(spark):
+    lookup = spark.range(10).withColumn("name", F.repeat(F.lit("x"), 1_000))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for most_bytes, strategy in ((20_000, "BroadcastHashJoin"), (5_000, "SortMergeJoin")):
+            joined = spark.range(100).join(broadcast_if_small(lookup, most_bytes), "id")
+            assert strategy in plan_of(joined)
+
+
 def test_salted_joins_equal_plain_ones_and_spread_the_hot_key(spark):
     rows = [(7, n) for n in range(90)] + [(8, 0)] * 30 + [(None, 1)] * 20 + [(1, 1), (2, 2)]
     many = numbers(spark, rows, "key", "n")
