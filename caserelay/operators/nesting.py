@@ -8,12 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def ordered_list(value: Column, order: Sequence[str]) -> Column:
-    """An aggregate: the group's values, nulls included, ascending by other columns."""
-    entries = F.collect_list(F.struct(*order, value.alias("_value")))
-    return F.sort_array(entries)["_value"]
-
-
 def or_empty(column: str) -> Column:
     """An array column with an empty array where an outer join left null."""
     return F.coalesce(column, F.array())
@@ -48,6 +42,6 @@ def nest_children(
     nested = (
         linked.join(parents.select(*keys), keys, "left_semi")
         .groupBy(*keys)
-        .agg(ordered_list(F.col("_child"), ["_order"]).alias(name))
+        .agg(F.sort_array(F.collect_list(F.struct("_order", "_child")))["_child"].alias(name))
     )
     return parents.join(nested, keys, "left").withColumn(name, or_empty(name))

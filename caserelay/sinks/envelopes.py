@@ -2,7 +2,7 @@
 
 A payload is the ``data`` part alone. It holds no secret, so it can be staged and inspected; the
 secret and the site's name are added by whatever delivers it. Each row becomes one piece of its
-payload's text, so envelopes are written as the rows pass and are never held in memory.
+payload's text, so envelopes are put together as the rows pass and Spark never aggregates one.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql.types import ArrayType, MapType
 
 from caserelay.functions.quoting import text_sql
 from caserelay.functions.secrets import hidden_text
-from caserelay.operators.nesting import ordered_list
 from caserelay.schema import BOOLEAN, DATE, INT, RECORD_TYPES, STAMP, TEXT, struct_of
 from caserelay.session import small_frame
 
@@ -58,16 +57,6 @@ def payload_pieces(
     return ordered.select(*kept, F.concat(before, record, after).alias("piece"))
 
 
-def whole_payloads(pieces: DataFrame) -> DataFrame:
-    """Each parcel's ``payload``, with its ``place`` in its lane and its ``newest`` stamp."""
-    parcels = pieces.groupBy("lane", "parcel").agg(
-        F.min("parcel_place").alias("place"),
-        F.max("updated_at").alias("newest"),
-        F.array_join(ordered_list(pieces.piece, ["piece_no"]), "").alias("payload"),
-    )
-    return parcels.drop("parcel")
-
-
 def only_piece(spark: SparkSession, payload: str) -> DataFrame:
     """A payload without rows, in the form that ``write_envelopes`` takes."""
     schema = struct_of(parcel_place=INT, piece_no=INT, is_last=BOOLEAN, piece=TEXT)
