@@ -27,7 +27,7 @@ from caserelay.plans.receiver.metadata import ReceivedLookups
 from caserelay.plans.receiver.records import ReceivedRecords, ingest_records
 from caserelay.schema import DATA_START, RECORD_CAP, TABLE_SCHEMAS
 from caserelay.session import build_session
-from caserelay.sinks.http import Receiver
+from caserelay.sinks.http import TIMEOUT_SECONDS, Receiver
 from caserelay.sources.dump import load_dump
 from caserelay.sources.jdbc import Database
 from caserelay.sources.live import DatabaseSource
@@ -196,7 +196,7 @@ def build_parser() -> ArgumentParser:
     post = command("post", _post, source=True)
     post.add_argument("--site", required=True, help="this site's name at the receiver")
     post.add_argument("--receiver", required=True, help="the receiver's base URL")
-    post.add_argument("--timeout", type=float, default=Receiver.timeout_seconds, help="in seconds")
+    post.add_argument("--timeout", type=float, default=TIMEOUT_SECONDS, help="in seconds")
     post.add_argument("--connections", type=int, default=1, help="requests in flight at once")
 
     catch_up = command("catch-up", _catch_up, source=True)

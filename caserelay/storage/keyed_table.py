@@ -88,7 +88,7 @@ class KeyedTable:
         draft.commit(replaces=True, **draft.previous.notes)
 
     def _current(self, narrow: Transform) -> DataFrame:
-        """Narrowing comes first, because Spark does not push it below the anti-join."""
+        """Narrowing comes first, so that the anti-join shuffles only what is left."""
         commits = self.ledger.live()
         rows = narrow(self.ledger.read_commits(commits))
         if len(commits) > 1:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from caserelay.cli import SECRET_VARIABLE, main
+from caserelay.sinks.http import Receiver
 from caserelay.storage.ledger import Ledger
-from tests.building import day, land, write_tables
+from tests.building import body, day, land, posted, wire, write_tables
+from tests.test_posting import SECRET, URL, FileReceiver
 from tests.worked_example import CASES
 
 
@@ -17,6 +21,9 @@ def run(spark, tmp_path, monkeypatch):
     source = write_tables(tmp_path / "source", **CASES, report_changes=changes)
     land(tmp_path / "source", "report_changes", changes)
     land(tmp_path / "source", "delivery_log", [])
+    envelope = body([{"id": 1, "updated_at": wire(day(0))}])
+    land(tmp_path / "source", "posted_envelopes", posted(("data", envelope)))
+    (tmp_path / "source" / "dump.csv").write_text("case_id,nature_of_violence_id\n1,2\n")
 
     def run_command(line: str) -> str:
         main([*line.replace("SOURCE", source).split(), "--destination", str(tmp_path / "out")])
@@ -25,6 +32,10 @@ def run(spark, tmp_path, monkeypatch):
     return run_command
 
 
+def command_name(parameter) -> str:
+    return parameter.split(" --")[0] if " --" in str(parameter) else ""
+
+
 @pytest.mark.parametrize(
     ("line", "table", "rows"),
     [
@@ -33,25 +44,47 @@ def run(spark, tmp_path, monkeypatch):
         ("export --source SOURCE --consented", "", 2),
         ("compact --changes SOURCE/report_changes.parquet", "", 1),
         ("mirror --changes SOURCE/report_changes.parquet --source SOURCE", "records", 2),
+        ("receive --envelopes SOURCE/posted_envelopes", "records", 1),
+        ("stream records --landing SOURCE --source SOURCE", "", 2),
         ("stream overdue --landing SOURCE", "alerts", 1),
     ],
-    ids=lambda value: value.split()[0] if " " in str(value) else "",
+    ids=command_name,
 )
 def test_commands_publish_their_rows(spark, run, line, table, rows):
     assert Ledger(spark, f"{run(line)}/{table}").read().count() == rows
 
 
-def test_sync_stores_its_progress(spark, run):
-    destination = run("sync --source SOURCE --site north")
-    assert Ledger(spark, f"{destination}/data").latest().notes["rows"] == {"incident_reports": 9}
+@pytest.mark.parametrize(
+    ("line", "table", "rows"),
+    [
+        ("validate --source SOURCE", "outcome=accepted", 1),
+        ("ingest --envelopes SOURCE/posted_envelopes", "records/outcome=accepted", 1),
+        ("load-dump --dump SOURCE/dump.csv --table case_natures", "outcome=accepted", 1),
+        ("report outcome_rates --tables SOURCE", "", 3),
+    ],
+    ids=command_name,
+)
+def test_commands_write_plain_tables(spark, run, line, table, rows):
+    assert spark.read.parquet(f"{run(line)}/{table}").count() == rows
+
+
+def test_export_writes_a_line_per_record(spark, run):
+    assert spark.read.text(run("export --source SOURCE --since 2022-01-05")).count() == 1
 
 
-def test_sound_reports_get_a_table_of_their_own(spark, run):
-    assert spark.read.parquet(f"{run('validate --source SOURCE')}/outcome=accepted").count() == 1
+def test_sync_stores_its_progress_and_resends_on_request(spark, run):
+    run("sync --source SOURCE --site north")
+    destination = run("sync --source SOURCE --site north --resend SOURCE/report_changes.parquet")
+    commits = Ledger(spark, f"{destination}/data").live()
+    assert [commit.notes["rows"]["incident_reports"] for commit in commits] == [9, 2, 0]
 
 
-def test_a_report_is_written_as_parquet(spark, run):
-    assert spark.read.parquet(run("report outcome_rates --tables SOURCE")).count() == 3
+def test_post_sends_the_secret_from_the_environment(run, tmp_path, monkeypatch):
+    remote = FileReceiver(tmp_path)
+    monkeypatch.setenv(SECRET_VARIABLE, SECRET)
+    monkeypatch.setattr("caserelay.cli.Receiver", partial(Receiver, transport=remote))
+    run(f"post --source SOURCE --site site --receiver {URL}")
+    assert [len(rows) for rows in remote.held("data") + remote.held("meta")] == [9, 0]
 
 
 def test_a_missing_secret_stops_the_run(run, monkeypatch):
