@@ -1,26 +1,22 @@
 """Clusters of things that are linked directly or through others.
 
 The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected
-component analysis", 2020). Each pass merges every node into the neighbour with the least hash,
-which removes a steady share of the nodes whether they form long chains or large stars. Once the
-remaining edges are counted and known to be few, one task finishes them.
+component analysis", 2020) until no edge is left. Each pass merges every node into the neighbour
+with the least hash, which removes a steady share of the nodes whether they form long chains or
+large stars. The first pass goes by the nodes' own order instead, because most clusters arrive as
+stars around their least node and are then done at once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caserelay.operators.skew import lookup_join
-from caserelay.schema import struct_of
+from caserelay.operators.skew import lookup_join, summary_join
 from caserelay.storage.scratch import materialize
 
-FINISHING_EDGES = 250_000
-
 
 def link_by_shared_values(holdings: DataFrame, value: Sequence[str]) -> DataFrame:
     """Edges ``(a, b)`` that connect all rows' ``node`` where they hold the same value.
@@ -34,15 +30,15 @@ def link_by_shared_values(holdings: DataFrame, value: Sequence[str]) -> DataFram
     return lookup_join(holdings, shared, value, ["node"]).select("a", F.col("node").alias("b"))
 
 
-def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` with an edge to another, a node that stands for its ``component``."""
     merges = []
     edges = _distinct_edges(edges)
-    while edges.count() > finishing_edges:
+    while not merges or not edges.isEmpty():
         merges.append(_choose_groups(edges, seed=len(merges)))
         edges = _distinct_edges(_contract(edges, merges[-1]))
 
-    labels = materialize(_finish(edges), "components")
+    labels = merges.pop().select("node", F.col("group").alias("component"))
     for groups in reversed(merges):
         known = labels.withColumnRenamed("node", "group")
         joined = lookup_join(groups, known, ["group"], ["node"], "left")
@@ -57,42 +53,21 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
 
 
 def _choose_groups(edges: DataFrame, seed: int) -> DataFrame:
-    """Name each node's ``group`` after whichever of it and its neighbours hashes lowest."""
+    """Name each node's ``group`` after whichever of it and its neighbours has the least ticket."""
 
-    def ticket(node: str):
-        return F.xxhash64(F.lit(seed), node)
+    def ticket(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node) if seed else F.col(node)
 
     lower = F.when(ticket("a") < ticket("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("group"))
-    chosen = offers.groupBy("node").agg(F.min_by("group", ticket("group")).alias("group"))
+    chosen = offers.groupBy("node").agg(
+        F.min_by("group", ticket("group")).alias("group"), F.count("*").alias("holders")
+    )
     return materialize(chosen, "groups")
 
 
 def _contract(edges: DataFrame, groups: DataFrame) -> DataFrame:
     """Replace both ends of each edge by their groups."""
-    half = lookup_join(edges, groups.toDF("a", "group_a"), ["a"], ["b"]).select("group_a", "b")
-    half = materialize(half, "edges")
-    whole = lookup_join(half, groups.toDF("b", "group_b"), ["b"], ["group_a"])
+    half = summary_join(edges, groups.toDF("a", "group_a", "holders"), "a", ["b"]).drop("holders")
+    whole = summary_join(half, groups.toDF("b", "group_b", "holders"), "b", ["a"])
     return whole.select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Label a graph of a checked, small size in one task."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches])
-        ends = ends.dictionary_encode()
-        left, right = np.split(ends.indices.to_numpy(), 2)
-        root = np.arange(len(ends.dictionary))
-        while (root[left] != root[right]).any():
-            low, high = np.sort([root[left], root[right]], axis=0)
-            np.minimum.at(root, high, low)
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(root)})
-
-    kind = edges.schema["a"].dataType
-    return edges.coalesce(1).mapInArrow(label, struct_of(node=kind, component=kind))

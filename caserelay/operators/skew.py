@@ -47,6 +47,11 @@ def in_shards(rows: DataFrame, *keys: str) -> GroupedData:
     return rows.withColumn("_shard", F.spark_partition_id() % SHARDS).groupBy("_shard", *keys)
 
 
+def _fingerprint(rows: DataFrame, keys: Sequence[str]) -> str:
+    typed = (f"CAST({name_sql(k)} AS {rows.schema[k].dataType.simpleString()})" for k in keys)
+    return f"xxhash64({', '.join(typed)})"
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys of a table that are too heavy for one task, and the lanes that each needs.
@@ -61,16 +66,25 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> HotKeys:
-        """Count rows per key in one narrow pass and keep the heaviest keys above ``hot_rows``.
-
-        At least as many keys are tracked as there are shuffle partitions, so one that is left
-        out is no larger than an average partition.
-        """
-        partitions = shuffle_partitions(rows.sparkSession)
-        typed = (f"CAST({name_sql(k)} AS {rows.schema[k].dataType.simpleString()})" for k in keys)
-        fingerprint = f"xxhash64({', '.join(typed)})"
-        counts = rows.groupBy(F.expr(fingerprint)).count().where(F.col("count") > hot_rows)
-        heaviest = counts.orderBy(F.desc("count")).take(max(TRACKED_KEYS, partitions))
+        """Count rows per key in one narrow pass and keep the heaviest keys above ``hot_rows``."""
+        fingerprint = _fingerprint(rows, keys)
+        return cls._heaviest(rows.groupBy(F.expr(fingerprint)).count(), fingerprint, hot_rows)
+
+    @classmethod
+    def counted(
+        cls, summary: DataFrame, keys: Sequence[str], count: str, hot_rows: int = HOT_KEY_ROWS
+    ) -> HotKeys:
+        """The same from a table that already holds each key's rows in its ``count`` column."""
+        fingerprint = _fingerprint(summary, keys)
+        counts = summary.select(F.expr(fingerprint), F.col(count).alias("count"))
+        return cls._heaviest(counts, fingerprint, hot_rows)
+
+    @classmethod
+    def _heaviest(cls, counts: DataFrame, fingerprint: str, hot_rows: int) -> HotKeys:
+        """Track at least a key per shuffle partition, so that none left out outweighs one."""
+        partitions = shuffle_partitions(counts.sparkSession)
+        heavy = counts.where(F.col("count") > hot_rows)
+        heaviest = heavy.orderBy(F.desc("count")).take(max(TRACKED_KEYS, partitions))
         # Powers of two keep the different lane counts few, and with them the tests on each row.
         lanes = {key: 2 ** ceil(log2(count / hot_rows)) for key, count in heaviest}
         return cls(fingerprint, {key: min(count, 2 * partitions) for key, count in lanes.items()})
@@ -98,6 +112,15 @@ class HotKeys:
         """Put a copy of each row in every lane of its key."""
         return rows.withColumn(lane, F.explode(F.sequence(F.lit(0), self._lane_count() - 1)))
 
+    def join(
+        self, many: DataFrame, one: DataFrame, keys: Sequence[str], by: Sequence[str], how: str
+    ) -> DataFrame:
+        """An inner or left join to a table with one row per key, lane by lane."""
+        if not self:
+            return many.join(one, list(keys), how)
+        scattered, copied = self.scatter(many, "_lane", by), self.replicate(one, "_lane")
+        return scattered.join(copied, [*keys, "_lane"], how).drop("_lane")
+
 
 def lookup_join(
     many: DataFrame,
@@ -112,11 +135,17 @@ def lookup_join(
     Adaptive execution does not split a join that sits directly on an aggregation, which is what
     joining a summary back to its rows does.
     """
-    hot = HotKeys.find(many, keys, hot_rows)
-    if not hot:
-        return many.join(one, list(keys), how)
-    scattered, copied = hot.scatter(many, "_lane", scatter_by), hot.replicate(one, "_lane")
-    return scattered.join(copied, [*keys, "_lane"], how).drop("_lane")
+    return HotKeys.find(many, keys, hot_rows).join(many, one, keys, scatter_by, how)
+
+
+def summary_join(
+    many: DataFrame, summary: DataFrame, key: str, scatter_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to a stored summary of them, whose ``holders`` column counts each key's rows.
+
+    Like ``lookup_join``, but the hot keys are read off the summary and the rows pass only once.
+    """
+    return HotKeys.counted(summary, [key], "holders").join(many, summary, [key], scatter_by, how)
 
 
 def expanding_join(

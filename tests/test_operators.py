@@ -164,8 +164,7 @@ def test_parcels_keep_units_whole_and_within_capacity(spark, into_lanes):
     assert into_lanes is hashed_lanes or in_turn == list(accumulate(in_turn, max))
 
 
-@pytest.mark.parametrize("finishing_edges", [60, 10_000])
-def test_components_of_a_long_chain_a_star_and_pairs(spark, finishing_edges):
+def test_components_of_a_long_chain_a_star_and_pairs(spark):
     chain = Random(4).sample(range(200), 200)
     edges = [
         *zip(chain, chain[1:]),
@@ -175,9 +174,7 @@ def test_components_of_a_long_chain_a_star_and_pairs(spark, finishing_edges):
         (2**62, 2**62),
     ]
     found = defaultdict(set)
-    for node, component in connected_components(
-        numbers(spark, edges, "a", "b"), finishing_edges
-    ).collect():
+    for node, component in connected_components(numbers(spark, edges, "a", "b")).collect():
         found[component].add(node)
     assert sorted(map(sorted, found.values())) == clusters_of(edges[:-1])
 
