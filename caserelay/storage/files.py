@@ -35,12 +35,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create(self, name: str, text: str) -> None:
+    def create(self, name: str, content: str | bytes) -> None:
         """Make a file appear whole or not at all; raise ``FileExistsError`` if it is there."""
         pending, target = self._child(f"_pending-{uuid4().hex}"), self._child(name)
         stream = self._files.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(pending, target):
