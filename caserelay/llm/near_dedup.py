@@ -21,6 +21,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,7 +86,7 @@ class NearDuplicates:
 
     def _sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct shingle hashes, in ascending order."""
-        words, width = Words.of(texts), self.shingle_words
+        words, width = Words.of(pc.ascii_lower(texts)), self.shingle_words
         hashes = words.hashes()
         shingles = mix(window_hashes(hashes, width))
         sets = []
