@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from caserelay.llm.arrays import offsets, run_starts
 from caserelay.operators.skew import few_keys
 from caserelay.session import session_settings
+from caserelay.shipping import ship_library
 from caserelay.storage.scratch import materialize
 
 SCHEMAS = {
@@ -55,6 +56,7 @@ def text_function(
         parts = slices(columns[0], most_bytes)
         return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in parts])
 
+    ship_library(SparkSession.active())
     # Otherwise a filter on the result would be given a second call of its own.
     return F.arrow_udf(by_slice, returns).asNondeterministic()
 
@@ -72,6 +74,7 @@ def map_texts(
             for part in slices(batch["text"], most_bytes):
                 yield compute(batch[part])
 
+    ship_library(rows.sparkSession)
     return rows.mapInArrow(by_slice, schema)
 
 

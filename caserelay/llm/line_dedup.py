@@ -52,7 +52,8 @@ class SharedLines:
         text, is unchanged. Rows that repeat an id are not held against each other, and each is
         returned. No rows give no rows.
         """
-        return apply_edits(docs, self._blocks(docs), text_function(self._cut, _CUT))
+        cut = text_function(self._cut, _CUT)
+        return apply_edits(docs, self._blocks(docs), cut)
 
     def _blocks(self, docs: DataFrame) -> DataFrame:
         """Each document's aligned blocks, and its frequent lines as blocks with no ``partner``."""
