@@ -22,7 +22,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from caserelay.llm.arrays import Folded, as_strings, offsets, ranges, run_starts, slots, window_hashes
+from caserelay.llm.arrays import (
+    Folded,
+    as_strings,
+    offsets,
+    ranges,
+    run_starts,
+    slots,
+    window_hashes,
+)
 from caserelay.llm.corpus import filter_by_ids, map_texts, read_corpus, store
 
 _LEAKS = "doc_id long, item_id long, start long, end long, edits long"
@@ -61,7 +69,8 @@ class Decontaminator:
         found = []
         for items in self._shards(benchmark):
             index = spark.sparkContext.broadcast(_Index(self, items))
-            found.append(store(map_texts(texts, lambda rows: index.value.search(rows), _LEAKS), "leaks"))
+            searched = map_texts(texts, lambda rows: index.value.search(rows), _LEAKS)
+            found.append(store(searched, "leaks"))
             index.destroy()
         return reduce(DataFrame.unionByName, found) if found else spark.createDataFrame([], _LEAKS)
 
@@ -72,7 +81,8 @@ class Decontaminator:
         ignored. No documents give no rows; an empty benchmark leaves all of them clean.
         """
         leak = F.struct("item_id", "start", "end", "edits")
-        found = self.leaks(docs, benchmark).groupBy("doc_id").agg(F.collect_set(leak).alias("leaks"))
+        found = self.leaks(docs, benchmark).groupBy("doc_id")
+        found = found.agg(F.collect_set(leak).alias("leaks"))
         return (
             docs.select("doc_id")
             .join(found, "doc_id", "left")
@@ -187,7 +197,8 @@ class _Index:
         at, place, band = at[busy], place[busy], band[busy]
 
         first = np.searchsorted(self.last_gram, place)
-        hit, window = ranges(first, np.maximum(np.searchsorted(self.start, place, "right") - first, 0))
+        beyond = np.searchsorted(self.start, place, "right")
+        hit, window = ranges(first, np.maximum(beyond - first, 0))
         votes = np.stack([text.owners(at)[hit], window, band[hit] * self.band])
         votes = votes[:, np.lexsort(votes)]
         firsts = np.flatnonzero(run_starts(*votes))

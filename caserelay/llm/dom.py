@@ -79,7 +79,8 @@ class Forest:
         self.chars = np.array([len(text.strip()) for text in self.text])
         self.is_text = self.block >= 0
         self.page = np.cumsum(self.parent < 0) - 1
-        self.roots, *self.levels = np.split(np.argsort(depth, kind="stable"), np.cumsum(np.bincount(depth))[:-1])
+        top_down = np.argsort(depth, kind="stable")
+        self.roots, *self.levels = np.split(top_down, np.cumsum(np.bincount(depth))[:-1])
 
     def below(self, values: np.ndarray) -> np.ndarray:
         """The sum of the values over each node's subtree."""
@@ -136,7 +137,9 @@ def _parse(html: str, nodes: list[tuple]) -> None:
     def end_run() -> None:
         if run:
             parent = stack[-1][1]
-            nodes.append((parent, nodes[parent][1] + 1, 0, "".join(run), block, sum(linked), len(linked)))
+            nodes.append(
+                (parent, nodes[parent][1] + 1, 0, "".join(run), block, sum(linked), len(linked))
+            )
             run.clear()
             linked.clear()
 
@@ -166,7 +169,8 @@ def _parse(html: str, nodes: list[tuple]) -> None:
         if tag in _BLOCKS and tag != "br":
             for tags in ({"p"}, *_CLOSES.get(tag, ())):
                 close(tags, past_blocks=False)
-        if tag and tag not in _VOID and len(stack) < MAX_DEPTH and not _SELF_CLOSING.search(attributes):
+        is_empty = tag in _VOID or _SELF_CLOSING.search(attributes)
+        if tag and not is_empty and len(stack) < MAX_DEPTH:
             node, cues = stack[-1][1], _cues(tag, attributes)
             if cues or tag in _BLOCKS:
                 end_run()

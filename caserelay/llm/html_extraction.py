@@ -50,6 +50,7 @@ _NOTICE = re.compile(
 )
 _NOTICE_CHARS = 200
 _CORE_SHARE = 0.6
+_LINK_LIST_SHARE = 0.7
 _TRAINING_TASKS = 8
 _STEPS, _LEARNING_RATE, _PULL_TO_PRIOR = 40, 0.4, 0.02
 _IMPOSSIBLE = -1e4
@@ -136,7 +137,8 @@ def features(forest: Forest) -> np.ndarray:
         return forest.below(values * ~in_boilerplate)
 
     chars, link_chars = below(forest.chars), below(forest.link_chars)
-    link_list = (below(forest.links) > 1) & (link_chars > 0.7 * chars) & (below(content | headline) == 0)
+    link_list = (below(forest.links) > 1) & (link_chars > _LINK_LIST_SHARE * chars)
+    link_list &= below(content | headline) == 0
     # The core is the innermost element with several runs of text and most of the page's prose.
     prose = chars - link_chars
     holds_most = (prose > _CORE_SHARE * prose[root]) & (below(text) > 1) | (forest.parent < 0)
@@ -153,9 +155,16 @@ def features(forest: Forest) -> np.ndarray:
         "length": np.minimum(forest.chars / 300, 1),
         "ends_sentence": [run.rstrip().endswith((".", "!", "?", "。")) for run in forest.text],
         "headline": headline,
-        "notice": [0 < len(run) < _NOTICE_CHARS and bool(_NOTICE.search(run.lower())) for run in forest.text],
+        "notice": [
+            0 < len(run) < _NOTICE_CHARS and bool(_NOTICE.search(run.lower()))
+            for run in forest.text
+        ],
+    }
+    columns = {
+        "element": ~forest.is_text,
+        "marked_content": content,
+        "marked_boilerplate": boilerplate,
     }
-    columns = {"element": ~forest.is_text, "marked_content": content, "marked_boilerplate": boilerplate}
     columns |= {name: text * np.asarray(values) for name, values in of_text.items()}
     return np.column_stack([columns[name] for name in PRIOR_WEIGHTS])
 
@@ -171,9 +180,11 @@ def _marks(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
     prose = forest.below((forest.chars - forest.link_chars) * ~headline)
     has_headline = forest.below(headline) > 0
     # A form or a "sidebar-layout" around the whole article is not what its name says.
-    wrapper = (forest.below(cued(dom.MAIN)) > 0) | has_headline & (prose > _CORE_SHARE * prose[root])
+    wrapper = has_headline & (prose > _CORE_SHARE * prose[root])
+    wrapper |= forest.below(cued(dom.MAIN)) > 0
     titles_article = has_headline & forest.within(cued(dom.ARTICLE | dom.NAMED_CONTENT))
-    boilerplate = cued(dom.HIDDEN) | cued(dom.BOILERPLATE) & ~wrapper | cued(dom.HEADER) & ~titles_article
+    boilerplate = cued(dom.HIDDEN) | cued(dom.BOILERPLATE) & ~wrapper
+    boilerplate |= cued(dom.HEADER) & ~titles_article
     # Of an article's own header, only the headline is content.
     boilerplate |= forest.within(cued(dom.HEADER)) & ~has_headline
 

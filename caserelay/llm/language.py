@@ -77,7 +77,9 @@ class LanguageModel:
         names are replaced, repeated rows are each returned, and no rows give no rows.
         """
         model = docs.sparkSession.sparkContext.broadcast(self)
-        classify = text_function(lambda texts: model.value._classify(texts), "lang_pred string, score double")
+        classify = text_function(
+            lambda texts: model.value._classify(texts), "lang_pred string, score double"
+        )
         return with_fields(docs, classify("text"))
 
     def keep(
@@ -112,7 +114,9 @@ def presence(texts: list[str]) -> Iterator[np.ndarray]:
 
 def kernel(left: Sequence[bytes], right: Sequence[bytes]) -> np.ndarray:
     """The normalised kernel between two lists of presence vectors, each packed into bits."""
-    rows, columns = (np.array([np.frombuffer(bits, np.uint64) for bits in side]) for side in (left, right))
+    rows, columns = (
+        np.array([np.frombuffer(bits, np.uint64) for bits in side]) for side in (left, right)
+    )
     shared = np.array([np.bitwise_count(row & columns).sum(axis=1) for row in rows])
     norms = (np.sqrt(np.bitwise_count(side).sum(axis=1)) for side in (rows, columns))
     return shared / np.outer(*norms)
@@ -124,12 +128,15 @@ def _examples(labelled: DataFrame, max_examples: int, max_languages: int) -> Dat
     sizes = labelled.groupBy("lang").count().take(max_languages + 1)
     if len(sizes) > max_languages:
         raise ValueError("there are more languages than landmarks")
-    size_of = F.create_map(*(F.lit(value) for row in sizes for value in row)).cast("map<string,long>")
+    entries = (F.lit(value) for row in sizes for value in row)
+    size_of = F.create_map(*entries).cast("map<string,long>")
     draw = uniform("doc_id") * size_of[F.col("lang")] * len(sizes)
     drawn = labelled.withColumn("draw", draw).where(F.col("draw") < max_examples)
 
     def packed(texts: pa.Array) -> pa.Array:
-        rows = (row for matrix in presence(as_strings(texts)) for row in np.packbits(matrix, axis=1))
+        rows = (
+            row for matrix in presence(as_strings(texts)) for row in np.packbits(matrix, axis=1)
+        )
         return pa.array([row.tobytes() if row.any() else None for row in rows], pa.binary())
 
     examples = drawn.select("lang", "draw", text_function(packed, "binary")("text").alias("grams"))

@@ -58,8 +58,10 @@ class SharedLines:
     def _blocks(self, docs: DataFrame) -> DataFrame:
         """Each document's aligned blocks, and its frequent lines as blocks with no ``partner``."""
         trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_PADDING)))
-        hashes = F.transform(trimmed, lambda line: F.when(line == "", _BLANK).otherwise(F.xxhash64(line)))
-        outlines = store(versions(docs).select("doc_id", "version", hashes.alias("lines")), "outlines")
+        hashes = F.transform(
+            trimmed, lambda line: F.when(line == "", _BLANK).otherwise(F.xxhash64(line))
+        )
+        outlines = store(versions(docs).withColumn("lines", hashes).drop("text"), "outlines")
 
         held = outlines.select("doc_id", F.explode(F.array_distinct("lines")).alias("line"))
         shared = held.where(F.col("line") != _BLANK).groupBy("line")
@@ -92,7 +94,9 @@ class SharedLines:
             aligned_with=pa.array(partners, pa.list_(pa.int64())),
         )
 
-    def _large_blocks(self, lines: list[str], found: list[dict]) -> Iterator[tuple[range, int | None]]:
+    def _large_blocks(
+        self, lines: list[str], found: list[dict]
+    ) -> Iterator[tuple[range, int | None]]:
         """The line numbers and partner of each block that is long enough to go."""
         chars = [len(line.strip(_PADDING)) for line in lines]
         frequent = {block["start"] for block in found if block["partner"] is None}
@@ -121,8 +125,9 @@ def _align(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
 
     outlines = outlines.dropDuplicates(["doc_id", "version"])
     earlier = outlines.select(F.col("doc_id").alias("partner"), F.col("lines").alias("earlier"))
-    both = lookup_join(pairs, earlier, ["partner"], ["doc_id"]).join(outlines, ["doc_id", "version"])
-    aligned = both.select("doc_id", "version", "partner", blocks("earlier", "lines").alias("blocks"))
+    both = lookup_join(pairs, earlier, ["partner"], ["doc_id"])
+    both = both.join(outlines, ["doc_id", "version"])
+    aligned = both.withColumn("blocks", blocks("earlier", "lines"))
     return aligned.select("doc_id", "version", "partner", F.inline_outer("blocks")).dropna()
 
 
@@ -152,9 +157,13 @@ def common_blocks(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[tuple[in
             matches += anchors
             regions.append((a_from, a_to, b_from, b_to))
 
-    steps = groupby(enumerate(sorted(matches)), lambda step: (step[1][0] - step[0], step[1][1] - step[0]))
-    runs = ([match for _, match in run] for _, run in steps)
-    return [(*run[0], len(run)) for run in runs]
+    blocks = []
+    for a_at, b_at in sorted(matches):
+        if blocks and a_at - blocks[-1][0] == b_at - blocks[-1][1] == blocks[-1][2]:
+            blocks[-1][2] += 1
+        else:
+            blocks.append([a_at, b_at, 1])
+    return list(map(tuple, blocks))
 
 
 def _unique_lines(lines: Sequence[Hashable], start: int, end: int) -> dict[Hashable, int]:

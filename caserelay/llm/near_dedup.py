@@ -126,7 +126,8 @@ class NearDuplicates:
         Values that no other document retains come first in the order of rarity, and need no list.
         """
         retained = sketched.select("doc_id", "n_shingles", F.explode("sketch").alias("value"))
-        shared = store(retained.groupBy("value").agg(F.expr(_HOLDERS)).where("holders > 1"), "values")
+        counts = retained.groupBy("value").agg(F.expr(_HOLDERS))
+        shared = store(counts.where("holders > 1"), "values")
         rarest_first = F.sort_array(F.collect_set(F.struct("holders", "value")))["value"]
         by_document = (
             summary_join(retained, shared.hint("shuffle_hash"), "value", ["doc_id"])
@@ -137,8 +138,11 @@ class NearDuplicates:
             .join(copies.select(F.col("b").alias("doc_id")), "doc_id", "left_anti")
         )
         listed = F.explode(F.slice("values", 1, F.col("spare") + 1)).alias("value")
-        weight = F.greatest(F.col("n_shingles") / self.tile_shingles, F.lit(1 / self.tile_documents))
-        return store(by_document.select("doc_id", "spare", weight.alias("weight"), listed), "entries")
+        weight = F.greatest(
+            F.col("n_shingles") / self.tile_shingles, F.lit(1 / self.tile_documents)
+        )
+        entries = by_document.select("doc_id", "spare", weight.alias("weight"), listed)
+        return store(entries, "entries")
 
     def _components(self, members: DataFrame, sets: DataFrame, copies: DataFrame) -> DataFrame:
         """Link within the tiles of each list, and then between them where that can add anything."""
@@ -157,7 +161,8 @@ class NearDuplicates:
         labels = connected_components(self._links(tiled, sets).unionByName(copies))
         if crowded.isEmpty():
             return labels
-        further = store(self._links(_stray_tiles(members.where("tiles > 1"), labels), sets), "links")
+        across = _stray_tiles(members.where("tiles > 1"), labels)
+        further = store(self._links(across, sets), "links")
         if further.isEmpty():
             return labels
         return connected_components(labels.toDF("a", "b").unionByName(further))
@@ -256,14 +261,18 @@ def _stray_tiles(members: DataFrame, labels: DataFrame) -> DataFrame:
         F.expr("ceil(sum(w) - max(w)) AS stray_tiles"),
         F.expr("sum(holders) AS holders"),
     )
-    members = summary_join(members, store(divided.where("stray_tiles > 0"), "divided"), "pivot", ["doc_id"])
+    divided = store(divided.where("stray_tiles > 0"), "divided")
+    members = summary_join(members, divided, "pivot", ["doc_id"])
 
     def placed(rows: DataFrame, row: Column, column: Column, asks: bool) -> DataFrame:
         rows = rows.withColumn("row", F.explode(row)).withColumn("column", F.explode(column))
-        return rows.select("row", "column", "pivot", "doc_id", "component", F.lit(asks).alias("asks"))
+        return rows.select(
+            "row", "column", "pivot", "doc_id", "component", F.lit(asks).alias("asks")
+        )
 
-    strays = placed(members.where("component != largest"), _every("tiles"), _own("stray_tiles"), True)
-    return strays.unionByName(placed(members, _own("tiles"), _every("stray_tiles"), False))
+    strays = members.where("component != largest")
+    asking = placed(strays, _every("tiles"), _own("stray_tiles"), True)
+    return asking.unionByName(placed(members, _own("tiles"), _every("stray_tiles"), False))
 
 
 def _least_members(labels: DataFrame) -> DataFrame:

@@ -87,7 +87,9 @@ class BestFitPacker:
             return group
 
         dealt = items.withColumn("bin_group", groups.start + F.pmod(F.xxhash64(*key), len(groups)))
-        schema = StructType([*items.schema, *(StructField(name, LongType()) for name in _PLACEMENT)])
+        schema = StructType(
+            [*items.schema, *(StructField(name, LongType()) for name in _PLACEMENT)]
+        )
         return store(dealt.groupBy("bin_group").applyInArrow(pack_group, schema), "bins")
 
     def _underfull(self, placed: DataFrame) -> DataFrame:
@@ -99,7 +101,7 @@ class BestFitPacker:
 
 
 def best_fit(lengths: Sequence[int], capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Put each item in the fullest bin with room; return items' bins and offsets, and bins' loads."""
+    """Put each item in the fullest bin with room; return their bins and offsets, and the loads."""
     rooms, bins_with = [], defaultdict(list)
     bins, places, loads = [], [], []
     for length in lengths:

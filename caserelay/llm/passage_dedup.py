@@ -40,7 +40,8 @@ from caserelay.llm.corpus import apply_edits, map_texts, read_corpus, store, tex
 from caserelay.operators.skew import summary_join
 
 _PLACE = "doc_id long, version long, position long"
-_SUFFIXES = f"{_PLACE}, start long, end long, bucket long, identity long, left array<int>, right array<int>"
+_CONTEXT = "left array<int>, right array<int>"
+_SUFFIXES = f"{_PLACE}, start long, end long, bucket long, identity long, {_CONTEXT}"
 _SPANS = "doc_id long, version long, start long, end long"
 _CUT = "text string, n_removed_words long, removed_spans array<struct<start: long, end: long>>"
 
@@ -74,7 +75,7 @@ class RepeatedPassages:
             raise ValueError("key_words must be positive and less than min_words")
 
     def spans(self, docs: DataFrame) -> DataFrame:
-        """The repeats as ``doc_id``, ``version``, ``start`` and ``end`` in words. They may overlap."""
+        """The repeats, which may overlap: ``doc_id``, ``version``, ``start`` and ``end`` word."""
         suffixes = self._shared_suffixes(versions(docs))
         place = F.struct("doc_id", "version", "position")
         twins = suffixes.groupBy("identity").agg(
@@ -140,7 +141,8 @@ class RepeatedPassages:
         hashes = words.hashes()
         found = self._minimisers(words, hashes)
         wanted, rows = docs["wanted"].flatten(), _parents(docs["wanted"])
-        which = np.searchsorted(found.word, words.firsts[rows] + wanted.field("position").to_numpy())
+        position = wanted.field("position").to_numpy()
+        which = np.searchsorted(found.word, words.firsts[rows] + position)
         crowded = wanted.field("crowded").to_numpy(zero_copy_only=False)
 
         windows = (found.end - found.start)[which] - self.min_words + 1
@@ -192,7 +194,9 @@ class RepeatedPassages:
                 left_hash = mix(left_hash + left[:, leftwards])
 
         # A repeated input row gives the same suffix twice, which is no repeat of itself.
-        places = (suffixes[name].to_numpy()[oldest_first] for name in ("doc_id", "version", "position"))
+        places = (
+            suffixes[name].to_numpy()[oldest_first] for name in ("doc_id", "version", "position")
+        )
         before[oldest_first[~run_starts(*places)]] = -1
         rows = np.flatnonzero(before >= 0)
         start, end = position - before, position + self.key_words + after
@@ -211,7 +215,9 @@ def sliding_argmin(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _rows_of(docs: pa.RecordBatch, rows: np.ndarray, **columns) -> pa.RecordBatch:
-    return pa.record_batch({name: docs[name].take(rows) for name in ("doc_id", "version")} | columns)
+    return pa.record_batch(
+        {name: docs[name].take(rows) for name in ("doc_id", "version")} | columns
+    )
 
 
 def _parents(lists: pa.ListArray) -> np.ndarray:
@@ -265,11 +271,14 @@ def _cut(texts: pa.Array, edits: pa.ListArray) -> pa.StructArray:
     return as_struct(
         text=replace_rows(texts, np.unique(rows), shortened),
         n_removed_words=np.diff(offsets(ends - starts)[per_text]),
-        removed_spans=pa.ListArray.from_arrays(per_text, as_struct(start=points[:, 0], end=points[:, 1])),
+        removed_spans=pa.ListArray.from_arrays(
+            per_text, as_struct(start=points[:, 0], end=points[:, 1])
+        ),
     )
 
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages of 50 words or more that came earlier in the corpus."""
-    cut = RepeatedPassages().remove(read_corpus(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    cut = RepeatedPassages().remove(docs)
     return cut.withColumn("has_repeats", F.col("n_removed_words") > 0)

@@ -30,7 +30,15 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SYMBOLS = b"#*$%&|<>"
 
-_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_digits")
+_COUNTS = (
+    "n_words",
+    "word_chars",
+    "n_symbols",
+    "n_dup_lines",
+    "n_repeat_words",
+    "n_capitals",
+    "n_digits",
+)
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
 _SMALLEST_VALUE = 1e-6
 
@@ -69,7 +77,8 @@ def measure(docs: DataFrame) -> DataFrame:
     count = text_function(_count, ", ".join(f"{name} long" for name in (*_COUNTS, "n_lines")))
     counted = docs.select("doc_id", "lang", "source", count("text").alias("counts"))
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words"
-    return counted.select("doc_id", "lang", "source", "counts.*").withColumn("base_failed", F.expr(failed))
+    counted = counted.select("doc_id", "lang", "source", "counts.*")
+    return counted.withColumn("base_failed", F.expr(failed))
 
 
 @dataclass(frozen=True)
@@ -96,7 +105,9 @@ class AdaptiveQuality:
         measured = store(measure(docs), "quality-counts")
         cutoffs = self.cutoffs(merge_sketches(self.sketch(measured), *earlier))
         ranges = F.map_from_entries(F.collect_list(F.struct("rule", F.struct("low", "high"))))
-        by_group = cutoffs.groupBy(_group()).agg(ranges.alias("ranges"), F.max("documents").alias("holders"))
+        by_group = cutoffs.groupBy(_group()).agg(
+            ranges.alias("ranges"), F.max("documents").alias("holders")
+        )
         by_group = broadcast_if_small(store(by_group, "quality-cutoffs"))
         joined = summary_join(measured.select("*", _group()), by_group, "group", ["doc_id"], "left")
 
@@ -114,28 +125,43 @@ class AdaptiveQuality:
 
     def sketch(self, measured: DataFrame) -> DataFrame:
         """The ``count`` of documents per ``lang``, ``source``, ``rule`` and ``bucket``."""
-        signals = F.create_map(*(part for rule in self.rules for part in (F.lit(rule.name), F.expr(rule.signal))))
+        signals = F.create_map(
+            *(part for rule in self.rules for part in (F.lit(rule.name), F.expr(rule.signal)))
+        )
         values = measured.select("lang", "source", F.explode(signals).alias("rule", "value"))
         bucket = F.ceil(F.log(F.greatest("value", F.lit(_SMALLEST_VALUE))) / self._bucket_width)
-        return values.dropna(subset="value").groupBy("lang", "source", "rule", bucket.alias("bucket")).count()
+        known = values.dropna(subset="value")
+        return known.groupBy("lang", "source", "rule", bucket.alias("bucket")).count()
 
     def cutoffs(self, sketch: DataFrame) -> DataFrame:
-        """Per ``lang``, ``source`` and ``rule``: its ``documents`` and the ``low`` and ``high`` cutoff."""
+        """Per ``lang``, ``source`` and ``rule``: its ``documents``, ``low`` and ``high``."""
         sketch = store(sketch, "quality-sketch")
         by_language = sketch.groupBy("lang", "rule", "bucket").agg(F.sum("count").alias("count"))
         own = self._quartiles(sketch, "lang", "source", "rule").alias("own")
         wider = broadcast_if_small(store(self._quartiles(by_language, "lang", "rule"), "quartiles"))
-        both = own.join(wider.alias("wider"), F.expr("own.lang <=> wider.lang AND own.rule = wider.rule"))
+        both = own.join(
+            wider.alias("wider"), F.expr("own.lang <=> wider.lang AND own.rule = wider.rule")
+        )
 
         enough = F.col("own.documents") >= self.min_documents
-        first, third = (F.when(enough, F.col(f"own.{q}")).otherwise(F.col(f"wider.{q}")) for q in ("first", "third"))
+        first, third = (
+            F.when(enough, F.col(f"own.{q}")).otherwise(F.col(f"wider.{q}"))
+            for q in ("first", "third")
+        )
         name = F.col("own.rule")
-        least_spread = F.coalesce(*(F.when(name == rule.name, rule.least_spread) for rule in self.rules))
+        least_spread = F.coalesce(
+            *(F.when(name == rule.name, rule.least_spread) for rule in self.rules)
+        )
         margin = self.reach * F.greatest(third - first, least_spread)
         two_sided = name.isin([rule.name for rule in self.rules if rule.also_low])
         low = F.when(two_sided, first - margin).otherwise(float("-inf"))
         return both.select(
-            "own.lang", "source", name, "own.documents", low.alias("low"), (third + margin).alias("high")
+            "own.lang",
+            "source",
+            name,
+            "own.documents",
+            low.alias("low"),
+            (third + margin).alias("high"),
         )
 
     @property

@@ -72,7 +72,9 @@ class _Encoder:
 
     def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Hand each text to the tokenizer."""
-        encoded = (self._tokenizer.encode(text, add_special_tokens=False) for text in as_strings(texts))
+        encoded = (
+            self._tokenizer.encode(text, add_special_tokens=False) for text in as_strings(texts)
+        )
         ids = [np.array(text.ids, np.uint32) for text in encoded]
         return np.concatenate(ids), offsets([len(own) for own in ids])
 
@@ -96,7 +98,9 @@ class _Encoder:
         return ids, offsets(counts)[offsets(split.value_lengths().fill_null(0).to_numpy())]
 
     def _learn(self, words: pa.Array) -> None:
-        encoded = self._tokenizer.encode(as_strings(words), is_pretokenized=True, add_special_tokens=False)
+        encoded = self._tokenizer.encode(
+            as_strings(words), is_pretokenized=True, add_special_tokens=False
+        )
         counts = np.bincount(np.array(encoded.word_ids, int), minlength=len(words))
         self._words = pa.concat_arrays([self._words, words])
         self._ids = np.append(self._ids, np.array(encoded.ids, np.uint32))

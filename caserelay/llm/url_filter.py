@@ -47,7 +47,7 @@ SITE_RULES = (
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
-    """All rows and columns, with ``host``, ``path``, the longest fitting ``rule`` and its ``verdict``.
+    """All rows and columns, with ``host``, ``path``, the longest fitting ``rule``, ``verdict``.
 
     A URL that is null or has no ``://`` has an empty host and path. Of equally long rules the
     first wins; without any, rule and verdict are null.
@@ -59,7 +59,9 @@ def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
 
     def if_fitting(rule: UrlRule) -> Column:
         on_host = F.concat(F.lit("."), "host").endswith(f".{rule.host}")
-        ruling = F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict"))
+        ruling = F.struct(
+            F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")
+        )
         return F.when(on_host & F.col("path").startswith(rule.path), ruling)
 
     longest_first = sorted(rules, key=lambda rule: -len(rule.host + rule.path))
@@ -119,7 +121,9 @@ class UrlModel:
         ``held_out`` of the URLs is used to calibrate instead. Without examples of both verdicts
         the model has no opinion, and every probability is one half.
         """
-        examples = examples.select(F.col("url").alias("text"), (F.col("verdict") == BLOCK).alias("blocked"))
+        examples = examples.select(
+            F.col("url").alias("text"), (F.col("verdict") == BLOCK).alias("blocked")
+        )
         examples = store(examples.dropna(), "url-examples")
         calibrating = uniform("text") < held_out
         counts = _frequent_grams(examples.where(~calibrating), order, max_grams)
@@ -128,8 +132,8 @@ class UrlModel:
         if any(side.empty for side in sides):
             return model
         step = F.round(model.log_ratio("text") / _SCORE_STEP).alias("step")
-        steps = examples.where(calibrating).select(step, "blocked").groupBy("step", "blocked").count()
-        slope, intercept = _platt_curve(steps.toArrow().to_pandas())
+        steps = examples.where(calibrating).select(step, "blocked").groupBy("step", "blocked")
+        slope, intercept = _platt_curve(steps.count().toArrow().to_pandas())
         return replace(model, slope=slope, intercept=intercept)
 
     def log_ratio(self, url: str) -> Column:
@@ -138,17 +142,22 @@ class UrlModel:
 
         def compare(urls: pa.Array) -> pa.Array:
             texts, both = as_strings(urls), model.value
-            return pa.array(both.rejected.log_likelihoods(texts) - both.accepted.log_likelihoods(texts))
+            return pa.array(
+                both.rejected.log_likelihoods(texts) - both.accepted.log_likelihoods(texts)
+            )
 
         return text_function(compare, "double")(url)
 
     def block_probability(self, url: str) -> Column:
-        """The calibrated probability that a column's URL should be blocked. Null counts as empty."""
+        """The calibrated probability that a column's URL should be blocked; null is empty."""
         return 1 / (1 + F.exp(-self.slope * self.log_ratio(url) - self.intercept))
 
 
 def filter_urls(
-    pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel | None = None, block_from: float = 0.9
+    pages: DataFrame,
+    rules: Sequence[UrlRule],
+    model: UrlModel | None = None,
+    block_from: float = 0.9,
 ) -> DataFrame:
     """The rows of ``apply_rules`` with a ``block_probability``, and a ``verdict`` for all of them.
 
@@ -179,17 +188,19 @@ def _grams(urls: list[str], order: int) -> Iterator[tuple[np.ndarray, np.ndarray
 
 
 def _frequent_grams(examples: DataFrame, order: int, max_grams: int) -> pd.DataFrame:
-    """Count all n-grams, and fetch those above the least count that leaves at most ``max_grams``."""
+    """Count all n-grams, and fetch those above the least count that leaves few enough."""
     keys = ["blocked", "context", "gram"]
 
     def count(rows: pa.RecordBatch) -> pa.RecordBatch:
         urls = as_strings(rows["text"])
         blocked = np.repeat(rows["blocked"].to_pylist(), [len(url) + 1 for url in urls])
         seen = [pa.table([blocked[fits], *hashes], keys) for fits, *hashes in _grams(urls, order)]
-        counted = pa.concat_tables(seen).group_by(keys, use_threads=False).aggregate([([], "count_all")])
-        return pa.concat_batches(counted.to_batches())
+        counted = pa.concat_tables(seen).group_by(keys, use_threads=False)
+        return pa.concat_batches(counted.aggregate([([], "count_all")]).to_batches())
 
-    counts = map_texts(examples, count, "blocked boolean, context long, gram long, count_all long", 2 << 20)
+    counts = map_texts(
+        examples, count, "blocked boolean, context long, gram long, count_all long", 2 << 20
+    )
     counts = store(counts.groupBy(keys).agg(F.sum("count_all").alias("count")), "url-grams")
     sizes = counts.groupBy("count").agg(F.count("*").alias("grams"))
     kept = 0
@@ -209,7 +220,9 @@ def _platt_curve(steps: pd.DataFrame) -> tuple[float, float]:
     blocked, weight = steps["blocked"].to_numpy(), steps["count"].to_numpy()
     if blocked.all() or not blocked.any():
         return 1.0, 0.0
-    target = np.where(blocked, 1 - 1 / (weight[blocked].sum() + 2), 1 / (weight[~blocked].sum() + 2))
+    target = np.where(
+        blocked, 1 - 1 / (weight[blocked].sum() + 2), 1 / (weight[~blocked].sum() + 2)
+    )
     inputs = np.column_stack([steps["step"] * _SCORE_STEP, np.ones(len(steps))])
     curve = np.zeros(2)
     for _ in range(50):

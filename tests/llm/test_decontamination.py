@@ -31,7 +31,9 @@ def all_alignments(rows: list[tuple]) -> list[tuple]:
     found = []
     for item_id, item in ((item_id, folded(text)) for item_id, text in ITEMS):
         size = min(len(item), 80)
-        windows = [item[at : at + size] for at in {*range(0, len(item) - size, 20), len(item) - size}]
+        windows = [
+            item[at : at + size] for at in {*range(0, len(item) - size, 20), len(item) - size}
+        ]
         for doc_id, text in rows:
             edits = min(least_distance(window, f" {folded(text)} ") for window in windows)
             if edits <= min(size * 75 // 1_000, size // 10 - 2):
@@ -47,7 +49,9 @@ def damaged_copies() -> list[tuple]:
         for _ in range(random.randint(0, len(letters) // 6)):
             at = random.randrange(len(letters))
             letters[at : at + random.randint(0, 1)] = random.choice(["", "q", "z"])
-        before, after = (prose(100 + number + side, random.randint(0, 6), "de") for side in (0, 500))
+        before, after = (
+            prose(100 + number + side, random.randint(0, 6), "de") for side in (0, 500)
+        )
         texts.append(f"{before} {''.join(letters)} {after}".strip())
     return list(enumerate(texts))
 

@@ -72,9 +72,11 @@ def test_broken_odd_and_huge_markup(spark, model):
         "": "",
         f"<nav>{LINKS}</nav>": "",
         "plain 1 < 2": "plain 1 < 2",
-        "<article><P title='a>b'> a&amp;lt;\n\t<b>b</b><i>c</i> &#x1F600;<br>d</i></div><p": "a&lt; bc 😀\nd",
+        "<article><P title='a>b'> a&amp;lt;\n\t<b>b</b><i>c</i> &#x1F600;<br>d</i></div><p": (
+            "a&lt; bc 😀\nd"
+        ),
         "<article>a<!-- <p>x --><script>'</p>'</SCRIPT >b <span hidden>x</span> c<style>x": "ab c",
-        "<article><p>Read <a href=/x/>this</a>.<p><a href=y>A source</a></article>": "Read this.\nA source",
+        "<article><p>Read <a href=/x/>this</a>.<p><a href=y>More</a></article>": "Read this.\nMore",
         f"<article>{'<div>' * 20_000}deep": "deep",
         f"<article>{f'<p><b>{FIRST}' * 3_000}</article><footer>x": "\n".join([FIRST] * 3_000),
     }
@@ -84,7 +86,8 @@ def test_broken_odd_and_huge_markup(spark, model):
 def test_labels_can_teach_another_idea_of_content(spark):
     def page(seed: int) -> tuple:
         lines = [f"{prose(seed + step, 50)}." for step in (0, 500)]
-        return seed, f"<article><h1>{prose(seed, 3)}</h1><p>{'<p>'.join(lines)}</article>", "\n".join(lines)
+        markup = f"<article><h1>{prose(seed, 3)}</h1><p>{'<p>'.join(lines)}</article>"
+        return seed, markup, "\n".join(lines)
 
     model = ContentModel.fit(table(spark, map(page, range(40)), "page_id html main_text"))
     _, pages, without_headlines = zip(*map(page, range(100, 120)))
@@ -95,12 +98,18 @@ def test_every_page_of_the_corpus_gives_its_article(spark, medium_dir):
     expected = {}
     for page in read_corpus(spark, medium_dir, "pages").collect():
         blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page.html)[1])
-        expected[page.page_id] = "\n".join(" ".join(html.unescape(b).split()) for b in blocks if b.strip())
-    assert dict(extract_main_text(spark, medium_dir).select("page_id", "text").collect()) == expected
+        expected[page.page_id] = "\n".join(
+            " ".join(html.unescape(b).split()) for b in blocks if b.strip()
+        )
+    assert dict(
+        extract_main_text(spark, medium_dir).select("page_id", "text").collect()
+    ) == expected
 
 
 def test_null_ids_repeated_rows_clashing_columns_and_no_rows(spark):
-    pages = with_clashes(table(spark, [(None, BODY)] * 2 + [(1, None)], "page_id html"), "text n_chars task")
+    pages = with_clashes(
+        table(spark, [(None, BODY)] * 2 + [(1, None)], "page_id html"), "text n_chars task"
+    )
     found = ContentModel.fit(pages).extract(pages).collect()
     assert [(row.text, row.task) for row in found] == [(ARTICLE, "mine")] * 2 + [("", "mine")]
     assert ContentModel.fit(pages.limit(0)).extract(pages.limit(0)).collect() == []

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from itertools import pairwise
 
 import pytest
@@ -72,7 +73,7 @@ def test_odd_rows_long_texts_and_clashing_columns(spark):
     docs = table(spark, [*kept, (51, f"new\n{long}"), (51, f"new\n{long}")])
     cut = SharedLines().remove(with_clashes(docs, "lines partner n_removed_lines")).collect()
     expected = [*((*row, 0) for row in kept), *[(51, "new", 20_000)] * 2]
-    assert sorted((repr((row.doc_id, row.text, row.n_removed_lines)) for row in cut)) == sorted(map(repr, expected))
+    assert Counter((row.doc_id, row.text, row.n_removed_lines) for row in cut) == Counter(expected)
     assert {row.lines for row in cut} == {"mine"}
 
 

@@ -57,7 +57,13 @@ def test_each_item_goes_to_the_fullest_bin_with_room(lengths):
 def test_the_plan_has_the_tokenizers_own_ids(spark):
     placed = packing_plan(with_clashes(table(spark, enumerate(TEXTS)), "length offset")).collect()
     expected = [
-        (doc_id, number, at // 4, len(ids[at : at + 16_384]) // 4, zlib.crc32(ids[at : at + 16_384]))
+        (
+            doc_id,
+            number,
+            at // 4,
+            len(ids[at : at + 16_384]) // 4,
+            zlib.crc32(ids[at : at + 16_384]),
+        )
         for doc_id, ids in enumerate(ids_of(DEFAULT_TOKENIZER))
         for number, at in enumerate(range(0, len(ids), 16_384))
     ]
@@ -78,7 +84,9 @@ def test_sequences_can_be_taken_apart_into_the_documents(spark):
 
 def test_merging_underfull_bins_wins_back_what_small_groups_lose(spark):
     rows = [(n or None, 0, Random(n).randint(1, 12)) for n in range(1_500)] + [(7, 0, 5)] * 3
-    pieces = with_clashes(spark.createDataFrame(rows, "doc_id long, piece int, length long"), "item")
+    pieces = with_clashes(
+        spark.createDataFrame(rows, "doc_id long, piece int, length long"), "item"
+    )
     placed = BestFitPacker(1_000, group_items=10).pack(pieces).collect()
     loads = loads_of(placed, 1_000)
     assert len(placed) == len(rows) and len(loads) <= 1.5 * ceil(sum(loads) / 1_000)

@@ -28,7 +28,9 @@ PLANTED = [
 
 
 def write_corpus(spark, folder: Path, rows: list[tuple]) -> str:
-    docs = table(spark, rows, "doc_id text lang source").withColumn("n_chars", F.length("text").cast("long"))
+    docs = table(spark, rows, "doc_id text lang source").withColumn(
+        "n_chars", F.length("text").cast("long")
+    )
     docs.write.parquet(str(folder / "documents.parquet"))
     table(spark, [(1, LEAK)], "item_id text").write.parquet(str(folder / "benchmark.parquet"))
     return str(folder)
@@ -36,7 +38,9 @@ def write_corpus(spark, folder: Path, rows: list[tuple]) -> str:
 
 def test_each_stage_takes_out_its_own_case(spark, tmp_path):
     data_dir = write_corpus(spark, tmp_path, CLEAN + PLANTED)
-    docs, ids = spark.read.parquet(f"{data_dir}/documents.parquet"), {row[0] for row in CLEAN + PLANTED}
+    docs, ids = spark.read.parquet(f"{data_dir}/documents.parquet"), {
+        row[0] for row in CLEAN + PLANTED
+    }
     for (name, stage), gone in zip(corpus_pipeline.STAGES, [{30, 31}, {32}, {35}, {36}]):
         docs = store(stage(spark, with_clashes(docs, "kept score"), data_dir), name)
         rows = {row.doc_id: row for row in docs.collect()}
@@ -44,7 +48,8 @@ def test_each_stage_takes_out_its_own_case(spark, tmp_path):
         assert tuple(docs.columns) == DOCUMENT_COLUMNS and set(rows) == ids
     assert rows[33].lang == "en" and rows[33].text.endswith(LICENCE)
     assert (rows[34].text, rows[34].n_chars) == (prose(34, 80), len(prose(34, 80)))
-    assert corpus_pipeline.pack_sequences(spark, docs, data_dir).where("piece = 0").count() == len(ids) + 1
+    packed = corpus_pipeline.pack_sequences(spark, docs, data_dir)
+    assert packed.where("piece = 0").count() == len(ids) + 1
 
 
 @pytest.mark.parametrize("rows", [[], CLEAN + PLANTED[:3]])

@@ -19,10 +19,13 @@ def plain_counts(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(own, own[1:], own[2:]))
     times = Counter(windows)
-    repeated = {at + step for at, window in enumerate(windows) if times[window] > 1 for step in range(3)}
+    repeated = {
+        at + step for at, window in enumerate(windows) if times[window] > 1 for step in range(3)
+    }
     symbols = sum(map((text or "").count, "#*$%&|<>"))
     failed = len(own) < 50 or 2 * len(repeated) > len(own)
-    return len(own), sum(map(len, own)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    dup_lines = len(lines) - len(set(lines))
+    return len(own), sum(map(len, own)), symbols, dup_lines, len(repeated), failed
 
 
 def tagged(seed: int) -> str:
@@ -34,9 +37,13 @@ def test_counts_match_plain_python(spark):
     pieces = ["a", "b", "é😀", "#", "<>", "a-very-long-word-indeed", " ", " ", "\t", "\n", "\r\n"]
     texts = ["".join(random.choices(pieces, k=random.randrange(300))) for _ in range(200)]
     texts += [*ODD_TEXTS, prose(1, 49), prose(1, 50), prose(1, 100_000), *texts[:5]]
-    counted = measure(table(spark, [(n, text, "en", "web") for n, text in enumerate(texts)], COLUMNS))
+    counted = measure(
+        table(spark, [(n, text, "en", "web") for n, text in enumerate(texts)], COLUMNS)
+    )
     names = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
-    assert sorted(counted.select(names).collect()) == [(n, *plain_counts(text)) for n, text in enumerate(texts)]
+    assert sorted(counted.select(names).collect()) == [
+        (n, *plain_counts(text)) for n, text in enumerate(texts)
+    ]
 
 
 def test_the_same_text_passes_only_where_it_is_usual(spark):
@@ -44,7 +51,11 @@ def test_the_same_text_passes_only_where_it_is_usual(spark):
     rows += [(n, tagged(n), "en", "forum") for n in range(200, 240)]
     rows += [(n, tagged(n), None, None) for n in range(300, 340)]
     rows += [(-1, tagged(200), "en", "news"), (-2, tagged(200), "en", "tiny")]
-    rows += [(-3, prose(1, 90).upper(), "en", "news"), (-4, None, "en", "news"), (-5, "", "xx", "yy")]
+    rows += [
+        (-3, prose(1, 90).upper(), "en", "news"),
+        (-4, None, "en", "news"),
+        (-5, "", "xx", "yy"),
+    ]
     judged = AdaptiveQuality().judge(table(spark, rows, COLUMNS)).collect()
     assert len(judged) == len(rows)
     failed = {row.doc_id: row.failed_rules for row in judged if not row.kept}
@@ -53,16 +64,25 @@ def test_the_same_text_passes_only_where_it_is_usual(spark):
 
 def test_sketches_merge_exactly_and_give_quartiles_within_their_error(spark):
     lengths = [Random(n).randint(1, 400) for n in range(300)]
-    measured = measure(table(spark, [(n, "x" * size, "en", "web") for n, size in enumerate(lengths)], COLUMNS))
+    measured = measure(
+        table(spark, [(n, "x" * size, "en", "web") for n, size in enumerate(lengths)], COLUMNS)
+    )
     quality = AdaptiveQuality(reach=0)
-    merged = merge_sketches(*(quality.sketch(measured.where(f"doc_id % 2 = {half}")) for half in (0, 1)))
+    merged = merge_sketches(
+        *(quality.sketch(measured.where(f"doc_id % 2 = {half}")) for half in (0, 1))
+    )
     assert sorted(merged.collect()) == sorted(quality.sketch(measured).collect())
     found = quality.cutoffs(merged).where("rule = 'word_length'").select("low", "high").first()
-    assert list(found) == pytest.approx(np.quantile(lengths, [0.25, 0.75], method="inverted_cdf"), rel=0.0101)
+    assert list(found) == pytest.approx(
+        np.quantile(lengths, [0.25, 0.75], method="inverted_cdf"), rel=0.0101
+    )
 
 
 def test_repeated_rows_and_clashing_columns(spark):
-    rows = [(1, prose(1, 90), "en", "web")] * 2 + [(2, "short", "en", "web"), (None, None, None, None)]
+    rows = [(1, prose(1, 90), "en", "web")] * 2 + [
+        (2, "short", "en", "web"),
+        (None, None, None, None),
+    ]
     docs = with_clashes(table(spark, rows, COLUMNS), "kept n_words group")
     kept = AdaptiveQuality().drop(docs)
     assert kept.columns == docs.columns and [row.doc_id for row in kept.collect()] == [1, 1]

@@ -12,13 +12,19 @@ from caserelay.llm.url_filter import SITE_RULES, UrlModel, filter_urls
 from tests.llm.texts import table, with_clashes
 
 # Made-up host names.
-TOPICS = {"allow": "library museum physics garden recipes".split(), "block": "casino jackpot pills xxx bet777".split()}
+TOPICS = {
+    "allow": "library museum physics garden recipes".split(),
+    "block": "casino jackpot pills xxx bet777".split(),
+}
 
 
 def made_up_urls(seed: int, count: int) -> list[tuple]:
     random = Random(seed)
     return [
-        (f"https://{'-'.join(random.sample(TOPICS[verdict], 2))}.test/{random.randrange(999)}", verdict)
+        (
+            f"https://{'-'.join(random.sample(TOPICS[verdict], 2))}.test/{random.randrange(999)}",
+            verdict,
+        )
         for verdict in random.choices(list(TOPICS), k=count)
     ]
 
@@ -26,7 +32,10 @@ def made_up_urls(seed: int, count: int) -> list[tuple]:
 def plain_log_likelihood(training: list[str], url: str, order: int) -> float:
     def events(text: str) -> list[tuple[list[str], str]]:
         framed = f"\x02{text}\x03"
-        return [([framed[at - n : at] for n in range(min(order, at) + 1)], framed[at]) for at in range(1, len(framed))]
+        return [
+            ([framed[at - n : at] for n in range(min(order, at) + 1)], framed[at])
+            for at in range(1, len(framed))
+        ]
 
     followers = defaultdict(Counter)
     for contexts, symbol in (event for text in training for event in events(text)):
@@ -43,7 +52,12 @@ def plain_log_likelihood(training: list[str], url: str, order: int) -> float:
 
 def test_the_longest_fitting_rule_decides(spark):
     expected = {
-        "HTTP://Blog.Example.NET/en/1?x=/#y": ("blog.example.net", "/en/1", "example.net/en/", "allow"),
+        "HTTP://Blog.Example.NET/en/1?x=/#y": (
+            "blog.example.net",
+            "/en/1",
+            "example.net/en/",
+            "allow",
+        ),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://badexample.net/en/": ("badexample.net", "/en/", "net/", "block"),
         "x://net/?u=http://a.org/fr/": ("net", "/", "net/", "block"),
@@ -61,7 +75,8 @@ def test_the_longest_fitting_rule_decides(spark):
     judged = filter_urls(with_clashes(pages, "host verdict text"), SITE_RULES).collect()
     assert len(judged) == 2 * len(expected)
     for row in judged:
-        assert (row.host, row.path, row.rule, row.verdict)[: len(expected[row.url])] == expected[row.url]
+        fixed = expected[row.url]
+        assert (row.host, row.path, row.rule, row.verdict)[: len(fixed)] == fixed
         assert row.verdict in ("allow", "block") and row.text == "mine"
 
 
@@ -76,10 +91,15 @@ def test_likelihoods_follow_the_smoothing_formula(spark):
 
 def test_a_pruned_model_judges_unseen_urls_and_knows_how_noisy_its_labels_are(spark):
     random, other = Random(9), {"allow": "block", "block": "allow"}
-    noisy = [(url, other[verdict] if random.random() < 0.2 else verdict) for url, verdict in made_up_urls(2, 4_000)]
+    noisy = [
+        (url, other[verdict] if random.random() < 0.2 else verdict)
+        for url, verdict in made_up_urls(2, 4_000)
+    ]
     model = UrlModel.fit(table(spark, noisy, "url verdict"), max_grams=1_000)
     assert len(model.accepted.direct) + len(model.rejected.direct) <= 1_000
-    judged = filter_urls(table(spark, made_up_urls(3, 200), "url truth"), [], model, block_from=0.5).collect()
+    judged = filter_urls(
+        table(spark, made_up_urls(3, 200), "url truth"), [], model, block_from=0.5
+    ).collect()
     assert all(row.verdict == row.truth for row in judged)
     blocked = [row.block_probability for row in judged if row.truth == "block"]
     assert sum(blocked) / len(blocked) == pytest.approx(0.8, abs=0.06)

@@ -36,7 +36,9 @@ def words_of(text: str | None) -> list[str]:
 
 def table(spark: SparkSession, rows: Iterable[tuple], columns: str = "doc_id text") -> DataFrame:
     """Rows over a few partitions. Columns that end in ``_id`` are integers, the others strings."""
-    schema = pa.schema((name, pa.int64() if name.endswith("_id") else pa.string()) for name in columns.split())
+    schema = pa.schema(
+        (name, pa.int64() if name.endswith("_id") else pa.string()) for name in columns.split()
+    )
     named = [dict(zip(schema.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(named, schema)).coalesce(3)
 
