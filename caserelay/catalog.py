@@ -12,7 +12,7 @@ from caserelay.plans.history import mirror, statuses, versions
 from caserelay.plans.models import categories, forecast, referrals
 from caserelay.plans.privacy import erasure, risk
 from caserelay.plans.quality import distortion, duplicates, integrity, validation
-from caserelay.plans.receiver import drift, envelopes
+from caserelay.plans.receiver import counts, drift, envelopes
 from caserelay.plans.receiver import metadata as received_metadata
 from caserelay.plans.receiver import records as received_records
 from caserelay.plans.sketches import distinct, frequent, quantiles, sampling
@@ -40,6 +40,7 @@ REPORTS: dict[str, Report] = {
         envelopes.validate_envelopes,
         received_metadata.merge_received_counties,
         received_records.received_cases,
+        counts.cross_site_monthly_counts,
         drift.envelope_schema_drift,
         deliveries.delivery_reconciliation,
         deliveries.incomplete_pages,

@@ -6,15 +6,17 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from caserelay.catalog import REPORTS
 from caserelay.functions.times import parse_cursor, utc_now
+from caserelay.plans.audits.repairs import resend_metadata
 from caserelay.plans.feeds.backfill import MonthlyRecordTable
 from caserelay.plans.feeds.catch_up import PagedCatchUp
+from caserelay.plans.feeds.journal import DeliveryJournal
 from caserelay.plans.feeds.posting import HttpSync
 from caserelay.plans.feeds.records import build_records, write_json_lines
 from caserelay.plans.feeds.sync import FolderSync
@@ -23,6 +25,7 @@ from caserelay.plans.history.mirror import RecordMirror, ReportMirror
 from caserelay.plans.privacy.export import export_with_consent
 from caserelay.plans.quality.validation import sort_reports, with_problems
 from caserelay.plans.receiver.envelopes import sort_envelopes
+from caserelay.plans.receiver.erasures import notices_of
 from caserelay.plans.receiver.metadata import ReceivedLookups
 from caserelay.plans.receiver.records import ReceivedRecords, ingest_records
 from caserelay.schema import DATA_START, RECORD_CAP, TABLE_SCHEMAS
@@ -32,6 +35,7 @@ from caserelay.sources.dump import load_dump
 from caserelay.sources.jdbc import Database
 from caserelay.sources.live import DatabaseSource
 from caserelay.sources.tables import FolderSource, Source
+from caserelay.streaming.assembly import CaseAssembly
 from caserelay.streaming.delivery import LookupStream, RecordStream
 from caserelay.streaming.intake import EnvelopeIntake
 from caserelay.streaming.job import Schedule
@@ -45,6 +49,7 @@ _STREAMS_WITH_SOURCE = {"records": RecordStream, "caseload": LiveCaseload}
 _STREAMS = {
     "lookups": LookupStream,
     "mirror": LiveMirror,
+    "assembly": CaseAssembly,
     "volume": HourlyVolume,
     "bursts": SettledChanges,
     "overdue": partial(OverdueChanges, clock=utc_now),
@@ -78,25 +83,58 @@ def _files(spark: SparkSession, table: str, path: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[table]).parquet(path)
 
 
+def _delivery_log(spark: SparkSession, options: Namespace) -> DataFrame | None:
+    return options.delivery_log and _files(spark, "delivery_log", options.delivery_log)
+
+
+def _journal(spark: SparkSession, options: Namespace, path: str) -> DeliveryJournal:
+    journal = DeliveryJournal(spark, path)
+    if options.delivery_log:
+        journal.start_from(_delivery_log(spark, options))
+    return journal
+
+
+def _loaded_until(spark: SparkSession, options: Namespace) -> datetime | None:
+    if options.after_backfill is None:
+        return None
+    cursor = MonthlyRecordTable(spark, options.after_backfill).cursor()
+    if cursor is None:
+        raise SystemExit(f"{options.after_backfill} holds no full load with a cursor")
+    return cursor
+
+
 def _sync(spark: SparkSession, options: Namespace) -> None:
     """Deliver both feeds to a folder as JSON envelopes."""
-    log = options.delivery_log and _files(spark, "delivery_log", options.delivery_log)
-    sync = FolderSync(_source(spark, options), options.destination, options.site, _secret(), log)
+    source = _source(spark, options)
+    sync = FolderSync(
+        source,
+        options.destination,
+        options.site,
+        _secret(),
+        _delivery_log(spark, options),
+        _loaded_until(spark, options),
+        options.journal and _journal(spark, options, options.journal),
+    )
     if options.resend:
         sync.resend(spark.read.parquet(options.resend))
+    if options.resend_skipped:
+        resend_metadata(source, sync, options.resend_skipped)
     sync.run()
 
 
 def _post(spark: SparkSession, options: Namespace) -> None:
-    """Post both feeds to a receiver. The destination keeps a note of unfinished runs."""
+    """Post both feeds to a receiver. The destination keeps exact cursors and a delivery log."""
     receiver = Receiver(options.receiver, options.site, _secret(), options.timeout)
-    HttpSync(_source(spark, options), receiver, options.destination, options.connections).run()
+    journal = _journal(spark, options, f"{options.destination}/journal")
+    source = _source(spark, options)
+    HttpSync(source, receiver, options.destination, options.connections, journal).run()
 
 
 def _catch_up(spark: SparkSession, options: Namespace) -> None:
     """Work through the backlog of records in pages."""
     until = utc_now() - timedelta(minutes=options.lag_minutes)
-    catch_up = PagedCatchUp(spark, options.destination, options.since)
+    start = _loaded_until(spark, options) or options.since
+    catch_up = PagedCatchUp(spark, options.destination, start, options.wave_pages)
     catch_up.run(_case_source(spark, options), options.page_size, options.max_pages, until)
 
 
@@ -155,6 +193,20 @@ def _receive(spark: SparkSession, options: Namespace) -> None:
     ReceivedLookups(spark, f"{options.destination}/lookups").merge(posted)
 
 
+def _erase(spark: SparkSession, options: Namespace) -> None:
+    """Bar and remove reports from the receiver's store; print the old folders to be deleted."""
+    notices = _files(spark, "erasure_notices", options.notices)
+    if options.site:
+        notices = notices_of(options.site, notices, utc_now())
+    for folder in ReceivedRecords(spark, f"{options.destination}/records").erase(notices):
+        print(folder)
+
+
+def _export_log(spark: SparkSession, options: Namespace) -> None:
+    """Write a journal as a plain delivery_log table, for the audits to read."""
+    DeliveryJournal(spark, options.journal).read().write.parquet(options.destination)
+
+
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Run a stream job over landed files, once or at an interval."""
     places = options.landing, options.destination, Schedule(options.every, options.files_per_batch)
@@ -192,15 +244,21 @@ def build_parser() -> ArgumentParser:
     sync.add_argument("--site", required=True, help="this site's name at the receiver")
     sync.add_argument("--delivery-log", help="log of earlier deliveries, to start where it ends")
     sync.add_argument("--resend", help="Parquet table of report ids to deliver again first")
+    sync.add_argument("--resend-skipped", help="first send skipped metadata; folder for orphans")
+    sync.add_argument("--after-backfill", help="a backfill's destination, to start where it ends")
+    sync.add_argument("--journal", help="folder in which to keep a log of these deliveries")
 
     post = command("post", _post, source=True)
     post.add_argument("--site", required=True, help="this site's name at the receiver")
     post.add_argument("--receiver", required=True, help="the receiver's base URL")
     post.add_argument("--timeout", type=float, default=TIMEOUT_SECONDS, help="in seconds")
     post.add_argument("--connections", type=int, default=1, help="requests in flight at once")
+    post.add_argument("--delivery-log", help="log of earlier deliveries, to start where it ends")
 
     catch_up = command("catch-up", _catch_up, source=True)
     catch_up.add_argument("--since", type=parse_cursor, default=DATA_START, help="first cursor")
+    catch_up.add_argument("--after-backfill", help="a backfill's destination, in place of --since")
+    catch_up.add_argument("--wave-pages", type=int, help="pages written between two commits")
     catch_up.add_argument("--page-size", type=int, default=RECORD_CAP)
     catch_up.add_argument("--max-pages", type=int)
     catch_up.add_argument("--lag-minutes", type=int, default=5, help="leave newer changes")
@@ -221,6 +279,11 @@ def build_parser() -> ArgumentParser:
     command("compact", _compact).add_argument("--changes", required=True)
     command("mirror", _mirror, source=True).add_argument("--changes", required=True)
     command("receive", _receive).add_argument("--envelopes", required=True)
+    command("export-log", _export_log).add_argument("--journal", required=True)
+
+    erase = command("erase", _erase)
+    erase.add_argument("--notices", required=True, help="Parquet table of erasure notices")
+    erase.add_argument("--site", help="take the table as this site's own erasure list")
 
     stream = command("stream", _stream, source=True)
     stream.add_argument("job", choices=[*_STREAMS_WITH_SOURCE, *_STREAMS])

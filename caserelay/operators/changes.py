@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import reduce
-from itertools import pairwise
+from heapq import nlargest
+from itertools import batched, chain, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,3 +48,18 @@ def newest_per_key(
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several frames, matched by column name; absent columns are null."""
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)
+
+
+def covering_ranges(rows: DataFrame, key: str, most: int = 16) -> tuple[int, list[tuple[int, int]]]:
+    """The number of rows, and a few inclusive ranges that hold all values of an integer key.
+
+    The key's span is looked at in a thousand cells, and the ranges leave out the widest gaps.
+    """
+    count, low, high = rows.agg(F.count("*"), F.min(key), F.max(key)).first()
+    if low is None:
+        return count, []
+    cells = rows.dropna(subset=key).groupBy(F.expr(f"{key} div {(high - low) // 1_000 + 1}"))
+    cells = sorted(cell[1:] for cell in cells.agg(F.min(key), F.max(key)).collect())
+    gaps = [(end, start) for (_, end), (start, _) in pairwise(cells) if start - end > 1]
+    widest = sorted(nlargest(most - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    return count, list(batched(chain([low], *widest, [high]), 2))

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caserelay.bundle import BUNDLE_KEYS
 from caserelay.operators.changes import stack
 from caserelay.plans.feeds.cursors import delivered_cursors, is_accepted
-from caserelay.schema import CONTACT_TABLES
+from caserelay.schema import TABLE_SCHEMAS
 from caserelay.sources.tables import FolderSource, Source
 from caserelay.storage.scratch import materialize
 
 
-def stamped_rows(source: Source) -> DataFrame:
-    """The ``table_name``, ``id`` and ``updated_at`` of every row that a feed could send."""
-    own = ("incident_reports", "counties", *CONTACT_TABLES)
+def stamped_rows(source: Source, names: Sequence[str]) -> DataFrame:
+    """The ``table_name``, ``id`` and ``updated_at`` of every row of some tables and lookups."""
+    own = [name for name in names if name in TABLE_SCHEMAS]
+    stacked = [name for name in names if name not in TABLE_SCHEMAS]
     tables = [source.table(name).withColumn("table_name", F.lit(name)) for name in own]
-    tables.append(source.table("lookup_entries").where(~F.col("table_name").isin(*own)))
+    tables.append(source.table("lookup_entries").where(F.col("table_name").isin(stacked)))
     return stack(table.select("table_name", "id", "updated_at") for table in tables)
 
 
@@ -27,7 +31,7 @@ def backlog_by_table(source: Source, log: DataFrame) -> DataFrame:
     counts = ("source_rows", "backlog_rows", "unstamped_rows")
     # There is one cursor per configured table, so the broadcast does not grow with the data.
     backlog = (
-        stamped_rows(source)
+        stamped_rows(source, ["incident_reports", *BUNDLE_KEYS])
         .join(F.broadcast(cursors), "table_name")
         .groupBy("feed", "table_name")
         .agg(

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from caserelay.plans.feeds.sql import (
     ACCEPTED,
+    BACKLOG_BUNDLE_SQL,
     CHANGED_RECORDS_SQL,
     CURSORS_SQL,
     DATA_START,
     METADATA_ROWS_SQL,
     records_of,
     wire_records_of,
+    wire_time,
 )
 from caserelay.plans.history.sql import seconds_between
 
@@ -143,3 +145,32 @@ JOIN cursors c ON c.table_name = if(m.table_name = 'sub_counties', 'counties', m
 LEFT JOIN sub_counties s ON m.table_name = 'sub_counties' AND s.id = m.id
 LEFT JOIN counties p ON p.id = s.county_id
 WHERE m.updated_at > cursor_at AND reason IS NOT NULL"""
+
+_POSITION_AND_STAMPS = f"""
+'latitude', latitude, 'longitude', longitude,
+'created_at', {wire_time("created_at")}, 'updated_at', {wire_time("updated_at")}"""
+
+RESENT_METADATA_SQL = f"""
+WITH at_risk AS MATERIALIZED (SELECT table_name, id, reason FROM ({METADATA_AT_RISK_SQL})),
+children AS MATERIALIZED (
+    SELECT *, json_object('id', id, 'name', subcounty, 'county_id', county_id,
+                          {_POSITION_AND_STAMPS}) AS record
+    FROM sub_counties JOIN at_risk USING (id) WHERE table_name = 'sub_counties'),
+carried AS (
+    SELECT county_id AS id, list(id ORDER BY updated_at, id) AS ids,
+           list(record ORDER BY updated_at, id) AS records
+    FROM children GROUP BY county_id)
+SELECT table_name, id, 'resent' AS outcome, label, updated_at, subcounty_ids, record
+FROM ({BACKLOG_BUNDLE_SQL}) JOIN at_risk USING (table_name, id) WHERE table_name <> 'counties'
+UNION ALL
+SELECT table_name, id, if(reason = 'no_parent', 'set_aside', 'resent'), subcounty,
+       {wire_time("updated_at")}, NULL, if(reason = 'no_parent', NULL, record::VARCHAR)
+FROM children
+UNION ALL
+SELECT 'counties', id, if(reason IS NULL, 'carrier', 'resent'), name, {wire_time("updated_at")},
+       coalesce(ids, []),
+       json_object('id', id, 'name', name, {_POSITION_AND_STAMPS},
+                   'subcounties', coalesce(records, []))::VARCHAR
+FROM counties LEFT JOIN carried USING (id)
+LEFT JOIN (FROM at_risk WHERE table_name = 'counties') USING (id)
+WHERE reason IS NOT NULL OR ids IS NOT NULL"""

@@ -7,7 +7,7 @@ the stacked ``lookup_entries`` otherwise, which is scanned once for all of them.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,7 +24,7 @@ from caserelay.bundle import (
 from caserelay.functions.quoting import name_sql, text_sql
 from caserelay.functions.times import stamp_sql
 from caserelay.functions.wire import wire_json
-from caserelay.operators.changes import changed_since, stack
+from caserelay.operators.changes import changed_since, oldest_first, stack
 from caserelay.operators.nesting import nest_children
 from caserelay.schema import GEOGRAPHY_CAP, LOOKUP_CAP, META_START, TABLE_SCHEMAS
 from caserelay.session import session_settings
@@ -149,10 +149,33 @@ def changed_metadata(
     """
     check_metadata(tables, fields)
     counties, sub_counties = (changed_since(tables[n], cursors["counties"]) for n in _GEOGRAPHY)
-    geography = nest_geography(counties, sub_counties).withColumns(
+    return stack([changed_lookups(tables, cursors, fields), geography_rows(counties, sub_counties)])
+
+
+def geography_rows(counties: DataFrame, sub_counties: DataFrame) -> DataFrame:
+    """Nested counties as rows of the bundle."""
+    return nest_geography(counties, sub_counties).withColumns(
         {"table_name": F.lit("counties"), "fields": F.lit(",".join(COUNTY_FIELDS))}
     )
-    return stack([changed_lookups(tables, cursors, fields), geography])
+
+
+def changed_rows(
+    tables: Tables,
+    name: str,
+    cursor: datetime = META_START,
+    columns: Sequence[str] | None = None,
+    cap: int | None = None,
+) -> DataFrame:
+    """The rows of any one lookup or geography table that changed after a cursor.
+
+    ``columns`` default to those that the table exports. With a ``cap``, only so many of the oldest
+    changes are taken.
+    """
+    columns = columns or LOOKUP_FIELDS.get(name) or TABLE_SCHEMAS[name].names
+    _check_lookups(tables, {name: columns})
+    [(rows, _)] = _lookup_sources(tables, {name: columns})
+    changed = changed_since(rows, cursor)
+    return (changed if cap is None else oldest_first(changed, cap)).select(*columns)
 
 
 def encode_bundle(rows: DataFrame, fields: LookupFields = BUNDLE_FIELDS) -> DataFrame:

@@ -296,5 +296,4 @@ SELECT id, created_at, updated_at, center_name, county_id, phone_number_1, phone
        email_address
 FROM health_centers_contacts"""
 
-OLDEST_HEALTH_CENTERS_SQL = f"""
-{EXPORTED_HEALTH_CENTERS_SQL} WHERE updated_at > {META_START} ORDER BY updated_at, id LIMIT 50000"""
+CHANGED_HEALTH_CENTERS_SQL = f"{EXPORTED_HEALTH_CENTERS_SQL} WHERE updated_at > {META_START}"

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caserelay.bundle import LOOKUP_FIELDS
 from caserelay.functions.cleaning import drop_blank_codes, with_yes_flags
-from caserelay.operators.changes import changed_since, oldest_first
+from caserelay.operators.changes import changed_since
 from caserelay.operators.nesting import repeat_codes
 from caserelay.operators.skew import expanding_join
 from caserelay.plans.feeds.extracts import MetadataFeed, RecordFeed
@@ -15,18 +18,12 @@ from caserelay.plans.feeds.metadata import (
     LOOKUP_COLUMNS,
     changed_lookups,
     changed_metadata,
+    changed_rows,
     encode_bundle,
 )
 from caserelay.plans.feeds.records import group_records
 from caserelay.plans.feeds.sync import trial_sync
-from caserelay.schema import (
-    DATA_START,
-    FLAGS,
-    LOOKUP_CAP,
-    META_START,
-    REPORT_COLUMNS,
-    SURVIVOR_COLUMNS,
-)
+from caserelay.schema import DATA_START, FLAGS, META_START, REPORT_COLUMNS, SURVIVOR_COLUMNS
 from caserelay.sources.tables import FolderSource, read_table, require_columns
 
 
@@ -95,11 +92,17 @@ def project_column_spec(
 
 
 def scan_incremental(
-    spark: SparkSession, data_dir: str, table: str = "health_centers_contacts"
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "health_centers_contacts",
+    cursor: datetime = META_START,
+    columns: Sequence[str] | None = None,
+    cap: int | None = None,
 ) -> DataFrame:
-    """What one capped run takes from a contact table: its oldest changed rows, as exported."""
-    changed = changed_since(project_column_spec(spark, data_dir, table), META_START)
-    return oldest_first(changed, LOOKUP_CAP)
+    """All rows of one lookup that changed after a cursor, or with a cap only the oldest."""
+    return changed_rows(
+        FolderSource(spark, data_dir).metadata_tables(), table, cursor, columns, cap
+    )
 
 
 def scan_lookup_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

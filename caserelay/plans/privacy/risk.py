@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from caserelay.functions.cleaning import folded
 from caserelay.operators.changes import stack
+from caserelay.operators.skew import summary_join
 from caserelay.schema import DATA_START, OLDEST_AGE, SURVIVOR_COLUMNS
 from caserelay.sources.tables import FolderSource
 from caserelay.storage.scratch import materialize
 
 SAFE_GROUP_SIZE = 5
 
+_PROFILE = "county_id sub_county_id ward_id age_from age_to gender incident_year".split()
+
 # The steps by which a profile that is too rare gives up detail, each on top of those before.
 BLURRING_STEPS = (
     {"ward_id": "NULL", "age_from": "age_from div 5 * 5", "age_to": "age_from div 5 * 5 + 4"},
@@ -47,31 +50,31 @@ def rare_profiles(
 def blur_rare_profiles(
     reports: DataFrame, details: DataFrame, safe_size: int = SAFE_GROUP_SIZE
 ) -> DataFrame:
-    """Count survivors by profile, each in as much detail as ``safe_size`` of them share.
+    """Count survivors by profile, each in as much detail as ``safe_size`` reports share.
 
     Profiles that are too rare lose detail step by step and merge with the other rare ones, so
-    common profiles stay exact. ``blurring`` is the number of steps taken. Every survivor is counted
-    once; those left for the last step are counted with no detail at all.
+    common profiles stay exact. ``blurring`` is the number of steps taken. Rows of a report that
+    differ only in spelling are one survivor, and since any of its rows may be the same person, a
+    report never counts more than once towards safety. Those left for the last step are counted
+    with no detail at all.
     """
     age = F.when(F.col("age_estimate").between(0, OLDEST_AGE), F.col("age_estimate"))
-    exact = _survivors(reports, details).select(
-        "county_id",
-        "sub_county_id",
-        "ward_id",
-        age.alias("age_from"),
-        age.alias("age_to"),
-        folded("gender").alias("gender"),
-        "incident_year",
-    )
-    groups = materialize(exact.groupBy(*exact.columns).agg(F.count("*").alias("survivors")), "rare")
-    released = []
+    cleaned = details.withColumns({"age_estimate": age, "gender": folded("gender")})
+    ages = dict.fromkeys(("age_from", "age_to"), F.col("age_estimate"))
+    people = _survivors(reports, cleaned).withColumns(ages)
+    levels = []
     for step in BLURRING_STEPS:
-        released.append(groups.where(groups.survivors >= safe_size))
-        coarse = {name: F.expr(sql).cast(exact.schema[name].dataType) for name, sql in step.items()}
-        rare = groups.where(groups.survivors < safe_size).withColumns(coarse)
-        groups = rare.groupBy(*exact.columns).agg(F.sum("survivors").alias("survivors"))
-    levels = enumerate([*released, groups])
-    return stack(level.withColumn("blurring", F.lit(steps)) for steps, level in levels)
+        people = materialize(people.select("case_id", F.struct(*_PROFILE).alias("profile")), "rare")
+        is_safe = (F.count_distinct("case_id") >= safe_size).alias("is_safe")
+        groups = people.groupBy("profile").agg(F.count("*").alias("holders"), is_safe)
+        groups = materialize(groups, "profiles")
+        levels.append(groups.where("is_safe").selectExpr("profile.*", "holders AS survivors"))
+        rare = summary_join(people, groups, "profile", ["case_id"]).where("NOT is_safe")
+        rare = rare.select("case_id", "profile.*")
+        coarse = {name: F.expr(sql).cast(rare.schema[name].dataType) for name, sql in step.items()}
+        people = rare.withColumns(coarse)
+    levels.append(people.groupBy(*_PROFILE).agg(F.count("*").alias("survivors")))
+    return stack(level.withColumn("blurring", F.lit(steps)) for steps, level in enumerate(levels))
 
 
 def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +84,6 @@ def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anonymous_survivor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exported survivors as counts in which every described group has at least five."""
+    """The exported survivors as counts in which every described group has five reports."""
     cases = FolderSource(spark, data_dir).changed_cases(DATA_START)
     return blur_rare_profiles(cases.reports, cases.details)

@@ -1,6 +1,8 @@
 """Opening posted envelopes and checking them against the wire format.
 
-Each body is parsed once, into a variant, in the task that reads it. Nothing is shuffled.
+Each body is parsed once, into a variant, in the task that reads it. Only a body that this refuses
+is read again, in Python, in case it is valid after all. Nothing is shuffled. A variant holds
+128 MiB, and a larger body counts as malformed.
 """
 
 from __future__ import annotations
@@ -8,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caserelay.functions.json_mending import respelled
 from caserelay.functions.strict_json import (
     OBJECT,
     elements,
@@ -19,6 +22,7 @@ from caserelay.functions.strict_json import (
 )
 from caserelay.schema import BIGINT, STAMP, TEXT
 from caserelay.session import spread
+from caserelay.shipping import ship_library
 from caserelay.sinks.split import Split, write_split
 from caserelay.sources.tables import read_table
 from caserelay.storage.scratch import fresh_folder
@@ -26,10 +30,7 @@ from caserelay.storage.scratch import fresh_folder
 
 def open_envelopes(posted: DataFrame) -> DataFrame:
     """Add each envelope's ``verdict``, its ``records`` or ``bundle`` and, if ok, its ``source``."""
-    # JSON allows a field to repeat, and the last one counts. Spark's default is to refuse the text.
-    posted.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Exploding keeps the optimizer from parsing the body again for every use of the document.
-    opened = spread(posted).withColumn("document", F.explode(F.array(parse_object(posted.body))))
+    opened = _with_documents(spread(posted))
     document, data = opened.document, f"{OBJECT}.data"
     parts = opened.select(
         *posted.columns,
@@ -48,6 +49,15 @@ def open_envelopes(posted: DataFrame) -> DataFrame:
     return judged.withColumn("source", F.when(is_ok(), parts["name"])).drop("name", "is_malformed")
 
 
+def _with_documents(posted: DataFrame) -> DataFrame:
+    ship_library(posted.sparkSession)
+    # Exploding keeps the optimizer from parsing the body again for every use of the document.
+    tried = posted.withColumn("parsed", F.explode(F.array(parse_object(posted.body))))
+    tried = tried.withColumn("respelled", respelled(F.when(tried.parsed.isNull(), tried.body)))
+    document = F.coalesce(tried.parsed, parse_object(tried.respelled))
+    return tried.withColumn("document", F.explode(F.array(document)))
+
+
 def is_ok() -> Column:
     """Whether an opened envelope can be used."""
     return F.col("verdict") == "ok"

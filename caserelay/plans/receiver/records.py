@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from caserelay.functions.cleaning import drop_blank_codes
 from caserelay.functions.quoting import row_of
 from caserelay.functions.strict_json import named_members, strictly
-from caserelay.operators.changes import newest_per_key, split_at
+from caserelay.operators.changes import newest_per_key, split_at, stack
 from caserelay.plans.receiver.envelopes import record_items, usable_stamp
-from caserelay.schema import RECORD_TYPES, REPORT_COLUMNS, SURVIVOR_COLUMNS
+from caserelay.schema import RECORD_TYPES, REPORT_COLUMNS, SURVIVOR_COLUMNS, TABLE_SCHEMAS
 from caserelay.sinks.split import Split, write_split
 from caserelay.sources.tables import read_table
 from caserelay.storage.keyed_table import KeyedTable
-from caserelay.storage.scratch import fresh_folder, materialize
+from caserelay.storage.ledger import Ledger
+from caserelay.storage.scratch import fresh_folder, materialize, scratch_scope
 
 _REPORT = ("source", "id")
 _VERSION = ("updated_at", "envelope_id")
@@ -48,20 +49,83 @@ def ingest_records(posted: DataFrame, destination: str) -> Split:
     return Split(usable.drop("item_json"), others.select("envelope_id", "item_no", "item_json"))
 
 
+def newest_records(posted: DataFrame) -> DataFrame:
+    """The records of each site's reports in their newest versions, as a store would hold them."""
+    return newest_per_key(usable_records(posted), _REPORT, _VERSION, keep_ties=True)
+
+
 class ReceivedRecords:
-    """The records of every site's reports. A newer version replaces all of a report's records."""
+    """The records of every site's reports. A newer version replaces all of a report's records.
+
+    An erased report is barred for good. The list of bars holds sites and ids but no case contents.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._table = KeyedTable(spark, path, _REPORT)
+        self._bars = KeyedTable(spark, f"{path}/barred", _REPORT)
+        self._quarantine = Ledger(spark, f"{path}/quarantined-notices")
 
     def merge(self, posted: DataFrame) -> None:
         """Take in a load of envelopes. Neither the order of loads nor repeating one matters."""
-        records = materialize(usable_records(posted), "received")
-        self._table.upsert(records, _VERSION, keep_ties=True)
+        with scratch_scope(self._spark):
+            records = materialize(usable_records(posted), "received")
+            records = _without(records, self._bars.stored_for(records))
+            self._table.upsert(records, _VERSION, keep_ties=True)
+
+    def erase(self, notices: DataFrame) -> list[str]:
+        """Bar the reports that some notices name, and rewrite their key ranges without them.
+
+        Notices without a ``source`` or ``case_id`` are quarantined. Readers lose a report in one
+        step, when its bar is stored; a run that breaks off after that can simply be repeated.
+        Superseded files are deleted if this object wrote them. The folders of any others are
+        returned: they may still hold erased records, so the erasure is complete only when the
+        owner of the store has deleted them.
+        """
+        usable = F.expr("(case_id IS NOT NULL AND source <> '') IS TRUE")
+        self._quarantine.publish(notices.where(~usable).to(TABLE_SCHEMAS["erasure_notices"]))
+        named = notices.where(usable).groupBy("source", F.col("case_id").alias("id"))
+        with scratch_scope(self._spark):
+            named = materialize(named.agg(F.min("received_at").alias("erased_at")), "erased")
+            bars = [named.withColumn("records_removed", F.lit(0))]
+            if (held := self._table.stored_for(named)) is not None:
+                held = _without(held, self._bars.stored_for(named))
+                bars.append(held.select(*_REPORT, F.lit(1).alias("records_removed")))
+            self._bars.merge(stack(bars), _one_bar_each)
+            self._table.remove(named)
+        return self._table.delete_own_obsolete_folders()
 
     def read(self) -> DataFrame:
         """The stored records."""
-        return self._table.read()
+        return _without(self._table.read(), self.barred() if self._bars.ledger.latest() else None)
+
+    def barred(self) -> DataFrame:
+        """Each erased report with its first notice's time and the records that it had then."""
+        return self._bars.read()
+
+    def quarantined_notices(self) -> DataFrame:
+        """The notices that named no report."""
+        return self._quarantine.read()
+
+
+def _without(records: DataFrame, bars: DataFrame | None) -> DataFrame:
+    return records if bars is None else records.join(
+        bars, list(_REPORT), "left_anti"
+    ).select(records.columns)
+
+
+def _one_bar_each(bars: DataFrame) -> DataFrame:
+    return bars.groupBy(*_REPORT).agg(
+        F.min("erased_at").alias("erased_at"), F.sum("records_removed").alias("records_removed")
+    )
+
+
+def describe_reports(records: DataFrame) -> DataFrame:
+    """Each stored report's version, number of records and natures."""
+    return records.groupBy(*_REPORT, *_VERSION).agg(
+        F.count("*").alias("records"),
+        F.sort_array(F.collect_list("nature_of_violence_id")).alias("nature_ids"),
+    )
 
 
 def unflatten(records: DataFrame) -> DataFrame:
@@ -96,14 +160,9 @@ def upsert_received_records(spark: SparkSession, data_dir: str) -> DataFrame:
     store = ReceivedRecords(spark, fresh_folder(spark, "received-records"))
     for load in (early, late, early):
         store.merge(load)
-    reports = store.read().groupBy(*_REPORT, *_VERSION)
-    return reports.agg(
-        F.count("*").alias("records"),
-        F.sort_array(F.collect_list("nature_of_violence_id")).alias("nature_ids"),
-    )
+    return describe_reports(store.read())
 
 
 def received_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of every site's reports as one nested row each, fit for counting."""
-    records = usable_records(read_table(spark, data_dir, "posted_envelopes"))
-    return unflatten(newest_per_key(records, _REPORT, _VERSION, keep_ties=True))
+    return unflatten(newest_records(read_table(spark, data_dir, "posted_envelopes")))

@@ -89,6 +89,46 @@ FROM ({TYPED_RECORDS_SQL}) GROUP BY source, id, updated_at, envelope_id
 QUALIFY row_number() OVER (PARTITION BY source, id ORDER BY updated_at DESC, envelope_id DESC) = 1
 """
 
+ERASED_AND_STORED_SQL = f"""
+WITH versions AS MATERIALIZED (
+    SELECT source, id, updated_at, envelope_id, received_at, count(*) AS records
+    FROM ({TYPED_RECORDS_SQL}) JOIN posted_envelopes USING (envelope_id) GROUP BY ALL),
+barred AS (
+    SELECT source, case_id AS id, min(received_at) AS erased_at
+    FROM erasure_notices WHERE case_id IS NOT NULL AND source <> '' GROUP BY ALL)
+SELECT *, NULL::TIMESTAMP AS erased_at, 0::BIGINT AS records_removed
+FROM ({RECEIVED_REPORTS_SQL}) ANTI JOIN barred USING (source, id)
+UNION ALL
+SELECT source, id, NULL, NULL, 0, [], erased_at,
+       coalesce((SELECT records FROM versions v
+                 WHERE v.source = b.source AND v.id = b.id
+                   AND (received_at < '2023-01-01' OR erased_at >= '2024-01-01')
+                 ORDER BY updated_at DESC, envelope_id DESC LIMIT 1), 0)
+FROM barred b"""
+
+_CODES_OR_NULL = "coalesce(list(DISTINCT {0}) FILTER ({0} <> 0), [NULL]) AS {0}s"
+
+CROSS_SITE_COUNTS_SQL = f"""
+WITH reports AS MATERIALIZED (
+    SELECT source, id, date_trunc('month', min(incident_date))::DATE AS incident_month,
+           {listed(("county_id", "nature_of_violence_id"), _CODES_OR_NULL)}
+    FROM ({TYPED_RECORDS_SQL})
+    SEMI JOIN ({RECEIVED_REPORTS_SQL}) USING (source, id, updated_at, envelope_id)
+    GROUP BY source, id HAVING incident_month IS NOT NULL),
+counts AS MATERIALIZED (
+    SELECT 'site' AS level, source, incident_month, county_id, nature_of_violence_id,
+           count(*) AS reports
+    FROM reports, unnest(county_ids) c(county_id),
+         unnest(nature_of_violence_ids) n(nature_of_violence_id)
+    GROUP BY ALL
+    UNION ALL
+    SELECT 'all_sites', NULL, incident_month, NULL, NULL, count(*) FROM reports GROUP BY ALL)
+SELECT c.*, coalesce(y.reports, 0) AS reports_year_before
+FROM counts c LEFT JOIN counts y
+  ON y.incident_month = c.incident_month - INTERVAL 1 YEAR
+ AND y.source IS NOT DISTINCT FROM c.source AND y.county_id IS NOT DISTINCT FROM c.county_id
+ AND y.nature_of_violence_id IS NOT DISTINCT FROM c.nature_of_violence_id"""
+
 _DISTINCT_CODES = "[c FOR c IN list_sort(list_distinct(flatten(list({0})))) IF c <> 0] AS {0}"
 
 RECEIVED_CASES_SQL = f"""

@@ -24,7 +24,12 @@ def count_by_month(cases: Cases) -> DataFrame:
         .groupBy("incident_month", "county_id", "nature_of_violence_id")
         .agg(F.count("*").alias("reports"))
     )
-    series = Window.partitionBy("county_id", "nature_of_violence_id")
+    return with_year_before(counts, "county_id", "nature_of_violence_id")
+
+
+def with_year_before(counts: DataFrame, *keys: str) -> DataFrame:
+    """Add the ``reports`` of the same keys twelve months before ``incident_month``, or 0."""
+    series = Window.partitionBy(*keys)
     year_before = series.orderBy(month_number("incident_month")).rangeBetween(-12, -12)
     earlier = F.coalesce(F.sum("reports").over(year_before), F.lit(0))
     return counts.withColumn("reports_year_before", earlier)

@@ -131,6 +131,9 @@ TABLE_SCHEMAS = {
         http_status=INT,
     ),
     "posted_envelopes": struct_of(envelope_id=BIGINT, received_at=STAMP, feed=TEXT, body=TEXT),
+    "erasure_notices": struct_of(
+        notice_id=BIGINT, received_at=STAMP, source=TEXT, case_id=BIGINT, reason=TEXT
+    ),
 }
 
 CASE_TABLES = ("incident_reports", "survivor_details", "case_natures", "case_statuses")

@@ -52,7 +52,7 @@ def payload_pieces(
     frame, opening, written = F.lit(empty_payload), placed.opening, placed.written
     before = F.when(opening > written, frame.substr(written + 1, opening - written)).otherwise(",")
     after = F.when(placed.is_last, F.substr(frame, opening + 1)).otherwise("")
-    kept = "lane", "parcel", "parcel_place", "piece_no", "is_last", "table_name", "updated_at"
+    kept = "lane", "parcel_place", "piece_no", "is_last", "table_name", "id", "updated_at"
     ordered = placed.sortWithinPartitions("lane", "parcel", "opening", "place")
     return ordered.select(*kept, F.concat(before, record, after).alias("piece"))
 
@@ -74,6 +74,12 @@ def write_envelopes(pieces: DataFrame, folder: str, site: str, secret: str) -> N
     writer.options(lineSep="}", maxRecordsPerFile=0).text(folder)
 
 
+def write_payloads(payloads: DataFrame, folder: str, site: str, secret: str) -> None:
+    """Write each whole ``payload`` as an envelope on a line of its own, into a new folder."""
+    head = hidden_text(payloads.sparkSession, envelope_head(site, secret))
+    payloads.select(F.concat(head, "payload", F.lit("}"))).write.text(folder)
+
+
 def read_record_envelopes(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     """The records in written envelopes. Times stay the text that was written."""
     envelopes = spark.read.schema(struct_of(data=ArrayType(WIRE_RECORD)))

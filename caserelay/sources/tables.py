@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from caserelay.operators.changes import changed_since
+from caserelay.operators.changes import changed_since, covering_ranges
 from caserelay.operators.skew import few_keys
 from caserelay.schema import CASE_TABLES, CONTACT_TABLES, TABLE_SCHEMAS
 from caserelay.session import side_by_side
@@ -86,8 +86,17 @@ class Source(ABC):
         return cases.with_reports(changed_since(cases.reports, cursor, until))
 
     def children_of(self, reports: DataFrame) -> Cases:
-        """Reports from elsewhere, such as landed changes, with this source's child tables."""
-        return Cases(reports, *map(self.table, CASE_TABLES[1:])).narrowed()
+        """Reports from elsewhere, such as landed changes, with their children in this source.
+
+        The ranges of the reports' ids go into the scans, so a small load reads little.
+        """
+        count, ranges = covering_ranges(reports, "id")
+        children = (self._children_within(name, ranges) for name in CASE_TABLES[1:])
+        return Cases(reports, *children).narrowed(count)
+
+    def _children_within(self, name: str, ranges: list[tuple[int, int]]) -> DataFrame:
+        tests = [f"case_id BETWEEN {low} AND {high}" for low, high in ranges]
+        return self.table(name).where(" OR ".join(tests) or "false")
 
     def check_cases(self) -> None:
         """Raise ``SourceError`` unless the four case tables have their declared columns."""

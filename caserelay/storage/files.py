@@ -18,13 +18,13 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
-    def count(self, pattern: str) -> int:
-        """How many names match a glob pattern."""
-        return len(self._files.globStatus(self._child(pattern)) or ())
+    def has(self, name: str) -> bool:
+        """Whether the folder holds something of this name."""
+        return self._files.exists(self._child(name))
 
-    def names(self) -> list[str]:
-        """What the folder holds."""
-        entries = self._files.globStatus(self._child("*")) or ()
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names in the folder that match a glob pattern."""
+        entries = self._files.globStatus(self._child(pattern)) or ()
         return [entry.getPath().getName() for entry in entries]
 
     def read(self, name: str) -> str:
@@ -53,3 +53,9 @@ class Folder:
         if temporary:
             self._files.deleteOnExit(self._child(name))
         return f"{self.path}/{name}"
+
+    def delete(self) -> None:
+        """Delete the folder with all that it holds. Only for one that the same run has made."""
+        path = self._hadoop_path(self.path)
+        self._files.cancelDeleteOnExit(path)
+        self._files.delete(path, True)

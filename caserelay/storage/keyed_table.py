@@ -2,27 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from caserelay.operators.changes import newest_per_key
 from caserelay.operators.skew import few_keys
+from caserelay.storage.files import Folder
 from caserelay.storage.ledger import WRITE_ID, Draft, Ledger
 
 Transform = Callable[[DataFrame], DataFrame]
 
 LOADS_BETWEEN_COMPACTIONS = 24
+ID_RANGES = "id div 100000"
+MAX_RANGES = 4_096
+
+_RANGE = "key_range"
 
 
 class KeyedTable:
     """Rows by key, where a load replaces all stored rows of the keys that it holds.
 
-    A load writes only its own rows, and readers leave out what a later load has replaced. That
-    anti-join is against the keys of recent loads alone, which compaction keeps few. Loads are
-    published through a ledger, so no reader sees a key half replaced.
+    Keys fall into ranges by ``ranged_by``, an integer in SQL that wraps around at ``MAX_RANGES``,
+    and each write has a folder per range. A load reads only the ranges of its own keys and writes
+    only its own rows; readers leave out what a later load has replaced. A range that more than
+    ``compact_after`` writes have touched is rewritten on its own. Each commit lists the writes of
+    every range, so no reader sees a key half replaced.
     """
 
     def __init__(
@@ -30,27 +38,31 @@ class KeyedTable:
         spark: SparkSession,
         path: str,
         keys: Sequence[str],
+        ranged_by: str = ID_RANGES,
         partition_by: Sequence[str] = (),
         compact_after: int = LOADS_BETWEEN_COMPACTIONS,
     ) -> None:
         self.ledger = Ledger(spark, path)
         self.keys = list(keys)
+        self._range = f"int(pmod({ranged_by}, {MAX_RANGES}))"
         self._partition_by = partition_by
         self._compact_after = compact_after
+        self._own_folders: set[str] = set()
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._current(lambda rows: rows)
+        return self._current(self._parts(), lambda rows: rows)
 
     def stored_for(self, load: DataFrame) -> DataFrame | None:
         """The stored rows of a load's keys; ``None`` before the first load.
 
-        A small load's keys are broadcast, so the rest of the table is dropped at the scan.
+        A small load's keys are broadcast, so the rest of its ranges is dropped at the scan.
         """
         if self.ledger.latest() is None:
             return None
-        keys = few_keys(load, self.keys) or load.select(*self.keys).distinct()
-        return self._current(lambda rows: rows.join(keys, self.keys, "left_semi"))
+        sizes = self._range_sizes(load)
+        keys = few_keys(load, self.keys, sum(sizes.values())) or load.select(*self.keys).distinct()
+        return self._current(sizes, lambda rows: rows.join(keys, self.keys, "left_semi"))
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Store rows in place of whatever their keys held."""
@@ -81,25 +93,87 @@ class KeyedTable:
         draft, stored = self.ledger.begin(), self.stored_for(load)
         self._publish(draft, combine(load if stored is None else load.unionByName(stored)), notes)
 
-    def compact(self) -> None:
-        """Rewrite the current rows as one load."""
-        draft = self.ledger.begin()
-        draft.write(self.read(), self._partition_by)
-        draft.commit(replaces=True, **draft.previous.notes)
-
-    def _current(self, narrow: Transform) -> DataFrame:
+    def remove(self, keys: DataFrame) -> None:
+        """Rewrite the ranges that hold any of some keys, without them."""
+        stored = self.stored_for(keys)
+        if stored is not None:
+            gone = keys.select(*self.keys).distinct()
+            self._rewrite(
+                self._range_sizes(stored), lambda rows: rows.join(gone, self.keys, "left_anti")
+            )
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders that were replaced or abandoned, for a retention job."""
+        in_use = {
+            self._folder(write, part) for part, writes in self._parts().items() for write in writes
+        }
+        found = (
+            self._folder(write, part)
+            for write in self.ledger.past_writes()
+            for part in self._parts_of(write)
+        )
+        return sorted(set(found) - in_use)
+
+    def delete_own_obsolete_folders(self) -> list[str]:
+        """Delete the obsolete folders that this very object wrote, and return the others."""
+        obsolete = self.obsolete_folders()
+        for folder in self._own_folders.intersection(obsolete):
+            Folder(self.ledger.spark, folder).delete()
+        return [folder for folder in obsolete if folder not in self._own_folders]
+
+    def _parts(self) -> dict[str, list[str]]:
+        latest = self.ledger.latest()
+        return latest.parts if latest else {}
+
+    def _parts_of(self, write_id: str) -> list[str]:
+        return Folder(self.ledger.spark, self.ledger.folder(write_id)).names(
+            f"{{{_RANGE}=*,_temporary}}"
+        )
+
+    def _folder(self, write_id: str, part: str) -> str:
+        return f"{self.ledger.folder(write_id)}/{part}"
+
+    def _range_sizes(self, rows: DataFrame) -> dict[str, int]:
+        sizes = rows.groupBy(F.expr(self._range)).count().collect()
+        return {f"{_RANGE}={number}": size for number, size in sizes}
+
+    def _current(self, parts: Collection[str], narrow: Transform) -> DataFrame:
         """Narrowing comes first, so that the anti-join shuffles only what is left."""
-        commits = self.ledger.live()
-        rows = narrow(self.ledger.read_commits(commits))
-        if len(commits) > 1:
-            recent = narrow(self.ledger.read_commits(commits[1:]))
-            later = recent.groupBy(*self.keys).agg(F.max(WRITE_ID).alias("replaced_by"))
+        latest = self.ledger.latest()
+        if latest is None:
+            raise FileNotFoundError(f"nothing has been published to {self.ledger.path}")
+        schema = StructType.fromJson(latest.schema)
+        folders = [
+            [self._folder(write, part) for write in latest.parts.get(part, ())] for part in parts
+        ]
+        rows = narrow(self.ledger.read_folders([path for own in folders for path in own], schema))
+        if recent := [path for own in folders for path in own[1:]]:
+            later = narrow(self.ledger.read_folders(recent, schema)).groupBy(*self.keys)
+            later = later.agg(F.max(WRITE_ID).alias("replaced_by"))
             replaced = [rows[key] == later[key] for key in self.keys]
             rows = rows.join(later, [*replaced, rows[WRITE_ID] < later.replaced_by], "left_anti")
-        return rows.drop(WRITE_ID)
+        return rows.select(*(name for name in schema.names if name != _RANGE))
 
     def _publish(self, draft: Draft, rows: DataFrame, notes: dict[str, Any]) -> None:
-        draft.write(rows, self._partition_by)
-        draft.commit(**notes)
-        if len(self.ledger.live()) > self._compact_after:
-            self.compact()
+        self._write(draft, rows, draft.previous.parts if draft.previous else {}, notes)
+        crowded = [
+            part for part, writes in draft.parts.items() if len(writes) > self._compact_after
+        ]
+        self._rewrite(crowded, lambda rows: rows)
+
+    def _rewrite(self, parts: Collection[str], narrow: Transform) -> None:
+        if parts:
+            draft = self.ledger.begin()
+            others = {
+                part: writes for part, writes in draft.previous.parts.items() if part not in parts
+            }
+            self._write(draft, self._current(parts, narrow), others, draft.previous.notes)
+
+    def _write(
+        self, draft: Draft, rows: DataFrame, kept: dict[str, list[str]], notes: dict
+    ) -> None:
+        draft.write(rows.withColumn(_RANGE, F.expr(self._range)), [_RANGE, *self._partition_by])
+        written = self._parts_of(draft.write_id)
+        self._own_folders.update(self._folder(draft.write_id, part) for part in written)
+        draft.parts = kept | {part: [*kept.get(part, ()), draft.write_id] for part in written}
+        draft.commit(replaces=not kept, **notes)

@@ -4,13 +4,17 @@ A job writes into a new folder under ``files/`` and then adds one small numbered
 ``commits/`` that names the folder, along with notes such as the new cursor. Readers follow the
 commits only. Rows and progress therefore become visible together, a write that broke off is never
 seen, and of two runs that overlap only the first to commit succeeds.
+
+Every second commit repeats the one before it, every fourth the three before it, and so on, so that
+a reader of n commits opens about log n files.
 """
 
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
@@ -18,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from caserelay.schema import TEXT
+from caserelay.session import small_frame
 from caserelay.storage.files import Folder
 
 # The column that says which write a row came from. Later writes have greater values.
@@ -30,13 +35,17 @@ class OverlappingRunError(RuntimeError):
 
 @dataclass(frozen=True)
 class Commit:
-    """One published write. If it ``replaces``, everything before it is no longer read."""
+    """One published write. If it ``replaces``, everything before it is no longer read.
+
+    A table that is replaced part by part lists in ``parts`` the writes that make up each.
+    """
 
     number: int
     write_id: str
     schema: dict | None
     replaces: bool
     notes: dict[str, Any]
+    parts: dict[str, list[str]] = field(default_factory=dict)
 
 
 class Ledger:
@@ -47,21 +56,36 @@ class Ledger:
         self.path = path.rstrip("/")
         self._commits = Folder(spark, f"{self.path}/commits")
 
-    def _commit(self, number: int) -> Commit:
-        return Commit(**json.loads(self._commits.read(f"{number:010d}.json")))
+    def _open(self, number: int) -> list[Commit]:
+        """The commit of a number, after those that its file repeats."""
+        stored = json.loads(self._commits.read(_name(number)))
+        return [Commit(**fields) for fields in (*stored.pop("earlier", ()), stored)]
+
+    def _count(self) -> int:
+        """Numbers have no gaps, so the last is found by bisection, without a listing."""
+        beyond = 1
+        while self._commits.has(_name(beyond)):
+            beyond *= 2
+        numbers = range(1, beyond)
+        return bisect_left(
+            numbers, True, beyond // 2, key=lambda n: not self._commits.has(_name(n))
+        )
+
+    def _live_between(self, after: int, last: int) -> list[Commit]:
+        commits: list[Commit] = []
+        while last > after and not (commits and commits[0].replaces):
+            commits[:0] = self._open(last)
+            last = commits[0].number - 1
+        return commits
 
     def latest(self) -> Commit | None:
         """The newest commit, if there is one."""
-        number = self._commits.count("*.json")
-        return self._commit(number) if number else None
+        number = self._count()
+        return self._open(number)[-1] if number else None
 
     def live(self) -> list[Commit]:
-        """The commits that readers see, oldest first."""
-        latest = self.latest()
-        commits = [latest] if latest else []
-        while commits and commits[-1].number > 1 and not commits[-1].replaces:
-            commits.append(self._commit(commits[-1].number - 1))
-        return commits[::-1]
+        """The commits that readers see, oldest first. Only the last is sure to have its schema."""
+        return self._live_between(0, self._count())
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's micro-batch was committed already, so that this is a replay."""
@@ -72,24 +96,30 @@ class Ledger:
         """Where the files of a write lie."""
         return f"{self.path}/files/{WRITE_ID}={write_id}"
 
-    def obsolete_folders(self) -> list[str]:
-        """Writes that were replaced or abandoned, for a retention job. Nothing here deletes."""
-        live = self.live()
-        kept = {commit.write_id for commit in live}
+    def past_writes(self) -> list[str]:
+        """All writes but those numbered beyond the last commit, which may still be going on."""
+        going_on = f"{self._count() + 1:010d}"
         names = Folder(self.spark, f"{self.path}/files").names()
         writes = (name.removeprefix(f"{WRITE_ID}=") for name in names)
-        # A write that is numbered beyond the last commit may still be going on.
-        going_on = f"{live[-1].number + 1 if live else 1:010d}"
-        return [self.folder(write) for write in writes if write not in kept and write < going_on]
+        return [write for write in writes if write < going_on]
+
+    def obsolete_folders(self) -> list[str]:
+        """Writes that were replaced or abandoned, for a retention job. Nothing here deletes."""
+        writes = self.past_writes()
+        kept = {commit.write_id for commit in self.live()}
+        return [self.folder(write) for write in writes if write not in kept]
 
     def begin(self) -> Draft:
         """Start a write that builds on what is committed now."""
-        return Draft(self)
+        return Draft(self, self.latest())
 
     def add(self, commit: Commit) -> None:
         """Store a commit under its number, which no other run may have taken."""
+        number = commit.number
+        earlier = [] if commit.replaces else self._live_between(number & (number - 1), number - 1)
+        repeated = [asdict(replace(other, schema=None, parts={})) for other in earlier]
         try:
-            self._commits.create(f"{commit.number:010d}.json", json.dumps(asdict(commit)))
+            self._commits.create(_name(number), json.dumps(asdict(commit) | {"earlier": repeated}))
         except FileExistsError:
             raise OverlappingRunError(f"another run has written to {self.path}") from None
 
@@ -112,22 +142,32 @@ class Ledger:
 
     def read_writes(self, write_ids: Iterable[str], schema: StructType) -> DataFrame:
         """The rows of some writes, committed or not, each with the id of its write."""
+        return self.read_folders([self.folder(write) for write in dict.fromkeys(write_ids)], schema)
+
+    def read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        """The rows in some folders of writes or of their divisions, likewise."""
         tagged = StructType(list(schema)).add(WRITE_ID, TEXT)
+        if not folders:
+            return small_frame(self.spark, [], tagged.toNullable())
         reader = self.spark.read.schema(tagged).option("basePath", f"{self.path}/files")
-        return reader.parquet(*map(self.folder, dict.fromkeys(write_ids))).to(tagged.toNullable())
+        return reader.parquet(*folders).to(tagged.toNullable())
 
 
 class Draft:
     """A write that nobody sees until it is committed."""
 
-    def __init__(self, ledger: Ledger) -> None:
+    def __init__(self, ledger: Ledger, previous: Commit | None) -> None:
         self._ledger = ledger
         self._schema: dict | None = None
-        self.previous = ledger.latest()
-        self._number = self.previous.number + 1 if self.previous else 1
+        self.previous = self._last = previous
+        self.parts: dict[str, list[str]] = {}
         self.write_id = f"{self._number:010d}-{uuid4().hex}"
         self.folder = ledger.folder(self.write_id)
 
+    @property
+    def _number(self) -> int:
+        return self._last.number + 1 if self._last else 1
+
     def write(
         self, rows: DataFrame, partition_by: Sequence[str] = (), split_by: Sequence[str] = ()
     ) -> None:
@@ -148,7 +188,15 @@ class Draft:
 
     def commit(self, replaces: bool = False, **notes: Any) -> Commit:
         """Publish the draft. Committing again stores newer notes for the same files."""
-        commit = Commit(self._number, self.write_id, self._schema, replaces, notes)
+        commit = Commit(self._number, self.write_id, self._schema, replaces, notes, self.parts)
         self._ledger.add(commit)
-        self._number += 1
+        self._last = commit
         return commit
+
+    def successor(self) -> Draft:
+        """A draft that builds on this one, and fails if another run commits between the two."""
+        return Draft(self._ledger, self._last)
+
+
+def _name(number: int) -> str:
+    return f"{number:010d}.json"

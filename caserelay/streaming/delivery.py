@@ -12,7 +12,7 @@ from caserelay.plans.feeds.records import build_records
 from caserelay.schema import CONTACT_TABLES, DATA_START
 from caserelay.sources.tables import Source
 from caserelay.storage.ledger import Ledger
-from caserelay.streaming.job import ONCE, Schedule, StreamJob, cached
+from caserelay.streaming.job import ONCE, Schedule, StreamJob, cached, distinct_changes
 
 
 class RecordStream(StreamJob):
@@ -31,7 +31,7 @@ class RecordStream(StreamJob):
 
     def stream(self) -> DataFrame:
         changes = changed_since(self.landed("report_changes"), DATA_START)
-        return changes.drop("landed_at").dropDuplicates(["change_id"])
+        return distinct_changes(changes.drop("landed_at"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as changes:

@@ -7,12 +7,15 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from caserelay.schema import TABLE_SCHEMAS
 from caserelay.session import session_settings
 from caserelay.storage.ledger import Ledger
+from caserelay.storage.scratch import scratch_scope
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -83,7 +86,8 @@ class StreamJob(ABC):
             # The rows are not needed, but operators with state advance only if they are computed.
             batch.write.format("noop").mode("append").save()
         else:
-            self.store(batch, batch_id)
+            with scratch_scope(self.spark):
+                self.store(batch, batch_id)
 
     def start(self) -> StreamingQuery:
         """Start from the stored progress, if there is any."""
@@ -107,6 +111,19 @@ class StreamJob(ABC):
         self.start().awaitTermination()
 
 
+def distinct_changes(changes: DataFrame) -> DataFrame:
+    """A stream with each ``change_id`` once, ever.
+
+    Spark's own step sends every copy to one task, so each task first drops those that it sees.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["change_id"], return_index=True)[1])
+
+    return changes.mapInArrow(first_copies, changes.schema).dropDuplicates(["change_id"])
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch's rows for the length of a block in which several actions need them."""

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,9 +17,9 @@ from caserelay.operators.changes import changed_since
 from caserelay.plans.audits.deliveries import report_attempts
 from caserelay.plans.feeds.cursors import is_accepted
 from caserelay.schema import DATA_START, RECORD_CAP
-from caserelay.storage.keyed_table import KeyedTable
+from caserelay.storage.keyed_table import ID_RANGES, KeyedTable
 from caserelay.storage.ledger import Ledger
-from caserelay.streaming.job import ONCE, Schedule, StreamJob
+from caserelay.streaming.job import ONCE, Schedule, StreamJob, distinct_changes
 
 BURST_GAP_MINUTES = 30
 DELIVERY_DEADLINE = "INTERVAL 24 HOURS"
@@ -29,12 +30,13 @@ class _StoredAggregate(StreamJob):
 
     output_mode = "update"
     keys: tuple[str, ...]
+    ranged_by = ID_RANGES
 
     def __init__(
         self, spark: SparkSession, landing: str, destination: str, schedule: Schedule = ONCE
     ) -> None:
         super().__init__(spark, landing, destination, schedule)
-        self._groups = KeyedTable(spark, f"{destination}/groups", self.keys)
+        self._groups = KeyedTable(spark, f"{destination}/groups", self.keys, self.ranged_by)
         self.ledger = self._groups.ledger
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -42,13 +44,14 @@ class _StoredAggregate(StreamJob):
 
     def _distinct_changes(self, *columns: str) -> DataFrame:
         changes = self.landed("report_changes").where("updated_at IS NOT NULL")
-        return changes.select("change_id", "updated_at", *columns).dropDuplicates(["change_id"])
+        return distinct_changes(changes.select("change_id", "updated_at", *columns))
 
 
 class HourlyVolume(_StoredAggregate):
     """Counts the changes stamped in each clock hour, and those that landed after it."""
 
     keys = ("hour_start",)
+    ranged_by = "year(hour_start)"
 
     def stream(self) -> DataFrame:
         changes = self._distinct_changes("landed_at")
@@ -111,7 +114,8 @@ class OverdueChanges(_StoredAggregate):
 
     An outer join of the two streams would need a watermark and drop late rows. Both are instead
     turned into facts about a version, which add up to the same whichever stream runs ahead.
-    Given a ``clock``, the job publishes the alerts as of that time after every batch.
+    Given a ``clock``, the job publishes the alerts as of that time after every batch. An outage
+    lands no files, so ``run`` also does so every ``check_seconds`` and when it ends.
     """
 
     keys = ("id", "updated_at")
@@ -123,14 +127,28 @@ class OverdueChanges(_StoredAggregate):
         destination: str,
         schedule: Schedule = ONCE,
         clock: Callable[[], datetime] | None = None,
+        check_seconds: float = 900,
     ) -> None:
         super().__init__(spark, landing, destination, schedule)
+        self.alerts = Ledger(spark, f"{destination}/alerts")
         self._clock = clock
+        self._check_seconds = check_seconds
+        self._publishing = Lock()
+
+    def run(self) -> None:
+        query = self.start()
+        while not query.awaitTermination(self._check_seconds):
+            self._check_deadlines()
+        self._check_deadlines()
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         super().store(batch, batch_id)
-        if self._clock:
-            self.publish_alerts(self._clock())
+        self._check_deadlines()
+
+    def _check_deadlines(self) -> None:
+        if self._clock and self.ledger.latest():
+            with self._publishing:
+                self.publish_alerts(self._clock())
 
     def stream(self) -> DataFrame:
         changes = changed_since(self.landed("report_changes"), DATA_START)
@@ -151,6 +169,5 @@ class OverdueChanges(_StoredAggregate):
     def publish_alerts(self, now: datetime | None = None) -> DataFrame:
         """Replace ``alerts`` with the versions overdue at ``now``; without it, with all of them."""
         overdue = self.read() if now is None else self.read().where(F.col("due_at") < stamp(now))
-        alerts = Ledger(self.spark, f"{self._destination}/alerts")
-        alerts.publish(overdue, replaces=True)
-        return alerts.read()
+        self.alerts.publish(overdue, replaces=True)
+        return self.alerts.read()

@@ -142,6 +142,16 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 
     tables["delivery_log"] = with_repeats([attempt() for _ in range(200)])
     tables["posted_envelopes"] = _envelopes(random)
+    tables["erasure_notices"] = [
+        row(
+            "erasure_notices",
+            notice_id=number,
+            received_at=random.choice(STAMPS[11:]),
+            source=random.choice([None, "", "north", "north", " south", " south", "south"]),
+            case_id=random.choice([None, 0, 1, 2, 999]),
+        )
+        for number in range(25)
+    ]
     return tables
 
 

@@ -7,6 +7,7 @@ from functools import partial
 import pytest
 
 from caserelay.cli import SECRET_VARIABLE, main
+from caserelay.plans.receiver.records import ReceivedRecords
 from caserelay.sinks.http import Receiver
 from caserelay.storage.ledger import Ledger
 from tests.building import body, day, land, posted, wire, write_tables
@@ -79,12 +80,34 @@ def test_sync_stores_its_progress_and_resends_on_request(spark, run):
     assert [commit.notes["rows"]["incident_reports"] for commit in commits] == [9, 2, 0]
 
 
-def test_post_sends_the_secret_from_the_environment(run, tmp_path, monkeypatch):
+def test_sync_and_catch_up_go_on_from_a_backfill(spark, run, tmp_path):
+    loaded = run("backfill --source SOURCE")
+    reports = [*CASES["incident_reports"], {"id": 9, "updated_at": day(9)}]
+    source = write_tables(tmp_path / "source", incident_reports=reports)
+    for command in ("sync --site north", "catch-up"):
+        destination = tmp_path / command.split()[0]
+        line = f"{command} --source {source} --after-backfill {loaded} --destination {destination}"
+        main(line.split())
+    assert Ledger(spark, f"{tmp_path}/sync/data").latest().notes["rows"] == {"incident_reports": 1}
+    assert [row.id for row in Ledger(spark, f"{tmp_path}/catch-up").read().collect()] == [9]
+
+
+def test_erase_names_the_old_folders(spark, run, tmp_path, capsys):
+    land(tmp_path / "source", "erasure_notices", [{"case_id": 1}])
+    run("receive --envelopes SOURCE/posted_envelopes")
+    destination = run("erase --notices SOURCE/erasure_notices --site site")
+    assert ReceivedRecords(spark, f"{destination}/records").read().count() == 0
+    assert capsys.readouterr().out.startswith(f"{destination}/records/files/")
+
+
+def test_post_sends_the_secret_from_the_environment(spark, run, tmp_path, monkeypatch):
     remote = FileReceiver(tmp_path)
     monkeypatch.setenv(SECRET_VARIABLE, SECRET)
     monkeypatch.setattr("caserelay.cli.Receiver", partial(Receiver, transport=remote))
     run(f"post --source SOURCE --site site --receiver {URL}")
     assert [len(rows) for rows in remote.held("data") + remote.held("meta")] == [9, 0]
+    main(f"export-log --journal {tmp_path}/out/journal --destination {tmp_path}/log".split())
+    assert spark.read.parquet(f"{tmp_path}/log").count() == 6
 
 
 def test_a_missing_secret_stops_the_run(run, monkeypatch):

@@ -10,16 +10,22 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from caserelay.bundle import BUNDLE_KEYS
 from caserelay.plans.audits.blind_spots import hard_page_losses
 from caserelay.plans.feeds import backfill
+from caserelay.plans.feeds import catch_up as catch_up_module
 from caserelay.plans.feeds import sync as sync_module
 from caserelay.plans.feeds.catch_up import PagedCatchUp
+from caserelay.plans.feeds.cursors import cursors_by_table
 from caserelay.plans.feeds.extracts import MetadataFeed, RecordFeed
+from caserelay.plans.feeds.journal import DeliveryJournal
+from caserelay.plans.feeds.stages import scan_incremental
 from caserelay.plans.feeds.sync import FolderSync
 from caserelay.schema import DATA_START, META_START, RECORD_COLUMNS
 from caserelay.sources.tables import FolderSource, SourceError
+from caserelay.storage.ledger import Draft
 from tests.building import day, write_tables
 from tests.comparing import rows_of
 from tests.worked_example import CASES, GEOGRAPHY
@@ -102,6 +108,30 @@ def test_a_failed_feed_raises_and_keeps_its_cursor(sync, monkeypatch, failing, d
     assert sync.envelope_folders(failing) == sync.envelope_folders("meta") == []
 
 
+def test_deliveries_to_a_folder_can_be_journalled(spark, source, tmp_path):
+    journal = DeliveryJournal(spark, str(tmp_path / "journal"))
+    sync = FolderSync(source, str(tmp_path / "out"), "site", SECRET, journal=journal)
+    progress = sync.run([RecordFeed(capacity=1), MetadataFeed()])
+    assert [done.rows_delivered for done in progress[:2]] == [9, 3] and sync.records().count() == 9
+    assert rows_of(journal.read(), "feed", "page_id", "chunk_no", "chunk_count") == (
+        [("data", 1, chunk, 6) for chunk in range(1, 7)] + [("meta", 2, 1, 1)] * 3
+    )
+    assert cursors_by_table(journal.read()) == {p.table_name: p.cursor_after for p in progress}
+
+
+def test_a_scan_takes_any_lookup_and_cursor_and_is_capped_only_on_request(spark, tmp_path):
+    entries = [
+        {"table_name": name, "id": number, "updated_at": day(number / 1_000)}
+        for name, count in (("referrals", 60_000), ("health_states", 5))
+        for number in range(count)
+    ]
+    folder = write_tables(tmp_path, lookup_entries=entries)
+    assert scan_incremental(spark, folder, "referrals").count() == 60_000
+    assert rows_of(
+        scan_incremental(spark, folder, "referrals", day(7), ["id"], cap=2)
+    ) == [(7_001,), (7_002,)]
+
+
 def test_a_given_cursor_is_used_unless_malformed(sync):
     with pytest.raises(ValueError):
         sync.deliver(RecordFeed(), cursor="last week")
@@ -170,6 +200,46 @@ def test_a_run_that_fails_on_its_first_page_shows_nothing_but_is_counted(spark,
     assert rows_of(catch_up.pages(), "page_no", "records", "run_no") == [(1, 9, 2)]
 
 
+@pytest.mark.parametrize(
+    ("fault", "message"),
+    [("raise_error('disk full') IS NULL", "disk full"), ("false", "not as planned")],
+)
+def test_a_bad_write_of_a_later_page_keeps_the_earlier_ones(
+    spark, source, tmp_path, monkeypatch, fault, message
+):
+    write, catch_up = Draft.write, PagedCatchUp(spark, str(tmp_path / "pages"), wave_pages=2)
+    passes = F.expr(f"IF(id = 4, {fault}, true)")
+    with monkeypatch.context() as broken, pytest.raises(Exception, match=message):
+        broken.setattr(
+            Draft, "write", lambda draft, rows, **by: write(draft, rows.where(passes), **by)
+        )
+        catch_up.run(source, page_size=1)
+    assert (catch_up.cursor(), rows_of(catch_up.records(), "id")) == (day(2), [(1,), (1,), (2,)])
+    assert (catch_up.run(source, page_size=1), catch_up.records().count()) == (3, 9)
+
+
+def test_a_limited_run_builds_only_the_oldest_reports(spark, source, tmp_path, monkeypatch):
+    build, built = catch_up_module.build_records, []
+
+    def noting(cases):
+        built.extend(rows_of(cases.reports, "id"))
+        return build(cases)
+
+    monkeypatch.setattr(catch_up_module, "build_records", noting)
+    PagedCatchUp(spark, str(tmp_path / "pages")).run(source, page_size=2, max_pages=1)
+    assert built == [(1,), (2,)]
+
+
+def test_a_page_that_one_stretch_cannot_fill_is_completed_by_the_next(spark, tmp_path):
+    stamps = [0, 1, 2, 2, *range(3, 16)]
+    reports = [{"id": number, "updated_at": day(at)} for number, at in enumerate(stamps)]
+    catch_up = PagedCatchUp(spark, str(tmp_path / "pages"), wave_pages=1)
+    catch_up.run(FolderSource(spark, write_tables(tmp_path, incident_reports=reports)), page_size=3)
+    assert rows_of(catch_up.pages(), "cursor_to", "records") == (
+        [(day(2), 4), *((day(end), 3) for end in (5, 8, 11, 14)), (day(15), 1)]
+    )
+
+
 def test_loading_months_again_replaces_only_those(spark, source, tmp_path):
     table = backfill.MonthlyRecordTable(spark, str(tmp_path / "months"))
     table.load(source.cases())

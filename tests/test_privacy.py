@@ -2,23 +2,58 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from datetime import date
 
 import pytest
 
+from caserelay.plans.feeds.sql import CHANGED_REPORTS_SQL
 from caserelay.plans.privacy.risk import anonymous_survivor_counts, blur_rare_profiles
-from caserelay.plans.privacy.sql import RARE_PROFILES_SQL
 from tests.building import table
 from tests.comparing import open_tables, rows_of
 
+PEOPLE_SQL = f"""
+SELECT DISTINCT case_id, county_id, sub_county_id, ward_id,
+       if(age_estimate BETWEEN 0 AND 120, age_estimate, NULL), lower(trim(gender)),
+       year(incident_date)
+FROM survivor_details JOIN ({CHANGED_REPORTS_SQL}) ON id = case_id"""
+
+
+def profile_at(steps: int, county, sub_county, ward, age, gender, year) -> tuple:
+    width = [1, 5, 5, 20, 20][steps]
+    ages = (None, None) if age is None else (age - age % width, age - age % width + width - 1)
+    place = [
+        code if steps < last else None for code, last in ((county, 4), (sub_county, 2), (ward, 1))
+    ]
+    return *place, *ages, gender, year
+
 
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
-def test_everyone_is_counted_once_and_no_described_group_is_small(spark, request, tables):
+def test_everyone_is_counted_once_and_described_groups_have_five_reports(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     groups = anonymous_survivor_counts(spark, data_dir).collect()
-    total = open_tables(data_dir).sql(f"SELECT sum(entries) FROM ({RARE_PROFILES_SQL})").fetchall()
-    assert [(sum(group.survivors for group in groups),)] == total
-    assert all(group.survivors >= 5 or set(group[:7]) == {None} for group in groups)
+    people = open_tables(data_dir).sql(PEOPLE_SQL).fetchall()
+    assert sum(group.survivors for group in groups) == len(people)
+    for steps in range(5):
+        members = defaultdict(list)
+        for person in people:
+            members[profile_at(steps, *person[1:])].append(person)
+        for group in (group for group in groups if group.blurring == steps):
+            counted = members.pop(group[:7])
+            assert len(counted) == group.survivors and len({person[0] for person in counted}) >= 5
+        people = [person for rest in members.values() for person in rest]
+    assert all(set(group[:7]) == {None} for group in groups if group.blurring == 5)
+
+
+def test_one_person_entered_five_times_is_not_a_group(spark):
+    child = {"case_id": 1, "county_id": 7, "ward_id": 1, "age_estimate": 14, "gender": "female"}
+    spellings = [
+        child | {"gender": text} for text in ("female", "Female", "FEMALE", " female", "female ")
+    ]
+    wards = [child | {"case_id": 2, "ward_id": ward} for ward in range(5)]
+    reports = table(spark, "incident_reports", [{"id": 1}, {"id": 2}])
+    blurred = blur_rare_profiles(reports, table(spark, "survivor_details", spellings + wards))
+    assert rows_of(blurred) == [(*[None] * 7, 6, 5)]
 
 
 def test_only_rare_profiles_lose_detail(spark):

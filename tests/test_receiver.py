@@ -5,7 +5,10 @@ All bodies, the broken ones too, are made up for these tests.
 
 from __future__ import annotations
 
-from caserelay.plans.receiver.envelopes import sort_envelopes
+import pyarrow.parquet as pq
+
+from caserelay.plans.receiver.envelopes import check_envelopes, sort_envelopes
+from caserelay.plans.receiver.erasures import notices_of
 from caserelay.plans.receiver.metadata import ReceivedLookups, received_geography
 from caserelay.plans.receiver.records import ReceivedRecords, ingest_records
 from tests.building import body, day, plan_of, posted, table, wire
@@ -31,6 +34,58 @@ def test_rejected_envelopes_are_quarantined_with_their_body(spark, tmp_path):
     assert rows_of(rejected, "envelope_id", "verdict", "body") == expected
 
 
+def test_valid_json_beyond_the_first_parsers_limits_keeps_its_items(spark):
+    valid = [
+        "9" * 5_001,
+        "0." + "1" * 1_001,
+        "[" * 50_000 + "]" * 50_000,
+        f'"{"x" * 20_000_001}"',
+        f'{{"{"k" * 50_001}": 1}}',
+    ]
+    broken = ["[" * 1_001 + "," + "]" * 1_001, "[" * 1_001, "NaN", "0" + "9" * 1_001]
+    template = body([item(1, 1, extra="VALUE"), item(2, 1)])
+    settings = spark.conf.getAll
+    checked = check_envelopes(
+        envelopes(spark, *(("data", template.replace('"VALUE"', v)) for v in valid + broken))
+    )
+    expected = [("ok", 2)] * len(valid) + [("malformed", None)] * len(broken)
+    assert [row[1:] for row in rows_of(checked, "envelope_id", "verdict", "usable")] == expected
+    assert spark.conf.getAll == settings and "spark.sql.variant.allowDuplicateKeys" not in settings
+
+
+def test_an_erased_report_is_in_no_file_and_no_envelope_brings_it_back(spark, tmp_path):
+    store = ReceivedRecords(spark, str(tmp_path))
+    store.merge(
+        envelopes(
+            spark, ("data", body([item(1, 1), item(2, 1)])), ("data", body([item(1, 1)], "other"))
+        )
+    )
+    store.merge(envelopes(spark, ("data", body([item(1, 2)] * 2)), first_id=3))
+    requests = spark.sql(
+        "VALUES (1L, 'withdrawn'), (3L, 'deleted'), (NULL, NULL) AS t(case_id, reason)"
+    )
+    for received_at in (day(6), day(5)):
+        assert store.erase(notices_of("site", requests, received_at)) == []
+    store.merge(envelopes(spark, ("data", body([item(1, 9), item(3, 9)])), first_id=4))
+
+    files = tmp_path.glob("files/*/*/*.parquet")
+    on_disk = sorted(
+        (row["source"], row["id"])
+        for file in files
+        for row in pq.ParquetFile(file).read().to_pylist()
+    )
+    assert rows_of(store.read(), "source", "id") == on_disk == [("other", 1), ("site", 2)]
+    assert rows_of(store.barred()) == [("site", 1, day(5), 2), ("site", 3, day(5), 0)]
+    assert store.quarantined_notices().count() == 2
+
+
+def test_files_of_earlier_runs_are_named_for_deletion_but_left_alone(spark, tmp_path):
+    ReceivedRecords(spark, str(tmp_path)).merge(envelopes(spark, ("data", body([item(1, 1)]))))
+    later = ReceivedRecords(spark, str(tmp_path))
+    [folder] = later.erase(table(spark, "erasure_notices", [{"source": "site", "case_id": 1}]))
+    assert later.read().count() == 0 and spark.read.parquet(folder).count() == 1
+
+
 def test_a_bad_field_keeps_its_record_and_a_bad_item_its_neighbours(spark, tmp_path):
     items = [None, item(1, 1, client_safe="yes", age_estimate=30), {"id": "2"}, item(3, 1)]
     records, aside = ingest_records(envelopes(spark, ("data", body(items))), str(tmp_path / "out"))
@@ -59,7 +114,7 @@ def test_one_lookup_can_be_read_alone_and_invented_keys_make_no_folders(spark, t
     assert rows_of(store.read("referrals"), "id", "label") == [(1, "b")]
     assert "PartitionFilters: [isnotnull(lookup" in plan_of(store.read("referrals"))
     assert rows_of(store.read(invented), "id") == [(2,)]
-    assert {path.name for path in tmp_path.glob("files/*/lookup=*")} == (
+    assert {path.name for path in tmp_path.glob("files/*/*/lookup=*")} == (
         {"lookup=referrals", "lookup=other"}
     )
 

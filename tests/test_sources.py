@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caserelay.bundle import LOOKUP_FIELDS
+from caserelay.plans.feeds.posting import HttpSync
 from caserelay.plans.feeds.records import build_records
 from caserelay.plans.feeds.sql import (
     CHANGED_RECORDS_SQL,
@@ -31,12 +32,14 @@ from caserelay.schema import (
     TEXT,
     struct_of,
 )
+from caserelay.sinks.http import Receiver
 from caserelay.sources.dump import CSV_OPTIONS, load_dump
 from caserelay.sources.jdbc import Database
 from caserelay.sources.live import DATABASE_NAMES, DatabaseSource
-from caserelay.sources.tables import SourceError, read_table
-from tests.building import day, write_tables
+from caserelay.sources.tables import FolderSource, SourceError, read_table
+from tests.building import day, plan_of, table, write_tables
 from tests.comparing import assert_matches_sql, rows_of
+from tests.test_posting import SECRET, URL, FileReceiver
 
 
 def database_of(spark, data_dir: str, tables) -> Database:
@@ -81,6 +84,31 @@ def test_both_feeds_run_from_a_database_with_a_table_per_lookup(
     assert_matches_sql(sync.records(), CHANGED_WIRE_RECORDS_SQL, awkward_dir)
     assert_matches_sql(sync.bundle_rows(), DELIVERED_BUNDLE_SQL, awkward_dir)
 
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    remote = FileReceiver(inbox)
+    receiver = Receiver(URL, "site", SECRET, transport=remote)
+    for _ in range(2):
+        HttpSync(DatabaseSource(spark, database), receiver, str(tmp_path / "state")).run()
+    for feed, written in (("data", sync.records()), ("meta", sync.bundle_rows())):
+        assert [len(rows) for rows in remote.held(feed)] == [written.count(), 0]
+
+
+def test_the_children_of_a_few_reports_are_asked_for_by_id(
+    spark, database, awkward_dir, monkeypatch
+):
+    reports = table(spark, "incident_reports", [{"id": number} for number in (1, 2, 3, 20)])
+    from_files = FolderSource(spark, awkward_dir).children_of(reports).natures
+    pushed = "PushedFilters: [Or(And(GreaterThanOrEqual(case_id,1),LessThanOrEqual(case_id,3))"
+    assert pushed in plan_of(from_files)
+
+    query, asked = Database.query, []
+    monkeypatch.setattr(Database, "query", lambda *given: asked.append(given[-1]) or query(*given))
+    from_database = DatabaseSource(spark, database).children_of(reports).natures
+    assert asked == [['"case_id" BETWEEN 1 AND 3', '"case_id" BETWEEN 20 AND 20']] * 3
+    for natures in (from_files, from_database):
+        assert_matches_sql(natures, "FROM case_natures WHERE case_id IN (1, 2, 3, 20)", awkward_dir)
+
 
 @pytest.mark.parametrize("staging_schema", [None, "app"])
 def test_no_record_mixes_states_while_a_writer_is_busy(spark, tmp_path, staging_schema):
