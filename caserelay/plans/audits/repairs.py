@@ -64,9 +64,7 @@ def resend_skipped_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     reasons = at_risk.select("table_name", "id", "reason")
     is_aside = F.col("reason").eqNullSafe("no_parent")
-    outcome = F.when(is_aside, "set_aside").when(
-        F.col("reason").isNull(), "carrier"
-    ).otherwise("resent")
+    outcome = F.when(is_aside, "set_aside").otherwise(F.expr("nvl2(reason, 'resent', 'carrier')"))
     described = describe_bundle_rows(rows).join(reasons, ["table_name", "id"], "left")
     return described.select(
         "table_name",

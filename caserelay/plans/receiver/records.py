@@ -109,9 +109,9 @@ class ReceivedRecords:
 
 
 def _without(records: DataFrame, bars: DataFrame | None) -> DataFrame:
-    return records if bars is None else records.join(
-        bars, list(_REPORT), "left_anti"
-    ).select(records.columns)
+    if bars is None:
+        return records
+    return records.join(bars, list(_REPORT), "left_anti").select(records.columns)
 
 
 def _one_bar_each(bars: DataFrame) -> DataFrame:

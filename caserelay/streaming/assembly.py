@@ -51,9 +51,7 @@ class CaseAssembly(StreamJob):
 
         def rows_of(table: str) -> DataFrame:
             rows = parts.where(F.col(table).isNotNull()).join(reports, "id", "left_semi")
-            return rows.select(
-                f"{table}.*", F.expr("explode(sequence(1, copies)) AS copy")
-            ).drop("copy")
+            return rows.selectExpr(table, "explode(sequence(1, copies))").select(f"{table}.*")
 
         self._records.replace(
             build_records(Cases(reports, *map(rows_of, _CHILDREN))), batch_id=batch_id
