@@ -43,12 +43,13 @@ _TAG_CUES = {
 # Words that authors commonly put in the class, id or role of either kind of element.
 _CONTENT_NAMES = set("article body content entry main post story text".split())
 _BOILERPLATE_NAMES = set(
-    """ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer
-    discussion foot footer gdpr legal login masthead menu modal nav navbar navigation newsletter
-    notice pager pagination popup promo recommended related replies reply respond responses search
-    share sharing side sidebar signup skip social sponsor sponsored subscribe tags toolbar topbar
-    widget""".split()
+    """ad adbox ads adsense adslot advert advertisement advertising adverts alert announcement aside
+    banner breadcrumb breadcrumbs byline comment commentlist comments complementary consent
+    contentinfo cookie cookiebar cookies copyright cta dialog disclaimer discussion foot footer gdpr
+    legal login logo mainmenu masthead menu menubar meta modal nav navbar navigation newsletter
+    notice notification overlay pager pagination paywall popular popup promo rail recommended
+    related replies reply respond responses search share sharing side sidebar signup skip social
+    sponsor sponsored submenu subscribe tags toolbar topbar trending widget""".split()
 )
 
 _MARKUP = re.compile(

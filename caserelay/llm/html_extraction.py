@@ -29,16 +29,17 @@ PRIOR_WEIGHTS = {
     "element": (0, 0, -1),
     "marked_content": (0, 2, 0),
     "marked_boilerplate": (0, 0, 5),
-    "text": (-10, -2, 0),
-    "in_marked_content": (0, 3, 0),
+    "around_core": (6, 0, 0),
+    "text": (-10, -3.5, 0),
+    "in_marked_content": (0, 5, 0),
     "beside_marked_content": (0, -6, 0),
     "in_marked_boilerplate": (0, -12, 0),
-    "in_core": (0, 3, 0),
+    "in_core": (0, 4.5, 0),
     "in_link_list": (0, -8, 0),
     "link_share": (0, -2, 0),
     "length": (0, 1, 0),
     "ends_sentence": (0, 0.5, 0),
-    "headline": (0, 4, 0),
+    "headline": (0, 5.5, 0),
     "notice": (0, -5, 0),
 }
 # The same for edges, with a row per state of the parent and a column per state of the child.
@@ -50,6 +51,7 @@ _NOTICE = re.compile(
 )
 _NOTICE_CHARS = 200
 _CORE_SHARE = 0.6
+_TITLED_SHARE = 0.1
 _LINK_LIST_SHARE = 0.7
 _TRAINING_TASKS = 8
 _STEPS, _LEARNING_RATE, _PULL_TO_PRIOR = 40, 0.4, 0.02
@@ -139,17 +141,16 @@ def features(forest: Forest) -> np.ndarray:
     chars, link_chars = below(forest.chars), below(forest.link_chars)
     link_list = (below(forest.links) > 1) & (link_chars > _LINK_LIST_SHARE * chars)
     link_list &= below(content | headline) == 0
-    # The core is the innermost element with several runs of text and most of the page's prose.
-    prose = chars - link_chars
-    holds_most = (prose > _CORE_SHARE * prose[root]) & (below(text) > 1) | (forest.parent < 0)
-    core = holds_most & (forest.below(holds_most) == 1)
+    core = _core(forest, ~in_boilerplate, headline)
+    in_core = forest.within(core)
+    beside_content = ~in_content & (below(content)[root] > 0) & ~(headline & in_core)
 
     of_text = {
         "text": 1,
         "in_marked_content": in_content,
-        "beside_marked_content": ~in_content & (below(content)[root] > 0),
+        "beside_marked_content": beside_content,
         "in_marked_boilerplate": in_boilerplate,
-        "in_core": forest.within(core),
+        "in_core": in_core,
         "in_link_list": forest.within(link_list),
         "link_share": forest.link_chars / np.maximum(forest.chars, 1),
         "length": np.minimum(forest.chars / 300, 1),
@@ -164,11 +165,31 @@ def features(forest: Forest) -> np.ndarray:
         "element": ~forest.is_text,
         "marked_content": content,
         "marked_boilerplate": boilerplate,
+        "around_core": (forest.below(core) > 0) & ~core & ~in_content,
     }
     columns |= {name: text * np.asarray(values) for name, values in of_text.items()}
     return np.column_stack([columns[name] for name in PRIOR_WEIGHTS])
 
 
+def _core(forest: Forest, counted: np.ndarray, headline: np.ndarray) -> np.ndarray:
+    """The elements that hold the article, going by layout alone.
+
+    That is the innermost part of the page with both a headline and a fair share of the prose, or
+    failing that the innermost element with several runs of text and most of the prose.
+    """
+
+    def innermost(marks: np.ndarray) -> np.ndarray:
+        return marks & (forest.below(marks) == 1)
+
+    root, chars = forest.roots[forest.page], forest.below(forest.chars)
+    prose = forest.below((forest.chars - forest.link_chars) * (counted & ~headline))
+    runs = forest.below((forest.chars > 0) & counted)
+    titled = (forest.below(headline & counted) > 0) & (prose > _TITLED_SHARE * prose[root])
+    titled &= chars < chars[root]
+    holds_most = (prose > _CORE_SHARE * prose[root]) & (runs > 1) | (forest.parent < 0)
+    return np.where(forest.below(titled)[root] > 0, innermost(titled), innermost(holds_most))
+
+
 def _marks(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
     """The elements that their markup declares to be content, and to be boilerplate."""
 
@@ -180,7 +201,7 @@ def _marks(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
     prose = forest.below((forest.chars - forest.link_chars) * ~headline)
     has_headline = forest.below(headline) > 0
     # A form or a "sidebar-layout" around the whole article is not what its name says.
-    wrapper = has_headline & (prose > _CORE_SHARE * prose[root])
+    wrapper = has_headline & (cued(dom.ARTICLE) | (prose > _CORE_SHARE * prose[root]))
     wrapper |= forest.below(cued(dom.MAIN)) > 0
     titles_article = has_headline & forest.within(cued(dom.ARTICLE | dom.NAMED_CONTENT))
     boilerplate = cued(dom.HIDDEN) | cued(dom.BOILERPLATE) & ~wrapper
@@ -190,8 +211,8 @@ def _marks(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
 
     # The most specific kind of mark that a page has is the one that counts.
     written = forest.below(forest.chars * ~forest.within(boilerplate)) > 0
-    content = np.zeros_like(written)
-    for marked in (cued(dom.NAMED_CONTENT), cued(dom.MAIN), cued(dom.ARTICLE) & ~cued(dom.MAIN)):
+    content, article = np.zeros_like(written), cued(dom.ARTICLE) & ~cued(dom.MAIN)
+    for marked in (cued(dom.NAMED_CONTENT), cued(dom.MAIN), article, article & has_headline):
         marked &= written
         content = np.where(forest.below(marked)[root] > 0, marked, content)
     return content, boilerplate

@@ -32,6 +32,11 @@ DESIGNS = {
     "inside a form": f"<form><div class=menu>{LINKS}</div><div>{BODY}</div></form>",
     "no cues": f"""<div>{LINKS}</div><div>We use cookies.</div><div><div>Title</div>
         <div>{FIRST}</div><div>Short</div><div>{SECOND}</div></div><div>Call us today</div>""",
+    "unnamed comments": f"""<div>{LINKS}</div><div>{BODY}</div>
+        <div>{f"<div><a href=u>Reader</a><p>{OTHER}</p></div>" * 6}</div>""",
+    "teasers": f"<article class='comments-open'>{BODY}</article><article><p>{OTHER}</article>",
+    "title apart": f"""<div id=top>{LINKS}</div><div><h1>Title</h1>
+        <div class=text><p>{FIRST}<p>Short<p>{SECOND}</div></div><div>{OTHER}</div>""",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>&copy; Us</table>",
 }
 
