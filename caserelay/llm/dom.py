@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from html import unescape
 
 import numpy as np
@@ -181,7 +180,6 @@ def _parse(html: str, nodes: list[tuple]) -> None:
             opened[tag] += 1
 
 
-@lru_cache(maxsize=1024)
 def _cues(tag: str, attributes: str) -> int:
     cues = _TAG_CUES.get(tag, 0)
     for name, value in _ATTRIBUTE.findall("" if tag in ("html", "body") else attributes):

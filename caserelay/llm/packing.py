@@ -3,7 +3,7 @@
 Pieces are dealt into groups of bounded size, and each group is packed by best fit, longest first.
 Bins that are nearly full are sequences. The underfull ones of several groups meet in the next
 round as items of their own, and so on up a tree, until one group has packed what was left or
-nothing more can be joined. Only the first round sees pieces; the rest move a few numbers per bin.
+nothing more can be joined. The rounds move a few numbers per item; tokens move once, at the end.
 """
 
 from __future__ import annotations
@@ -12,13 +12,13 @@ from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from caserelay.llm.corpus import read_corpus, store, with_fields
 from caserelay.llm.tokens import cut_into_pieces
@@ -27,7 +27,7 @@ from caserelay.shipping import ship_library
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 
-_PLACEMENT = ("sequence_id", "offset", "bin_load")
+_PLACES = "item long, sequence_id long, offset long, load long"
 _BINS_PER_GROUP = 1 << 32
 
 
@@ -35,14 +35,12 @@ _BINS_PER_GROUP = 1 << 32
 class BestFitPacker:
     """Packs pieces into sequences of at most ``capacity`` tokens.
 
-    A bin is nearly full at ``full_share`` of that. A task packs about ``group_items`` items, and
-    in the first round fewer if they would have more than ``group_tokens`` tokens.
+    A bin is nearly full at ``full_share`` of that. A task packs about ``group_items`` items.
     """
 
     capacity: int = SEQUENCE_TOKENS
     full_share: float = 0.99
-    group_items: int = 50_000
-    group_tokens: int = 16_000_000
+    group_items: int = 5_000
 
     def pack(self, pieces: DataFrame) -> DataFrame:
         """All rows and columns, with a ``sequence_id`` and a gapless ``offset`` in that sequence.
@@ -52,50 +50,47 @@ class BestFitPacker:
         like any others. Columns named as the two new ones are replaced. No rows give no rows.
         """
         ship_library(pieces.sparkSession)
-        items = store(pieces.select(F.struct("*").alias("row")), "pieces")
-        items = items.select("row", "row.doc_id", "row.piece", "row.length")
-        count, tokens, longest = items.selectExpr("count(*)", "sum(length)", "max(length)").first()
+        numbered = pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id())
+        stored = store(numbered.toDF("row", "item"), "pieces")
+        places = self._places(stored.select("item", "row.doc_id", "row.piece", "row.length"))
+        placed = stored.join(places.hint("shuffle_hash"), "item")
+        return with_fields(placed, F.struct("sequence_id", "offset"), "row.*")
+
+    def _places(self, items: DataFrame) -> DataFrame:
+        """Pack round by round up the tree, and follow each item's bins back down."""
+        count, longest = items.selectExpr("count(*)", "max(length)").first()
         if count and longest > self.capacity:
             raise ValueError(f"a piece of {longest} tokens fits no sequence")
-        groups = ceil(max(1, count / self.group_items, (tokens or 0) / self.group_tokens))
-        rounds, used = [self._round(items, ["doc_id", "piece"], range(groups))], groups
-        while groups > 1:
+        groups = range(max(1, ceil(count / self.group_items)))
+        rounds = [self._round(items, ["doc_id", "piece"], groups)]
+        while len(groups) > 1:
             items = self._underfull(rounds[-1])
             before, count = count, items.count()
             if count < 2 or (count == before and len(rounds) > 1):
                 break
-            groups = ceil(count / self.group_items)
-            rounds.append(self._round(items, ["item"], range(used, used + groups)))
-            used += groups
-
-        placed = rounds.pop()
-        while rounds:
-            placed = _follow(rounds.pop(), placed)
-        return with_fields(placed, F.struct("sequence_id", "offset"), "row.*")
+            groups = range(groups.stop, groups.stop + ceil(count / self.group_items))
+            rounds.append(self._round(items, ["item"], groups))
+        return reduce(lambda later, earlier: _follow(earlier, later), reversed(rounds))
 
     def _round(self, items: DataFrame, key: Sequence[str], groups: range) -> DataFrame:
         """Deal items into numbered groups and pack each. A bin's id starts with its group's."""
-        capacity = self.capacity
         order = [("length", "descending"), *((name, "ascending") for name in key)]
 
         def pack_group(group: pa.Table) -> pa.Table:
-            first_bin = group["bin_group"][0].as_py() * _BINS_PER_GROUP
-            group = group.drop_columns("bin_group").sort_by(order)
-            bins, places, loads = best_fit(group["length"].to_pylist(), capacity)
-            for name, values in zip(_PLACEMENT, (first_bin + bins, places, loads[bins])):
-                group = group.append_column(name, [values])
-            return group
-
-        dealt = items.withColumn("bin_group", groups.start + F.pmod(F.xxhash64(*key), len(groups)))
-        schema = StructType(
-            [*items.schema, *(StructField(name, LongType()) for name in _PLACEMENT)]
-        )
-        return store(dealt.groupBy("bin_group").applyInArrow(pack_group, schema), "bins")
+            group = group.sort_by(order)
+            bins, places, loads = best_fit(group["length"].to_pylist(), self.capacity)
+            ids = group["group"][0].as_py() * _BINS_PER_GROUP + bins
+            return pa.table(
+                {"item": group["item"], "sequence_id": ids, "offset": places, "load": loads[bins]}
+            )
+
+        dealt = items.withColumn("group", groups.start + F.pmod(F.xxhash64(*key), len(groups)))
+        return store(dealt.groupBy("group").applyInArrow(pack_group, _PLACES), "bins")
 
     def _underfull(self, placed: DataFrame) -> DataFrame:
         """As items, the bins that are not nearly full and have room for the smallest of them."""
-        is_open = (F.col("offset") == 0) & (F.col("bin_load") < self.full_share * self.capacity)
-        bins = placed.where(is_open).selectExpr("sequence_id AS item", "bin_load AS length")
+        is_open = (F.col("offset") == 0) & (F.col("load") < self.full_share * self.capacity)
+        bins = placed.where(is_open).selectExpr("sequence_id AS item", "load AS length")
         smallest = bins.agg(F.min("length")).first()[0] or 0
         return bins.where(F.col("length") + smallest <= self.capacity)
 
@@ -128,7 +123,7 @@ def _follow(placed: DataFrame, merged: DataFrame) -> DataFrame:
     moves = merged.selectExpr("item", "sequence_id", "offset").alias("move")
     joined = placed.alias("own").join(moves, F.expr("own.sequence_id = move.item"), "left")
     return joined.select(
-        *(f"own.{name}" for name in placed.columns if name not in _PLACEMENT),
+        "own.item",
         F.expr("coalesce(move.sequence_id, own.sequence_id) AS sequence_id"),
         F.expr("coalesce(move.offset, 0) + own.offset AS offset"),
     )
@@ -149,17 +144,12 @@ def assemble(placed: DataFrame) -> DataFrame:
     )
 
 
-def packing_plan(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Where each piece of each document goes, with a checksum in place of its ids.
-
-    Any tokenizer file but the default one is given whole texts.
-    """
-    pieces = cut_into_pieces(
-        docs, SEQUENCE_TOKENS, END_OF_DOCUMENT, tokenizer_path, word_by_word=tokenizer_path is None
-    )
-    return BestFitPacker().pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def standard_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of some documents by the default tokenizer, for sequences of 4096 tokens."""
+    return cut_into_pieces(docs, SEQUENCE_TOKENS, END_OF_DOCUMENT, word_by_word=True)
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every document's pieces in sequences of 4096 tokens."""
-    return packing_plan(read_corpus(spark, data_dir, "documents"))
+    """The place of every document's pieces in the sequences, with a checksum for their ids."""
+    pieces = standard_pieces(read_corpus(spark, data_dir, "documents"))
+    return BestFitPacker().pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))

@@ -6,21 +6,26 @@ import os
 import zlib
 from collections import defaultdict
 from math import ceil
+from pathlib import Path
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from caserelay.llm.packing import BestFitPacker, assemble, best_fit, packing_plan
+from caserelay.llm import tokens
+from caserelay.llm.packing import BestFitPacker, assemble, best_fit, pack_documents, standard_pieces
 from caserelay.llm.tokens import DEFAULT_TOKENIZER, cut_into_pieces
 from tests.llm.texts import ODD_TEXTS, prose, table, with_clashes
 
 TEXTS = [
     *ODD_TEXTS,
     "It's 'll ΟΔΟΣ İstanbul e\u0301 \u0301x a\u2003b\x85c\x1cd 1234,5 <|endoftext|>x \u00a0",
+    "so.\u0301 a.,b it's. x...y e.g., end",
+    ". after a letter",
     prose(1, 9_000, "de"),
     *(prose(n, 7 * n, "ru") for n in range(30)),
 ]
@@ -54,8 +59,10 @@ def test_each_item_goes_to_the_fullest_bin_with_room(lengths):
         loads[chosen] += length
 
 
-def test_the_plan_has_the_tokenizers_own_ids(spark):
-    placed = packing_plan(with_clashes(table(spark, enumerate(TEXTS)), "length offset")).collect()
+def test_the_pieces_have_the_tokenizers_own_ids(spark, tmp_path):
+    docs = with_clashes(table(spark, enumerate(TEXTS)), "length offset")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    placed = pack_documents(spark, str(tmp_path)).collect()
     expected = [
         (
             doc_id,
@@ -72,6 +79,13 @@ def test_the_plan_has_the_tokenizers_own_ids(spark):
     assert len(loads) == ceil(sum(loads) / 4_096)
 
 
+def test_ids_stay_right_when_remembered_words_are_forgotten(monkeypatch):
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 2_000)
+    encoder = tokens._Encoder(Path(path_of(DEFAULT_TOKENIZER)).read_text(encoding="utf-8"))
+    for text, expected in zip(TEXTS, ids_of(DEFAULT_TOKENIZER)):
+        assert encoder.by_word(pa.array([text], pa.string()))[0].tobytes() == expected[:-4]
+
+
 def test_sequences_can_be_taken_apart_into_the_documents(spark):
     pieces = cut_into_pieces(table(spark, enumerate(TEXTS)), 256, 1, path_of("byte_bpe_50k.json"))
     placed = BestFitPacker(256, group_items=20).pack(pieces)
@@ -100,4 +114,4 @@ def test_bins_that_cannot_be_joined_end_the_rounds(spark):
 
 
 def test_an_empty_table(spark):
-    assert packing_plan(table(spark, [])).collect() == []
+    assert BestFitPacker().pack(standard_pieces(table(spark, []))).collect() == []
