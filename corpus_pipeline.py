@@ -19,7 +19,7 @@ from caserelay.llm.decontamination import Decontaminator
 from caserelay.llm.language import LanguageModel
 from caserelay.llm.line_dedup import SharedLines
 from caserelay.llm.near_dedup import NearDuplicates
-from caserelay.llm.packing import packing_plan
+from caserelay.llm.packing import BestFitPacker, assemble, standard_pieces
 from caserelay.session import build_session
 
 
@@ -64,11 +64,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a sequence of at most 4096 tokens.
+    """One row per piece of a document, with its token ids and its place in a sequence.
 
-    Every row is packed, repeated ones too; a null or empty text is one end-of-document token.
+    A sequence has at most 4096 tokens. Every row is packed, repeated ones too; a null or empty
+    text is one end-of-document token. Extra columns are dropped.
     """
-    return packing_plan(docs)
+    return BestFitPacker().pack(standard_pieces(docs))
 
 
 STAGES = [
@@ -91,6 +92,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Clean, deduplicate and pack a corpus.")
     parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="new folder for the packed pieces")
+    parser.add_argument("output", help="new folder for the packed sequences")
     arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.tables).write.parquet(arguments.output)
+    pieces = run(build_session("corpus-pipeline"), arguments.tables)
+    assemble(pieces).write.parquet(arguments.output)
