@@ -101,7 +101,7 @@ def metadata_at_risk(source: Source, cursors: Cursors) -> DataFrame:
     shared = max(cursor for _, cursor in own)
     passed = F.when(F.col("updated_at") <= stamp(shared), "behind_shared_cursor")
     own = small_frame(source.spark, own, struct_of(table_name=TEXT, cursor_at=STAMP))
-    top_level = stamped_rows(source, BUNDLE_KEYS).join(F.broadcast(own), "table_name")
+    top_level = stamped_rows(source.metadata_tables()).join(F.broadcast(own), "table_name")
 
     parents = source.table("counties").select(
         F.col("id").alias("county_id"),

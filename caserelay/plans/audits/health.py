@@ -2,26 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caserelay.bundle import BUNDLE_KEYS
 from caserelay.operators.changes import stack
 from caserelay.plans.feeds.cursors import delivered_cursors, is_accepted
-from caserelay.schema import TABLE_SCHEMAS
 from caserelay.sources.tables import FolderSource, Source
 from caserelay.storage.scratch import materialize
 
 
-def stamped_rows(source: Source, names: Sequence[str]) -> DataFrame:
-    """The ``table_name``, ``id`` and ``updated_at`` of every row of some tables and lookups."""
-    own = [name for name in names if name in TABLE_SCHEMAS]
-    stacked = [name for name in names if name not in TABLE_SCHEMAS]
-    tables = [source.table(name).withColumn("table_name", F.lit(name)) for name in own]
-    tables.append(source.table("lookup_entries").where(F.col("table_name").isin(stacked)))
-    return stack(table.select("table_name", "id", "updated_at") for table in tables)
+def stamped_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``table_name``, ``id`` and ``updated_at`` of every row of some tables, given by name."""
+    own = [name for name in tables if name != "lookup_entries"]
+    named = [tables[name].withColumn("table_name", F.lit(name)) for name in own]
+    if "lookup_entries" in tables:
+        named.append(tables["lookup_entries"].where(~F.col("table_name").isin(own)))
+    return stack(rows.select("table_name", "id", "updated_at") for rows in named)
 
 
 def backlog_by_table(source: Source, log: DataFrame) -> DataFrame:
@@ -29,9 +27,10 @@ def backlog_by_table(source: Source, log: DataFrame) -> DataFrame:
     cursors = materialize(delivered_cursors(log).drop("is_start"), "cursors")
     waiting = F.when(F.col("updated_at") > F.col("cursor_at"), F.col("updated_at"))
     counts = ("source_rows", "backlog_rows", "unstamped_rows")
+    tables = {"incident_reports": source.table("incident_reports"), **source.metadata_tables()}
     # There is one cursor per configured table, so the broadcast does not grow with the data.
     backlog = (
-        stamped_rows(source, ["incident_reports", *BUNDLE_KEYS])
+        stamped_rows(tables)
         .join(F.broadcast(cursors), "table_name")
         .groupBy("feed", "table_name")
         .agg(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from threading import Event
+from types import SimpleNamespace
 from uuid import uuid4
 
 import pytest
@@ -151,6 +152,24 @@ def test_names_are_checked_and_credentials_are_not_shown():
         database.select_changed("t; DROP TABLE t", ["id"], None)
 
 
+def test_mysql_gets_streamed_results_and_its_own_snapshot_statements(monkeypatch):
+    database, statements = Database("jdbc:mysql://db.invalid/cases"), []
+    session = SimpleNamespace(read=SimpleNamespace(jdbc=lambda *_, **given: given["properties"]))
+    properties = database.query(session, "SELECT 1")
+    assert properties["useCursorFetch"] == "true" and "sessionInitStatement" not in properties
+    assert database.null_of(BIGINT) == "NULL"
+
+    monkeypatch.setattr(Database, "execute", lambda _self, _spark, *sql: statements.extend(sql))
+    with database.frozen_copy(session, "SELECT 1", "staging", "id") as copy:
+        pass
+    assert statements == [
+        f"CREATE TABLE {copy} AS SELECT * FROM (SELECT 1) q WHERE 1 = 0",
+        f"INSERT INTO {copy} SELECT 1",
+        f"CREATE INDEX {copy.removeprefix('staging.')}_key ON {copy} (`id`)",
+        f"DROP TABLE {copy}",
+    ]
+
+
 def test_a_dump_loads_back_exactly(spark, awkward_dir, tmp_path):
     reports = read_table(spark, awkward_dir, "incident_reports")
     text = reports.select(*(F.col(column).cast("string") for column in REPORT_COLUMNS))
