@@ -15,7 +15,7 @@ from caserelay.llm.arrays import offsets, run_starts
 from caserelay.operators.skew import few_keys
 from caserelay.session import session_settings
 from caserelay.shipping import ship_library
-from caserelay.storage.scratch import materialize
+from caserelay.storage.scratch import fresh_folder, materialize, scratch_scope, write_table
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -40,6 +40,15 @@ def store(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+def store_step(spark: SparkSession, step: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Store a step's result, and remove the working tables that the step wrote on the way."""
+    path = f"{fresh_folder(spark, label)}/rows"
+    with scratch_scope(spark):
+        rows = step()
+        with session_settings(spark, _DROP_FINISHED_SHUFFLES):
+            return write_table(rows, path)
+
+
 def slices(texts: pa.Array, most_bytes: int) -> Iterator[slice]:
     """Cut a batch into runs of rows with about ``most_bytes`` of text. No text is split."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES

@@ -77,8 +77,9 @@ class Decontaminator:
     def report(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """For each row: ``doc_id``, ``contaminated`` and its ``leaks``, possibly none.
 
-        Rows that repeat an id share their leaks, and a null id has none. Other columns are
-        ignored. No documents give no rows; an empty benchmark leaves all of them clean.
+        Texts of any length are searched whole, and items that match equally well are all listed.
+        Rows that repeat an id share their leaks; a null id, or a null or empty text, has none.
+        Other columns are ignored. No documents give no rows, and no items leave all clean.
         """
         leak = F.struct("item_id", "start", "end", "edits")
         found = self.leaks(docs, benchmark).groupBy("doc_id")

@@ -95,8 +95,8 @@ class ContentModel:
 
         Character references are decoded, white space within a block becomes one blank, and blocks
         are joined by line breaks in page order; ``<br>`` ends a block. Null or empty markup gives
-        an empty text. Columns of these two names are replaced, repeated rows are each returned,
-        and no rows give no rows.
+        an empty text, and a run with even odds is left out. Columns of these two names are
+        replaced, repeated rows are each returned, and no rows give no rows.
         """
         main_text = text_function(self._main_texts, "text string, n_chars long", 1 << 20)
         return with_fields(pages, main_text("html"))

@@ -49,8 +49,8 @@ class SharedLines:
 
         Sets ``n_removed_lines`` and ``aligned_with``, the ids of the partners that have the
         removed blocks, replacing columns of those names. A row with a null id, or a null or blank
-        text, is unchanged. Rows that repeat an id are not held against each other, and each is
-        returned. No rows give no rows.
+        text, is unchanged; a long one is aligned whole. Rows that tie on their id are not held
+        against each other, and each is returned. No rows give no rows.
         """
         cut = text_function(self._cut, _CUT)
         return apply_edits(docs, self._blocks(docs), cut)

@@ -58,7 +58,8 @@ class NearDuplicates:
         The component is the least id that links lead to, and that document is the one kept. A
         null or wordless text has no shingles and is alone. A null id links nothing, has a null
         component and is kept. Rows that repeat an id count as one document, and each is returned.
-        Other columns are ignored, and no rows give no rows.
+        Long texts count whole, and a similarity right on the threshold links. Other columns are
+        ignored, and no rows give no rows.
         """
         sketch = text_function(self._sketch, "n_shingles long, digest binary, sketch array<long>")
         sketched = docs.select(F.col("doc_id").cast("long"), sketch("text").alias("found"))

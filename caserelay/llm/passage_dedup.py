@@ -99,7 +99,8 @@ class RepeatedPassages:
         Sets ``n_removed_words`` and ``removed_spans``, which are code points of the old text with
         exclusive ends, replacing columns of those names. White space around a span stays. A row
         with a null id, or a null, empty or short text, is unchanged. Rows equal in id and text are
-        one document, and each is returned. No rows give no rows.
+        one document, and each is returned; texts that tie on their id go by a hash of the text.
+        Long texts count whole, and no rows give no rows.
         """
         edits = self.spans(docs).groupBy("doc_id", "version")
         edits = store(edits.agg(F.collect_list(F.struct("start", "end")).alias("edits")), "repeats")

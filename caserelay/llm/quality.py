@@ -99,8 +99,8 @@ class AdaptiveQuality:
 
         Cutoffs come from all documents with a word, and any ``earlier`` sketches. A null language
         or source is a group like any other. A value on a cutoff passes. Null and empty texts are
-        not kept, repeated rows each count and are each returned, other columns are ignored, and
-        no rows give no rows.
+        not kept, and long ones are counted whole. Repeated rows each count and are each returned,
+        other columns are ignored, and no rows give no rows.
         """
         measured = store(measure(docs), "quality-counts")
         cutoffs = self.cutoffs(merge_sketches(self.sketch(measured), *earlier))

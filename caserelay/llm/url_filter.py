@@ -162,9 +162,9 @@ def filter_urls(
     """The rows of ``apply_rules`` with a ``block_probability``, and a ``verdict`` for all of them.
 
     A URL without a rule is blocked if its probability is ``block_from`` or more. Unless a model is
-    given, it is learned from the URLs that the rules decide. A null URL is scored as an empty one.
-    Columns with the new names are replaced, repeated rows each count and are each returned, and no
-    rows give no rows.
+    given, it is learned from the URLs that the rules decide. A URL is scored whole, however long,
+    and a null one as empty. Columns with the new names are replaced, repeated rows each count and
+    are each returned, and no rows give no rows.
     """
     ruled = apply_rules(pages, rules)
     model = model or UrlModel.fit(ruled)
