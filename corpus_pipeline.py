@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, data_dir)``, works on all that the one before it kept, and is
 written as Parquet to the shared folder before the next begins. A lost executor therefore costs at
-most part of one stage. All stages but the last return the columns of ``documents``.
+most part of one stage. All stages but the last return the columns of ``documents``. Every stage
+takes texts whole, settles ties in favour of the lesser id, and gives no rows for no rows.
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///tmp/corpus corpus_pipeline.py TABLES OUTPUT
 """
@@ -10,11 +11,12 @@ most part of one stage. All stages but the last return the columns of ``document
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caserelay.llm.corpus import DOCUMENT_COLUMNS, read_corpus, store
+from caserelay.llm.corpus import DOCUMENT_COLUMNS, read_corpus, store_step
 from caserelay.llm.decontamination import Decontaminator
 from caserelay.llm.language import LanguageModel
 from caserelay.llm.line_dedup import SharedLines
@@ -85,7 +87,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` of a folder. An empty table gives no rows."""
     docs = read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        docs = store_step(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
 
 
