@@ -19,6 +19,8 @@ HOT_KEY_ROWS = 5_000
 SHARDS = 256
 TRACKED_KEYS = 1_000
 
+_SIGHTINGS = 200
+
 
 def few_keys(rows: DataFrame, keys: Sequence[str], count: int | None = None) -> DataFrame | None:
     """The keys of the rows, marked for broadcast; ``None`` if there are too many for that.
@@ -66,9 +68,14 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> HotKeys:
-        """Count rows per key in one narrow pass and keep the heaviest keys above ``hot_rows``."""
-        fingerprint = _fingerprint(rows, keys)
-        return cls._heaviest(rows.groupBy(F.expr(fingerprint)).count(), fingerprint, hot_rows)
+        """Estimate the rows per key in one narrow pass; keep the heaviest above ``hot_rows``.
+
+        Only enough keys are shuffled to show a hot one a few hundred times. An error in the
+        estimate changes how a key is spread, never a result.
+        """
+        fingerprint, share = _fingerprint(rows, keys), min(1.0, _SIGHTINGS / hot_rows)
+        seen = rows.sample(share, seed=0).groupBy(F.expr(fingerprint))
+        return cls._heaviest(seen.agg((F.count("*") / share).alias("count")), fingerprint, hot_rows)
 
     @classmethod
     def counted(
