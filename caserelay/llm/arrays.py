@@ -78,7 +78,7 @@ def slots(hashes: np.ndarray, bits: int) -> np.ndarray:
 
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """The texts in UTF-8; null is empty."""
-    return [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]
+    return [text or b"" for text in texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)]
 
 
 def as_strings(texts: pa.Array) -> list[str]:

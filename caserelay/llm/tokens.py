@@ -21,7 +21,7 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _SLICE_BYTES = 2 << 20
 _WORDS_PER_CALL = 10_000
-_REMEMBERED_BYTES = 32 << 20
+_REMEMBERED_BYTES = 80 << 20
 
 
 def cut_into_pieces(
@@ -68,7 +68,8 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._forget()
+        self._words = pa.array([], pa.string())
+        self._ids, self._counts = np.empty(0, np.uint32), np.empty(0, int)
 
     def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Hand each text to the tokenizer."""
@@ -81,7 +82,7 @@ class _Encoder:
     def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Hand the tokenizer only the words that it has not seen, and look up the rest."""
         if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            self._forget()
+            self._forget_half()
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         words = split.flatten().dictionary_encode()
         known = pc.index_in(self._words, words.dictionary).fill_null(-1).to_numpy()
@@ -106,9 +107,11 @@ class _Encoder:
         self._ids = np.append(self._ids, np.array(encoded.ids, np.uint32))
         self._counts = np.append(self._counts, counts)
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids, self._counts = np.empty(0, np.uint32), np.empty(0, int)
+    def _forget_half(self) -> None:
+        """Keep the words that were met first, which are the more frequent ones."""
+        kept = len(self._words) // 2
+        self._words, self._counts = self._words[:kept], self._counts[:kept]
+        self._ids = self._ids[: self._counts.sum()]
 
 
 @lru_cache(maxsize=1)
