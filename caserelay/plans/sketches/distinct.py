@@ -56,7 +56,7 @@ class DailyActivity:
     """One stored sketch per day of the reports that changed on it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._days = KeyedTable(spark, path, ["day"])
+        self._days = KeyedTable(spark, path, ["day"], ranged_by="year(day)")
 
     def add(self, changes: DataFrame) -> None:
         """Fold newly landed changes into the days that they are stamped with."""
