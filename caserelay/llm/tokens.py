@@ -21,7 +21,7 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _SLICE_BYTES = 2 << 20
 _WORDS_PER_CALL = 10_000
-_REMEMBERED_BYTES = 80 << 20
+_REMEMBERED_BYTES = 32 << 20
 
 
 def cut_into_pieces(
@@ -92,6 +92,8 @@ class _Encoder:
         entries[new] = len(self._words) + np.arange(len(new))
         for first in range(0, len(new), _WORDS_PER_CALL):
             self._learn(words.dictionary.take(new[first : first + _WORDS_PER_CALL]))
+        # Arrow would otherwise hold on to the outgrown copies of the word list.
+        pa.default_memory_pool().release_unused()
 
         each = words.indices.to_numpy()
         counts = self._counts[entries][each]
