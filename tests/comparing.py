@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -12,10 +13,10 @@ from pyspark.sql import DataFrame
 from caserelay.schema import TABLE_SCHEMAS
 
 
-def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with a view for each table of a folder."""
+def open_tables(data_dir: str, names: Iterable[str] = TABLE_SCHEMAS) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with a view for each named table of a folder."""
     connection = duckdb.connect()
-    for name in TABLE_SCHEMAS:
+    for name in names:
         path = Path(data_dir, f"{name}.parquet")
         files = path / "*.parquet" if path.is_dir() else path
         connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
@@ -44,9 +45,11 @@ def _comparable(table: pa.Table) -> pa.Table:
     return table
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(
+    result: DataFrame, sql: str, data_dir: str, names: Iterable[str] = TABLE_SCHEMAS
+) -> None:
     """Require equal columns, equal types and equal rows, repeats included, in any order."""
-    tables = open_tables(data_dir)
+    tables = open_tables(data_dir, names)
     actual, expected = result.toArrow(), pa.table(tables.sql(sql))
     assert _type_name(pa.struct(actual.schema)) == _type_name(pa.struct(expected.schema))
     tables.register("actual", _comparable(actual))
