@@ -44,6 +44,14 @@ SITE_RULES = (
     UrlRule("example.com", "/de/", BLOCK),
     UrlRule("org", "/fr/", ALLOW),
 )
+# Words in the host names of gambling, adult, pharmacy, piracy and advertising sites, in turn.
+UNWANTED_WORDS = tuple(
+    """bet bets betting casino casinos gambling jackpot poker roulette slots
+    adult escort escorts porn porno xxx
+    cialis pills viagra
+    keygen torrent torrents warez
+    ads adserver clickbait popunder spam""".split()
+)
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
@@ -69,6 +77,18 @@ def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     return with_fields(split, F.coalesce(*map(if_fitting, longest_first), no_rule))
 
 
+def seed_examples(ruled: DataFrame, unwanted_words: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
+    """Each ``url`` of ``apply_rules`` that has a host, with a ``verdict`` to learn from.
+
+    That is its rule's. Without a rule, a URL is rejected if its host has an unwanted word between
+    signs other than letters, and else accepted. Rules alone would be a lopsided lesson: one blocked
+    section under ``.com`` and no allowed one would condemn all of that domain.
+    """
+    words = F.lit(list(unwanted_words)).cast("array<string>")
+    by_words = F.when(F.arrays_overlap(F.split("host", r"\P{L}+"), words), BLOCK).otherwise(ALLOW)
+    return ruled.where("host != ''").select("url", F.coalesce("verdict", by_words).alias("verdict"))
+
+
 @dataclass(frozen=True)
 class MarkovModel:
     """A variable-order model as two tables, indexed by the hashes of n-grams.
@@ -112,21 +132,26 @@ class UrlModel:
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, order: int = 5, max_grams: int = 500_000, held_out: float = 0.2
+        cls,
+        examples: DataFrame,
+        order: int = 5,
+        max_grams: int = 500_000,
+        held_out: float = 0.2,
+        min_count: int = 1,
     ) -> UrlModel:
         """Learn from all rows with a ``url`` and a ``verdict``.
 
-        Contexts have up to ``order`` characters. The models keep the most frequent n-grams, at
-        most ``max_grams`` in all, so contexts are long only where the data bear them out. A share
-        ``held_out`` of the URLs is used to calibrate instead. Without examples of both verdicts
-        the model has no opinion, and every probability is one half.
+        Contexts have up to ``order`` characters. The models keep the most frequent of the n-grams
+        seen ``min_count`` times, at most ``max_grams`` in all, so contexts are long only where the
+        data bear them out. A share ``held_out`` of the URLs is used to calibrate instead. Without
+        examples of both verdicts the model has no opinion, and every probability is one half.
         """
         examples = examples.select(
             F.col("url").alias("text"), (F.col("verdict") == BLOCK).alias("blocked")
         )
         examples = store(examples.dropna(), "url-examples")
         calibrating = uniform("text") < held_out
-        counts = _frequent_grams(examples.where(~calibrating), order, max_grams)
+        counts = _frequent_grams(examples.where(~calibrating), order, max_grams, min_count)
         sides = counts[~counts["blocked"]], counts[counts["blocked"]]
         model = cls(*(MarkovModel.from_counts(order, side) for side in sides))
         if any(side.empty for side in sides):
@@ -162,12 +187,13 @@ def filter_urls(
     """The rows of ``apply_rules`` with a ``block_probability``, and a ``verdict`` for all of them.
 
     A URL without a rule is blocked if its probability is ``block_from`` or more. Unless a model is
-    given, it is learned from the URLs that the rules decide. A URL is scored whole, however long,
+    given, it is learned from all rows' ``seed_examples``. A URL is scored whole, however long,
     and a null one as empty. Columns with the new names are replaced, repeated rows each count and
     are each returned, and no rows give no rows.
     """
     ruled = apply_rules(pages, rules)
-    model = model or UrlModel.fit(ruled)
+    # An n-gram that was seen once would only let a URL vouch for its own label.
+    model = model or UrlModel.fit(seed_examples(ruled), min_count=2)
     scored = ruled.withColumn("block_probability", model.block_probability("url"))
     by_model = F.when(F.col("block_probability") >= block_from, BLOCK).otherwise(ALLOW)
     return scored.withColumn("verdict", F.coalesce("verdict", by_model))
@@ -187,7 +213,9 @@ def _grams(urls: list[str], order: int) -> Iterator[tuple[np.ndarray, np.ndarray
         contexts = np.where(place == 0, np.uint64(_BEGIN), np.roll(grams, 1))
 
 
-def _frequent_grams(examples: DataFrame, order: int, max_grams: int) -> pd.DataFrame:
+def _frequent_grams(
+    examples: DataFrame, order: int, max_grams: int, min_count: int
+) -> pd.DataFrame:
     """Count all n-grams, and fetch those above the least count that leaves few enough."""
     keys = ["blocked", "context", "gram"]
 
@@ -201,7 +229,8 @@ def _frequent_grams(examples: DataFrame, order: int, max_grams: int) -> pd.DataF
     counts = map_texts(
         examples, count, "blocked boolean, context long, gram long, count_all long", 2 << 20
     )
-    counts = store(counts.groupBy(keys).agg(F.sum("count_all").alias("count")), "url-grams")
+    counts = counts.groupBy(keys).agg(F.sum("count_all").alias("count"))
+    counts = store(counts.where(F.col("count") >= min_count), "url-grams")
     sizes = counts.groupBy("count").agg(F.count("*").alias("grams"))
     kept = 0
     for times, grams in sizes.orderBy(F.desc("count")).take(max_grams + 1):
@@ -233,6 +262,6 @@ def _platt_curve(steps: pd.DataFrame) -> tuple[float, float]:
 
 
 def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on every page's URL, by the site rules and what was learned from them."""
+    """The verdict on every page's URL, by the site rules and else by the character models."""
     judged = filter_urls(read_corpus(spark, data_dir, "pages").select("page_id", "url"), SITE_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")

@@ -8,7 +8,7 @@ from random import Random
 
 import pytest
 
-from caserelay.llm.url_filter import SITE_RULES, UrlModel, filter_urls
+from caserelay.llm.url_filter import SITE_RULES, UrlModel, apply_rules, filter_urls, seed_examples
 from tests.llm.texts import table, with_clashes
 
 # Made-up host names.
@@ -105,6 +105,37 @@ def test_a_pruned_model_judges_unseen_urls_and_knows_how_noisy_its_labels_are(sp
     assert sum(blocked) / len(blocked) == pytest.approx(0.8, abs=0.06)
 
 
+def test_examples_go_by_their_rule_and_else_by_whole_words_of_the_host(spark):
+    expected = {
+        "http://casino.example.net/en/": "allow",
+        "http://museum.example.com/de/": "block",
+        "http://Big-Casino24.test/": "block",
+        "http://alphabet.test/": "allow",
+        "http://museum.test/poker": "allow",
+    }
+    pages = table(spark, [(url,) for url in [*expected, None, "xxx"]], "url")
+    ruled = apply_rules(pages, SITE_RULES)
+    assert dict(seed_examples(ruled).collect()) == expected
+    assert seed_examples(ruled, []).where("verdict = 'block'").count() == 1
+
+
+def test_unwanted_hosts_are_blocked_and_a_blocked_section_spares_its_domain(spark):
+    random = Random(4)
+    rows = [
+        (url.replace(".test/", f".example.{random.choice(['com', 'org'])}/en/"), verdict)
+        for url, verdict in made_up_urls(5, 4_000)
+    ]
+    rows += [(f"https://{TOPICS['allow'][n % 5]}.example.com/de/{n}", "block") for n in range(60)]
+    rows += [(f"https://{name}.example.com/en/1", None) for name in ("casinopills", "gardenmuseum")]
+    judged = filter_urls(table(spark, rows, "url truth"), SITE_RULES)
+    wrong = Counter(row.truth for row in judged.where("verdict != truth").collect())
+    assert wrong["allow"] == 0
+    assert wrong["block"] <= 0.01 * sum(truth == "block" for _, truth in rows)
+    # Words that run together match no list, so only the character models can tell these apart.
+    unwanted, harmless = judged.where("truth IS NULL").orderBy("url").collect()
+    assert unwanted.block_probability > 0.5 > harmless.block_probability
+
+
 def test_without_examples_everything_unruled_is_allowed(spark):
     assert filter_urls(table(spark, [], "url"), SITE_RULES).collect() == []
     [row] = filter_urls(table(spark, [("http://a.test/",)], "url"), SITE_RULES).collect()
