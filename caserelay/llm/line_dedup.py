@@ -2,7 +2,8 @@
 
 Each rare line pairs its later holders with its first one, so there are never more pairs than
 lines. A pair is aligned by patience diff on line hashes, and the common blocks go from the later
-document. Texts move once, when the blocks are cut.
+document. A diff keeps order, so its gaps are then searched for blocks that were moved or are there
+twice. Texts move once, when the blocks are cut.
 
 A line that many documents hold says nothing about which two of them overlap. Such lines need no
 partner: their runs are blocks as they stand, everywhere but in each line's first holder.
@@ -14,7 +15,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Hashable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -38,7 +39,6 @@ class SharedLines:
     Earlier means a lesser ``doc_id``. Lines end at ``\\n`` and are compared without the white
     space around them. A line is rare if at most ``rare_holders`` rows have it. A block goes only
     if its lines have ``min_block_chars`` characters together, so a lone heading or brace stays.
-    An alignment keeps order: of two blocks that changed places, only one is found in that pair.
     """
 
     rare_holders: int = 100
@@ -120,7 +120,7 @@ def _align(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
 
     @F.arrow_udf("array<struct<start: int, size: int>>")
     def blocks(earlier: pa.Array, later: pa.Array) -> pa.Array:
-        found = (common_blocks(a.as_py(), b.as_py()) for a, b in zip(earlier, later))
+        found = (shared_blocks(a.as_py(), b.as_py()) for a, b in zip(earlier, later))
         return pa.array([[block[1:] for block in pair] for pair in found], pa.list_(_BLOCK))
 
     outlines = outlines.dropDuplicates(["doc_id", "version"])
@@ -131,6 +131,26 @@ def _align(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
     return aligned.select("doc_id", "version", "partner", F.inline_outer("blocks")).dropna()
 
 
+def shared_blocks(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[tuple[int, int, int]]:
+    """The ``common_blocks``, and then the blocks in their gaps that stand elsewhere in ``a``.
+
+    Together they cover each line of ``b`` that ``a`` has, once.
+    """
+    aligned, moved = common_blocks(a, b), []
+    first_at = {line: at for at, line in reversed(list(enumerate(a)))}
+    for (_, start, size), (_, gap_end, _) in pairwise([(0, 0, 0), *aligned, (len(a), len(b), 0)]):
+        at = start + size
+        while at < gap_end:
+            source, length = first_at.get(b[at], len(a)), 0
+            most = min(gap_end - at, len(a) - source)
+            while length < most and a[source + length] == b[at + length]:
+                length += 1
+            if length:
+                moved.append((source, at, length))
+            at += max(length, 1)
+    return aligned + moved
+
+
 def common_blocks(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[tuple[int, int, int]]:
     """The blocks that patience diff aligns, in order: start in ``a``, start in ``b`` and size.
 

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from caserelay.llm.line_dedup import SharedLines, common_blocks
+from caserelay.llm.line_dedup import SharedLines, common_blocks, shared_blocks
 from tests.llm.texts import ODD_TEXTS, prose, table, with_clashes
 
 
@@ -43,6 +43,18 @@ def test_unique_lines_outrank_a_longer_series_of_repeated_ones():
     assert common_blocks("xU}}}y", "z}}}Uw") == [(1, 4, 1)]
 
 
+@given(st.lists(st.integers(0, 9), max_size=25), st.lists(st.integers(0, 12), max_size=25))
+def test_aligned_and_moved_blocks_cover_each_shared_line_once(a, b):
+    blocks = shared_blocks(a, b)
+    assert all(a[i : i + size] == b[j : j + size] for i, j, size in blocks)
+    covered = sorted(at for _, j, size in blocks for at in range(j, j + size))
+    assert covered == [at for at, line in enumerate(b) if line in a]
+
+
+def test_a_moved_block_is_found_whole():
+    assert shared_blocks("abcdefg", "defgxabc") == [(3, 0, 4), (0, 5, 3)]
+
+
 def test_aligned_blocks_go_from_the_later_document(spark):
     cases = {
         1: ("abc}_def", "abc}_def", []),
@@ -50,8 +62,9 @@ def test_aligned_blocks_go_from_the_later_document(spark):
         3: ("i}j", "i}j", []),
         4: ("abc}_def", "", [1]),
         5: ("efkgl", "kl", [1, 2]),
-        6: ("defmab", "mab", [1]),
+        6: ("defmab", "m", [1]),
         7: ("nn", "nn", []),
+        8: ("onpnq", "opq", [7]),
     }
     docs = table(spark, [(doc_id, text_of(case[0])) for doc_id, case in reversed(cases.items())])
     assert sorted(SharedLines().remove(docs).collect()) == [
