@@ -37,6 +37,7 @@ from caserelay.sources.live import DatabaseSource
 from caserelay.sources.tables import FolderSource, Source
 from caserelay.streaming.assembly import CaseAssembly
 from caserelay.streaming.delivery import LookupStream, RecordStream
+from caserelay.streaming.erasure import ErasingStore
 from caserelay.streaming.intake import EnvelopeIntake
 from caserelay.streaming.job import Schedule
 from caserelay.streaming.mirror import LiveCaseload, LiveMirror
@@ -54,6 +55,7 @@ _STREAMS = {
     "bursts": SettledChanges,
     "overdue": partial(OverdueChanges, clock=utc_now),
     "intake": EnvelopeIntake,
+    "store": ErasingStore,
 }
 
 

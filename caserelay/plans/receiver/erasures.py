@@ -1,4 +1,4 @@
-"""Erasure lists as the receiver takes them in. The store in ``records`` carries them out."""
+"""Erasure lists and the receiver's answers to them. The store in ``records`` carries them out."""
 
 from __future__ import annotations
 
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from caserelay.functions.times import stamp
 from caserelay.operators.changes import split_at, stack
 from caserelay.operators.nesting import or_empty
-from caserelay.plans.receiver.records import ReceivedRecords, describe_reports
+from caserelay.operators.skew import lookup_join
+from caserelay.plans.receiver.records import ReceivedRecords, describe_reports, names_a_report
 from caserelay.sources.tables import read_tables
 from caserelay.storage.scratch import fresh_folder
 
@@ -22,6 +23,43 @@ def notices_of(site: str, requests: DataFrame, received_at: datetime) -> DataFra
     )
 
 
+def receipts(notices: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each notice's ``outcome`` and ``records_removed``, going by what a store has barred.
+
+    The notice that set a bar has ``erased`` the report, or only ``barred`` it if none was held.
+    That is the earliest one, or of several the least id; the others are ``repeated``. A notice
+    without a bar is ``pending``, and one without a site or an id is ``unusable``. Receipts hold no
+    case contents, so they can be kept after the erasure.
+    """
+    report = ["source", "case_id"]
+    named = notices.where(names_a_report())
+    arrival = F.struct(F.isnull("received_at"), "received_at", "notice_id")
+    firsts = named.groupBy(report).agg(F.min(arrival)["notice_id"].alias("first_notice"))
+    settled = firsts.join(bars.withColumnRenamed("id", "case_id"), report)
+
+    set_the_bar = F.expr("notice_id <=> first_notice AND received_at <=> erased_at")
+    outcome = (
+        F.when(F.isnull("records_removed"), "pending")
+        .when(~set_the_bar, "repeated")
+        .when(F.col("records_removed") > 0, "erased")
+        .otherwise("barred")
+    )
+    answered = lookup_join(named, settled, report, ["notice_id", "received_at"], "left")
+    unusable = notices.where(~names_a_report()).withColumn("outcome", F.lit("unusable"))
+    removed = F.expr("if(outcome = 'erased', records_removed, 0) AS records_removed")
+    every = stack([answered.withColumn("outcome", outcome), unusable])
+    return every.select("notice_id", *report, "outcome", removed)
+
+
+def erasure_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a new store, carry out all notices, and tell the sites what became of each."""
+    posted, notices = read_tables(spark, data_dir, "posted_envelopes", "erasure_notices")
+    store = ReceivedRecords(spark, fresh_folder(spark, "received-records"))
+    store.merge(posted)
+    store.erase(notices)
+    return receipts(notices, store.barred())
+
+
 def apply_erasures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interleave loads and erasures in a new store, replay all envelopes, and list what is left.
 

@@ -54,6 +54,11 @@ def newest_records(posted: DataFrame) -> DataFrame:
     return newest_per_key(usable_records(posted), _REPORT, _VERSION, keep_ties=True)
 
 
+def names_a_report() -> Column:
+    """Whether an erasure notice has both a site and an id."""
+    return F.expr("(case_id IS NOT NULL AND source <> '') IS TRUE")
+
+
 class ReceivedRecords:
     """The records of every site's reports. A newer version replaces all of a report's records.
 
@@ -82,7 +87,7 @@ class ReceivedRecords:
         returned: they may still hold erased records, so the erasure is complete only when the
         owner of the store has deleted them.
         """
-        usable = F.expr("(case_id IS NOT NULL AND source <> '') IS TRUE")
+        usable = names_a_report()
         self._quarantine.publish(notices.where(~usable).to(TABLE_SCHEMAS["erasure_notices"]))
         named = notices.where(usable).groupBy("source", F.col("case_id").alias("id"))
         with scratch_scope(self._spark):

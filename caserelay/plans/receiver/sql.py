@@ -106,6 +106,17 @@ SELECT source, id, NULL, NULL, 0, [], erased_at,
                  ORDER BY updated_at DESC, envelope_id DESC LIMIT 1), 0)
 FROM barred b"""
 
+NOTICE_OUTCOMES_SQL = f"""
+WITH ranked AS (
+    SELECT notice_id, source, case_id AS id,
+           rank() OVER (PARTITION BY source, case_id ORDER BY received_at, notice_id) AS place
+    FROM erasure_notices)
+SELECT notice_id, source, id AS case_id,
+       CASE WHEN (id IS NOT NULL AND source <> '') IS NOT TRUE THEN 'unusable'
+            WHEN place > 1 THEN 'repeated' WHEN records > 0 THEN 'erased' ELSE 'barred' END outcome,
+       CASE WHEN outcome = 'erased' THEN records ELSE 0 END AS records_removed
+FROM ranked LEFT JOIN ({RECEIVED_REPORTS_SQL}) USING (source, id)"""
+
 _CODES_OR_NULL = "coalesce(list(DISTINCT {0}) FILTER ({0} <> 0), [NULL]) AS {0}s"
 
 CROSS_SITE_COUNTS_SQL = f"""
