@@ -37,12 +37,15 @@ class SharedLines:
     """Removes from each document the blocks of lines that it shares with earlier ones.
 
     Earlier means a lesser ``doc_id``. Lines end at ``\\n`` and are compared without the white
-    space around them. A line is rare if at most ``rare_holders`` rows have it. A block goes only
-    if its lines have ``min_block_chars`` characters together, so a lone heading or brace stays.
+    space around them. A line is rare if at most ``rare_holders`` rows have it. A block goes if its
+    lines have ``min_block_chars`` characters together, so a lone brace or a chance match stays.
+    A line with a letter or digit that more than ``chance_holders`` rows have is boilerplate, and
+    goes however short it is.
     """
 
     rare_holders: int = 100
     min_block_chars: int = 20
+    chance_holders: int = 3
 
     def remove(self, docs: DataFrame) -> DataFrame:
         """All rows and columns, with the blocks cut from ``text``, which may leave it empty.
@@ -56,7 +59,7 @@ class SharedLines:
         return apply_edits(docs, self._blocks(docs), cut)
 
     def _blocks(self, docs: DataFrame) -> DataFrame:
-        """Each document's aligned blocks, and its frequent lines as blocks with no ``partner``."""
+        """Each document's aligned blocks, and its widely held lines with their ``holders``."""
         trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_PADDING)))
         hashes = F.transform(
             trimmed, lambda line: F.when(line == "", _BLANK).otherwise(F.xxhash64(line))
@@ -73,9 +76,10 @@ class SharedLines:
 
         rare = F.col("holders") <= self.rare_holders
         pairs = store(seen.where(rare).select("doc_id", "version", "partner").distinct(), "pairs")
-        frequent = seen.where(~rare).select("doc_id", "version", "start", F.lit(1).alias("size"))
-        blocks = _align(pairs, outlines).unionByName(frequent, allowMissingColumns=True)
-        edits = F.collect_set(F.struct("start", "size", "partner")).alias("edits")
+        common = seen.where(~rare | (F.col("holders") > self.chance_holders))
+        common = common.select("doc_id", "version", "start", F.lit(1).alias("size"), "holders")
+        blocks = _align(pairs, outlines).unionByName(common, allowMissingColumns=True)
+        edits = F.collect_set(F.struct("start", "size", "partner", "holders")).alias("edits")
         return store(blocks.groupBy("doc_id", "version").agg(edits), "blocks")
 
     def _cut(self, texts: pa.Array, edits: pa.ListArray) -> pa.StructArray:
@@ -83,7 +87,7 @@ class SharedLines:
         shortened, removed, partners = [], [0] * len(texts), [[]] * len(texts)
         for row, text in zip(touched.tolist(), as_strings(texts.take(touched))):
             lines = text.split("\n")
-            blocks = list(self._large_blocks(lines, edits[row].as_py()))
+            blocks = list(self._blocks_to_cut(lines, edits[row].as_py()))
             gone = {number for numbers, _ in blocks for number in numbers}
             shortened.append("\n".join(line for at, line in enumerate(lines) if at not in gone))
             removed[row] = len(gone)
@@ -94,12 +98,13 @@ class SharedLines:
             aligned_with=pa.array(partners, pa.list_(pa.int64())),
         )
 
-    def _large_blocks(
+    def _blocks_to_cut(
         self, lines: list[str], found: list[dict]
     ) -> Iterator[tuple[range, int | None]]:
-        """The line numbers and partner of each block that is long enough to go."""
+        """The line numbers and partner of each block that is long enough or is boilerplate."""
         chars = [len(line.strip(_PADDING)) for line in lines]
-        frequent = {block["start"] for block in found if block["partner"] is None}
+        holders = {block["start"]: block["holders"] for block in found if block["partner"] is None}
+        frequent = {number for number, count in holders.items() if count > self.rare_holders}
         blocks = [
             (range(block["start"], block["start"] + block["size"]), block["partner"])
             for block in found
@@ -113,6 +118,10 @@ class SharedLines:
         for numbers, partner in blocks:
             if sum(chars[numbers.start : numbers.stop]) >= self.min_block_chars:
                 yield numbers, partner
+                continue
+            for at in numbers:
+                if holders.get(at, 0) > self.chance_holders and any(map(str.isalnum, lines[at])):
+                    yield range(at, at + 1), partner
 
 
 def _align(pairs: DataFrame, outlines: DataFrame) -> DataFrame:

@@ -46,6 +46,13 @@ WITH split AS (SELECT doc_id, unnest(string_split(text, chr(10))) AS padded FROM
 lines AS (SELECT doc_id, trim(padded, e' \t\f\r' || chr(11)) AS line FROM split)
 SELECT min(doc_id) AS doc_id, line FROM lines WHERE length(line) >= 20 GROUP BY line"""
 
+SHORT_BOILERPLATE_LINES_SQL = r"""
+WITH split AS (SELECT doc_id, unnest(string_split(text, chr(10))) AS padded FROM documents),
+lines AS (SELECT doc_id, trim(padded, e' \t\f\r' || chr(11)) AS line FROM split)
+SELECT min(doc_id) AS doc_id, line FROM lines
+WHERE length(line) < 20 AND regexp_matches(line, '[\pL\pN]')
+GROUP BY line HAVING count(DISTINCT doc_id) > 3"""
+
 QUALITY_COUNTS_SQL = f"""
 WITH split AS MATERIALIZED (
     SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, {_WORD}) AS words,

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caserelay.llm import sql
+from caserelay.llm.corpus import read_corpus
 from caserelay.llm.line_dedup import remove_shared_lines
 from caserelay.llm.near_dedup import near_duplicate_groups
 from caserelay.llm.passage_dedup import remove_repeated_passages
@@ -38,3 +39,16 @@ def test_each_long_line_is_left_in_its_first_holder_and_nowhere_else(spark, medi
     lines = lines.withColumn("line", F.btrim("line", F.lit(" \t\v\f\r")))
     left = lines.where("length(line) >= 20").distinct()
     assert_matches_sql(left, sql.FIRST_HOLDERS_OF_LONG_LINES_SQL, medium_dir, ["documents"])
+
+
+def test_each_short_boilerplate_line_is_left_in_its_first_holder_alone(spark, medium_dir):
+    def short_lines(docs):
+        lines = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
+        lines = lines.withColumn("line", F.btrim("line", F.lit(" \t\v\f\r")))
+        return lines.where((F.length("line") < 20) & F.col("line").rlike(r"[\pL\pN]")).distinct()
+
+    holders = short_lines(read_corpus(spark, medium_dir, "documents")).groupBy("line").count()
+    left = short_lines(remove_shared_lines(spark, medium_dir))
+    left = left.join(holders.where("count > 3"), "line").select("doc_id", "line")
+    assert not left.isEmpty()
+    assert_matches_sql(left, sql.SHORT_BOILERPLATE_LINES_SQL, medium_dir, ["documents"])

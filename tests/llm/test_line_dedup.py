@@ -80,6 +80,17 @@ def test_a_line_in_every_document_stays_only_in_the_first(spark, rare_holders):
     assert sorted(cut.collect()) == [rows[0], *((n, prose(n, 12)) for n in range(1, 60))]
 
 
+@pytest.mark.parametrize("rare_holders", [2, 1_000])
+def test_short_boilerplate_goes_but_a_brace_and_a_chance_match_stay(spark, rare_holders):
+    def text(n: int, footer: str) -> str:
+        heading = "Summary\n" if n < 3 else ""
+        return f"{heading}{prose(n, 12)}\n}}\n{prose(100 + n, 12)}{footer}"
+
+    rows = [(n, text(n, "\nShare this")) for n in range(4)]
+    cut = SharedLines(rare_holders).remove(table(spark, rows)).select("doc_id", "text")
+    assert sorted(cut.collect()) == [rows[0], *((n, text(n, "")) for n in range(1, 4))]
+
+
 def test_odd_rows_long_texts_and_clashing_columns(spark):
     long = "\n".join(f"line number {n}" for n in range(20_000))
     kept = [*enumerate(ODD_TEXTS * 2), (None, long), (50, long), (50, long), (51, "other")]
