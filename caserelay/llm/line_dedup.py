@@ -6,14 +6,15 @@ document. A diff keeps order, so its gaps are then searched for blocks that were
 twice. Texts move once, when the blocks are cut.
 
 A line that many documents hold says nothing about which two of them overlap. Such lines need no
-partner: their runs are blocks as they stand, everywhere but in each line's first holder.
+partner: they are shared as they stand, everywhere but in each line's first holder. Shared lines that
+follow each other are judged as one run, whichever way each was found.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import Counter
-from collections.abc import Hashable, Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Hashable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby, pairwise
 
@@ -37,10 +38,11 @@ class SharedLines:
     """Removes from each document the blocks of lines that it shares with earlier ones.
 
     Earlier means a lesser ``doc_id``. Lines end at ``\\n`` and are compared without the white
-    space around them. A line is rare if at most ``rare_holders`` rows have it. A block goes if its
-    lines have ``min_block_chars`` characters together, so a lone brace or a chance match stays.
-    A line with a letter or digit that more than ``chance_holders`` rows have is boilerplate, and
-    goes however short it is.
+    space around them. A run of shared lines goes, with the blank lines between them, if they have
+    ``min_block_chars`` characters together, so a lone brace or a chance match stays. A line with a
+    letter or digit that more than ``chance_holders`` rows have is boilerplate, and goes however
+    short it is. A line is rare if at most ``rare_holders`` rows have it, which decides whether its
+    first holder becomes a partner, but not what is removed.
     """
 
     rare_holders: int = 100
@@ -87,41 +89,40 @@ class SharedLines:
         shortened, removed, partners = [], [0] * len(texts), [[]] * len(texts)
         for row, text in zip(touched.tolist(), as_strings(texts.take(touched))):
             lines = text.split("\n")
-            blocks = list(self._blocks_to_cut(lines, edits[row].as_py()))
-            gone = {number for numbers, _ in blocks for number in numbers}
+            gone, partners[row] = self._lines_to_cut(lines, edits[row].as_py())
             shortened.append("\n".join(line for at, line in enumerate(lines) if at not in gone))
             removed[row] = len(gone)
-            partners[row] = sorted({partner for _, partner in blocks} - {None})
         return as_struct(
             text=replace_rows(texts, touched, shortened),
             n_removed_lines=removed,
             aligned_with=pa.array(partners, pa.list_(pa.int64())),
         )
 
-    def _blocks_to_cut(
-        self, lines: list[str], found: list[dict]
-    ) -> Iterator[tuple[range, int | None]]:
-        """The line numbers and partner of each block that is long enough or is boilerplate."""
+    def _lines_to_cut(self, lines: list[str], found: list[dict]) -> tuple[set[int], list[int]]:
+        """The numbers of the lines that go, and the partners that have some of them."""
         chars = [len(line.strip(_PADDING)) for line in lines]
         holders = {block["start"]: block["holders"] for block in found if block["partner"] is None}
-        frequent = {number for number, count in holders.items() if count > self.rare_holders}
-        blocks = [
-            (range(block["start"], block["start"] + block["size"]), block["partner"])
-            for block in found
-            if block["partner"] is not None
-        ]
-        written = (number for number, count in enumerate(chars) if count)
-        for is_frequent, run in groupby(written, frequent.__contains__):
-            if is_frequent:
-                numbers = list(run)
-                blocks.append((range(numbers[0], numbers[-1] + 1), None))
-        for numbers, partner in blocks:
-            if sum(chars[numbers.start : numbers.stop]) >= self.min_block_chars:
-                yield numbers, partner
-                continue
-            for at in numbers:
-                if holders.get(at, 0) > self.chance_holders and any(map(str.isalnum, lines[at])):
-                    yield range(at, at + 1), partner
+        shared = defaultdict(set)
+        for block in found:
+            for at in range(block["start"], block["start"] + block["size"]):
+                shared[at].add(block["partner"])
+
+        def is_boilerplate(at: int) -> bool:
+            return holders.get(at, 0) > self.chance_holders and any(map(str.isalnum, lines[at]))
+
+        written, gone = [at for at, count in enumerate(chars) if count], set()
+        for run in _runs(written, shared.__contains__):
+            is_long = sum(chars[at] for at in run) >= self.min_block_chars
+            for part in [run] if is_long else _runs(run, is_boilerplate):
+                gone.update(range(part[0], part[-1] + 1))
+        partners = {partner for at in gone if chars[at] for partner in shared[at]}
+        if gone.issuperset(written):
+            gone = set(range(len(lines)))
+        return gone, sorted(partners - {None})
+
+
+def _runs(numbers: list[int], belongs: Callable[[int], bool]) -> Iterator[list[int]]:
+    return (list(run) for inside, run in groupby(numbers, belongs) if inside)
 
 
 def _align(pairs: DataFrame, outlines: DataFrame) -> DataFrame:

@@ -91,6 +91,18 @@ def test_short_boilerplate_goes_but_a_brace_and_a_chance_match_stay(spark, rare_
     assert sorted(cut.collect()) == [rows[0], *((n, text(n, "")) for n in range(1, 4))]
 
 
+@pytest.mark.parametrize("rare_holders", [1, 2, 1_000])
+def test_short_lines_form_one_run_whether_they_are_rare_or_frequent(spark, rare_holders):
+    rows = [
+        (1, "first notice\n"),
+        (2, "other notice"),
+        (3, "before\n\nfirst notice\n\nother notice\nafter"),
+        (4, "alone\nother notice"),
+    ]
+    cut = SharedLines(rare_holders).remove(table(spark, rows)).select("doc_id", "text")
+    assert sorted(cut.collect()) == [*rows[:2], (3, "before\n\nafter"), rows[3]]
+
+
 def test_odd_rows_long_texts_and_clashing_columns(spark):
     long = "\n".join(f"line number {n}" for n in range(20_000))
     kept = [*enumerate(ODD_TEXTS * 2), (None, long), (50, long), (50, long), (51, "other")]
