@@ -15,7 +15,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
+from itertools import pairwise, takewhile
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from caserelay.llm.arrays import (
+    SPACE,
     Folded,
     as_strings,
     offsets,
@@ -37,6 +39,7 @@ _LEAKS = "doc_id long, item_id long, start long, end long, edits long"
 _TABLE_BITS = 22
 _BAND = 16
 _HITS_AT_ONCE = 1 << 19
+_REGIONS_AT_ONCE = 1 << 11
 
 
 @dataclass(frozen=True)
@@ -44,11 +47,16 @@ class Decontaminator:
     """Finds documents that hold a window of a benchmark item with few edits.
 
     Texts are compared in lower case, with one blank for each run of anything but letters, marks
-    and digits. An item's windows have ``window_chars`` characters, about thirteen words, and start
-    every ``stride`` characters and flush with its end; a shorter item is one window. A window may
-    differ by ``error_rate`` of its length in insertions, deletions and substitutions, but by no
-    more than leaves ``q + 1`` intact q-grams. Items under ``2 * q`` characters are no evidence
-    and match nothing. At most ``shard_chars`` characters, or one item, are broadcast at a time.
+    and digits. An item's windows are every ``window_words`` consecutive words, the whole item, and
+    stretches of ``window_chars`` characters, which start every ``stride`` characters and flush with
+    its end and also serve scripts without blanks. A window may differ by ``error_rate`` of its
+    length in insertions, deletions and substitutions, but by no more than leaves ``q + 1`` intact
+    q-grams. Items under ``2 * q`` characters are no evidence and match nothing.
+
+    One changed word can touch every window of an item under ``2 * window_words`` words. Such an
+    item is also found with any one word replaced, dropped or added, if its other words have more
+    than ``4 * q`` characters. At most ``shard_chars`` characters, or one item, are broadcast at a
+    time.
     """
 
     window_chars: int = 80
@@ -56,13 +64,15 @@ class Decontaminator:
     error_rate: float = 0.075
     q: int = 10
     shard_chars: int = 2_000_000
+    window_words: int = 13
 
     def leaks(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """One row per row of ``docs`` and item found in it.
 
         ``start`` and ``end`` enclose the matches in code points of the text, to within the edit
-        budget, and ``edits`` is the distance of the closest window. Null and empty texts on
-        either side match nothing. Ids are passed on as they are, null or repeated.
+        budget, and ``edits`` is the distance of the closest matching window, or without one the
+        length of the changed word. Null and empty texts on either side match nothing. Ids are
+        passed on as they are, null or repeated.
         """
         spark = docs.sparkSession
         texts = docs.select(F.col("doc_id").cast("long"), "text")
@@ -102,6 +112,12 @@ class Decontaminator:
         """The edits allowed in windows of these lengths."""
         return np.minimum((self.error_rate * length + 1e-9).astype(int), length // self.q - 2)
 
+    def is_implied(self, length: np.ndarray) -> np.ndarray:
+        """Whether passages are so long that their budget cannot spoil all their stretches."""
+        apart = -(-self.window_chars // self.stride) * self.stride
+        stretches = (length - self.stride + 1) // apart
+        return stretches * (self.budget(np.array(self.window_chars)) + 1) > self.budget(length)
+
     def _shards(self, benchmark: DataFrame) -> Iterator[list[Row]]:
         items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text")
         shard, chars = [], 0
@@ -127,15 +143,35 @@ class _Index:
         usable = lengths >= 2 * self.q
 
         spare = np.maximum(lengths - settings.window_chars, 0)
-        self.item, step = ranges(np.zeros_like(spare), usable * (-(-spare // settings.stride) + 1))
-        self.start = firsts[self.item] + np.minimum(step * settings.stride, spare[self.item])
-        self.length = (lengths - spare)[self.item]
+        item, step = ranges(np.zeros_like(spare), usable * (-(-spare // settings.stride) + 1))
+        start = firsts[item] + np.minimum(step * settings.stride, spare[item])
+        stretches = np.stack([item, start, (lengths - spare)[item]])
+
+        blanks = np.flatnonzero(self.points == SPACE)
+        before, after = blanks[: -settings.window_words], blanks[settings.window_words :]
+        phrases = np.stack([folded.owners(before), before + 1, after - before - 1])
+        phrases = phrases[:, (phrases[0] == folded.owners(after)) & (phrases[2] >= 2 * self.q)]
+        wholes = np.stack([np.arange(len(items)), firsts, lengths])
+        n_words = np.bincount(folded.owners(blanks), minlength=len(items)) - 1
+
+        # Within each kind of window, starts and ends both rise. The last is compared by words.
+        kinds = [
+            stretches,
+            phrases[:, ~settings.is_implied(phrases[2])],
+            wholes[:, (spare > 0) & ~settings.is_implied(lengths)],
+            wholes[:, (n_words < 2 * settings.window_words) & (lengths > 4 * self.q)],
+        ]
+        self.kinds = offsets([kind.shape[1] for kind in kinds])
+        self.item, self.start, self.length = np.hstack(kinds)
+        self.by_words = np.arange(len(self.item)) >= self.kinds[-2]
         self.last_gram = self.start + self.length - self.q
-        self.budget = settings.budget(self.length)
-        self.needed = self.length + 1 - self.q * (self.budget + 1)
+        # One side of a changed word has at least 2q intact characters.
+        evidence = np.where(self.by_words, 2 * self.q, self.length)
+        self.budget = settings.budget(evidence)
+        self.needed = evidence + 1 - self.q * (self.budget + 1)
         self.fewest = int(self.needed.min(initial=settings.window_chars))
         self.slack = int(self.budget.max(initial=0))
-        self.reach = settings.window_chars + self.slack
+        self.reach = int(evidence.max(initial=settings.window_chars)) + self.slack
         self.band = max(_BAND, self.slack)
 
         places = ranges(firsts, usable * (lengths - self.q + 1))[1]
@@ -149,13 +185,13 @@ class _Index:
         """The leaks of a slice of documents."""
         text = Folded.of(as_strings(docs["text"]), "LMN")
         regions = [self._regions(text, at, place) for at, place in self._hits(text)]
-        row, window, diagonal = np.unique(np.hstack([np.empty((3, 0), int), *regions]), axis=1)
-        edits, end = self._align(text, row, window, diagonal)
-        close = edits <= self.budget[window]
-        row, window, edits, end = row[close], window[close], edits[close], end[close]
+        regions = np.unique(np.hstack([np.empty((3, 0), int), *regions]), axis=1)
+        by_words = self.by_words[regions[1]]
+        found = self._close_windows(text, regions[:, ~by_words])
+        known = set(zip(found[0].tolist(), self.item[found[1]].tolist()))
+        found = np.column_stack([found, *self._reworded(text, regions[:, by_words], known)])
 
-        end = np.minimum(end, text.bounds[row + 1] - 1)
-        start = np.maximum(end - self.length[window], text.bounds[row] + 1)
+        row, window, start, end, edits = found[:, np.lexsort([self.item[found[1]], found[0]])]
         firsts = np.flatnonzero(run_starts(row, self.item[window]))
         return pa.record_batch(
             {
@@ -167,6 +203,34 @@ class _Index:
             }
         )
 
+    def _close_windows(self, text: Folded, regions: np.ndarray) -> np.ndarray:
+        """The text, window, start, end and edits of the regions that keep within their budget."""
+        found = []
+        for part in np.array_split(regions, regions.shape[1] // _REGIONS_AT_ONCE + 1, axis=1):
+            row, window, diagonal = part
+            edits, end = self._align(text, row, window, diagonal)
+            end = np.minimum(end, text.bounds[row + 1] - 1)
+            start = np.maximum(end - self.length[window], text.bounds[row] + 1)
+            close = edits <= self.budget[window]
+            found.append(np.stack([row, window, start, end, edits])[:, close])
+        return np.hstack(found)
+
+    def _reworded(self, text: Folded, regions: np.ndarray, known: set) -> Iterator[tuple]:
+        """The same for copies with one changed word, except for ``known`` texts and items."""
+        blanks = np.flatnonzero(text.points == SPACE)
+        for row, window, diagonal in regions.T.tolist():
+            if (row, self.item[window]) in known:
+                continue
+            start, length = self.start[window], self.length[window]
+            item = _words(self.points[start : start + length])
+            around = start + diagonal + np.array([0, length + self.band + self.slack])
+            around = np.searchsorted(blanks, around) + [-len(item) - 2, len(item) + 2]
+            own = np.searchsorted(blanks, [text.bounds[row], text.bounds[row + 1] - 1])
+            first, last = around.clip(*own)
+            nearby = _words(text.points[blanks[first] + 1 : blanks[last]])
+            for begin, end, edits in _one_word_apart(item, nearby, 4 * self.q):
+                yield row, window, blanks[first + begin] + 1, blanks[first + end], edits
+
     def _hits(self, text: Folded) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Shared q-grams as places in the text and in the items, a bounded number at a time.
 
@@ -197,9 +261,12 @@ class _Index:
         busy = np.bincount(band - lowest)[band - lowest] >= self.fewest
         at, place, band = at[busy], place[busy], band[busy]
 
-        first = np.searchsorted(self.last_gram, place)
-        beyond = np.searchsorted(self.start, place, "right")
-        hit, window = ranges(first, np.maximum(beyond - first, 0))
+        covering = []
+        for low, high in pairwise(self.kinds):
+            first = np.searchsorted(self.last_gram[low:high], place)
+            beyond = np.searchsorted(self.start[low:high], place, "right")
+            covering.append(np.stack(ranges(low + first, np.maximum(beyond - first, 0))))
+        hit, window = np.hstack(covering)
         votes = np.stack([text.owners(at)[hit], window, band[hit] * self.band])
         votes = votes[:, np.lexsort(votes)]
         firsts = np.flatnonzero(run_starts(*votes))
@@ -210,7 +277,8 @@ class _Index:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Each window's least edit distance to a stretch of text in its band, and where that ends.
 
-        All regions advance through their windows together, one character at a time.
+        All regions advance through their windows together, one character at a time. A region is
+        given up once it is over its budget.
         """
         across = np.arange(self.band + self.slack, dtype=np.int16)
         start, length = self.start[window], self.length[window]
@@ -220,15 +288,38 @@ class _Index:
         stretches = text.points.take(places, mode="clip") * inside
 
         costs = np.zeros((len(window), len(across)), np.int16)
-        for done in range(length.max(initial=0)):
-            wanted = self.points.take(start + done, mode="clip")[:, None]
-            step = costs + (stretches[:, done : done + len(across)] != wanted)
-            step[:, :-1] = np.minimum(step[:, :-1], costs[:, 1:] + 1)
-            step = np.minimum.accumulate(step - across, axis=1) + across
-            costs = np.where((done < length)[:, None], step, costs)
+        active, budget, done = np.arange(len(window)), self.budget[window], 0
+        while len(active):
+            before, wanted = costs[active], self.points[start[active] + done, None]
+            step = before + (stretches[active, done : done + len(across)] != wanted)
+            step[:, :-1] = np.minimum(step[:, :-1], before[:, 1:] + 1)
+            costs[active] = np.minimum.accumulate(step - across, axis=1) + across
+            done += 1
+            active = active[(done < length[active]) & (step.min(axis=1) <= budget[active])]
         return costs.min(axis=1).astype(np.int64), origin[:, 0] + length + costs.argmin(axis=1)
 
 
+def _words(points: np.ndarray) -> list[str]:
+    return points.astype("<u4").tobytes().decode("utf-32-le").split(" ")
+
+
+def _one_word_apart(item: list[str], text: list[str], over: int) -> Iterator[tuple[int, int, int]]:
+    """Where a text has an item but for one word, and the length of that word or its substitute.
+
+    The other words must have more than ``over`` characters.
+    """
+    for begin in range(len(text)):
+        head = sum(takewhile(bool, map(eq, item, text[begin:])))
+        at = begin + head
+        for dropped, added in ((1, 1), (1, 0), (0, 1)):
+            tail = item[head + dropped :]
+            end = at + added + len(tail)
+            fits = end <= len(text) and text[at + added : end] == tail
+            if fits and len(" ".join(item[:head] + tail)) > over:
+                changed = item[head : head + dropped] + text[at : at + added]
+                yield begin, end, max(map(len, changed), default=0)
+
+
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether and where it holds a passage of the benchmark."""
     docs, benchmark = (read_corpus(spark, data_dir, name) for name in ("documents", "benchmark"))

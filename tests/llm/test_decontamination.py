@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -27,17 +28,29 @@ def least_distance(window: str, text: str) -> int:
     return costs.min()
 
 
+def changed_words(item: list[str], text: str) -> list[int]:
+    lengths = []
+    for at, dropped, added in product(range(len(item) + 1), (0, 1), ([], [r"(\S+)"])):
+        head, tail = item[:at], item[at + dropped :]
+        if len(" ".join(head + tail)) > 40:
+            for match in re.finditer(f"(?= {' '.join(head + added + tail)} )", text):
+                lengths.append(max(map(len, ["", *item[at : at + dropped], *match.groups()])))
+    return lengths
+
+
 def all_alignments(rows: list[tuple]) -> list[tuple]:
     found = []
     for item_id, item in ((item_id, folded(text)) for item_id, text in ITEMS):
-        size = min(len(item), 80)
+        size, words = min(len(item), 80), item.split()
         windows = [
             item[at : at + size] for at in {*range(0, len(item) - size, 20), len(item) - size}
         ]
-        for doc_id, text in rows:
-            edits = min(least_distance(window, f" {folded(text)} ") for window in windows)
-            if edits <= min(size * 75 // 1_000, size // 10 - 2):
-                found.append((doc_id, item_id, edits))
+        windows += [item, *(" ".join(words[at : at + 13]) for at in range(len(words) - 12))]
+        for doc_id, text in ((doc_id, f" {folded(text)} ") for doc_id, text in rows):
+            distances = ((len(window), least_distance(window, text)) for window in windows)
+            close = [edits for n, edits in distances if edits <= min(n * 75 // 1_000, n // 10 - 2)]
+            if close := close or changed_words(words, text):
+                found.append((doc_id, item_id, min(close)))
     return sorted(found)
 
 
@@ -73,6 +86,35 @@ def test_a_leak_is_located_at_the_end_of_a_long_text_despite_case_and_punctuatio
     assert [found.item_id for found in report[2].leaks] == [1]
 
 
+def test_any_thirteen_words_are_found_however_short_they_are(spark):
+    words = [word[:4] for word in prose(6, 40).split()]
+    rows = [(at, f"он {' '.join(words[at : at + 13])} да") for at in range(28)]
+    benchmark = table(spark, [(1, " ".join(words))], "item_id text")
+    leaks = Decontaminator().leaks(table(spark, [*rows, (99, " ".join(words[:9]))]), benchmark)
+    leaks = sorted(leaks.collect())
+    assert [(leak.doc_id, leak.edits) for leak in leaks] == [(at, 0) for at, _ in rows]
+    # A neighbouring window may match too, and widen the span by its edits.
+    assert all(" ".join(words[at : at + 13]) in rows[at][1][a:b] for at, _, a, b, _ in leaks)
+
+
+def test_one_changed_word_does_not_hide_a_short_item(spark):
+    # A made-up question, and copies of it that are deliberately altered.
+    question = "which of the rivers named in the old {} atlas flows north into the frozen sea"
+    changes = ["school", "", "x" * 500, "intercontinental hydrographical", "very small and torn"]
+    rows = [(n, f"so {question.format(word)} then") for n, word in enumerate(changes)]
+    benchmark = table(spark, [(1, question.format("intercontinental"))], "item_id text")
+    leaks = Decontaminator().leaks(table(spark, rows), benchmark).select("doc_id", "start", "end")
+    assert sorted(leaks.collect()) == [(n, 3, len(text) - 5) for n, text in rows[:4]]
+
+
+def test_a_whole_item_has_a_budget_of_its_own(spark):
+    # A made-up item without blanks, with 7 and 8 deliberate errors that lie in all its stretches.
+    item = prose(7, 40).replace(" ", "")[:100]
+    docs = table(spark, [(n, f"{item[:45]}{'z' * n}{item[45 + n :]}") for n in (7, 8)])
+    leaks = Decontaminator().leaks(docs, table(spark, [(1, item)], "item_id text"))
+    assert leaks.collect() == [(7, 1, 0, 100, 7)]
+
+
 def test_a_passage_split_over_two_documents_is_in_neither(spark):
     item = ITEMS[0][1][:100]
     docs = table(spark, [(1, item[:50]), (2, item[50:])]).coalesce(1)
