@@ -4,6 +4,9 @@ Two character-level Markov models are counted, one from accepted and one from re
 uses the longest context that it knows, interpolated with the shorter ones after Witten and Bell.
 The difference of their log-likelihoods per character is turned into a probability by a logistic
 curve, fitted on URLs that the models were not counted from.
+
+Small models are broadcast. Large ones stay in a table, and each batch of URLs is joined to the
+entries that it needs, which gives the same scores.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 
 from caserelay.llm.arrays import as_strings, mix, offsets, ranges
 from caserelay.llm.corpus import map_texts, read_corpus, store, text_function, uniform, with_fields
+from caserelay.shipping import ship_library
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -27,6 +31,7 @@ ALLOW, BLOCK = "allow", "block"
 _BEGIN, _END, _ALPHABET = 0x110000, 0x110001, 256
 _NO_CONTEXT = 1
 _SCORE_STEP = 0.005
+_BATCH_CHARS = 256 << 10
 
 
 @dataclass(frozen=True)
@@ -102,13 +107,10 @@ class MarkovModel:
     backoff: pd.Series
 
     @classmethod
-    def from_counts(cls, order: int, counts: pd.DataFrame) -> MarkovModel:
-        """Smooth the counts of n-grams. What pruning took from a context goes to its backoff."""
-        contexts = counts.groupby("context")["count"].agg(["sum", "size"])
-        seen = counts.set_index("gram")["count"]
-        total = seen.reindex(contexts.index).fillna(contexts["sum"]) + contexts["size"]
-        direct = seen / total.reindex(counts["context"]).to_numpy()
-        return cls(order, direct, 1 - contexts["sum"] / total)
+    def from_shares(cls, order: int, shares: pd.DataFrame) -> MarkovModel:
+        """The model that has these shares of n-grams and of contexts."""
+        share, is_context = shares.set_index("key")["share"], shares["is_context"].to_numpy()
+        return cls(order, share[~is_context], share[is_context])
 
     def log_likelihoods(self, urls: list[str]) -> np.ndarray:
         """The mean log-probability of each URL's characters and its end."""
@@ -123,59 +125,77 @@ class MarkovModel:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Models of accepted and of rejected URLs, and the curve that calibrates their difference."""
+    """Models of accepted and of rejected URLs, and the curve that calibrates their difference.
+
+    Models too large to broadcast have their entries in ``stored`` and none in memory.
+    """
 
     accepted: MarkovModel
     rejected: MarkovModel
     slope: float = 0.0
     intercept: float = 0.0
+    stored: DataFrame | None = None
 
     @classmethod
     def fit(
         cls,
         examples: DataFrame,
         order: int = 5,
-        max_grams: int = 500_000,
+        max_grams: int | None = None,
         held_out: float = 0.2,
         min_count: int = 1,
+        broadcast_grams: int = 500_000,
     ) -> UrlModel:
         """Learn from all rows with a ``url`` and a ``verdict``.
 
-        Contexts have up to ``order`` characters. The models keep the most frequent of the n-grams
-        seen ``min_count`` times, at most ``max_grams`` in all, so contexts are long only where the
-        data bear them out. A share ``held_out`` of the URLs is used to calibrate instead. Without
-        examples of both verdicts the model has no opinion, and every probability is one half.
+        Contexts have up to ``order`` characters. The models keep every n-gram seen ``min_count``
+        times, or only the ``max_grams`` most frequent if that is given, which helps against noisy
+        labels. Models of more than ``broadcast_grams`` stay in the shared folder and are joined to
+        the URLs. A share ``held_out`` of the URLs is used to calibrate instead. Without examples
+        of both verdicts the model has no opinion, and every probability is one half.
         """
         examples = examples.select(
             F.col("url").alias("text"), (F.col("verdict") == BLOCK).alias("blocked")
         )
         examples = store(examples.dropna(), "url-examples")
         calibrating = uniform("text") < held_out
-        counts = _frequent_grams(examples.where(~calibrating), order, max_grams, min_count)
-        sides = counts[~counts["blocked"]], counts[counts["blocked"]]
-        model = cls(*(MarkovModel.from_counts(order, side) for side in sides))
-        if any(side.empty for side in sides):
+        counts = _count_grams(examples.where(~calibrating), order, min_count)
+        if max_grams is not None:
+            counts = _most_frequent(counts, max_grams)
+        sizes = dict(counts.groupBy("blocked").count().collect())
+        shares = _smooth(counts)
+        if sum(sizes.values()) <= broadcast_grams:
+            model = cls(*_both_models(order, shares.toArrow()))
+        else:
+            shares = store(shares, "url-shares")
+            model = cls(*_both_models(order, shares.limit(0).toArrow()), stored=shares)
+        if len(sizes) < 2:
             return model
-        step = F.round(model.log_ratio("text") / _SCORE_STEP).alias("step")
-        steps = examples.where(calibrating).select(step, "blocked").groupBy("step", "blocked")
+        scored = model.with_log_ratio(examples.where(calibrating), "text", "ratio")
+        steps = scored.groupBy(F.round(F.col("ratio") / _SCORE_STEP).alias("step"), "blocked")
         slope, intercept = _platt_curve(steps.count().toArrow().to_pandas())
         return replace(model, slope=slope, intercept=intercept)
 
-    def log_ratio(self, url: str) -> Column:
-        """By how much per character a column's URL is likelier to be a rejected one."""
-        model = SparkSession.active().sparkContext.broadcast(self)
+    def with_log_ratio(self, rows: DataFrame, url: str, name: str) -> DataFrame:
+        """Set ``name`` to how much per character a column's URL is likelier to be rejected."""
+        if self.stored is not None:
+            text = F.coalesce(f"page.{url}", F.lit(""))
+            pages = rows.alias("page")
+            urls = pages.select(text.alias("text"))
+            ratios = _joined_ratios(urls, self.stored, self.accepted.order)
+            joined = pages.join(ratios.alias("found"), text == F.col("found.text"), "left")
+            return with_fields(joined, F.struct(F.col("found.ratio").alias(name)), "page.*")
+        models = rows.sparkSession.sparkContext.broadcast((self.accepted, self.rejected))
 
         def compare(urls: pa.Array) -> pa.Array:
-            texts, both = as_strings(urls), model.value
-            return pa.array(
-                both.rejected.log_likelihoods(texts) - both.accepted.log_likelihoods(texts)
-            )
+            return _log_ratios(as_strings(urls), *models.value)
 
-        return text_function(compare, "double")(url)
+        return with_fields(rows, F.struct(text_function(compare, "double")(url).alias(name)))
 
-    def block_probability(self, url: str) -> Column:
-        """The calibrated probability that a column's URL should be blocked; null is empty."""
-        return 1 / (1 + F.exp(-self.slope * self.log_ratio(url) - self.intercept))
+    def with_block_probability(self, rows: DataFrame, url: str, name: str) -> DataFrame:
+        """Set ``name`` to the calibrated chance that a URL should be blocked; null is empty."""
+        chance = 1 / (1 + F.exp(-self.slope * F.col(name) - self.intercept))
+        return self.with_log_ratio(rows, url, name).withColumn(name, chance)
 
 
 def filter_urls(
@@ -194,7 +214,7 @@ def filter_urls(
     ruled = apply_rules(pages, rules)
     # An n-gram that was seen once would only let a URL vouch for its own label.
     model = model or UrlModel.fit(seed_examples(ruled), min_count=2)
-    scored = ruled.withColumn("block_probability", model.block_probability("url"))
+    scored = model.with_block_probability(ruled, "url", "block_probability")
     by_model = F.when(F.col("block_probability") >= block_from, BLOCK).otherwise(ALLOW)
     return scored.withColumn("verdict", F.coalesce("verdict", by_model))
 
@@ -213,10 +233,8 @@ def _grams(urls: list[str], order: int) -> Iterator[tuple[np.ndarray, np.ndarray
         contexts = np.where(place == 0, np.uint64(_BEGIN), np.roll(grams, 1))
 
 
-def _frequent_grams(
-    examples: DataFrame, order: int, max_grams: int, min_count: int
-) -> pd.DataFrame:
-    """Count all n-grams, and fetch those above the least count that leaves few enough."""
+def _count_grams(examples: DataFrame, order: int, min_count: int) -> DataFrame:
+    """The counts of all n-grams that either verdict has ``min_count`` times or more."""
     keys = ["blocked", "context", "gram"]
 
     def count(rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -230,15 +248,62 @@ def _frequent_grams(
         examples, count, "blocked boolean, context long, gram long, count_all long", 2 << 20
     )
     counts = counts.groupBy(keys).agg(F.sum("count_all").alias("count"))
-    counts = store(counts.where(F.col("count") >= min_count), "url-grams")
+    return store(counts.where(F.col("count") >= min_count), "url-grams")
+
+
+def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
+    """The n-grams above the least count that leaves few enough."""
     sizes = counts.groupBy("count").agg(F.count("*").alias("grams"))
     kept = 0
     for times, grams in sizes.orderBy(F.desc("count")).take(max_grams + 1):
         kept += grams
         if kept > max_grams:
-            counts = counts.where(F.col("count") > times)
-            break
-    return counts.toArrow().to_pandas()
+            return counts.where(F.col("count") > times)
+    return counts
+
+
+def _smooth(counts: DataFrame) -> DataFrame:
+    """The ``share`` of each n-gram and context. What pruning took goes to the backoff."""
+    keys = ["blocked", "context"]
+    contexts = counts.groupBy(keys).agg(F.sum("count").alias("sum"), F.count("*").alias("size"))
+    seen = counts.select("blocked", F.col("gram").alias("context"), F.col("count").alias("seen"))
+    total = (F.coalesce("seen", "sum") + F.col("size")).alias("total")
+    contexts = contexts.join(seen, keys, "left").select(*keys, "sum", total)
+    direct = counts.join(contexts, keys).selectExpr("blocked", "gram", "false", "count / total")
+    backoff = contexts.selectExpr("blocked", "context", "true", "1 - sum / total")
+    return direct.union(backoff).toDF("blocked", "key", "is_context", "share")
+
+
+def _both_models(order: int, shares: pa.Table) -> list[MarkovModel]:
+    """The models of accepted and of rejected URLs."""
+    rows = shares.to_pandas()
+    return [MarkovModel.from_shares(order, rows[rows["blocked"] == side]) for side in (False, True)]
+
+
+def _log_ratios(urls: list[str], accepted: MarkovModel, rejected: MarkovModel) -> pa.Array:
+    return pa.array(rejected.log_likelihoods(urls) - accepted.log_likelihoods(urls))
+
+
+def _joined_ratios(urls: DataFrame, shares: DataFrame, order: int) -> DataFrame:
+    """The ``ratio`` of each distinct ``text``, scored in batches by the shares that each needs."""
+
+    def list_keys(batch: pa.Table) -> pa.Table:
+        grams = _grams(batch["text"].to_pylist(), order)
+        keys = pd.unique(np.concatenate([part for _, *hashes in grams for part in hashes]))
+        return pa.table({"batch": np.full(len(keys), batch["batch"][0].as_py()), "key": keys})
+
+    def score(batch: pa.Table, needed: pa.Table) -> pa.Table:
+        ratios = _log_ratios(batch["text"].to_pylist(), *_both_models(order, needed))
+        return pa.table({"text": batch["text"], "ratio": ratios})
+
+    ship_library(urls.sparkSession)
+    urls = store(urls.distinct(), "urls")
+    [chars] = urls.agg(F.sum(F.length("text") + 1)).first()
+    batch = F.pmod(F.xxhash64("text"), (chars or 0) // _BATCH_CHARS + 1)
+    batches = urls.withColumn("batch", batch).groupBy("batch")
+    needed = batches.applyInArrow(list_keys, "batch long, key long")
+    needed = needed.join(shares.hint("merge"), "key").groupBy("batch")
+    return store(batches.cogroup(needed).applyInArrow(score, "text string, ratio double"), "ratios")
 
 
 def _platt_curve(steps: pd.DataFrame) -> tuple[float, float]:

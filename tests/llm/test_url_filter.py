@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from math import log
+from math import exp, log
 from random import Random
 
 import pytest
@@ -105,6 +105,32 @@ def test_a_pruned_model_judges_unseen_urls_and_knows_how_noisy_its_labels_are(sp
     assert sum(blocked) / len(blocked) == pytest.approx(0.8, abs=0.06)
 
 
+def test_scores_are_the_same_on_both_sides_of_the_broadcast_bound(spark):
+    examples = table(spark, made_up_urls(6, 300), "url verdict")
+    urls = [*made_up_urls(7, 30), (None, None), ("", None), ("é" * 300_000, None)] * 2
+    pages = table(spark, [(n, url) for n, (url, _) in enumerate(urls)], "page_id url")
+    pages = with_clashes(pages, "page text ratio block_probability")
+    models = [UrlModel.fit(examples, broadcast_grams=bound) for bound in (50, 500_000)]
+    joined, broadcast = (filter_urls(pages, [], model).orderBy("page_id") for model in models)
+    assert joined.columns == broadcast.columns
+    assert [row.block_probability for row in joined.collect()] == pytest.approx(
+        [row.block_probability for row in broadcast.collect()]
+    )
+    assert filter_urls(pages.limit(0), [], models[0]).collect() == []
+
+
+def test_a_rare_host_keeps_its_long_contexts_among_very_many_n_grams(spark):
+    # Made-up URLs of random signs, with about 600,000 distinct n-grams.
+    random, signs = Random(8), [chr(0x4E00 + n) for n in range(2_000)]
+    accepted = ["".join(random.choices(signs, k=100)) for _ in range(1_200)]
+    rare = "https://bet777.test/"
+    examples = table(spark, [*((url, "allow") for url in accepted), (rare, "block")], "url verdict")
+    model = UrlModel.fit(examples, held_out=0)
+    [row] = filter_urls(table(spark, [(rare,)], "url"), [], model).collect()
+    ratio = plain_log_likelihood([rare], rare, 5) - plain_log_likelihood(accepted, rare, 5)
+    assert row.block_probability / (1 - row.block_probability) == pytest.approx(exp(ratio))
+
+
 def test_examples_go_by_their_rule_and_else_by_whole_words_of_the_host(spark):
     expected = {
         "http://casino.example.net/en/": "allow",
