@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from html import unescape
 
@@ -12,8 +12,6 @@ import numpy as np
 # What an element's tag and attributes say about it, as bits.
 ARTICLE, NAMED_CONTENT, BOILERPLATE, HEADER, HIDDEN, HEADLINE, MAIN = (1 << bit for bit in range(7))
 
-MAX_DEPTH = 512
-
 # HTML elements that hold no page text, that have no end tag, and that end a block of text.
 _RAW = "script style title textarea noscript template iframe".split()
 _VOID = set("area base br col embed head hr img input link meta param source track wbr".split())
@@ -66,7 +64,8 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 class Forest:
     """Nodes in page order: a root per page, its block and cued elements, and runs of text.
 
-    A run of text is a leaf. Runs with the same ``block`` number belong on one line.
+    A run of text is a leaf. Runs with the same ``block`` number belong on one line. Elements nest
+    to any depth, and a pass over the trees takes one step per level.
     """
 
     def __init__(self, pages: Iterable[str]) -> None:
@@ -130,7 +129,8 @@ def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
 def _parse(html: str, nodes: list[tuple]) -> None:
     """Append a page's nodes as (parent, depth, cues, text, block, characters in links, links)."""
     block = len(nodes)
-    stack, opened = [("", len(nodes))], Counter()
+    # Open elements as (tag, node, height of the innermost block), and their heights by tag.
+    stack, opened = [("", len(nodes), 0)], defaultdict(list)
     nodes.append((-1, 0, 0, "", -1, 0, 0))
     run, linked = [], []
 
@@ -145,15 +145,12 @@ def _parse(html: str, nodes: list[tuple]) -> None:
 
     def close(tags: set[str], past_blocks: bool) -> None:
         """Close the innermost of these elements, if one is open, with all that is open in it."""
-        for height in range(len(stack) - 1, 0, -1) if any(opened[tag] for tag in tags) else ():
-            if stack[height][0] in tags:
-                if stack[height - 1][1] != stack[-1][1]:
-                    end_run()
-                while len(stack) > height:
-                    opened[stack.pop()[0]] -= 1
-                return
-            if stack[height][0] in _BLOCKS and not past_blocks:
-                return
+        height = max((opened[tag][-1] for tag in tags if opened[tag]), default=0)
+        if height and (past_blocks or stack[-1][2] <= height):
+            if stack[height - 1][1] != stack[-1][1]:
+                end_run()
+            while len(stack) > height:
+                opened[stack.pop()[0]].pop()
 
     for text, closing, tag, attributes in _tokens(html):
         if text:
@@ -170,14 +167,14 @@ def _parse(html: str, nodes: list[tuple]) -> None:
             for tags in ({"p"}, *_CLOSES.get(tag, ())):
                 close(tags, past_blocks=False)
         is_empty = tag in _VOID or _SELF_CLOSING.search(attributes)
-        if tag and not is_empty and len(stack) < MAX_DEPTH:
+        if tag and not is_empty:
             node, cues = stack[-1][1], _cues(tag, attributes)
             if cues or tag in _BLOCKS:
                 end_run()
                 nodes.append((node, nodes[node][1] + 1, cues, "", -1, 0, 0))
                 node = len(nodes) - 1
-            stack.append((tag, node))
-            opened[tag] += 1
+            opened[tag].append(len(stack))
+            stack.append((tag, node, len(stack) if tag in _BLOCKS else stack[-1][2]))
 
 
 def _cues(tag: str, attributes: str) -> int:

@@ -71,6 +71,14 @@ def test_the_article_is_found_in_designs_never_trained_on(spark, model):
     assert found == dict.fromkeys(DESIGNS, ARTICLE)
 
 
+@pytest.mark.parametrize("unclosed", ["<font>", "<div>"])
+def test_elements_keep_their_marks_at_any_depth(spark, model, unclosed):
+    page = f"""<nav><div><p>{OTHER}</div></nav><article>{BODY}<div hidden><p>{OTHER}</div></article>
+        <footer><p>{OTHER}</footer>"""
+    pages = [unclosed * depth + page for depth in (0, 511, 2_000)]
+    assert texts_of(spark, model, pages) == [ARTICLE] * 3
+
+
 def test_broken_odd_and_huge_markup(spark, model):
     expected = {
         None: "",
