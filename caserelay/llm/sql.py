@@ -83,3 +83,48 @@ SELECT doc_id, len(list_filter(assigned, lambda v: length(v) >= 6)) AS n_assign,
        len(list_filter(access_ids, lambda v: length(v) >= 20)) AS n_access,
        len(list_filter(hex_runs, lambda v: length(v) >= 24)) AS n_hex
 FROM found"""
+
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, url, strlen(coalesce(html, '')) AS payload_bytes,
+           sha256(coalesce(html, '')) AS payload_digest,
+           min(page_id) OVER (PARTITION BY coalesce(html, '')) AS first_id,
+           payload_bytes >= 100 AND page_id <> first_id AS revisits
+    FROM pages)
+SELECT page_id, payload_bytes, payload_digest, if(revisits, 'revisit', 'response') AS record_type,
+       if(revisits, first_id, NULL) AS refers_to, nullif(url, '') AS url
+FROM payloads"""
+
+# CRC-32 of a word's UTF-8, bit by bit from the low end of each byte, by the reflected polynomial.
+_WORD_CRC = """
+xor(list_reduce(
+    list_transform(range(8 * strlen(word)),
+                   lambda i: get_bit(encode(word)::BITSTRING, xor(i, 7)::INT)::BIGINT),
+    lambda crc, bit: xor(crc >> 1, (xor(crc, bit) & 1) * 3988292384), 4294967295), 4294967295)"""
+
+DRAW_BY_WORD_WEIGHTS_SQL = rf"""
+WITH texts AS (
+    SELECT true AS is_raw, doc_id, text FROM documents
+    UNION ALL SELECT false, NULL, text FROM benchmark),
+words AS MATERIALIZED (
+    SELECT is_raw, doc_id, unnest(regexp_extract_all(
+        translate(text, {_LOWER}), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')) AS word
+    FROM texts),
+buckets AS (SELECT word, {_WORD_CRC} % 10000 AS bucket FROM (SELECT DISTINCT word FROM words)),
+features AS MATERIALIZED (SELECT is_raw, doc_id, bucket FROM words JOIN buckets USING (word)),
+counts AS (
+    SELECT bucket, count_if(is_raw)::DOUBLE AS s, count_if(NOT is_raw)::DOUBLE AS t
+    FROM features GROUP BY bucket),
+gains AS (
+    SELECT bucket, floor(1000 * ln((t + 1) * (sum(s) OVER () + 10000)
+                                   / ((s + 1) * (sum(t) OVER () + 10000)))) AS gain
+    FROM counts),
+scored AS (
+    SELECT doc_id, count(gain) AS n_features, coalesce(sum(gain), 0)::BIGINT AS weight,
+           ('0x' || sha256('2024:' || doc_id)[:8])::BIGINT::DOUBLE AS h,
+           weight + floor(-1000 * ln(-ln((h + 0.5) / 4294967296)))::BIGINT AS score
+    FROM documents LEFT JOIN features USING (doc_id) LEFT JOIN gains USING (bucket) GROUP BY doc_id),
+drawn AS (
+    SELECT doc_id, row_number() OVER (ORDER BY score DESC, doc_id) AS rank
+    FROM scored WHERE n_features >= 20 QUALIFY rank <= count(*) OVER () // 10)
+SELECT doc_id, n_features, weight, score, rank FROM scored LEFT JOIN drawn USING (doc_id)"""

@@ -116,7 +116,8 @@ class WarcWriter:
             yield lot
 
     def _compress(self, records: list[bytes]) -> bytes:
-        samples = [record[:_SAMPLE_BYTES] for record in records[:: len(records) // _SAMPLE_RECORDS + 1]]
+        stride = len(records) // _SAMPLE_RECORDS + 1
+        samples = [record[:_SAMPLE_BYTES] for record in records[::stride]]
         try:
             dictionary = zstandard.train_dictionary(self.dictionary_bytes, samples, k=256, d=8)
             stored = zstandard.compress(dictionary.as_bytes())
@@ -153,7 +154,8 @@ def _record(page: dict, date: str) -> bytes:
 
 def _record_id(page: dict, digest: str, date: str) -> str:
     """An id that a revisit's task can work out without asking the task of its original."""
-    return f"<{uuid5(NAMESPACE_URL, f'{page["url"]} {page["page_id"]} {digest} {date}').urn}>"
+    name = f"{page['url']} {page['page_id']} {digest} {date}"
+    return f"<{uuid5(NAMESPACE_URL, name).urn}>"
 
 
 def _uri(url: str | None) -> str:
