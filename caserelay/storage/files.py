@@ -54,6 +54,12 @@ class Folder:
             self._files.deleteOnExit(self._child(name))
         return f"{self.path}/{name}"
 
+    def replace_suffix(self, old: str, new: str) -> None:
+        """Give the files that Spark has just written here the ending that their format uses."""
+        for name in self.names(f"part-*{old}"):
+            if not self._files.rename(self._child(name), self._child(name.removesuffix(old) + new)):
+                raise OSError(f"cannot rename {self.path}/{name}")
+
     def delete(self) -> None:
         """Delete the folder with all that it holds. Only for one that the same run has made."""
         path = self._hadoop_path(self.path)
