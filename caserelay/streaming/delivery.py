@@ -12,10 +12,10 @@ from caserelay.plans.feeds.records import build_records
 from caserelay.schema import CONTACT_TABLES, DATA_START
 from caserelay.sources.tables import Source
 from caserelay.storage.ledger import Ledger
-from caserelay.streaming.job import ONCE, Schedule, StreamJob, cached, distinct_changes
+from caserelay.streaming.job import ONCE, ChangeJob, Schedule, StreamJob, cached
 
 
-class RecordStream(StreamJob):
+class RecordStream(ChangeJob):
     """Delivers the records of each landed change once, however often or late it lands.
 
     The child tables are read from ``source`` anew for every batch. No batch is capped, because
@@ -30,8 +30,7 @@ class RecordStream(StreamJob):
         self._source = source
 
     def stream(self) -> DataFrame:
-        changes = changed_since(self.landed("report_changes"), DATA_START)
-        return distinct_changes(changes.drop("landed_at"))
+        return changed_since(self.landed("report_changes"), DATA_START).drop("landed_at")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as changes:

@@ -7,8 +7,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,6 +14,7 @@ from caserelay.schema import TABLE_SCHEMAS
 from caserelay.session import session_settings
 from caserelay.storage.ledger import Ledger
 from caserelay.storage.scratch import scratch_scope
+from caserelay.streaming.seen import SeenIds
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -111,17 +110,23 @@ class StreamJob(ABC):
         self.start().awaitTermination()
 
 
-def distinct_changes(changes: DataFrame) -> DataFrame:
-    """A stream with each ``change_id`` once, ever.
+class ChangeJob(StreamJob):
+    """A job whose ``store`` gets each ``change_id`` once, however often or late it lands.
 
-    Spark's own step sends every copy to one task, so each task first drops those that it sees.
+    A batch is stored first and its ids are added to ``seen`` after that. If the job stops between
+    the two, Spark runs the batch again, and only the second step is left to do.
     """
 
-    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["change_id"], return_index=True)[1])
+    def __init__(
+        self, spark: SparkSession, landing: str, destination: str, schedule: Schedule = ONCE
+    ) -> None:
+        super().__init__(spark, landing, destination, schedule)
+        self.seen = SeenIds(spark, f"{destination}/seen", "change_id")
 
-    return changes.mapInArrow(first_copies, changes.schema).dropDuplicates(["change_id"])
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark), self.seen.admit(batch) as new:
+            if not self.ledger.has_batch(batch_id):
+                self.store(new, batch_id)
 
 
 @contextmanager

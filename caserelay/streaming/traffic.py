@@ -1,15 +1,16 @@
 """Watching the flow of changes: its volume, its bursts and what is overdue.
 
-Each job is a streaming aggregation in update mode, whose changed groups replace their stored rows.
+Each job keeps an aggregation in a table, in which a batch replaces the groups that it changes.
 """
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from collections.abc import Callable
 from datetime import datetime
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caserelay.functions.times import hour_start, stamp
@@ -19,16 +20,19 @@ from caserelay.plans.feeds.cursors import is_accepted
 from caserelay.schema import DATA_START, RECORD_CAP
 from caserelay.storage.keyed_table import ID_RANGES, KeyedTable
 from caserelay.storage.ledger import Ledger
-from caserelay.streaming.job import ONCE, Schedule, StreamJob, distinct_changes
+from caserelay.storage.scratch import materialize
+from caserelay.streaming.job import ONCE, ChangeJob, Schedule, StreamJob
 
 BURST_GAP_MINUTES = 30
 DELIVERY_DEADLINE = "INTERVAL 24 HOURS"
 
 
-class _StoredAggregate(StreamJob):
-    """An aggregation whose groups, told apart by ``keys``, are kept in a table."""
+class _ChangeSummary(ChangeJob):
+    """Summaries of the changes by ``keys``, to which each batch adds its own.
+
+    The ``stream`` gives each change as a summary of itself alone.
+    """
 
-    output_mode = "update"
     keys: tuple[str, ...]
     ranged_by = ID_RANGES
 
@@ -39,35 +43,49 @@ class _StoredAggregate(StreamJob):
         self._groups = KeyedTable(spark, f"{destination}/groups", self.keys, self.ranged_by)
         self.ledger = self._groups.ledger
 
+    @abstractmethod
+    def totals(self) -> list[Column]:
+        """The aggregates that make one summary of several."""
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._groups.replace(batch, batch_id=batch_id)
+        def combine(summaries: DataFrame) -> DataFrame:
+            return summaries.groupBy(*self.keys).agg(*self.totals())
+
+        self._groups.merge(materialize(combine(batch), "summaries"), combine, batch_id=batch_id)
 
-    def _distinct_changes(self, *columns: str) -> DataFrame:
+    def _stamped_changes(self) -> DataFrame:
         changes = self.landed("report_changes").where("updated_at IS NOT NULL")
-        return distinct_changes(changes.select("change_id", "updated_at", *columns))
+        return changes.withColumns({"hour_start": hour_start("updated_at"), "changes": F.lit(1)})
 
 
-class HourlyVolume(_StoredAggregate):
+class HourlyVolume(_ChangeSummary):
     """Counts the changes stamped in each clock hour, and those that landed after it."""
 
     keys = ("hour_start",)
     ranged_by = "year(hour_start)"
 
     def stream(self) -> DataFrame:
-        changes = self._distinct_changes("landed_at")
-        hours = changes.withColumn("hour_start", hour_start("updated_at")).groupBy("hour_start")
-        return hours.agg(
-            F.count("*").alias("changes"),
-            F.expr("count_if(landed_at > hour_start + INTERVAL 1 HOUR)").alias("late_changes"),
-            F.max("landed_at").alias("last_landed_at"),
+        return self._stamped_changes().selectExpr(
+            "change_id",
+            "hour_start",
+            "changes",
+            "if(landed_at > hour_start + INTERVAL 1 HOUR, 1, 0) AS late_changes",
+            "landed_at AS last_landed_at",
         )
 
+    def totals(self) -> list[Column]:
+        return [
+            F.sum("changes").alias("changes"),
+            F.sum("late_changes").alias("late_changes"),
+            F.max("last_landed_at").alias("last_landed_at"),
+        ]
+
     def read(self) -> DataFrame:
         """Every hour so far, with ``over_cap`` where it has outgrown one page."""
         return self._groups.read().withColumn("over_cap", F.col("changes") > RECORD_CAP)
 
 
-class SettledChanges(_StoredAggregate):
+class SettledChanges(_ChangeSummary):
     """Merges saves to a report that follow each other within 30 minutes into one burst.
 
     A late change can join two bursts, so no burst is ever final. What is kept instead is a summary
@@ -78,17 +96,23 @@ class SettledChanges(_StoredAggregate):
     keys = ("id", "hour_start", "slot")
 
     def stream(self) -> DataFrame:
-        slots = self._distinct_changes("id").groupBy(
+        return self._stamped_changes().selectExpr(
+            "change_id",
             "id",
-            hour_start("updated_at").alias("hour_start"),
-            F.expr(f"minute(updated_at) div {BURST_GAP_MINUTES}").alias("slot"),
-        )
-        return slots.agg(
-            F.min("updated_at").alias("earliest"),
-            F.max(F.struct("updated_at", "change_id")).alias("latest"),
-            F.count("*").alias("changes"),
+            "hour_start",
+            f"minute(updated_at) div {BURST_GAP_MINUTES} AS slot",
+            "updated_at AS earliest",
+            "struct(updated_at, change_id) AS latest",
+            "changes",
         )
 
+    def totals(self) -> list[Column]:
+        return [
+            F.min("earliest").alias("earliest"),
+            F.max("latest").alias("latest"),
+            F.sum("changes").alias("changes"),
+        ]
+
     def read(self) -> DataFrame:
         """Every burst so far, with the ``change_id`` of the version to deliver."""
         in_time = Window.partitionBy("id").orderBy("earliest")
@@ -109,7 +133,7 @@ class SettledChanges(_StoredAggregate):
         )
 
 
-class OverdueChanges(_StoredAggregate):
+class OverdueChanges(StreamJob):
     """Finds the versions of reports that were not accepted within a day of their stamp.
 
     An outer join of the two streams would need a watermark and drop late rows. Both are instead
@@ -118,6 +142,7 @@ class OverdueChanges(_StoredAggregate):
     lands no files, so ``run`` also does so every ``check_seconds`` and when it ends.
     """
 
+    output_mode = "update"
     keys = ("id", "updated_at")
 
     def __init__(
@@ -130,6 +155,8 @@ class OverdueChanges(_StoredAggregate):
         check_seconds: float = 900,
     ) -> None:
         super().__init__(spark, landing, destination, schedule)
+        self._groups = KeyedTable(spark, f"{destination}/groups", self.keys)
+        self.ledger = self._groups.ledger
         self.alerts = Ledger(spark, f"{destination}/alerts")
         self._clock = clock
         self._check_seconds = check_seconds
@@ -142,7 +169,7 @@ class OverdueChanges(_StoredAggregate):
         self._check_deadlines()
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        super().store(batch, batch_id)
+        self._groups.replace(batch, batch_id=batch_id)
         self._check_deadlines()
 
     def _check_deadlines(self) -> None:
