@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 # What the source stores when an incident's date is not known.
 PLACEHOLDER_DATE = date(1970, 1, 1)
 
+# The step from one stamp to the next possible one.
+TICK = timedelta(microseconds=1)
+
 _EPOCH = datetime(1970, 1, 1)
 
 

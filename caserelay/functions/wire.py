@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from caserelay.functions.quoting import row_of
+from caserelay.functions.quoting import name_sql, row_of
+from caserelay.schema import DATE, STAMP, TEXT, struct_of
 
 # The wire format: nulls are explicit; times are UTC cut to milliseconds; dates are midnight.
 WIRE_OPTIONS = {
@@ -20,3 +22,28 @@ WIRE_OPTIONS = {
 def wire_json(fields: Iterable[str]) -> Column:
     """The named columns as one line of JSON, nested values included."""
     return F.to_json(row_of(fields), WIRE_OPTIONS)
+
+
+def wire_values(rows: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Decimals, nested ones too, as text with all their places; dates as midnight in a zone.
+
+    A JSON number would lose digits at the receiver. Unlike a plain cast, ``try_cast`` never
+    writes an exponent, whatever the session's settings.
+    """
+    changed = {}
+    for column in rows.schema:
+        kind = _without_decimals(column.dataType)
+        if kind.simpleString() != column.dataType.simpleString():
+            changed[column.name] = F.col(name_sql(column.name)).try_cast(kind)
+        elif column.dataType == DATE and zone != "UTC":
+            midnight = F.col(name_sql(column.name)).cast(STAMP)
+            changed[column.name] = F.convert_timezone(F.lit(zone), F.lit("UTC"), midnight)
+    return rows.withColumns(changed) if changed else rows
+
+
+def _without_decimals(kind: T.DataType) -> T.DataType:
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_without_decimals(kind.elementType))
+    if isinstance(kind, T.StructType):
+        return struct_of(**{field.name: _without_decimals(field.dataType) for field in kind})
+    return TEXT if isinstance(kind, T.DecimalType) else kind

@@ -50,12 +50,26 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)
 
 
-def covering_ranges(rows: DataFrame, key: str, most: int = 16) -> tuple[int, list[tuple[int, int]]]:
+def key_extent(key: str) -> tuple[Column, Column, Column]:
+    """Aggregates for the number of rows and the least and greatest key."""
+    return F.count("*"), F.min(key), F.max(key)
+
+
+def within_ranges(rows: DataFrame, key: str, ranges: Iterable[tuple[int, int]]) -> DataFrame:
+    """The rows whose key lies in one of some inclusive ranges, as a filter that scans apply."""
+    tests = [f"{key} BETWEEN {low} AND {high}" for low, high in ranges]
+    return rows.where(" OR ".join(tests) or "false")
+
+
+def covering_ranges(
+    rows: DataFrame, key: str, most: int = 16, extent: Sequence[int] | None = None
+) -> tuple[int, list[tuple[int, int]]]:
     """The number of rows, and a few inclusive ranges that hold all values of an integer key.
 
-    The key's span is looked at in a thousand cells, and the ranges leave out the widest gaps.
+    The key's span is looked at in a thousand cells, and the ranges leave out the widest gaps. A
+    caller that has the ``key_extent`` already can save a pass.
     """
-    count, low, high = rows.agg(F.count("*"), F.min(key), F.max(key)).first()
+    count, low, high = extent or rows.agg(*key_extent(key)).first()
     if low is None:
         return count, []
     cells = rows.dropna(subset=key).groupBy(F.expr(f"{key} div {(high - low) // 1_000 + 1}"))

@@ -23,7 +23,7 @@ from caserelay.bundle import (
 )
 from caserelay.functions.quoting import name_sql, text_sql
 from caserelay.functions.times import stamp_sql
-from caserelay.functions.wire import wire_json
+from caserelay.functions.wire import wire_json, wire_values
 from caserelay.operators.changes import changed_since, oldest_first, stack
 from caserelay.operators.nesting import nest_children
 from caserelay.schema import GEOGRAPHY_CAP, LOOKUP_CAP, META_START, TABLE_SCHEMAS
@@ -180,7 +180,7 @@ def changed_rows(
 
 def encode_bundle(rows: DataFrame, fields: LookupFields = BUNDLE_FIELDS) -> DataFrame:
     """Bundle rows of any shape as ``record``, the JSON of exactly their own fields."""
-    shapes = dict.fromkeys(fields.values())
+    rows, shapes = wire_values(rows), dict.fromkeys(fields.values())
     spellings = (F.when(rows.fields == ",".join(shape), wire_json(shape)) for shape in shapes)
     record = F.coalesce(*spellings).alias("record")
     return rows.select("table_name", "id", _label(rows), "updated_at", record)

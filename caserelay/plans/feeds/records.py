@@ -17,19 +17,34 @@ from pyspark.sql import functions as F
 
 from caserelay.functions.cleaning import is_code, with_yes_flags
 from caserelay.functions.quoting import name_sql
-from caserelay.functions.wire import wire_json
-from caserelay.operators.changes import oldest_first
+from caserelay.functions.times import stamp
+from caserelay.functions.wire import wire_json, wire_values
+from caserelay.operators.changes import oldest_first, stack
+from caserelay.operators.membership import KeySieve
 from caserelay.operators.nesting import repeat_codes
 from caserelay.operators.skew import HOT_KEY_ROWS, HotKeys
-from caserelay.schema import DATA_START, FLAGS, RECORD_CAP, RECORD_COLUMNS, SURVIVOR_COLUMNS
+from caserelay.plans.feeds.cursors import cursors_by_table
+from caserelay.schema import DATA_START, FLAGS, RECORD_CAP, RECORD_COLUMNS, SURVIVOR_COLUMNS, TEXT
+from caserelay.sources.bucketed import BucketedCases
 from caserelay.sources.tables import Cases, FolderSource
 from caserelay.storage.scratch import fresh_folder, materialize
 
 
-def _distinct_rows(child: DataFrame, columns: Sequence[str], copies: str) -> DataFrame:
-    """A child table's distinct rows by report ``id``, each with its number of ``copies``."""
+def _distinct_rows(
+    child: DataFrame, columns: Sequence[str], copies: str, collation: str | None = None
+) -> DataFrame:
+    """A child table's distinct rows by report ``id``, each with its number of ``copies``.
+
+    Texts that are equal under a ``collation`` are one, spelled as the least of them by code point.
+    """
     rows = child.selectExpr("case_id AS id", *columns)
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias(copies))
+    if collation is None:
+        return rows.groupBy(*rows.columns).agg(F.count("*").alias(copies))
+    texts = [column.name for column in rows.schema if column.dataType == TEXT]
+    keys = (F.collate(name, collation) if name in texts else name for name in rows.columns)
+    spellings = (F.min(name).alias(name) for name in texts)
+    groups = rows.groupBy(*keys).agg(F.count("*").alias(copies), *spellings)
+    return groups.select(*rows.columns, copies)
 
 
 def tally_codes(bridge: DataFrame, column: str, tally: str) -> DataFrame:
@@ -72,7 +87,8 @@ def _join_children(cases: Cases, versions: str | None, hot_rows: int) -> DataFra
     """Left-join on one partitioning, salting ids with very many details or versions."""
     # Details that differ only in their stamps give separate records, which then look the same.
     stamps = ("created_at", "updated_at")
-    details = _distinct_rows(cases.details, (*SURVIVOR_COLUMNS, *stamps), "detail_copies")
+    columns = (*SURVIVOR_COLUMNS, *stamps)
+    details = _distinct_rows(cases.details, columns, "detail_copies", cases.collation)
     sides = {
         "reports": cases.reports,
         "statuses": tally_codes(cases.statuses, "survivor_status_id", "statuses"),
@@ -80,6 +96,11 @@ def _join_children(cases: Cases, versions: str | None, hot_rows: int) -> DataFra
         "details": details,
     }
     keys = ["id"]
+    if cases.co_located:
+        sides["details"] = details.drop(*stamps)
+        # Left to its estimates, Spark would broadcast a side instead of merging the buckets.
+        merged = (rows.hint("merge") for rows in sides.values())
+        return reduce(lambda left, right: left.join(right, keys, "left"), merged)
 
     def salt(hot: HotKeys, heavy: str, by: Sequence[str]) -> None:
         lane = f"_{heavy}_lane"
@@ -127,7 +148,8 @@ def count_children(cases: Cases) -> DataFrame:
     counted = cases.reports.select("id", "updated_at")
     children = {"nature": cases.natures, "status": cases.statuses, "detail": cases.details}
     for name, child in children.items():
-        distinct = _distinct_rows(child, child.drop("case_id").columns, "copies").groupBy("id")
+        columns = child.drop("case_id").columns
+        distinct = _distinct_rows(child, columns, "copies", cases.collation).groupBy("id")
         totals = F.sum("copies").alias(f"{name}_rows"), F.count("*").alias(f"{name}_kinds")
         counted = counted.join(distinct.agg(*totals), "id", "left")
     return counted.selectExpr(
@@ -149,9 +171,16 @@ def oldest_records(cases: Cases, cap: int = RECORD_CAP) -> DataFrame:
     return oldest_first(records, cap, ["id", "nature_of_violence_id", *SURVIVOR_COLUMNS, *sizes])
 
 
-def write_json_lines(records: DataFrame, folder: str) -> None:
+def bucketed_records(
+    copy: BucketedCases, chosen: Column, collation: str | None = None
+) -> DataFrame:
+    """The records of the chosen reports of a bucketed copy, built without a shuffle."""
+    return stack(build_records(part.collated(collation)) for part in copy.parts(chosen))
+
+
+def write_json_lines(records: DataFrame, folder: str, zone: str = "UTC") -> None:
     """Write records into a new folder as UTF-8 JSON lines in the wire format."""
-    records.select(wire_json(RECORD_COLUMNS)).write.text(folder)
+    wire_values(records, zone).select(wire_json(RECORD_COLUMNS)).write.text(folder)
 
 
 def denormalize_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,6 +188,23 @@ def denormalize_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_records(FolderSource(spark, data_dir).changed_cases(DATA_START))
 
 
+def denormalize_bucketed_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same records from a new copy of the case tables that is bucketed by report."""
+    copy = BucketedCases(spark, fresh_folder(spark, "bucketed"))
+    copy.load(FolderSource(spark, data_dir).cases())
+    return bucketed_records(copy, F.col("updated_at") > stamp(DATA_START))
+
+
+def denormalize_large_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records still to be delivered, with their children picked out by a Bloom filter.
+
+    Every feed goes this way once its changed reports are too many to broadcast.
+    """
+    source = FolderSource(spark, data_dir)
+    cursor = cursors_by_table(source.table("delivery_log"))["incident_reports"]
+    return build_records(source.changed_cases(cursor).narrowed(sieve=KeySieve(broadcast_keys=0)))
+
+
 def topk_oldest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What one capped run of the data feed sends: the 5,000 oldest records."""
     return oldest_records(FolderSource(spark, data_dir).changed_cases(DATA_START))

@@ -149,6 +149,7 @@ _BACKLOG_REPORTS = f"""
 SELECT * FROM incident_reports
 WHERE updated_at > (SELECT cursor_at FROM ({CURSORS_SQL}) WHERE feed = 'data')"""
 
+BACKLOG_RECORDS_SQL = records_of(_BACKLOG_REPORTS)
 BACKLOG_WIRE_RECORDS_SQL = wire_records_of(_BACKLOG_REPORTS)
 
 _SUB_COUNTY = """

@@ -57,6 +57,12 @@ def payload_pieces(
     return ordered.select(*kept, F.concat(before, record, after).alias("piece"))
 
 
+def joined_pieces() -> Column:
+    """An aggregate over the pieces of one parcel that gives its whole ``payload``."""
+    in_order = F.sort_array(F.collect_list(F.struct("piece_no", "piece")))["piece"]
+    return F.array_join(in_order, "").alias("payload")
+
+
 def only_piece(spark: SparkSession, payload: str) -> DataFrame:
     """A payload without rows, in the form that ``write_envelopes`` takes."""
     schema = struct_of(parcel_place=INT, piece_no=INT, is_last=BOOLEAN, piece=TEXT)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
@@ -12,8 +12,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from caserelay.operators.changes import changed_since, covering_ranges
-from caserelay.operators.skew import few_keys
+from caserelay.functions.collation import spark_collation
+from caserelay.operators.changes import changed_since, covering_ranges, within_ranges
+from caserelay.operators.membership import KeySieve
 from caserelay.schema import CASE_TABLES, CONTACT_TABLES, TABLE_SCHEMAS
 from caserelay.session import side_by_side
 
@@ -34,28 +35,49 @@ def require_columns(name: str, table: DataFrame | None, columns: Iterable[str])
 
 @dataclass(frozen=True)
 class Cases:
-    """Incident reports with the three child tables that refer to them by ``case_id``."""
+    """Incident reports with the three child tables that refer to them by ``case_id``.
+
+    The tables are ``co_located`` if they are bucketed alike by report and none has a hot one.
+    Their text compares by ``collation``, or else exactly, and their dates are days in ``zone``.
+    """
 
     reports: DataFrame
     details: DataFrame
     natures: DataFrame
     statuses: DataFrame
+    co_located: bool = False
+    collation: str | None = None
+    zone: str = "UTC"
+
+    @property
+    def children(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The details, natures and statuses."""
+        return self.details, self.natures, self.statuses
 
     def with_reports(self, reports: DataFrame) -> Cases:
         """The same children under other reports."""
         return replace(self, reports=reports)
 
-    def narrowed(self, report_count: int | None = None) -> Cases:
-        """Drop the children of other reports at the scan, if the reports are few.
+    def with_children(self, change: Callable[[DataFrame], DataFrame]) -> Cases:
+        """The same reports, with one step applied to each child table."""
+        details, natures, statuses = map(change, self.children)
+        return replace(self, details=details, natures=natures, statuses=statuses)
 
-        An hourly run changes a tiny share of the reports; this keeps it from shuffling the child
-        tables whole. With too many reports to broadcast their ids, nothing changes.
-        """
-        ids = few_keys(self.reports.selectExpr("id AS case_id"), ["case_id"], report_count)
-        if ids is None:
+    def collated(self, name: str | None) -> Cases:
+        """The same cases under a collation, if one is named; ``ValueError`` if it is unknown."""
+        if name is None:
             return self
-        children = self.details, self.natures, self.statuses
-        return Cases(self.reports, *(child.join(ids, "case_id", "left_semi") for child in children))
+        return replace(self, collation=spark_collation(self.reports.sparkSession, name))
+
+    def narrowed(self, extent: Sequence[int] | None = None, sieve: KeySieve = KeySieve()) -> Cases:
+        """Drop the children of other reports before they are shuffled.
+
+        A run changes a small share of the reports. The ranges of their ids go into the scans, which
+        skip whole files and row groups by them, and the sieve takes out the rest.
+        """
+        count, ranges = covering_ranges(self.reports, "id", extent=extent)
+        sift = sieve.of(self.reports.selectExpr("id AS case_id"), count)
+        return self.with_children(lambda child: sift(within_ranges(child, "case_id", ranges)))
 
 
 class Source(ABC):
@@ -91,12 +113,22 @@ class Source(ABC):
         The ranges of the reports' ids go into the scans, so a small load reads little.
         """
         count, ranges = covering_ranges(reports, "id")
-        children = (self._children_within(name, ranges) for name in CASE_TABLES[1:])
-        return Cases(reports, *children).narrowed(count)
-
-    def _children_within(self, name: str, ranges: list[tuple[int, int]]) -> DataFrame:
-        tests = [f"case_id BETWEEN {low} AND {high}" for low, high in ranges]
-        return self.table(name).where(" OR ".join(tests) or "false")
+        sift = KeySieve().of(reports.selectExpr("id AS case_id"), count)
+        return Cases(reports, *(sift(self.rows_within(name, ranges)) for name in CASE_TABLES[1:]))
+
+    def reports_among(self, ids: DataFrame) -> DataFrame:
+        """The reports that have one of some values of ``id``, read in the same sparing way."""
+        count, ranges = covering_ranges(ids, "id")
+        sifted = KeySieve().of(ids, count)(self.rows_within("incident_reports", ranges))
+        return sifted.join(ids, "id", "left_semi")
+
+    def rows_within(self, name: str, ranges: list[tuple[int, int]]) -> DataFrame:
+        """The rows of a case table whose report id lies in one of some inclusive ranges."""
+        return within_ranges(self.table(name), TABLE_SCHEMAS[name].names[0], ranges)
+
+    def repeated_since(self, at: datetime) -> datetime | None:
+        """The start of the hour around a time that the source's clocks go through twice, if any."""
+        return None
 
     def check_cases(self) -> None:
         """Raise ``SourceError`` unless the four case tables have their declared columns."""

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import quote
 from uuid import uuid4
 
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import SparkSession
 
 
@@ -18,6 +21,10 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def full_path(self) -> str:
+        """The path with its file system spelled out, so that it means the same everywhere."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds something of this name."""
         return self._files.exists(self._child(name))
@@ -65,3 +72,24 @@ class Folder:
         path = self._hadoop_path(self.path)
         self._files.cancelDeleteOnExit(path)
         self._files.delete(path, True)
+
+
+class DetachedFolder:
+    """A folder at a full path, for a process without a Spark session, such as a data source's.
+
+    It reaches what Arrow does: mounted disks, HDFS, S3, Google Cloud Storage and Azure.
+    """
+
+    def __init__(self, path: str) -> None:
+        uri = quote(re.sub(r"\As3a:", "s3:", path), safe="/:@")
+        self._files, self._path = FileSystem.from_uri(uri)
+
+    def create(self, name: str, content: str) -> None:
+        """Make a file appear whole or not at all; raise ``FileExistsError`` if it is there."""
+        pending, target = f"{self._path}/_pending-{uuid4().hex}", f"{self._path}/{name}"
+        self._files.create_dir(self._path)
+        with self._files.open_output_stream(pending) as stream:
+            stream.write(content.encode())
+        if self._files.get_file_info(target).type != FileType.NotFound:
+            raise FileExistsError(target)
+        self._files.move(pending, target)

@@ -74,6 +74,7 @@ class KeyedTable:
         version: Sequence[str],
         keep_ties: bool = False,
         expand: Transform | None = None,
+        **notes: Any,
     ) -> None:
         """Store each key's newest row, unless the table holds that version or a greater one.
 
@@ -86,7 +87,7 @@ class KeyedTable:
             held = stored.groupBy(*self.keys).agg(F.max(F.struct(*version)).alias("held"))
             is_newer = F.col("held").isNull() | (F.struct(*version) > F.col("held"))
             load = load.join(held, self.keys, "left").where(is_newer).select(*load.columns)
-        self._publish(draft, expand(load) if expand else load, {})
+        self._publish(draft, expand(load) if expand else load, notes)
 
     def merge(self, load: DataFrame, combine: Transform, **notes: Any) -> None:
         """Store what ``combine`` makes of a load together with the stored rows of its keys."""

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from caserelay.schema import TEXT
 from caserelay.session import small_frame
-from caserelay.storage.files import Folder
+from caserelay.storage.files import DetachedFolder, Folder
 
 # The column that says which write a row came from. Later writes have greater values.
 WRITE_ID = "write_id"
@@ -198,5 +198,14 @@ class Draft:
         return Draft(self._ledger, self._last)
 
 
+def commit_notes(path: str, number: int, **notes: Any) -> None:
+    """Commit notes without rows to the ledger at a full path, where there is no Spark session."""
+    commit = Commit(number, write_id="", schema=None, replaces=True, notes=notes)
+    try:
+        DetachedFolder(f"{path}/commits").create(_name(number), json.dumps(asdict(commit)))
+    except FileExistsError:
+        raise OverlappingRunError(f"another run has written to {path}") from None
+
+
 def _name(number: int) -> str:
     return f"{number:010d}.json"

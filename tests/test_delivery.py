@@ -23,10 +23,11 @@ from caserelay.plans.feeds.extracts import MetadataFeed, RecordFeed
 from caserelay.plans.feeds.journal import DeliveryJournal
 from caserelay.plans.feeds.stages import scan_incremental
 from caserelay.plans.feeds.sync import FolderSync
-from caserelay.schema import DATA_START, META_START, RECORD_COLUMNS
+from caserelay.schema import CASE_TABLES, DATA_START, META_START, RECORD_COLUMNS
+from caserelay.session import session_settings
 from caserelay.sources.tables import FolderSource, SourceError
 from caserelay.storage.ledger import Draft
-from tests.building import day, write_tables
+from tests.building import day, plan_of, write_tables
 from tests.comparing import rows_of
 from tests.worked_example import CASES, GEOGRAPHY
 
@@ -230,7 +231,9 @@ def test_a_limited_run_builds_only_the_oldest_reports(spark, source, tmp_path, m
     assert built == [(1,), (2,)]
 
 
-def test_a_page_that_one_stretch_cannot_fill_is_completed_by_the_next(spark, tmp_path):
+def test_a_drain_of_many_waves_builds_its_records_once(spark, tmp_path, monkeypatch):
+    build, builds = catch_up_module.build_records, []
+    monkeypatch.setattr(catch_up_module, "build_records", lambda c: builds.append(c) or build(c))
     stamps = [0, 1, 2, 2, *range(3, 16)]
     reports = [{"id": number, "updated_at": day(at)} for number, at in enumerate(stamps)]
     catch_up = PagedCatchUp(spark, str(tmp_path / "pages"), wave_pages=1)
@@ -238,6 +241,15 @@ def test_a_page_that_one_stretch_cannot_fill_is_completed_by_the_next(spark, tmp
     assert rows_of(catch_up.pages(), "cursor_to", "records") == (
         [(day(2), 4), *((day(end), 3) for end in (5, 8, 11, 14)), (day(15), 1)]
     )
+    assert len(builds) == 1
+
+
+def test_a_small_sync_pushes_its_id_ranges_into_the_child_scans(spark, source):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(RecordFeed().extract(source, {"incident_reports": day(3)}).pieces)
+    for child in CASE_TABLES[1:]:
+        [scan] = (line for line in plan.splitlines() if f"{child}.parquet" in line)
+        assert "GreaterThanOrEqual(case_id,5), LessThanOrEqual(case_id,6)" in scan
 
 
 def test_loading_months_again_replaces_only_those(spark, source, tmp_path):
