@@ -9,20 +9,32 @@ from pyspark.sql import functions as F
 
 from caserelay.functions.cleaning import names_where
 from caserelay.functions.quoting import row_of
-from caserelay.operators.changes import newest_per_key, split_at
+from caserelay.functions.times import parse_cursor, stamp, utc_now
+from caserelay.operators.changes import newest_per_key, split_at, stack
+from caserelay.operators.reconciliation import differing_ids
 from caserelay.plans.feeds.records import build_records
 from caserelay.schema import CHANGE_ORDER, REPORT_COLUMNS
 from caserelay.sources.tables import FolderSource, Source, read_table, read_tables
 from caserelay.storage.keyed_table import KeyedTable
-from caserelay.storage.scratch import fresh_folder, materialize
+from caserelay.storage.scratch import fresh_folder, materialize, scratch_scope
 
 DIGEST_RANGE = 32
 
+# A hash skips nulls, so on its own it would miss a value that moved to the next column.
+_FINGERPRINT = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in REPORT_COLUMNS)})"
+_IS_PRESENT = "repair IS DISTINCT FROM 'deleted'"
+_LAST_CHANGE_ID = (1 << 63) - 1
+
 
 def _versions(changes: DataFrame) -> DataFrame:
     return changes.selectExpr("change_id", *REPORT_COLUMNS)
 
 
+def _with_repair(rows: DataFrame) -> DataFrame:
+    """Rows with the ``repair`` that wrote them, which is null for a landed change."""
+    return rows if "repair" in rows.columns else rows.selectExpr("*", "string(NULL) AS repair")
+
+
 class ReportMirror:
     """One stored row per report. Loads may come in any order and any number of times."""
 
@@ -30,12 +42,57 @@ class ReportMirror:
         self._table = KeyedTable(spark, path, ["id"])
 
     def merge(self, changes: DataFrame) -> None:
-        """Insert new reports and replace, whole, those of which the load has a newer change."""
-        self._table.upsert(_versions(changes), CHANGE_ORDER)
+        """Insert new reports and replace, whole, those of which the load has a newer change.
+
+        What landed before the last repair is ignored, since the source had the last word on it.
+        """
+        notes = self._notes()
+        if "repaired_at" in notes:
+            changes = changes.where(changes.landed_at > stamp(parse_cursor(notes["repaired_at"])))
+        self._table.upsert(_with_repair(_versions(changes)), CHANGE_ORDER, **notes)
+
+    def repair(self, source: Source, as_of: datetime) -> dict[str, int]:
+        """Make the copy equal a source that is as of a time, and count the reports by action.
+
+        This carries over what no cursor sees: reports that were ``deleted``, never landed and are
+        ``inserted``, or were edited and are ``replaced``. Each side is read once for fingerprints,
+        only summaries of the size of the difference meet, and whole rows are fetched for the
+        differing ids alone. Everything is stored in one commit. A deleted id keeps a marker without
+        case contents, and comes back only with a later stamp than it had.
+        """
+        with scratch_scope(source.spark):
+            sides = source.table("incident_reports"), self.read()
+            prints = (rows.selectExpr("id", f"{_FINGERPRINT} AS fingerprint") for rows in sides)
+            ids = differing_ids(*(materialize(rows, "fingerprints") for rows in prints)).ids
+            fetched = materialize(source.reports_among(ids), "fetched")
+            held = _with_repair(self._table.stored_for(ids)).where(_IS_PRESENT)
+
+            renewed = fetched.join(held.selectExpr("id", "'replaced' AS repair"), "id", "left")
+            deleted = held.join(fetched, "id", "left_anti").selectExpr(
+                f"{_LAST_CHANGE_ID} AS change_id", "id", "updated_at", "'deleted' AS repair"
+            )
+            repairs = stack([renewed.fillna({"repair": "inserted"}), deleted])
+            repairs = materialize(repairs.select("change_id", *REPORT_COLUMNS, "repair"), "repairs")
+            counts = dict(repairs.groupBy("repair").count().collect())
+            repaired_at = max(as_of, parse_cursor(self._notes().get("repaired_at", as_of)))
+            self._table.replace(repairs, repaired_at=repaired_at.isoformat())
+        return counts
 
     def read(self) -> DataFrame:
-        """The current copy."""
-        return self._table.read()
+        """The current copy. A row that a repair took from the source has no ``change_id``."""
+        return self._rows().where(_IS_PRESENT).drop("repair")
+
+    def actions(self) -> DataFrame:
+        """Every report and deleted id with the ``action`` that a repair last took, or ``kept``."""
+        rows = self._rows().withColumn("updated_at", F.expr(f"if({_IS_PRESENT}, updated_at, NULL)"))
+        return rows.selectExpr(*REPORT_COLUMNS, "coalesce(repair, 'kept') AS action")
+
+    def _rows(self) -> DataFrame:
+        return _with_repair(self._table.read())
+
+    def _notes(self) -> dict:
+        latest = self._table.ledger.latest()
+        return latest.notes if latest else {}
 
 
 class RecordMirror:
@@ -89,10 +146,8 @@ def range_digests(reports: DataFrame, width: int = DIGEST_RANGE) -> DataFrame:
 
     Each side of a comparison can compute these where its data lies. They hold no case contents.
     """
-    # A hash skips nulls, so on its own it would miss a value that moved to the next column.
-    values = ", ".join(f"{column}, {column} IS NULL" for column in REPORT_COLUMNS)
     return reports.groupBy(F.expr(f"id - pmod(id, {width}) AS first_id")).agg(
-        F.count("*").alias("reports"), F.expr(f"bit_xor(xxhash64({values})) AS digest")
+        F.count("*").alias("reports"), F.expr(f"bit_xor({_FINGERPRINT}) AS digest")
     )
 
 
@@ -114,6 +169,18 @@ def upsert_report_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     return mirror.read()
 
 
+def repair_report_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a new mirror, repair it against the source, and merge all changes over again."""
+    source, path = FolderSource(spark, data_dir), fresh_folder(spark, "report-mirror")
+    changes = source.table("report_changes")
+    mirror = ReportMirror(spark, path)
+    mirror.merge(changes)
+    mirror.repair(source, as_of=changes.agg(F.max("landed_at")).first()[0] or utc_now())
+    reopened = ReportMirror(spark, path)
+    reopened.merge(changes)
+    return reopened.actions()
+
+
 def refresh_record_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a new record table in two loads, before 2024 and since; the second is retried."""
     source = FolderSource(spark, data_dir)

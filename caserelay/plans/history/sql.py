@@ -45,6 +45,12 @@ SELECT coalesce(s.id, c.id) AS id,
 FROM incident_reports s FULL JOIN ({NEWEST_CHANGES_SQL}) c ON c.id = s.id
 WHERE {" OR ".join(f"s.{name} IS DISTINCT FROM c.{name}" for name in REPORT_COLUMNS)}"""
 
+REPAIRED_REPORTS_SQL = f"""
+SELECT {REPORT},
+       CASE WHEN kind IS NULL THEN 'kept' WHEN kind = 'deleted' THEN 'deleted'
+            WHEN kind = 'missing' THEN 'inserted' ELSE 'replaced' END AS action
+FROM incident_reports FULL JOIN ({SOURCE_DIFFERENCES_SQL}) USING (id)"""
+
 DIFFERING_RANGES_SQL = f"""
 SELECT first_id,
        (SELECT count(*) FROM incident_reports WHERE (id & ~31) = first_id) AS source_reports,
