@@ -30,7 +30,7 @@ from caserelay.storage.scratch import fresh_folder
 
 def open_envelopes(posted: DataFrame) -> DataFrame:
     """Add each envelope's ``verdict``, its ``records`` or ``bundle`` and, if ok, its ``source``."""
-    opened = _with_documents(spread(posted))
+    opened = with_documents(spread(posted))
     document, data = opened.document, f"{OBJECT}.data"
     parts = opened.select(
         *posted.columns,
@@ -49,7 +49,8 @@ def open_envelopes(posted: DataFrame) -> DataFrame:
     return judged.withColumn("source", F.when(is_ok(), parts["name"])).drop("name", "is_malformed")
 
 
-def _with_documents(posted: DataFrame) -> DataFrame:
+def with_documents(posted: DataFrame) -> DataFrame:
+    """Add each body as a parsed ``document``; null unless it is one valid JSON object."""
     ship_library(posted.sparkSession)
     # Exploding keeps the optimizer from parsing the body again for every use of the document.
     tried = posted.withColumn("parsed", F.explode(F.array(parse_object(posted.body))))
@@ -63,6 +64,12 @@ def is_ok() -> Column:
     return F.col("verdict") == "ok"
 
 
+def all_items() -> Column:
+    """An opened envelope's records, or the rows of all its tables; null unless it is ok."""
+    tables = F.transform(F.map_values("bundle"), lambda rows: elements(rows))
+    return F.when(is_ok(), F.coalesce("records", F.flatten(F.array_compact(tables))))
+
+
 def usable_stamp(item: Column) -> Column:
     """An item's ``updated_at`` if it is usable, that is, has such a time and an integer id."""
     return F.when(field(item, "id", BIGINT).isNotNull(), field(item, "updated_at", STAMP))
@@ -91,10 +98,8 @@ def bundle_items(posted: DataFrame) -> DataFrame:
 def check_envelopes(posted: DataFrame) -> DataFrame:
     """Each envelope's verdict, item counts and ``newest`` stamp. Only rejects keep their body."""
     opened = open_envelopes(posted)
-    tables = F.transform(F.map_values("bundle"), lambda rows: elements(rows))
-    items = F.when(is_ok(), F.coalesce("records", F.flatten(F.array_compact(tables))))
     usable = F.array_size(F.array_compact("stamps")).cast("bigint")
-    return opened.withColumn("stamps", F.transform(items, usable_stamp)).select(
+    return opened.withColumn("stamps", F.transform(all_items(), usable_stamp)).select(
         "envelope_id",
         "received_at",
         "feed",

@@ -23,30 +23,33 @@ def notices_of(site: str, requests: DataFrame, received_at: datetime) -> DataFra
     )
 
 
-def receipts(notices: DataFrame, bars: DataFrame) -> DataFrame:
+def receipts(notices: DataFrame, bars: DataFrame, lingering: DataFrame) -> DataFrame:
     """Each notice's ``outcome`` and ``records_removed``, going by what a store has barred.
 
     The notice that set a bar has ``erased`` the report, or only ``barred`` it if none was held.
-    That is the earliest one, or of several the least id; the others are ``repeated``. A notice
-    without a bar is ``pending``, and one without a site or an id is ``unusable``. Receipts hold no
-    case contents, so they can be kept after the erasure.
+    While the report is ``lingering`` in a file that the store's owner has yet to delete, it is
+    merely ``hidden``. That notice is the earliest one, or of several the least id; the others are
+    ``repeated``. A notice without a bar is ``pending``, and one without a site or an id is
+    ``unusable``. Receipts hold no case contents, so they can be kept after the erasure.
     """
     report = ["source", "case_id"]
     named = notices.where(names_a_report())
     arrival = F.struct(F.isnull("received_at"), "received_at", "notice_id")
     firsts = named.groupBy(report).agg(F.min(arrival)["notice_id"].alias("first_notice"))
+    bars = bars.join(lingering.withColumn("lingers", F.lit(True)), ["source", "id"], "left")
     settled = firsts.join(bars.withColumnRenamed("id", "case_id"), report)
 
     set_the_bar = F.expr("notice_id <=> first_notice AND received_at <=> erased_at")
     outcome = (
         F.when(F.isnull("records_removed"), "pending")
         .when(~set_the_bar, "repeated")
+        .when(F.col("lingers"), "hidden")
         .when(F.col("records_removed") > 0, "erased")
         .otherwise("barred")
     )
     answered = lookup_join(named, settled, report, ["notice_id", "received_at"], "left")
     unusable = notices.where(~names_a_report()).withColumn("outcome", F.lit("unusable"))
-    removed = F.expr("if(outcome = 'erased', records_removed, 0) AS records_removed")
+    removed = F.expr("if(outcome IN ('erased', 'hidden'), records_removed, 0) AS records_removed")
     every = stack([answered.withColumn("outcome", outcome), unusable])
     return every.select("notice_id", *report, "outcome", removed)
 
@@ -57,7 +60,7 @@ def erasure_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     store = ReceivedRecords(spark, fresh_folder(spark, "received-records"))
     store.merge(posted)
     store.erase(notices)
-    return receipts(notices, store.barred())
+    return receipts(notices, store.barred(), store.lingering())
 
 
 def apply_erasures(spark: SparkSession, data_dir: str) -> DataFrame:

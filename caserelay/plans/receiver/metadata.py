@@ -30,6 +30,20 @@ def _usable(items: DataFrame, *others: str | Column) -> DataFrame:
     return identified.dropna(subset=["id", "updated_at"])
 
 
+def lookup_versions(posted: DataFrame) -> DataFrame:
+    """Every usable posted row of a lookup, with its ``label`` and its JSON as ``record``."""
+    items = bundle_items(posted).where("table_name <> 'counties'")
+    return _usable(
+        items,
+        "source",
+        "table_name",
+        "envelope_id",
+        "item_no",
+        F.coalesce(*(field(items.item, name, TEXT) for name in LABEL_FIELDS)).alias("label"),
+        F.to_json("item").alias("record"),
+    )
+
+
 class ReceivedLookups:
     """The newest row of every site's lookups. Nothing is deleted by being absent from a bundle.
 
@@ -42,18 +56,9 @@ class ReceivedLookups:
 
     def merge(self, posted: DataFrame) -> None:
         """Take in a load of envelopes. Neither the order of loads nor repeating one matters."""
-        items = bundle_items(posted).where("table_name <> 'counties'")
-        key = items.table_name
-        entries = _usable(
-            items,
-            "source",
-            "table_name",
-            "envelope_id",
-            "item_no",
-            F.coalesce(*(field(items.item, name, TEXT) for name in LABEL_FIELDS)).alias("label"),
-            F.to_json("item").alias("record"),
-            F.when(key.isin(*LOOKUPS), key).otherwise("other").alias("lookup"),
-        )
+        key = F.col("table_name")
+        folder = F.when(key.isin(*LOOKUPS), key).otherwise("other")
+        entries = lookup_versions(posted).withColumn("lookup", folder)
         self._table.upsert(materialize(entries, "received"), _VERSION)
 
     def read(self, table_name: str | None = None) -> DataFrame:
@@ -65,12 +70,8 @@ class ReceivedLookups:
         return rows.select(*_ENTRY, "updated_at", "envelope_id", "label", "record")
 
 
-def received_geography(posted: DataFrame) -> DataFrame:
-    """Each site's counties with all of their sub-counties.
-
-    A posted county carries only its changed sub-counties, so each sub-county keeps a newest
-    version of its own and belongs to whichever county enclosed that version.
-    """
+def geography_versions(posted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every usable posted county, and every usable sub-county with the ``county`` around it."""
     items = bundle_items(posted).where("table_name = 'counties'")
     children = F.transform(elements(items.item, "$.subcounties"), _place)
     counties = _usable(
@@ -87,6 +88,16 @@ def received_geography(posted: DataFrame) -> DataFrame:
         .selectExpr("source", "envelope_id", "item_no", "child_no", "id AS county", "child.*")
         .dropna(subset=["id", "updated_at"])
     )
+    return counties, sub_counties
+
+
+def received_geography(posted: DataFrame) -> DataFrame:
+    """Each site's counties with all of their sub-counties.
+
+    A posted county carries only its changed sub-counties, so each sub-county keeps a newest
+    version of its own and belongs to whichever county enclosed that version.
+    """
+    counties, sub_counties = geography_versions(posted)
     return nest_children(
         newest_per_key(counties, ["source", "id"], _VERSION).select(
             "source", "id", "name", "updated_at"

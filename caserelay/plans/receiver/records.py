@@ -108,6 +108,12 @@ class ReceivedRecords:
         """Each erased report with its first notice's time and the records that it had then."""
         return self._bars.read()
 
+    def lingering(self) -> DataFrame:
+        """The barred reports of which any file of the store, superseded or not, has a record."""
+        ledger, barred = self._table.ledger, self.barred().select(*_REPORT)
+        on_disk = ledger.read_writes(ledger.past_writes(), barred.schema).select(*_REPORT)
+        return on_disk.distinct().join(barred, list(_REPORT), "left_semi")
+
     def quarantined_notices(self) -> DataFrame:
         """The notices that named no report."""
         return self._quarantine.read()

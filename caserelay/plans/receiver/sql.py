@@ -9,6 +9,7 @@ from caserelay.plans.feeds.sql import REPORT, SURVIVOR, listed
 from caserelay.schema import (
     BIGINT,
     BOOLEAN,
+    CODED_COLUMNS,
     DATE,
     INT,
     RECORD_COLUMNS,
@@ -194,3 +195,54 @@ SELECT source, field_name,
        count(*) AS records, min(received_at) AS first_seen, max(received_at) AS last_seen,
        list_contains({_EXPECTED}, field_name) AS expected
 FROM fields GROUP BY ALL"""
+
+_DIMENSIONS = {**CODED_COLUMNS, "county_id": "counties", "sub_county_id": "sub_counties"}
+
+
+def _members_after(so_far: str) -> str:
+    """The known and the linked members once some of the envelopes have come."""
+    return f"""
+    WITH posted_envelopes AS (FROM everything WHERE {so_far}),
+    newest AS MATERIALIZED (
+        FROM ({TYPED_RECORDS_SQL}) QUALIFY 1 = rank() OVER (
+            PARTITION BY source, id ORDER BY updated_at DESC, envelope_id DESC)),
+    links AS (
+        SELECT source, id, 'survivor_statuses' AS dimension, unnest(survivor_statuses) AS code
+        FROM newest
+        UNION ALL
+        SELECT source, id, unnest({list(_DIMENSIONS.values())}), unnest([{listed(_DIMENSIONS)}])
+        FROM newest),
+    geography AS MATERIALIZED ({RECEIVED_GEOGRAPHY_SQL}),
+    known AS (
+        SELECT source, table_name AS dimension, id AS code, label FROM ({RECEIVED_LOOKUPS_SQL})
+        WHERE table_name IN {tuple(CODED_COLUMNS.values())}
+        UNION ALL SELECT source, 'counties', id, name FROM geography
+        UNION ALL SELECT source, 'sub_counties', s.id, s.name
+                  FROM geography, unnest(subcounties) nested(s))
+    FROM (SELECT *, true AS is_known FROM known)
+    FULL JOIN (SELECT source, dimension, code, count(DISTINCT id) AS reports
+               FROM links WHERE code <> 0 GROUP BY ALL) USING (source, dimension, code)"""
+
+
+MART_MEMBERS_SQL = f"""
+WITH everything AS (FROM posted_envelopes),
+load_1 AS MATERIALIZED ({_members_after("received_at < '2023-01-01'")}),
+load_2 AS MATERIALIZED ({_members_after("true")})
+SELECT source, dimension, code, b.label, if(a.source IS NULL, 2, 1) AS first_load,
+       CASE WHEN b.is_known IS NULL THEN 'placeholder'
+            WHEN first_load = 1 AND a.is_known IS NULL THEN 'filled' ELSE 'known' END AS state,
+       coalesce(b.reports, 0) AS reports
+FROM load_1 a FULL JOIN load_2 b USING (source, dimension, code)"""
+
+SCRUBBED_COUNTS_SQL = f"""{OPENED},
+marked AS (
+    SELECT envelope_id, feed = 'data' AND EXISTS (
+        FROM erasure_notices n
+        WHERE n.source = items.source
+          AND case_id::VARCHAR = coalesce(id::VARCHAR, {typed_field("item", "id", TEXT)})) AS barred
+    FROM items)
+SELECT envelope_id, received_at, feed, verdict, if(verdict = 'ok', source, NULL) AS source,
+       if(verdict = 'ok', count(*) FILTER (barred), NULL) AS removed,
+       if(verdict = 'ok', count(*) FILTER (NOT barred), NULL) AS kept
+FROM judged LEFT JOIN marked USING (envelope_id)
+GROUP BY envelope_id, received_at, feed, verdict, judged.source"""

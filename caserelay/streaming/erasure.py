@@ -50,4 +50,4 @@ class ErasingStore(StreamJob):
 
     def receipts(self) -> DataFrame:
         """What became of each notice so far."""
-        return receipts(self.ledger.read(), self._records.barred())
+        return receipts(self.ledger.read(), self._records.barred(), self._records.lingering())

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import shutil
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from caserelay.plans.receiver.erasures import receipts
@@ -29,12 +33,14 @@ def test_only_the_notice_that_set_a_bar_is_credited_with_the_records(spark):
         (notice(6, 1, 5, "other"), "pending", 0),
         (notice(7, None, 5), "unusable", 0),
         (notice(8, 1, 5, ""), "unusable", 0),
+        (notice(9, 4, 5), "hidden", 1),
     ]
     bars = spark.createDataFrame(
-        [("site", 1, day(5), 3), ("site", 2, None, 0), ("site", 3, day(1), 2)],
+        [("site", *bar) for bar in ((1, day(5), 3), (2, None, 0), (3, day(1), 2), (4, day(5), 1))],
         "source string, id long, erased_at timestamp_ntz, records_removed long",
     )
-    answers = receipts(table(spark, "erasure_notices", [case[0] for case in cases]), bars)
+    notices = table(spark, "erasure_notices", [case[0] for case in cases])
+    answers = receipts(notices, bars, lingering=bars.select("source", "id").where("id = 4"))
     assert rows_of(answers, "notice_id", "outcome", "records_removed") == (
         [(row["notice_id"], *answer) for row, *answer in cases]
     )
@@ -59,6 +65,15 @@ def test_a_stream_erases_in_either_order_and_through_a_broken_batch(spark, tmp_p
 
     assert rows_of(resumed.read(), "id") == [(2,), (4,)]
     assert rows_of(resumed.receipts(), "notice_id", "outcome", "records_removed") == (
-        [(1, "barred", 0), (2, "erased", 2), (3, "repeated", 0)]
+        [(1, "barred", 0), (2, "hidden", 2), (3, "repeated", 0)]
     )
-    assert "may still hold erased records" in caplog.text
+
+    def ids_on_disk() -> set[int]:
+        files = Path(destination, "records", "files").rglob("*.parquet")
+        return {report for file in files for report in pq.read_table(file)["id"].to_pylist()}
+
+    assert ids_on_disk() == {1, 2, 4}
+    for folder in {r.args[0] for r in caplog.records if "may still hold erased" in r.msg}:
+        shutil.rmtree(folder)
+    assert ids_on_disk() == {2, 4}
+    assert rows_of(resumed.receipts().where("notice_id = 2"), "outcome") == [("erased",)]
