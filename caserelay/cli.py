@@ -10,30 +10,38 @@ from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caserelay.catalog import REPORTS
-from caserelay.functions.times import parse_cursor, utc_now
+from caserelay.functions.times import parse_cursor, stamp, utc_now
 from caserelay.plans.audits.repairs import resend_metadata
 from caserelay.plans.feeds.backfill import MonthlyRecordTable
 from caserelay.plans.feeds.catch_up import PagedCatchUp
+from caserelay.plans.feeds.extracts import MetadataFeed, RecordFeed
 from caserelay.plans.feeds.journal import DeliveryJournal
+from caserelay.plans.feeds.lookup_store import LookupStore
+from caserelay.plans.feeds.parallel_posting import WAVE_PAGES, ParallelPoster
 from caserelay.plans.feeds.posting import HttpSync
-from caserelay.plans.feeds.records import build_records, write_json_lines
+from caserelay.plans.feeds.records import bucketed_records, build_records, write_json_lines
 from caserelay.plans.feeds.sync import FolderSync
 from caserelay.plans.history.compaction import compact_changes
 from caserelay.plans.history.mirror import RecordMirror, ReportMirror
 from caserelay.plans.privacy.export import export_with_consent
 from caserelay.plans.quality.validation import sort_reports, with_problems
+from caserelay.plans.receiver.archive import write_archive
 from caserelay.plans.receiver.envelopes import sort_envelopes
 from caserelay.plans.receiver.erasures import notices_of
+from caserelay.plans.receiver.mart import StatisticsMart
 from caserelay.plans.receiver.metadata import ReceivedLookups
 from caserelay.plans.receiver.records import ReceivedRecords, ingest_records
 from caserelay.schema import DATA_START, RECORD_CAP, TABLE_SCHEMAS
 from caserelay.session import build_session
 from caserelay.sinks.http import TIMEOUT_SECONDS, Receiver
+from caserelay.sources.bucketed import BucketedCases
 from caserelay.sources.dump import load_dump
 from caserelay.sources.jdbc import Database
 from caserelay.sources.live import DatabaseSource
+from caserelay.sources.local_time import LocalTimeSource
 from caserelay.sources.tables import FolderSource, Source
 from caserelay.streaming.assembly import CaseAssembly
 from caserelay.streaming.delivery import LookupStream, RecordStream
@@ -66,6 +74,11 @@ def _secret() -> str:
 
 
 def _source(spark: SparkSession, options: Namespace) -> Source:
+    source = _source_as_stored(spark, options)
+    return LocalTimeSource(source, options.source_zone) if options.source_zone else source
+
+
+def _source_as_stored(spark: SparkSession, options: Namespace) -> Source:
     if options.source is None:
         raise SystemExit("this job needs --source")
     if not options.source.startswith("jdbc:"):
@@ -105,9 +118,13 @@ def _loaded_until(spark: SparkSession, options: Namespace) -> datetime | None:
     return cursor
 
 
+def _receiver(options: Namespace) -> Receiver:
+    return Receiver(options.receiver, options.site, _secret(), options.timeout)
+
+
 def _sync(spark: SparkSession, options: Namespace) -> None:
     """Deliver both feeds to a folder as JSON envelopes."""
-    source = _source(spark, options)
+    source, records = _source(spark, options), RecordFeed(collation=options.collation)
     sync = FolderSync(
         source,
         options.destination,
@@ -118,18 +135,33 @@ def _sync(spark: SparkSession, options: Namespace) -> None:
         options.journal and _journal(spark, options, options.journal),
     )
     if options.resend:
-        sync.resend(spark.read.parquet(options.resend))
+        sync.resend(spark.read.parquet(options.resend), records)
     if options.resend_skipped:
         resend_metadata(source, sync, options.resend_skipped)
-    sync.run()
+    sync.run([records, MetadataFeed()])
 
 
 def _post(spark: SparkSession, options: Namespace) -> None:
     """Post both feeds to a receiver. The destination keeps exact cursors and a delivery log."""
-    receiver = Receiver(options.receiver, options.site, _secret(), options.timeout)
+    receiver = _receiver(options)
     journal = _journal(spark, options, f"{options.destination}/journal")
     source = _source(spark, options)
-    HttpSync(source, receiver, options.destination, options.connections, journal).run()
+    sync = HttpSync(source, receiver, options.destination, options.connections, journal)
+    sync.run([RecordFeed(collation=options.collation), MetadataFeed()])
+
+
+def _drain(spark: SparkSession, options: Namespace) -> None:
+    """Post the backlog of records, many pages at once. The destination keeps the cursor."""
+    poster = ParallelPoster(
+        _source(spark, options),
+        _receiver(options),
+        options.destination,
+        options.wave_pages or WAVE_PAGES,
+        _loaded_until(spark, options) or options.since,
+        RecordFeed(collation=options.collation),
+    )
+    until = utc_now() - timedelta(minutes=options.lag_minutes)
+    poster.run(options.page_size, options.max_pages, until)
 
 
 def _catch_up(spark: SparkSession, options: Namespace) -> None:
@@ -137,22 +169,40 @@ def _catch_up(spark: SparkSession, options: Namespace) -> None:
     until = utc_now() - timedelta(minutes=options.lag_minutes)
     start = _loaded_until(spark, options) or options.since
     catch_up = PagedCatchUp(spark, options.destination, start, options.wave_pages)
-    catch_up.run(_case_source(spark, options), options.page_size, options.max_pages, until)
+    source = _case_source(spark, options)
+    catch_up.run(source, options.page_size, options.max_pages, until, collation=options.collation)
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Load the records of all reports, or of some months again, into a table by month."""
     table = MonthlyRecordTable(spark, options.destination)
-    table.load(_case_source(spark, options).cases(), options.month)
+    table.load(_case_source(spark, options).cases().collated(options.collation), options.month)
 
 
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Export changed records: all as JSON lines, or the consented ones under a pseudonym."""
-    cases = _case_source(spark, options).changed_cases(options.since)
+    cases = _case_source(spark, options).changed_cases(options.since).collated(options.collation)
     if options.consented:
         export_with_consent(cases, options.destination, _secret())
     else:
-        write_json_lines(build_records(cases), options.destination)
+        write_json_lines(build_records(cases), options.destination, cases.zone)
+
+
+def _bucket(spark: SparkSession, options: Namespace) -> None:
+    """Copy the case tables, bucketed by report, so that later extracts need no shuffle."""
+    cases = _case_source(spark, options).cases()
+    BucketedCases(spark, options.destination).load(cases, options.buckets)
+
+
+def _extract(spark: SparkSession, options: Namespace) -> None:
+    """Write the changed records of a bucketed copy as a new Parquet table."""
+    copy, changed = BucketedCases(spark, options.copy), F.col("updated_at") > stamp(options.since)
+    bucketed_records(copy, changed, options.collation).write.parquet(options.destination)
+
+
+def _load_lookups(spark: SparkSession, options: Namespace) -> None:
+    """Merge a folder of lookup files into a store, whatever columns they have by now."""
+    LookupStore(spark, options.destination).load(options.landing, options.generation)
 
 
 def _load_dump(spark: SparkSession, options: Namespace) -> None:
@@ -188,6 +238,26 @@ def _mirror(spark: SparkSession, options: Namespace) -> None:
         RecordMirror(spark, f"{options.destination}/records").refresh(changes, source)
 
 
+def _repair(spark: SparkSession, options: Namespace) -> None:
+    """Carry deletions and unstamped edits from the source into the stored reports."""
+    mirror = ReportMirror(spark, f"{options.destination}/reports")
+    repairs = mirror.repair(_case_source(spark, options), options.as_of or utc_now())
+    for action, reports in sorted(repairs.items()):
+        print(action, reports)
+
+
+def _mart(spark: SparkSession, options: Namespace) -> None:
+    """Merge posted envelopes into the star schema for analysts."""
+    posted = _files(spark, "posted_envelopes", options.envelopes)
+    StatisticsMart(spark, options.destination).load(posted, options.load)
+
+
+def _archive(spark: SparkSession, options: Namespace) -> None:
+    """Copy posted envelopes without their secrets and without any erased report."""
+    posted = _files(spark, "posted_envelopes", options.envelopes)
+    write_archive(posted, _files(spark, "erasure_notices", options.notices), options.destination)
+
+
 def _receive(spark: SparkSession, options: Namespace) -> None:
     """Merge posted envelopes into the receiver's stores of records and lookups."""
     posted = _files(spark, "posted_envelopes", options.envelopes)
@@ -240,6 +310,7 @@ def build_parser() -> ArgumentParser:
             added.add_argument("--source", help="folder of Parquet tables, or a JDBC URL")
             added.add_argument("--db-connections", type=int, default=Database.connections)
             added.add_argument("--staging-schema", help="where the database may hold a snapshot")
+            added.add_argument("--source-zone", help="zone of the source's clock times, if not UTC")
         return added
 
     sync = command("sync", _sync, source=True)
@@ -251,19 +322,22 @@ def build_parser() -> ArgumentParser:
     sync.add_argument("--journal", help="folder in which to keep a log of these deliveries")
 
     post = command("post", _post, source=True)
-    post.add_argument("--site", required=True, help="this site's name at the receiver")
-    post.add_argument("--receiver", required=True, help="the receiver's base URL")
-    post.add_argument("--timeout", type=float, default=TIMEOUT_SECONDS, help="in seconds")
     post.add_argument("--connections", type=int, default=1, help="requests in flight at once")
     post.add_argument("--delivery-log", help="log of earlier deliveries, to start where it ends")
 
     catch_up = command("catch-up", _catch_up, source=True)
-    catch_up.add_argument("--since", type=parse_cursor, default=DATA_START, help="first cursor")
-    catch_up.add_argument("--after-backfill", help="a backfill's destination, in place of --since")
-    catch_up.add_argument("--wave-pages", type=int, help="pages written between two commits")
-    catch_up.add_argument("--page-size", type=int, default=RECORD_CAP)
-    catch_up.add_argument("--max-pages", type=int)
-    catch_up.add_argument("--lag-minutes", type=int, default=5, help="leave newer changes")
+    drain = command("drain", _drain, source=True)
+    for paged in (catch_up, drain):
+        paged.add_argument("--since", type=parse_cursor, default=DATA_START, help="first cursor")
+        paged.add_argument("--after-backfill", help="a backfill's destination, in place of --since")
+        paged.add_argument("--wave-pages", type=int, help="pages delivered between two commits")
+        paged.add_argument("--page-size", type=int, default=RECORD_CAP)
+        paged.add_argument("--max-pages", type=int)
+        paged.add_argument("--lag-minutes", type=int, default=5, help="leave newer changes")
+    for posting in (post, drain):
+        posting.add_argument("--site", required=True, help="this site's name at the receiver")
+        posting.add_argument("--receiver", required=True, help="the receiver's base URL")
+        posting.add_argument("--timeout", type=float, default=TIMEOUT_SECONDS, help="in seconds")
 
     backfill = command("backfill", _backfill, source=True)
     backfill.add_argument("--month", type=_month, action="append", help="YYYY-MM or 'none'")
@@ -272,6 +346,28 @@ def build_parser() -> ArgumentParser:
     export.add_argument("--since", type=parse_cursor, default=DATA_START, help="cursor")
     export.add_argument("--consented", action="store_true")
 
+    command("bucket", _bucket, source=True).add_argument("--buckets", type=int)
+    extract = command("extract", _extract)
+    extract.add_argument("--copy", required=True, help="the destination of a bucket command")
+    extract.add_argument("--since", type=parse_cursor, default=DATA_START, help="cursor")
+    for builder in (sync, post, catch_up, drain, backfill, export, extract):
+        builder.add_argument("--collation", help="the source's, such as utf8mb4_0900_ai_ci")
+
+    lookups = command("load-lookups", _load_lookups)
+    lookups.add_argument("--landing", required=True, help="folder of <lookup>.parquet tables")
+    lookups.add_argument("--generation", type=int, required=True, help="this load's number")
+
+    repair = command("repair", _repair, source=True)
+    repair.add_argument("--as-of", type=parse_cursor, help="when the source was copied, if not now")
+
+    mart = command("mart", _mart)
+    mart.add_argument("--envelopes", required=True)
+    mart.add_argument("--load", type=int, required=True, help="this load's number")
+
+    archive = command("archive", _archive)
+    archive.add_argument("--envelopes", required=True)
+    archive.add_argument("--notices", required=True, help="Parquet table of erasure notices")
+
     dump = command("load-dump", _load_dump)
     dump.add_argument("--dump", required=True, help="CSV file or folder")
     dump.add_argument("--table", choices=TABLE_SCHEMAS, default="incident_reports")

@@ -46,6 +46,8 @@ def command_name(parameter) -> str:
         ("compact --changes SOURCE/report_changes.parquet", "", 1),
         ("mirror --changes SOURCE/report_changes.parquet --source SOURCE", "records", 2),
         ("receive --envelopes SOURCE/posted_envelopes", "records", 1),
+        ("load-lookups --landing SOURCE --generation 1", "", 0),
+        ("mart --envelopes SOURCE/posted_envelopes --load 1", "facts", 1),
         ("stream records --landing SOURCE --source SOURCE", "", 2),
         ("stream overdue --landing SOURCE", "alerts", 1),
     ],
@@ -61,6 +63,7 @@ def test_commands_publish_their_rows(spark, run, line, table, rows):
         ("validate --source SOURCE", "outcome=accepted", 1),
         ("ingest --envelopes SOURCE/posted_envelopes", "records/outcome=accepted", 1),
         ("load-dump --dump SOURCE/dump.csv --table case_natures", "outcome=accepted", 1),
+        ("archive --envelopes SOURCE/posted_envelopes --notices SOURCE/erasure*", "", 1),
         ("report outcome_rates --tables SOURCE", "", 3),
     ],
     ids=command_name,
@@ -110,6 +113,29 @@ def test_post_sends_the_secret_from_the_environment(spark, run, tmp_path, monkey
     assert spark.read.parquet(f"{tmp_path}/log").count() == 6
 
 
+def test_drain_posts_a_local_source_in_utc(spark, run, tmp_path, monkeypatch):
+    remote = FileReceiver(tmp_path)
+    monkeypatch.setenv(SECRET_VARIABLE, SECRET)
+    monkeypatch.setattr("caserelay.cli.Receiver", partial(Receiver, transport=remote))
+    local = "--source-zone Africa/Nairobi --collation utf8mb4_0900_ai_ci"
+    run(f"drain --source SOURCE --site site --receiver {URL} --page-size 1 --max-pages 1 {local}")
+    assert [[row["updated_at"] for row in rows] for rows in remote.held("data")] == (
+        [["2022-01-01T21:00:00.000Z"] * 2]
+    )
+
+
+def test_records_are_extracted_from_a_bucketed_copy(spark, run, tmp_path):
+    copy = run("bucket --source SOURCE --buckets 3")
+    main(f"extract --copy {copy} --since 2022-01-04 --destination {tmp_path}/records".split())
+    assert spark.read.parquet(f"{tmp_path}/records").count() == 3
+
+
+def test_repair_says_what_it_did(run, capsys):
+    run("mirror --changes SOURCE/report_changes.parquet")
+    run("repair --source SOURCE")
+    assert capsys.readouterr().out == "inserted 7\nreplaced 1\n"
+
+
 def test_a_missing_secret_stops_the_run(run, monkeypatch):
     monkeypatch.delenv(SECRET_VARIABLE)
     with pytest.raises(SystemExit, match=SECRET_VARIABLE):
