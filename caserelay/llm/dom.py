@@ -11,6 +11,7 @@ import numpy as np
 
 # What an element's tag and attributes say about it, as bits.
 ARTICLE, NAMED_CONTENT, BOILERPLATE, HEADER, HIDDEN, HEADLINE, MAIN = (1 << bit for bit in range(7))
+SUBHEADING, CODE, NAMED_INLINE, NAMED_PART, ANCHOR = (1 << bit for bit in range(7, 12))
 
 # HTML elements that hold no page text, that have no end tag, and that end a block of text.
 _RAW = "script style title textarea noscript template iframe".split()
@@ -34,6 +35,8 @@ _TAG_CUES = {
     "main": ARTICLE | MAIN,
     "header": HEADER,
     "h1": HEADLINE,
+    "pre": CODE,
+    **dict.fromkeys("h2 h3 h4 h5 h6".split(), SUBHEADING),
     **dict.fromkeys("aside dialog footer form menu nav".split(), BOILERPLATE),
     **dict.fromkeys("audio button canvas object select svg video".split(), HIDDEN),
 }
@@ -48,6 +51,14 @@ _BOILERPLATE_NAMES = set(
     related replies reply respond responses search share sharing side sidebar signup skip social
     sponsor sponsored submenu subscribe tags toolbar topbar trending widget""".split()
 )
+# Those of them that mark an advert even within a line, and those that no heading would lend an id.
+_ADVERT_NAMES = set("ad adbox ads adsense adslot advert advertisement promo sponsored".split())
+_TECHNICAL_NAMES = _ADVERT_NAMES | set(
+    """breadcrumb breadcrumbs byline comment commentlist comments cookie cookiebar cta footer login
+    mainmenu masthead menubar modal nav navbar newsletter pager pagination paywall popup replies
+    respond sidebar signup submenu subscribe toolbar topbar widget""".split()
+)
+_TABLE_PARTS = set("td th thead tr".split())
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?"
@@ -186,9 +197,20 @@ def _cues(tag: str, attributes: str) -> int:
         elif name in ("class", "id", "role", "itemprop"):
             words = {word.lower() for word in _NAME_WORD.findall(value)}
             if words & _BOILERPLATE_NAMES:
-                cues |= BOILERPLATE
+                cues |= _cue_of_name(tag, name, words)
             elif "header" in words:
-                cues |= HEADER
+                cues |= NAMED_PART if tag in _TABLE_PARTS or cues & SUBHEADING else HEADER
             elif words & _CONTENT_NAMES and tag in _BLOCKS:
                 cues |= NAMED_CONTENT
     return cues
+
+
+def _cue_of_name(tag: str, attribute: str, words: set[str]) -> int:
+    """A name that sounds like boilerplate may just style a phrase or anchor a heading's section."""
+    if tag not in _BLOCKS:
+        return BOILERPLATE if words & _ADVERT_NAMES else NAMED_INLINE
+    if attribute != "id":
+        return BOILERPLATE
+    if _TAG_CUES.get(tag) in (HEADLINE, SUBHEADING):
+        return BOILERPLATE if words <= _TECHNICAL_NAMES else NAMED_PART
+    return BOILERPLATE if words & _TECHNICAL_NAMES else ANCHOR

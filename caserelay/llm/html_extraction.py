@@ -10,6 +10,8 @@ kept. Pages are independent, so extraction needs no shuffle.
 from __future__ import annotations
 
 import re
+import zlib
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +23,7 @@ from caserelay.llm import dom
 from caserelay.llm.arrays import as_strings, as_struct
 from caserelay.llm.corpus import read_corpus, text_function, uniform, with_fields
 from caserelay.llm.dom import Forest
+from caserelay.llm.layouts import lay_out
 
 FRAME, CONTENT, BOILERPLATE = range(3)
 
@@ -41,6 +44,12 @@ PRIOR_WEIGHTS = {
     "ends_sentence": (0, 0.5, 0),
     "headline": (0, 5.5, 0),
     "notice": (0, -5, 0),
+    "in_named_phrase": (0, 0, 0),
+    "in_named_part": (0, 0, 0),
+    "in_section_header": (0, 0, 0),
+    "in_anchored_prose": (0, 0, 0),
+    "in_anchored_scraps": (0, -8, 0),
+    "in_doubtful_section": (0, -4, 0),
 }
 # The same for edges, with a row per state of the parent and a column per state of the child.
 PRIOR_EDGES = ((0, -1, 0), (-10, 0.5, -0.5), (-10, -10, 0))
@@ -74,16 +83,19 @@ class ContentModel:
         """Learn from at most ``max_pages`` pages, drawn by a hash of ``page_id``.
 
         The labels are the lines of ``main_text``, if there is such a column. Otherwise pages that
-        have an ``article`` or ``main`` element label themselves by it. Each task fits a share of
-        the pages, and the results are averaged. With no labelled page, the prior is returned.
+        have an ``article`` or ``main`` element label themselves by it, and their articles are also
+        set in varied layouts. Each task fits a share of the pages, and the results are averaged.
+        With no labelled page, the prior is returned.
         """
         by_markup = text_function(_label_by_markup, "string")
-        label = F.col("main_text") if "main_text" in pages.columns else by_markup("html")
+        label, fit = F.col("main_text"), lambda share: _fit_pages(share)
+        if "main_text" not in pages.columns:
+            label, fit = by_markup("html"), _fit_articles
         share = max_pages / max(pages.count(), 1)
         drawn = pages.where(uniform("page_id") < share).orderBy(uniform("page_id")).limit(max_pages)
         task = F.pmod(F.xxhash64("page_id"), _TRAINING_TASKS).alias("task")
         labelled = drawn.select(task, "html", label.alias("main_text")).dropna()
-        fits = labelled.groupBy("task").applyInArrow(_fit_pages, "pages long, parameters binary")
+        fits = labelled.groupBy("task").applyInArrow(fit, "pages long, parameters binary")
         fits = sorted(fits.collect())
         if not fits:
             return cls.prior()
@@ -145,6 +157,19 @@ def features(forest: Forest) -> np.ndarray:
     in_core = forest.within(core)
     beside_content = ~in_content & (below(content)[root] > 0) & ~(headline & in_core)
 
+    sentences = np.array([run.rstrip().endswith((".", "!", "?", "。")) for run in forest.text])
+    anchor = forest.cues & dom.ANCHOR > 0
+    # In an article that only the layout shows, such a mark may as well be one of its sections.
+    titles = (forest.cues & dom.HEADER > 0) & (forest.below(forest.cues & dom.SUBHEADING) > 0)
+    certain = forest.cues & (dom.BOILERPLATE | dom.HIDDEN | dom.NAMED_INLINE) > 0
+    doubtful = boilerplate & (anchor | titles) & ~certain & (forest.below(headline) == 0)
+    doubtful &= forest.within(core & (forest.parent >= 0))
+    boilerplate &= certain | ~forest.within(doubtful)
+    in_boilerplate = forest.within(boilerplate)
+    chars, link_chars = below(forest.chars), below(forest.link_chars)
+    is_prose = (below(sentences) > 0) | (chars > _NOTICE_CHARS)
+    is_prose &= link_chars < (1 - _LINK_LIST_SHARE) * chars
+
     of_text = {
         "text": 1,
         "in_marked_content": in_content,
@@ -154,12 +179,18 @@ def features(forest: Forest) -> np.ndarray:
         "in_link_list": forest.within(link_list),
         "link_share": forest.link_chars / np.maximum(forest.chars, 1),
         "length": np.minimum(forest.chars / 300, 1),
-        "ends_sentence": [run.rstrip().endswith((".", "!", "?", "。")) for run in forest.text],
+        "ends_sentence": sentences,
         "headline": headline,
         "notice": [
             0 < len(run) < _NOTICE_CHARS and bool(_NOTICE.search(run.lower()))
             for run in forest.text
         ],
+        "in_named_phrase": forest.within(forest.cues & dom.NAMED_INLINE > 0),
+        "in_named_part": forest.within(forest.cues & dom.NAMED_PART > 0),
+        "in_section_header": forest.within(forest.cues & dom.HEADER > 0) & ~headline,
+        "in_anchored_prose": forest.within(anchor & is_prose),
+        "in_anchored_scraps": forest.within(anchor & ~is_prose),
+        "in_doubtful_section": forest.within(doubtful),
     }
     columns = {
         "element": ~forest.is_text,
@@ -203,11 +234,15 @@ def _marks(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
     # A form or a "sidebar-layout" around the whole article is not what its name says.
     wrapper = has_headline & (cued(dom.ARTICLE) | (prose > _CORE_SHARE * prose[root]))
     wrapper |= forest.below(cued(dom.MAIN)) > 0
-    titles_article = has_headline & forest.within(cued(dom.ARTICLE | dom.NAMED_CONTENT))
-    boilerplate = cued(dom.HIDDEN) | cued(dom.BOILERPLATE) & ~wrapper
-    boilerplate |= cued(dom.HEADER) & ~titles_article
+    in_article = forest.within(cued(dom.ARTICLE | dom.NAMED_CONTENT))
+    titles_section = in_article & ~has_headline & (forest.below(cued(dom.SUBHEADING)) > 0)
+    header = cued(dom.HEADER) & ~titles_section
+    # Amid a line, a listing or an article, these names are left to weights of their own.
+    named = cued(dom.BOILERPLATE) | cued(dom.ANCHOR) & ~in_article
+    named |= cued(dom.NAMED_INLINE) & ~_amid_a_line(forest) & ~forest.within(cued(dom.CODE))
+    boilerplate = cued(dom.HIDDEN) | named & ~wrapper | header & ~(has_headline & in_article)
     # Of an article's own header, only the headline is content.
-    boilerplate |= forest.within(cued(dom.HEADER)) & ~has_headline
+    boilerplate |= forest.within(header) & ~has_headline
 
     # The most specific kind of mark that a page has is the one that counts.
     written = forest.below(forest.chars * ~forest.within(boilerplate)) > 0
@@ -218,6 +253,12 @@ def _marks(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
     return content, boilerplate
 
 
+def _amid_a_line(forest: Forest) -> np.ndarray:
+    """The nodes that share a line with text outside any inline element named as boilerplate."""
+    plain = (forest.chars > 0) & ~forest.within(forest.cues & dom.NAMED_INLINE > 0)
+    return forest.below(np.isin(forest.block, forest.block[plain])) > 0
+
+
 def _label_by_markup(pages: pa.Array) -> pa.Array:
     forest = Forest(as_strings(pages))
     content, boilerplate = _marks(forest)
@@ -225,16 +266,28 @@ def _label_by_markup(pages: pa.Array) -> pa.Array:
     return pa.array([text or None for text in forest.texts(inside)], pa.string())
 
 
-def _fit_pages(pages: pa.Table) -> pa.Table:
+def _fit_articles(pages: pa.Table) -> pa.Table:
+    """Fit on some pages that label themselves, and on their articles in made-up layouts."""
+    articles = sorted(as_strings(pages["main_text"]))
+    # With its words in reverse, a line is still like prose but is no line of an article.
+    lines = (line.split() for article in articles for line in article.split("\n"))
+    filler = [f"{' '.join(words[::-1][:40])}." for words in lines]
+    made = [(lay_out(text, filler, zlib.crc32(text.encode())), text) for text in articles]
+    return _fit_pages(pages, made)
+
+
+def _fit_pages(pages: pa.Table, made: Sequence[tuple[str, str]] = ()) -> pa.Table:
     """Maximise the likelihood of the labels on the runs of text; elements' states are hidden.
 
     Each page is seen a second time without its markup's cues, which teaches the other features to
-    stand in for them on pages that have none.
+    stand in for them on pages that have none. ``made`` pages, each with its text, are seen once.
     """
     pages = pages.sort_by([("html", "ascending"), ("main_text", "ascending")])
-    forest = Forest(as_strings(pages["html"]) * 2)
-    forest.cues[forest.page >= len(pages)] &= dom.HIDDEN | dom.HEADLINE
-    wanted = [set(text.split("\n")) for text in as_strings(pages["main_text"])] * 2
+    given = list(zip(as_strings(pages["html"]), as_strings(pages["main_text"])))
+    markups, texts = zip(*given, *given, *made)
+    forest = Forest(markups)
+    forest.cues[forest.page < len(given)] &= dom.HIDDEN | dom.HEADLINE
+    wanted = [set(text.split("\n")) for text in texts]
     evidence = np.zeros((len(forest.page), 3))
     for nodes, line in forest.lines(~forest.within(forest.cues & dom.HIDDEN > 0)):
         is_content = line in wanted[forest.page[nodes[0]]]

@@ -12,6 +12,7 @@ import pytest
 from caserelay.llm.corpus import read_corpus
 from caserelay.llm.dom import Forest
 from caserelay.llm.html_extraction import ContentModel, extract_main_text, marginals
+from caserelay.llm.layouts import lay_out
 from tests.llm.texts import prose, table, with_clashes
 
 FIRST, SECOND, OTHER = (f"{prose(seed, 60)}." for seed in range(3))
@@ -71,6 +72,40 @@ def test_the_article_is_found_in_designs_never_trained_on(spark, model):
     assert found == dict.fromkeys(DESIGNS, ARTICLE)
 
 
+def test_a_misleading_name_costs_an_article_none_of_its_text(spark, model):
+    parts = {
+        "<p>found him <span class='legal-term'>not</span> guilty": "found him not guilty\n",
+        "<section id=discussion><h2>Discussion</h2><p>It held.</section>": "Discussion\nIt held.\n",
+        "<h2 id='related-work'>Related work</h2>": "Related work\n",
+        "<h2 id='social-impact'>Social impact</h2>": "Social impact\n",
+        "<section><header><h2>Methods</h2></header><p>We asked.</section>": "Methods\nWe asked.\n",
+        "<table><tr class='header'><th>Year<tr><td>2020</table>": "Year\n2020\n",
+        "<pre><code><span class='hljs-comment'># add up</span></code></pre>": "# add up\n",
+        "<p>Read on <span class=ad>Buy now</span>": "Read on\n",
+        "<div><span class=share>Tell a friend</span></div>": "",
+        f"<div id=related><h3>More</h3>{LINKS}</div><div id=social>Follow us</div>": "",
+    }
+    pages = [f"<nav>{LINKS}</nav><article>{BODY}{part}<p>{OTHER}</article>" for part in parts]
+    assert texts_of(spark, model, pages) == [f"{ARTICLE}\n{text}{OTHER}" for text in parts.values()]
+
+
+def test_training_beats_the_prior_on_unseen_pages_and_even_odds_leave_a_run_out(spark, model):
+    articles = [
+        "\n".join(f"{prose(9 * seed + line, 3 + 17 * line % 50)}." for line in range(2 + seed % 7))
+        for seed in range(300)
+    ]
+    pages = [lay_out(article, [FIRST, OTHER], seed) for seed, article in enumerate(articles)]
+    trained, untrained = (
+        sum(map(str.__eq__, texts_of(spark, candidate, pages), articles))
+        for candidate in (model, ContentModel.prior())
+    )
+    assert trained > untrained
+
+    undecided = np.zeros_like(model.parameters)
+    undecided[-3:, 0] = -1e4
+    assert texts_of(spark, ContentModel(undecided), ["even odds"]) == [""]
+
+
 @pytest.mark.parametrize("unclosed", ["<font>", "<div>"])
 def test_elements_keep_their_marks_at_any_depth(spark, model, unclosed):
     page = f"""<nav><div><p>{OTHER}</div></nav><article>{BODY}<div hidden><p>{OTHER}</div></article>
