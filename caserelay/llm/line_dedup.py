@@ -1,22 +1,19 @@
 """Removal of blocks of lines that an earlier document already has, by pairwise alignment.
 
-Each rare line pairs its later holders with its first one, so there are never more pairs than
-lines. A pair is aligned by patience diff on line hashes, and the common blocks go from the later
-document. A diff keeps order, so its gaps are then searched for blocks that were moved or are there
-twice. Texts move once, when the blocks are cut.
-
-A line that many documents hold says nothing about which two of them overlap. Such lines need no
-partner: they are shared as they stand, everywhere but in each line's first holder. Shared lines that
-follow each other are judged as one run, whichever way each was found.
+A shared line pairs each of its later holders with its first one. Rare lines thus lead to the
+documents that really overlap, a line that a third of the corpus has still gives each holder only
+one partner, and there are never more pairs than lines. Each pair is aligned by patience diff on
+line hashes, and only aligned blocks go from the later document. Texts move once, when they are cut.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Callable, Hashable, Iterator, Sequence
+from collections.abc import Hashable, Sequence
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from functools import partial
+from itertools import accumulate, chain, pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,10 +22,9 @@ from pyspark.sql import functions as F
 
 from caserelay.llm.arrays import as_strings, as_struct, replace_rows
 from caserelay.llm.corpus import apply_edits, read_corpus, store, text_function, versions
-from caserelay.operators.skew import lookup_join, summary_join
+from caserelay.operators.skew import HotKeys, few_keys, summary_join
 
 _PADDING = " \t\v\f\r"
-_BLANK = 0
 _BLOCK = pa.struct([("start", pa.int32()), ("size", pa.int32())])
 _CUT = "text string, n_removed_lines long, aligned_with array<long>"
 
@@ -38,16 +34,14 @@ class SharedLines:
     """Removes from each document the blocks of lines that it shares with earlier ones.
 
     Earlier means a lesser ``doc_id``. Lines end at ``\\n`` and are compared without the white
-    space around them. A run of shared lines goes, with the blank lines between them, if they have
-    ``min_block_chars`` characters together, so a lone brace or a chance match stays. A line with a
-    letter or digit that more than ``chance_holders`` rows have is boilerplate, and goes however
-    short it is. A line is rare if at most ``rare_holders`` rows have it, which decides whether its
-    first holder becomes a partner, but not what is removed.
+    space around them; blank ones are passed over, and go if the lines on both sides do. An aligned
+    block goes if it has ``min_block_chars`` characters, so a lone brace or a chance match stays.
+    Chance is taken to put a line in two rows, or in ``chance_share`` of all. A line with a letter
+    or digit that has n times as many holders counts n times, so short boilerplate goes as well.
     """
 
-    rare_holders: int = 100
     min_block_chars: int = 20
-    chance_holders: int = 3
+    chance_share: float = 0.001
 
     def remove(self, docs: DataFrame) -> DataFrame:
         """All rows and columns, with the blocks cut from ``text``, which may leave it empty.
@@ -57,39 +51,19 @@ class SharedLines:
         text, is unchanged; a long one is aligned whole. Rows that tie on their id are not held
         against each other, and each is returned. No rows give no rows.
         """
-        cut = text_function(self._cut, _CUT)
-        return apply_edits(docs, self._blocks(docs), cut)
-
-    def _blocks(self, docs: DataFrame) -> DataFrame:
-        """Each document's aligned blocks, and its widely held lines with their ``holders``."""
         trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_PADDING)))
-        hashes = F.transform(
-            trimmed, lambda line: F.when(line == "", _BLANK).otherwise(F.xxhash64(line))
-        )
+        hashes = F.transform(F.array_remove(trimmed, ""), lambda line: F.xxhash64(line))
         outlines = store(versions(docs).withColumn("lines", hashes).drop("text"), "outlines")
+        by_chance = max(2, self.chance_share * outlines.count())
+        cut = text_function(partial(self._cut, by_chance), _CUT)
+        return apply_edits(docs, _blocks(outlines, by_chance), cut)
 
-        held = outlines.select("doc_id", F.explode(F.array_distinct("lines")).alias("line"))
-        shared = held.where(F.col("line") != _BLANK).groupBy("line")
-        shared = shared.agg(F.min("doc_id").alias("partner"), F.count("*").alias("holders"))
-        shared = store(shared.where("holders > 1"), "shared-lines")
-        lines = outlines.select("doc_id", "version", F.posexplode("lines").alias("start", "line"))
-        seen = summary_join(lines.where(F.col("line") != _BLANK), shared, "line", ["doc_id"])
-        seen = store(seen.where("partner < doc_id").drop("line"), "seen-lines")
-
-        rare = F.col("holders") <= self.rare_holders
-        pairs = store(seen.where(rare).select("doc_id", "version", "partner").distinct(), "pairs")
-        common = seen.where(~rare | (F.col("holders") > self.chance_holders))
-        common = common.select("doc_id", "version", "start", F.lit(1).alias("size"), "holders")
-        blocks = _align(pairs, outlines).unionByName(common, allowMissingColumns=True)
-        edits = F.collect_set(F.struct("start", "size", "partner", "holders")).alias("edits")
-        return store(blocks.groupBy("doc_id", "version").agg(edits), "blocks")
-
-    def _cut(self, texts: pa.Array, edits: pa.ListArray) -> pa.StructArray:
+    def _cut(self, by_chance: float, texts: pa.Array, edits: pa.ListArray) -> pa.StructArray:
         touched = pc.indices_nonzero(edits.is_valid()).to_numpy()
         shortened, removed, partners = [], [0] * len(texts), [[]] * len(texts)
         for row, text in zip(touched.tolist(), as_strings(texts.take(touched))):
             lines = text.split("\n")
-            gone, partners[row] = self._lines_to_cut(lines, edits[row].as_py())
+            gone, partners[row] = self._lines_to_cut(lines, edits[row].as_py(), by_chance)
             shortened.append("\n".join(line for at, line in enumerate(lines) if at not in gone))
             removed[row] = len(gone)
         return as_struct(
@@ -98,31 +72,53 @@ class SharedLines:
             aligned_with=pa.array(partners, pa.list_(pa.int64())),
         )
 
-    def _lines_to_cut(self, lines: list[str], found: list[dict]) -> tuple[set[int], list[int]]:
-        """The numbers of the lines that go, and the partners that have some of them."""
-        chars = [len(line.strip(_PADDING)) for line in lines]
-        holders = {block["start"]: block["holders"] for block in found if block["partner"] is None}
-        shared = defaultdict(set)
-        for block in found:
-            for at in range(block["start"], block["start"] + block["size"]):
-                shared[at].add(block["partner"])
-
-        def is_boilerplate(at: int) -> bool:
-            return holders.get(at, 0) > self.chance_holders and any(map(str.isalnum, lines[at]))
-
-        written, gone = [at for at, count in enumerate(chars) if count], set()
-        for run in _runs(written, shared.__contains__):
-            is_long = sum(chars[at] for at in run) >= self.min_block_chars
-            for part in [run] if is_long else _runs(run, is_boilerplate):
-                gone.update(range(part[0], part[-1] + 1))
-        partners = {partner for at in gone if chars[at] for partner in shared[at]}
-        if gone.issuperset(written):
-            gone = set(range(len(lines)))
-        return gone, sorted(partners - {None})
-
-
-def _runs(numbers: list[int], belongs: Callable[[int], bool]) -> Iterator[list[int]]:
-    return (list(run) for inside, run in groupby(numbers, belongs) if inside)
+    def _lines_to_cut(
+        self, lines: list[str], found: list[dict], by_chance: float
+    ) -> tuple[set[int], list[int]]:
+        """The numbers of the lines that go, and the partners that they were aligned with."""
+        written = [at for at, line in enumerate(lines) if line.strip(_PADDING)]
+        weights = [len(lines[at].strip(_PADDING)) * by_chance for at in written]
+        for line in (entry for entry in found if entry["holders"]):
+            text = lines[written[line["start"]]].strip(_PADDING)
+            if any(map(str.isalnum, text)):
+                weights[line["start"]] = len(text) * line["holders"]
+
+        before, aligned, partners = list(accumulate(weights, initial=0)), set(), set()
+        for block in (entry for entry in found if entry["size"]):
+            start, end = block["start"], block["start"] + block["size"]
+            if round((before[end] - before[start]) / by_chance, 6) >= self.min_block_chars:
+                aligned.update(written[start:end])
+                partners.add(block["partner"])
+        if aligned.issuperset(written):
+            return set(range(len(lines))), sorted(partners)
+        blanks = (range(*ends) for ends in pairwise(written) if aligned.issuperset(ends))
+        return aligned.union(*blanks), sorted(partners)
+
+
+def uncut(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """The originals that some documents were cut from: those with their id and their first line."""
+    first = F.xxhash64(F.regexp_extract("text", r"[^\n]+", 0)).alias("first_line")
+    left = store(docs.select(F.col("doc_id").alias("cut_id"), first), "first-lines")
+    few = few_keys(left, left.columns)
+    lines = F.transform(F.split(originals.text, "\n"), lambda line: F.xxhash64(line))
+    matches = (originals.doc_id == left.cut_id) & F.array_contains(lines, left.first_line)
+    return originals.join(left.hint("shuffle_hash") if few is None else few, matches, "left_semi")
+
+
+def _blocks(outlines: DataFrame, by_chance: float) -> DataFrame:
+    """Each document's aligned blocks, and the ``holders`` of its lines that have unusually many."""
+    held = outlines.select("doc_id", F.explode(F.array_distinct("lines")).alias("line"))
+    shared = held.groupBy("line").agg(F.min("doc_id").alias("partner"), F.expr("count(*) holders"))
+    shared = store(shared.where("holders > 1"), "shared-lines")
+    lines = outlines.select("doc_id", "version", F.posexplode("lines").alias("start", "line"))
+    seen = summary_join(lines, shared, "line", ["doc_id"])
+    seen = store(seen.where("partner < doc_id").drop("line"), "seen-lines")
+
+    pairs = store(seen.select("doc_id", "version", "partner").distinct(), "pairs")
+    common = seen.where(F.col("holders") > by_chance).drop("partner")
+    blocks = _align(pairs, outlines).unionByName(common, allowMissingColumns=True)
+    edits = F.collect_set(F.struct("start", "size", "partner", "holders")).alias("edits")
+    return store(blocks.groupBy("doc_id", "version").agg(edits), "blocks")
 
 
 def _align(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
@@ -135,30 +131,35 @@ def _align(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
 
     outlines = outlines.dropDuplicates(["doc_id", "version"])
     earlier = outlines.select(F.col("doc_id").alias("partner"), F.col("lines").alias("earlier"))
-    both = lookup_join(pairs, earlier, ["partner"], ["doc_id"])
-    both = both.join(outlines, ["doc_id", "version"])
+    # The partner comes last, so that a much-copied one is not shuffled once for each of its pairs.
+    later = pairs.join(outlines, ["doc_id", "version"])
+    both = HotKeys.find(pairs, ["partner"]).join(later, earlier, ["partner"], ["doc_id"], "inner")
     aligned = both.withColumn("blocks", blocks("earlier", "lines"))
     return aligned.select("doc_id", "version", "partner", F.inline_outer("blocks")).dropna()
 
 
 def shared_blocks(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[tuple[int, int, int]]:
-    """The ``common_blocks``, and then the blocks in their gaps that stand elsewhere in ``a``.
+    """The ``common_blocks``, diff after diff, until each line of ``b`` that ``a`` has is in one.
 
-    Together they cover each line of ``b`` that ``a`` has, once.
+    One diff keeps order and uses a line of ``a`` once. Moved blocks are left for the next diff,
+    and a block that ``b`` has again is aligned there too, which spares a diff for every copy.
     """
-    aligned, moved = common_blocks(a, b), []
-    first_at = {line: at for at, line in reversed(list(enumerate(a)))}
-    for (_, start, size), (_, gap_end, _) in pairwise([(0, 0, 0), *aligned, (len(a), len(b), 0)]):
-        at = start + size
-        while at < gap_end:
-            source, length = first_at.get(b[at], len(a)), 0
-            most = min(gap_end - at, len(a) - source)
-            while length < most and a[source + length] == b[at + length]:
-                length += 1
-            if length:
-                moved.append((source, at, length))
-            at += max(length, 1)
-    return aligned + moved
+    blocks, left, known = [], list(b), set(a)
+    while not known.isdisjoint(left) and (found := common_blocks(a, left)):
+        places = defaultdict(list)
+        for at, line in enumerate(left):
+            places[line].append(at)
+        kinds = {tuple(a[source : source + size]): source for source, _, size in found}
+        copies = (
+            (kinds[kind], at, len(kind))
+            for kind in sorted(kinds, key=len, reverse=True)
+            for at in places[kind[0]]
+        )
+        for source, at, size in chain(found, copies):
+            if left[at : at + size] == list(a[source : source + size]):
+                blocks.append((source, at, size))
+                left[at : at + size] = [None] * size
+    return blocks
 
 
 def common_blocks(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[tuple[int, int, int]]:
@@ -166,6 +167,7 @@ def common_blocks(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[tuple[in
 
     Equal lines at either end of a region are matched. Of the lines that are unique on both sides
     of what remains, the longest series in the same order is matched and splits it into regions.
+    Where no common line is unique, each line's first occurrence serves instead.
     """
     matches, regions = [], [(0, len(a), 0, len(b))]
     while regions:
@@ -179,6 +181,8 @@ def common_blocks(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[tuple[in
         if a_from == a_to or b_from == b_to:
             continue
         in_a, in_b = _unique_lines(a, a_from, a_to), _unique_lines(b, b_from, b_to)
+        if in_a.keys().isdisjoint(in_b):
+            in_a, in_b = _first_lines(a, a_from, a_to), _first_lines(b, b_from, b_to)
         anchors = _longest_rising([(at, in_b[line]) for line, at in in_a.items() if line in in_b])
         for a_at, b_at in anchors:
             regions.append((a_from, a_at, b_from, b_at))
@@ -201,6 +205,13 @@ def _unique_lines(lines: Sequence[Hashable], start: int, end: int) -> dict[Hasha
     return {lines[at]: at for at in range(start, end) if counts[lines[at]] == 1}
 
 
+def _first_lines(lines: Sequence[Hashable], start: int, end: int) -> dict[Hashable, int]:
+    firsts = {}
+    for at in range(start, end):
+        firsts.setdefault(lines[at], at)
+    return firsts
+
+
 def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """A longest subsequence whose second values rise, found by patience sorting."""
     tops, beneath = [], {}

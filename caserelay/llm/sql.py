@@ -51,7 +51,8 @@ WITH split AS (SELECT doc_id, unnest(string_split(text, chr(10))) AS padded FROM
 lines AS (SELECT doc_id, trim(padded, e' \t\f\r' || chr(11)) AS line FROM split)
 SELECT min(doc_id) AS doc_id, line FROM lines
 WHERE length(line) < 20 AND regexp_matches(line, '[\pL\pN]')
-GROUP BY line HAVING count(DISTINCT doc_id) > 3"""
+GROUP BY line HAVING length(line) * count(DISTINCT doc_id)
+                     >= 20 * (SELECT greatest(2, count(text) / 1000) FROM documents)"""
 
 QUALITY_COUNTS_SQL = f"""
 WITH split AS MATERIALIZED (

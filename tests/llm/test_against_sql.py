@@ -49,6 +49,6 @@ def test_each_short_boilerplate_line_is_left_in_its_first_holder_alone(spark, me
 
     holders = short_lines(read_corpus(spark, medium_dir, "documents")).groupBy("line").count()
     left = short_lines(remove_shared_lines(spark, medium_dir))
-    left = left.join(holders.where("count > 3"), "line").select("doc_id", "line")
+    left = left.join(holders.where("length(line) * count >= 40"), "line").select("doc_id", "line")
     assert not left.isEmpty()
     assert_matches_sql(left, sql.SHORT_BOILERPLATE_LINES_SQL, medium_dir, ["documents"])

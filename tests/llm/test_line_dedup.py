@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections import Counter
-from itertools import pairwise
+from itertools import chain, combinations, pairwise
+from random import Random
 
-import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from caserelay.llm.line_dedup import SharedLines, common_blocks, shared_blocks
 from tests.llm.texts import ODD_TEXTS, prose, table, with_clashes
 
+PUNCTUATION = str.maketrans("01", ".:")
+
 
 def text_of(outline: str) -> str:
     """A long line for each letter, a blank one for ``_``, and any other sign as it is."""
@@ -73,34 +75,54 @@ def test_aligned_blocks_go_from_the_later_document(spark):
     ]
 
 
-@pytest.mark.parametrize("rare_holders", [3, 1_000])
-def test_a_line_in_every_document_stays_only_in_the_first(spark, rare_holders):
-    rows = [(n, f"{prose(n, 12)}\n  all rights reserved by the author\r") for n in range(60)]
-    cut = SharedLines(rare_holders).remove(table(spark, rows)).select("doc_id", "text")
-    assert sorted(cut.collect()) == [rows[0], *((n, prose(n, 12)) for n in range(1, 60))]
+def test_a_line_in_every_document_is_aligned_with_its_first_holder(spark):
+    rows = [(n, f"{prose(n, 12)}\n  all rights reserved by the author\r") for n in range(6_000)]
+    cut = SharedLines().remove(table(spark, rows)).select("doc_id", "text", "aligned_with")
+    later = ((n, prose(n, 12), [0]) for n in range(1, 6_000))
+    assert sorted(cut.collect()) == [(*rows[0], []), *later]
 
 
-@pytest.mark.parametrize("rare_holders", [2, 1_000])
-def test_short_boilerplate_goes_but_a_brace_and_a_chance_match_stay(spark, rare_holders):
+def test_short_boilerplate_goes_but_a_brace_and_a_chance_match_stay(spark):
     def text(n: int, footer: str) -> str:
-        heading = "Summary\n" if n < 3 else ""
-        return f"{heading}{prose(n, 12)}\n}}\n{prose(100 + n, 12)}{footer}"
+        heading = "Summary\n" if n < 20 else "else:\n" if n < 24 else ""
+        return f"{heading}{prose(n, 12)}\n}}\n{prose(n + 10_000, 12)}{footer * (n % 100 == 0)}"
 
-    rows = [(n, text(n, "\nShare this")) for n in range(4)]
-    cut = SharedLines(rare_holders).remove(table(spark, rows)).select("doc_id", "text")
-    assert sorted(cut.collect()) == [rows[0], *((n, text(n, "")) for n in range(1, 4))]
+    rows = [(n, text(n, "\nShare this")) for n in range(10_000)]
+    cut = SharedLines().remove(table(spark, rows)).select("doc_id", "text")
+    assert sorted(cut.collect()) == [rows[0], *((n, text(n, "")) for n in range(1, 10_000))]
 
 
-@pytest.mark.parametrize("rare_holders", [1, 2, 1_000])
-def test_short_lines_form_one_run_whether_they_are_rare_or_frequent(spark, rare_holders):
-    rows = [
-        (1, "first notice\n"),
-        (2, "other notice"),
-        (3, "before\n\nfirst notice\n\nother notice\nafter"),
-        (4, "alone\nother notice"),
+def test_short_lines_go_only_where_they_align_as_one_block(spark):
+    first, second, third = (sign * 12 for sign in "-=*")
+    texts = [
+        f"{first}\n{second}\n{third}",
+        f"before\n\n{first}\n\n{second}\nafter",
+        f"{second}\n{first}",
+        f"{first}\n{third}",
     ]
-    cut = SharedLines(rare_holders).remove(table(spark, rows)).select("doc_id", "text")
-    assert sorted(cut.collect()) == [*rows[:2], (3, "before\n\nafter"), rows[3]]
+    cut = SharedLines().remove(table(spark, enumerate(texts)))
+    assert [row.n_removed_lines for row in sorted(cut.collect())] == [0, 3, 0, 0]
+
+
+def test_whole_texts_equal_those_from_all_common_stretches(spark):
+    random, pool = Random(5), ["-" * (n % 9) + f"{n:b}".translate(PUNCTUATION) for n in range(60)]
+    docs = []
+    for _ in range(80):
+        stretches = (pool[at : at + random.randint(1, 4)] for at in random.sample(range(60), 4))
+        docs.append(list(dict.fromkeys(chain(*stretches))))
+
+    def without_common_stretches(number: int, lines: list[str]) -> str:
+        partners = {min(n for n, other in enumerate(docs) if line in other) for line in lines}
+        texts = [" ".join(["", *docs[n], ""]) for n in partners - {number}]
+        spans = (lines[start:end] for start, end in combinations(range(len(lines) + 1), 2))
+        long = (span for span in spans if sum(map(len, span)) >= 20)
+        gone = {*chain(*(s for s in long if any(f" {' '.join(s)} " in text for text in texts)))}
+        return "\n".join(line for line in lines if line not in gone)
+
+    cut = SharedLines().remove(table(spark, enumerate(map("\n".join, docs))))
+    expected = [without_common_stretches(*doc) for doc in enumerate(docs)]
+    assert [row.text for row in sorted(cut.collect())] == expected
+    assert 10 < sum(text != "\n".join(lines) for text, lines in zip(expected, docs)) < 80
 
 
 def test_odd_rows_long_texts_and_clashing_columns(spark):
