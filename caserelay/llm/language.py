@@ -3,39 +3,41 @@
 The kernel of two texts is the number of character n-grams, of all lengths up to four, that both
 have, divided by the geometric mean of what each has. A few training texts serve as Nyström
 landmarks, and one ridge regression per language is fitted on the kernel values against them.
-Tasks sum the normal equations, whose size depends on the landmarks alone.
+Tasks sum the normal equations, whose size depends on the landmarks alone. A text's n-grams are a
+set of 64-bit hashes, so however long it is, it has no n-gram of another script by accident.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caserelay.llm.arrays import Folded, as_strings, as_struct, slots, window_hashes
-from caserelay.llm.corpus import read_corpus, store, text_function, uniform, with_fields
+from caserelay.llm.arrays import Folded, as_strings, as_struct, mix, run_starts, window_hashes
+from caserelay.llm.corpus import read_corpus, slices, store, text_function, uniform, with_fields
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
 
-_GRAM_BITS = 16
 _MATRIX_ROWS = 64
 _TRAINING_TASKS = 8
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages, and for each a weight per n-gram.
+    """The learned languages, and for each a weight per n-gram of the landmarks' ``vocabulary``.
 
     The kernel is an inner product of presence vectors, so the landmarks and their coefficients
     are multiplied out once. Scoring a batch of texts is then a single matrix product.
     """
 
     languages: tuple[str, ...]
+    vocabulary: np.ndarray
     weights: np.ndarray
 
     @classmethod
@@ -45,28 +47,36 @@ class LanguageModel:
         max_examples: int = 8_000,
         max_landmarks: int = 256,
         ridge: float = 0.05,
+        landmark_grams: int = 4_096,
     ) -> LanguageModel:
         """Learn from ``text`` and ``lang`` of at most ``max_examples`` rows.
 
         Each language gets an equal share of them and of the landmarks, drawn by a hash of
         ``doc_id``. Rows without a language or a letter teach nothing; with no others, the model
-        knows no language. There must be a landmark for every language at least.
+        knows no language. Of more languages than landmarks, the commonest are learned. A landmark
+        is the ``landmark_grams`` shortest n-grams of its text, which bounds the model's size.
         """
         examples = _examples(labelled, max_examples, max_landmarks)
-        rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "grams"))
-        chosen = examples.withColumn("rank", rank).orderBy("rank", "lang").take(max_landmarks)
-        languages = tuple(dict.fromkeys(row.lang for row in chosen))
-        weights = np.zeros((1 << _GRAM_BITS, len(languages)), np.float32)
-        if languages:
-            landmarks = [row.grams for row in chosen]
-            products = _normal_equations(examples, landmarks, languages)
-            squares, targets = np.hsplit(products, [len(landmarks)])
-            penalised = squares + ridge * kernel(landmarks, landmarks)
-            coefficients = np.linalg.lstsq(penalised, targets, rcond=1e-10)[0]
-            for landmark, own in zip(landmarks, coefficients):
-                grams = np.flatnonzero(np.unpackbits(np.frombuffer(landmark, np.uint8)))
-                weights[grams] += own / np.sqrt(len(grams))
-        return cls(languages, weights)
+        rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
+        chosen = examples.withColumn("rank", rank).orderBy("rank", "lang").limit(max_landmarks)
+
+        def shortest(texts: pa.Array) -> pa.Array:
+            sets = gram_sets(as_strings(texts))
+            return pa.array([grams[:landmark_grams].tobytes() for grams in sets])
+
+        chosen = sorted(chosen.select("lang", text_function(shortest, "binary")("text")).collect())
+        if not chosen:
+            return cls((), np.zeros(1, np.uint64), np.zeros((1, 0), np.float32))
+        languages = tuple(dict.fromkeys(lang for lang, _ in chosen))
+        landmarks = Landmarks([np.frombuffer(grams, np.uint64) for _, grams in chosen])
+        products = _normal_equations(examples, landmarks, languages)
+        squares, targets = np.hsplit(products, [len(chosen)])
+        penalised = squares + ridge * landmarks.kernel(landmarks.sets)
+        coefficients = np.linalg.lstsq(penalised, targets, rcond=1e-10)[0]
+        weights = np.zeros((len(landmarks.vocabulary), len(languages)), np.float32)
+        for grams, own in zip(landmarks.sets, coefficients):
+            weights[_columns(landmarks.vocabulary, grams)] += own / np.sqrt(len(grams))
+        return cls(languages, landmarks.vocabulary, weights)
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """All rows and columns, with ``lang_pred`` and ``score`` from the whole ``text`` alone.
@@ -90,75 +100,93 @@ class LanguageModel:
         return self.predict(docs).where(wanted & (F.col("score") >= min_score))
 
     def _classify(self, texts: pa.Array) -> pa.StructArray:
-        outputs = np.concatenate([grams @ self.weights for grams in presence(as_strings(texts))])
+        batches = batched(gram_sets(as_strings(texts)), _MATRIX_ROWS)
+        outputs = np.concatenate(list(map(self._outputs, batches)))
         # Dividing a text's outputs by its norm would change neither the winner nor its share.
         positive = np.maximum(outputs, 0).astype(np.float64)
         score = positive.max(axis=1, initial=0) / np.maximum(positive.sum(axis=1), 1e-12)
         names = [self.languages[row.argmax()] if row.any() else UNDETERMINED for row in outputs]
         return as_struct(lang_pred=names, score=score.round(4))
 
+    def _outputs(self, sets: Sequence[np.ndarray]) -> np.ndarray:
+        """The regressions for some texts: their presence matrix, less empty columns, by weights."""
+        presence = np.zeros((len(sets), len(self.vocabulary)), bool)
+        for row, grams in zip(presence, sets):
+            row[_columns(self.vocabulary, grams)] = True
+        used = np.flatnonzero(presence.any(axis=0))
+        return presence.take(used, axis=1).astype(np.float32) @ self.weights[used]
 
-def presence(texts: list[str]) -> Iterator[np.ndarray]:
-    """Matrices with a row per text and a 1 for each hashed n-gram of its letters and word gaps."""
-    for first in range(0, len(texts), _MATRIX_ROWS):
-        batch = texts[first : first + _MATRIX_ROWS]
-        folded = Folded.of(batch, "LM")
-        matrix = np.zeros((len(batch), 1 << _GRAM_BITS), np.uint8)
-        lettered = [row for row, text in enumerate(batch) if any(map(str.isalpha, text))]
-        for length in range(1, LONGEST_GRAM + 1):
-            grams = slots(window_hashes(folded.points, length), _GRAM_BITS).astype(np.intp)
-            for row in lettered:
-                matrix[row][grams[folded.bounds[row] : folded.bounds[row + 1] - length + 1]] = 1
-        yield matrix
 
+def gram_sets(texts: list[str]) -> Iterator[np.ndarray]:
+    """Each text's distinct n-grams of letters and word gaps, shortest first; none without a letter.
 
-def kernel(left: Sequence[bytes], right: Sequence[bytes]) -> np.ndarray:
-    """The normalised kernel between two lists of presence vectors, each packed into bits."""
-    rows, columns = (
-        np.array([np.frombuffer(bits, np.uint64) for bits in side]) for side in (left, right)
-    )
-    shared = np.array([np.bitwise_count(row & columns).sum(axis=1) for row in rows])
-    norms = (np.sqrt(np.bitwise_count(side).sum(axis=1)) for side in (rows, columns))
-    return shared / np.outer(*norms)
+    An n-gram is its hash, with its length in the two top bits.
+    """
+    folded = Folded.of(texts, "LM")
+    points = mix(folded.points.astype(np.uint64))
+    hashes = {n: window_hashes(points, n + 1) >> 2 | n << 62 for n in range(LONGEST_GRAM)}
+    for text, (start, end) in zip(texts, pairwise(folded.bounds.tolist())):
+        if any(map(str.isalpha, text)):
+            own = np.sort(np.concatenate([hashes[n][start : end - n] for n in hashes]))
+            yield own[run_starts(own)]
+        else:
+            yield points[:0]
+
+
+class Landmarks:
+    """Some sets of n-grams, and for each n-gram in their ``vocabulary`` a bit per set."""
+
+    def __init__(self, sets: list[np.ndarray]) -> None:
+        self.sets = sets
+        self.vocabulary = np.unique(np.concatenate(sets))
+        self._holders = np.zeros((len(self.vocabulary), -(-len(sets) // 8)), np.uint8)
+        for number, grams in enumerate(sets):
+            self._holders[_columns(self.vocabulary, grams), number // 8] |= 0x80 >> number % 8
+
+    def kernel(self, sets: Iterable[np.ndarray]) -> np.ndarray:
+        """The normalised kernel, with a row for each given set and a column for each landmark."""
+        rows = []
+        for grams in sets:
+            held = self._holders[_columns(self.vocabulary, grams)]
+            shared = np.unpackbits(held, axis=1, count=len(self.sets)).sum(axis=0, dtype=np.uint32)
+            rows.append(shared / np.sqrt(len(grams)))
+        return np.array(rows) / np.sqrt(list(map(len, self.sets)))
+
+
+def _columns(vocabulary: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    places = np.searchsorted(vocabulary, grams)
+    return places[vocabulary.take(places, mode="clip") == grams]
 
 
 def _examples(labelled: DataFrame, max_examples: int, max_languages: int) -> DataFrame:
-    """A balanced sample as packed presence vectors, which are 8 KB however long the text is."""
+    """A sample of whole texts that have a letter, with an equal share for each language."""
     labelled = labelled.select("doc_id", "text", "lang").where(F.col("lang").isNotNull())
-    sizes = labelled.groupBy("lang").count().take(max_languages + 1)
-    if len(sizes) > max_languages:
-        raise ValueError("there are more languages than landmarks")
+    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages)
     entries = (F.lit(value) for row in sizes for value in row)
     size_of = F.create_map(*entries).cast("map<string,long>")
     draw = uniform("doc_id") * size_of[F.col("lang")] * len(sizes)
-    drawn = labelled.withColumn("draw", draw).where(F.col("draw") < max_examples)
-
-    def packed(texts: pa.Array) -> pa.Array:
-        rows = (
-            row for matrix in presence(as_strings(texts)) for row in np.packbits(matrix, axis=1)
-        )
-        return pa.array([row.tobytes() if row.any() else None for row in rows], pa.binary())
-
-    examples = drawn.select("lang", "draw", text_function(packed, "binary")("text").alias("grams"))
-    examples = examples.dropna().orderBy("draw", "lang", "grams").limit(max_examples)
+    drawn = labelled.select("lang", "text", draw.alias("draw")).where(F.col("draw") < max_examples)
+    lettered = drawn.where(F.col("text").rlike(r"\pL"))
+    examples = lettered.orderBy("draw", "lang", "text").limit(max_examples)
     return store(examples.repartition(_TRAINING_TASKS), "language-examples")
 
 
 def _normal_equations(
-    examples: DataFrame, landmarks: list[bytes], languages: tuple[str, ...]
+    examples: DataFrame, landmarks: Landmarks, languages: tuple[str, ...]
 ) -> np.ndarray:
     """KᵀK beside KᵀY, for the kernel K against the landmarks and one-versus-rest targets Y."""
+    count = len(landmarks.sets)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(landmarks), len(landmarks) + len(languages)))
-        for batch in batches:
-            values = kernel(batch["grams"].to_pylist(), landmarks)
-            targets = np.equal.outer(batch["lang"].to_pylist(), languages)
+        total = np.zeros((count, count + len(languages)))
+        for rows in (batch[part] for batch in batches for part in slices(batch["text"], 1 << 20)):
+            values = landmarks.kernel(gram_sets(as_strings(rows["text"])))
+            targets = np.equal.outer(rows["lang"].to_pylist(), languages)
             total += values.T @ np.hstack([values, targets])
         yield pa.record_batch({"total": [total.tobytes()]})
 
     totals = examples.coalesce(_TRAINING_TASKS).mapInArrow(add_up, "total binary").collect()
-    return sum(np.frombuffer(row.total) for row in totals).reshape(len(landmarks), -1)
+    return sum(np.frombuffer(row.total) for row in totals).reshape(count, -1)
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
