@@ -9,7 +9,9 @@
    bounded size. In a tile, overlapping sketches are filtered by the estimate from the sketch of
    their union and verified on the full sets. Only links that join two groups leave the tile.
 5. Every tile holds the pivot, so a large family of near copies is one group by now. Whatever in a
-   list of several tiles is outside its largest group is then compared with all of that list.
+   list of several tiles is outside its largest group is then compared with all of that list,
+   unless its common shingles are too few for a link, as in pages that fill in one template. Such
+   documents meet only in the short lists of their rare shingles.
 """
 
 from __future__ import annotations
@@ -162,12 +164,49 @@ class NearDuplicates:
         labels = connected_components(self._links(tiled, sets).unionByName(copies))
         if crowded.isEmpty():
             return labels
-        across = _stray_tiles(members.where("tiles > 1"), labels)
+        across = self._further_tiles(members.where("tiles > 1"), sets, labels)
         further = store(self._links(across, sets), "links")
         if further.isEmpty():
             return labels
         return connected_components(labels.toDF("a", "b").unionByName(further))
 
+    def _further_tiles(self, members: DataFrame, sets: DataFrame, labels: DataFrame) -> DataFrame:
+        """Tiles in which any two members of a list meet that could still join their components.
+
+        Only shingles that several components have can do that. Each rare one, whose holders fit a
+        tile, gets a tile. Two documents that meet in none share at most their common shingles,
+        and all the others add to their union, which is an exact bound on their similarity.
+        """
+        members = members.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        members = members.withColumn("component", F.coalesce("component", "doc_id"))
+        members = store(members.drop("tiles"), "members")
+        docs = members.drop("pivot").distinct().join(sets, "doc_id")
+        docs = docs.selectExpr("*", "xxhash64(*) AS owner", "size(shingles) AS size")
+        held = docs.withColumn("shingle", F.explode("shingles")).drop("shingles")
+
+        bridges = held.groupBy("shingle").agg(
+            F.expr("min(component) != max(component) AS bridges"),
+            F.expr("if(sum(weight) <= 1, try_sum(shiftright(owner, 16)), NULL) AS rare_list"),
+            F.expr(_HOLDERS),
+        )
+        bridges = store(bridges.where("bridges"), "bridges")
+        summaries = summary_join(held, bridges, "shingle", ["doc_id"])
+        summaries = summaries.groupBy("doc_id", "component", "owner", "size").agg(
+            F.expr("least(size, count_if(rare_list IS NULL)) AS common"),
+            F.collect_set("rare_list").alias("rare_lists"),
+        )
+        summaries = store(summaries, "bridging")
+        rare_tiles = summaries.selectExpr(
+            "-1 row", "0 column", "explode(rare_lists) pivot", "doc_id", "component", "true asks"
+        )
+
+        members = members.join(summaries.select("doc_id", "size", "common"), "doc_id")
+        fewest = members.groupBy("pivot").agg(F.expr("min(size - common) others"), F.expr(_HOLDERS))
+        bounded = summary_join(members, store(fewest, "fewest"), "pivot", ["doc_id"])
+        hopeful = bounded.where(f"100 * common >= {self.percent} * (size + others)")
+        hopeful = hopeful.select("pivot", "doc_id", "weight", "component").distinct()
+        return rare_tiles.unionByName(_stray_tiles(store(hopeful, "hopeful")))
+
     def _links(self, tiled: DataFrame, sets: DataFrame) -> DataFrame:
         needed = self._needed_overlap(F.size("shingles").cast("long"))
         tiles = tiled.join(sets.where("size(shingles) > 0"), "doc_id").withColumn("needed", needed)
@@ -252,13 +291,12 @@ def _merged_lists(entries: DataFrame) -> DataFrame:
     return store(members.select("pivot", "doc_id", "weight").distinct(), "members")
 
 
-def _stray_tiles(members: DataFrame, labels: DataFrame) -> DataFrame:
+def _stray_tiles(members: DataFrame) -> DataFrame:
     """Tiles in which each member outside its list's largest component meets every other member."""
-    members = members.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    members = store(members.withColumn("component", F.coalesce("component", "doc_id")), "members")
     parts = members.groupBy("pivot", "component").agg(F.expr("sum(weight) AS w"), F.expr(_HOLDERS))
     divided = parts.groupBy("pivot").agg(
         F.expr("max(struct(w, component)).component AS largest"),
+        F.expr("ceil(sum(w)) AS tiles"),
         F.expr("ceil(sum(w) - max(w)) AS stray_tiles"),
         F.expr("sum(holders) AS holders"),
     )

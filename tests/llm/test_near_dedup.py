@@ -57,6 +57,23 @@ def test_groups_are_those_of_all_pairs(spark, operator):
     )
 
 
+def test_pages_of_one_template_are_not_all_compared_and_lose_no_link(spark, monkeypatch):
+    links, compared = NearDuplicates._links, []
+
+    def counting(operator, tiled, sets):
+        compared.append(tiled.count())
+        return links(operator, tiled, sets)
+
+    monkeypatch.setattr(NearDuplicates, "_links", counting)
+    pages = [f"{prose(0, 124)} {' '.join(f'{n}-{at}' for at in range(20))}" for n in range(2_000)]
+    rows = [*enumerate(pages), *((2_000 + n, f"{pages[n]} edited") for n in range(10))]
+    groups = NearDuplicates().groups(table(spark, rows)).where("NOT kept")
+    assert sorted(groups.select("doc_id", "component_id").collect()) == (
+        [(2_000 + n, n) for n in range(10)]
+    )
+    assert compared[1] < len(rows) / 4
+
+
 def test_the_estimate_counts_shared_values_among_the_unions_least():
     random = np.random.default_rng(0)
     own, *others = (np.sort(random.choice(40, 16, replace=False)) for _ in range(30))
