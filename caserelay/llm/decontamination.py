@@ -12,6 +12,8 @@ without a shuffle.
 
 from __future__ import annotations
 
+import logging
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -33,7 +35,9 @@ from caserelay.llm.arrays import (
     slots,
     window_hashes,
 )
-from caserelay.llm.corpus import filter_by_ids, map_texts, read_corpus, store
+from caserelay.llm.corpus import filter_by_ids, map_texts, read_corpus, store, text_function
+
+_log = logging.getLogger(__name__)
 
 _LEAKS = "doc_id long, item_id long, start long, end long, edits long"
 _TABLE_BITS = 22
@@ -51,7 +55,9 @@ class Decontaminator:
     stretches of ``window_chars`` characters, which start every ``stride`` characters and flush with
     its end and also serve scripts without blanks. A window may differ by ``error_rate`` of its
     length in insertions, deletions and substitutions, but by no more than leaves ``q + 1`` intact
-    q-grams. Items under ``2 * q`` characters are no evidence and match nothing.
+    q-grams. Items under ``2 * q`` characters occur by chance, so they are searched only with
+    ``verbatim_short_items``, as whole words without edits. Otherwise a warning counts them, and
+    ``short_items`` lists them.
 
     One changed word can touch every window of an item under ``2 * window_words`` words. Such an
     item is also found with any one word replaced, dropped or added, if its other words have more
@@ -65,6 +71,7 @@ class Decontaminator:
     q: int = 10
     shard_chars: int = 2_000_000
     window_words: int = 13
+    verbatim_short_items: bool = False
 
     def leaks(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """One row per row of ``docs`` and item found in it.
@@ -78,7 +85,10 @@ class Decontaminator:
         texts = docs.select(F.col("doc_id").cast("long"), "text")
         found = []
         for items in self._shards(benchmark):
-            index = spark.sparkContext.broadcast(_Index(self, items))
+            built = _Index(self, items)
+            if built.short and not self.verbatim_short_items:
+                _log.warning("%d benchmark texts are too short to be searched", len(built.short))
+            index = spark.sparkContext.broadcast(built)
             searched = map_texts(texts, lambda rows: index.value.search(rows), _LEAKS)
             found.append(store(searched, "leaks"))
             index.destroy()
@@ -108,6 +118,13 @@ class Decontaminator:
         """The rows that ``report`` calls clean, with all their columns."""
         return filter_by_ids(docs, self.leaks(docs, benchmark), "left_anti")
 
+    def short_items(self, benchmark: DataFrame) -> DataFrame:
+        """The rows of a benchmark that are too short for the filter, empty ones included."""
+        length = text_function(
+            lambda texts: pa.array(np.diff(Folded.of(as_strings(texts), "LMN").bounds) - 2), "long"
+        )
+        return benchmark.where(length("text") < 2 * self.q)
+
     def budget(self, length: np.ndarray) -> np.ndarray:
         """The edits allowed in windows of these lengths."""
         return np.minimum((self.error_rate * length + 1e-9).astype(int), length // self.q - 2)
@@ -141,6 +158,9 @@ class _Index:
         self.points = folded.points
         firsts, lengths = folded.bounds[:-1] + 1, np.diff(folded.bounds) - 2
         usable = lengths >= 2 * self.q
+        self.searches_short, self.short = settings.verbatim_short_items, defaultdict(list)
+        for item in np.flatnonzero(~usable & (lengths > 0)).tolist():
+            self.short[tuple(_words(self.points[firsts[item] :][: lengths[item]]))].append(item)
 
         spare = np.maximum(lengths - settings.window_chars, 0)
         item, step = ranges(np.zeros_like(spare), usable * (-(-spare // settings.stride) + 1))
@@ -190,19 +210,29 @@ class _Index:
         found = self._close_windows(text, regions[:, ~by_words])
         known = set(zip(found[0].tolist(), self.item[found[1]].tolist()))
         found = np.column_stack([found, *self._reworded(text, regions[:, by_words], known)])
+        found[1] = self.item[found[1]]
+        found = np.column_stack([found, *(self._verbatim(text) if self.searches_short else ())])
 
-        row, window, start, end, edits = found[:, np.lexsort([self.item[found[1]], found[0]])]
-        firsts = np.flatnonzero(run_starts(row, self.item[window]))
+        row, item, start, end, edits = found[:, np.lexsort(found[1::-1])]
+        firsts = np.flatnonzero(run_starts(row, item))
         return pa.record_batch(
             {
                 "doc_id": docs["doc_id"].take(row[firsts]),
-                "item_id": self.item_ids.take(self.item[window[firsts]]),
+                "item_id": self.item_ids.take(item[firsts]),
                 "start": text.original(np.minimum.reduceat(start, firsts)),
                 "end": text.original(np.maximum.reduceat(end, firsts) - 1) + 1,
                 "edits": np.minimum.reduceat(edits, firsts),
             }
         )
 
+    def _verbatim(self, text: Folded) -> Iterator[tuple]:
+        """The text, item, start, end and edits, which are none, wherever a short item stands."""
+        blanks, words = np.flatnonzero(text.points == SPACE), _words(text.points)[1:]
+        for size in set(map(len, self.short)):
+            for at, run in enumerate(zip(*(words[step:] for step in range(size)))):
+                for item in self.short.get(run, ()):
+                    yield text.owners(blanks[at]), item, blanks[at] + 1, blanks[at + size], 0
+
     def _close_windows(self, text: Folded, regions: np.ndarray) -> np.ndarray:
         """The text, window, start, end and edits of the regions that keep within their budget."""
         found = []

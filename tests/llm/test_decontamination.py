@@ -115,6 +115,15 @@ def test_a_whole_item_has_a_budget_of_its_own(spark):
     assert leaks.collect() == [(7, 1, 0, 100, 7)]
 
 
+def test_short_items_are_reported_and_searched_verbatim_on_request(spark, caplog):
+    docs = table(spark, [(1, "Far TOO, short!"), (2, "too shorter too"), (3, "short"), (4, None)])
+    benchmark = table(spark, ITEMS, "item_id text")
+    assert sorted(Decontaminator().short_items(benchmark).collect()) == ITEMS[3:]
+    assert Decontaminator().leaks(docs, benchmark).isEmpty() and "too short" in caplog.text
+    verbatim = Decontaminator(verbatim_short_items=True)
+    assert verbatim.leaks(docs, benchmark).collect() == [(1, 4, 4, 14, 0)]
+
+
 def test_a_passage_split_over_two_documents_is_in_neither(spark):
     item = ITEMS[0][1][:100]
     docs = table(spark, [(1, item[:50]), (2, item[50:])]).coalesce(1)
