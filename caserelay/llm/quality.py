@@ -85,8 +85,9 @@ def measure(docs: DataFrame) -> DataFrame:
 class AdaptiveQuality:
     """Keeps documents whose signals are within ``reach`` quartile distances of the quartiles.
 
-    A source with fewer than ``min_documents`` in a language is held to that language's cutoffs.
-    Quartiles are right to within ``relative_error``.
+    A source starts from its language's quartiles, and each of its documents moves them a step
+    towards its own, which they reach at ``min_documents``. Quartiles are right to within
+    ``relative_error``.
     """
 
     rules: Sequence[Rule] = RULES
@@ -143,9 +144,9 @@ class AdaptiveQuality:
             wider.alias("wider"), F.expr("own.lang <=> wider.lang AND own.rule = wider.rule")
         )
 
-        enough = F.col("own.documents") >= self.min_documents
+        trust = F.least(F.col("own.documents") / self.min_documents, F.lit(1))
         first, third = (
-            F.when(enough, F.col(f"own.{q}")).otherwise(F.col(f"wider.{q}"))
+            trust * F.col(f"own.{q}") + (1 - trust) * F.col(f"wider.{q}")
             for q in ("first", "third")
         )
         name = F.col("own.rule")

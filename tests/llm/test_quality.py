@@ -78,6 +78,16 @@ def test_sketches_merge_exactly_and_give_quartiles_within_their_error(spark):
     )
 
 
+def test_a_growing_source_moves_to_its_own_cutoff_in_equal_steps(spark):
+    rows = [(0, "x" * 10, "en", "large")] * 1_000
+    rows += [(0, "x" * 40, "en", str(size)) for size in (1, 15, 29, 30, 60) for _ in range(size)]
+    quality = AdaptiveQuality(reach=0)
+    cutoffs = quality.cutoffs(quality.sketch(measure(table(spark, rows, COLUMNS))))
+    found = dict(cutoffs.where("rule = 'word_length'").select("source", "high").collect())
+    expected = {"large": 10, "1": 11, "15": 25, "29": 39, "30": 40, "60": 40}
+    assert found == pytest.approx(expected, rel=0.0101)
+
+
 def test_repeated_rows_and_clashing_columns(spark):
     rows = [(1, prose(1, 90), "en", "web")] * 2 + [
         (2, "short", "en", "web"),
