@@ -16,10 +16,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caserelay.llm.corpus import DOCUMENT_COLUMNS, read_corpus, store_step
+from caserelay.llm.corpus import DOCUMENT_COLUMNS, filter_by_ids, read_corpus, store_step
 from caserelay.llm.decontamination import Decontaminator
 from caserelay.llm.language import LanguageModel
-from caserelay.llm.line_dedup import SharedLines
+from caserelay.llm.line_dedup import SharedLines, uncut
 from caserelay.llm.near_dedup import NearDuplicates
 from caserelay.llm.packing import BestFitPacker, assemble, standard_pieces
 from caserelay.session import build_session
@@ -28,11 +28,14 @@ from caserelay.session import build_session
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents and set ``lang`` to the predicted one.
 
-    Documents go if their text is null, has no letter or is not clearly in one language; all go if
-    none is labelled. Repeated rows stay for the later stages, and extra columns are dropped.
+    Documents go if their text is null, has no letter or is not clearly in one language. If none is
+    labelled, there is nothing to judge by and all stay. Repeated rows stay for the later stages,
+    and extra columns are dropped.
     """
-    kept = LanguageModel.fit(docs).keep(docs.select(*DOCUMENT_COLUMNS))
-    return kept.withColumn("lang", F.col("lang_pred")).select(*DOCUMENT_COLUMNS)
+    model, docs = LanguageModel.fit(docs), docs.select(*DOCUMENT_COLUMNS)
+    if not model.languages:
+        return docs
+    return model.keep(docs).withColumn("lang", F.col("lang_pred")).select(*DOCUMENT_COLUMNS)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -49,10 +52,19 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the least id of each group linked by 5-word shingles and a similarity of 0.8 or more.
 
-    Null and empty texts and null ids link nothing and stay, rows that repeat an id stay or go
-    together, and extra columns are dropped.
+    Cutting shared lines leaves of a near copy just the lines in which it differs. The documents
+    are therefore compared twice: as they stand, and as the folder's ``documents`` has them. Null
+    and empty texts and null ids link nothing and stay, rows that repeat an id stay or go together,
+    and extra columns are dropped.
     """
-    return NearDuplicates().drop(docs.select(*DOCUMENT_COLUMNS))
+
+    def copies_among(texts: DataFrame) -> DataFrame:
+        return NearDuplicates().groups(texts).where("NOT kept")
+
+    docs, originals = docs.select(*DOCUMENT_COLUMNS), read_corpus(spark, data_dir, "documents")
+    before = store_step(spark, lambda: copies_among(uncut(docs, originals)), "copies")
+    after = store_step(spark, lambda: copies_among(docs), "copies")
+    return filter_by_ids(docs, before.union(after), "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from caserelay.llm.corpus import DOCUMENT_COLUMNS, store
+from caserelay.llm.corpus import DOCUMENT_COLUMNS, read_corpus, store
+from caserelay.llm.line_dedup import uncut
 from tests.llm.texts import prose, table, with_clashes
 
 LEAK, LICENCE = prose(900, 30), prose(901, 12)
 CLEAN = [(n, prose(n, 200, lang), lang, "web") for n, lang in enumerate(["en", "de"] * 10)]
+CHAPTERS = [prose(910 + n, 60) for n in range(4)]
 PLANTED = [
     (30, None, "en", None),
     (31, "1234 5678", "en", "web"),
@@ -22,6 +24,8 @@ PLANTED = [
     (35, f"{CLEAN[2][1]} thing", "en", "web"),
     (36, f"{prose(36, 80)} {LEAK}", "en", "web"),
     (37, prose(37, 20_000, "de"), "de", "web"),
+    (40, "\n".join(CHAPTERS), "en", "web"),
+    (41, "\n".join([f"{CHAPTERS[0]} thing", *CHAPTERS[1:]]), "en", "web"),
     (None, prose(38, 80), "en", "web"),
     CLEAN[5],
 ]
@@ -41,17 +45,24 @@ def test_each_stage_takes_out_its_own_case(spark, tmp_path):
     docs, ids = spark.read.parquet(f"{data_dir}/documents.parquet"), {
         row[0] for row in CLEAN + PLANTED
     }
-    for (name, stage), gone in zip(corpus_pipeline.STAGES, [{30, 31}, {32}, {35}, {36}]):
+    for (name, stage), gone in zip(corpus_pipeline.STAGES, [{30, 31}, {32}, {35, 41}, {36}]):
         docs = store(stage(spark, with_clashes(docs, "kept score"), data_dir), name)
         rows = {row.doc_id: row for row in docs.collect()}
         ids -= gone
         assert tuple(docs.columns) == DOCUMENT_COLUMNS and set(rows) == ids
     assert rows[33].lang == "en" and rows[33].text.endswith(LICENCE)
     assert (rows[34].text, rows[34].n_chars) == (prose(34, 80), len(prose(34, 80)))
-    packed = corpus_pipeline.pack_sequences(spark, docs, data_dir)
+    packed = corpus_pipeline.pack_sequences(spark, with_clashes(docs, "piece length ids"), data_dir)
     assert packed.where("piece = 0").count() == len(ids) + 1
 
 
+def test_an_unlabelled_corpus_is_not_lost_and_other_texts_of_an_id_are_no_originals(spark, tmp_path):
+    data_dir = write_corpus(spark, tmp_path, [(1, "one\ntwo", None, None), (2, "six", None, None)])
+    docs = read_corpus(spark, data_dir, "documents")
+    assert corpus_pipeline.keep_known_languages(spark, docs, data_dir).count() == 2
+    assert uncut(table(spark, [(1, "two"), (2, "ten")]), docs).select("doc_id").collect() == [(1,)]
+
+
 @pytest.mark.parametrize("rows", [[], CLEAN + PLANTED[:3]])
 def test_a_whole_run_packs_the_clean_documents(spark, tmp_path, rows):
     packed = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows))
