@@ -173,39 +173,29 @@ class NearDuplicates:
     def _further_tiles(self, members: DataFrame, sets: DataFrame, labels: DataFrame) -> DataFrame:
         """Tiles in which any two members of a list meet that could still join their components.
 
-        Only shingles that several components have can do that. Each rare one, whose holders fit a
-        tile, gets a tile. Two documents that meet in none share at most their common shingles,
-        and all the others add to their union, which is an exact bound on their similarity.
+        A shingle is rare if its holders fit a tile, and holders from several components get one.
+        Two documents that meet in no such tile have no rare shingle in common, so all of those add
+        to their union and none to their intersection. That is an exact bound on their similarity.
         """
         members = members.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         members = members.withColumn("component", F.coalesce("component", "doc_id"))
         members = store(members.drop("tiles"), "members")
         docs = members.drop("pivot").distinct().join(sets, "doc_id")
-        docs = docs.selectExpr("*", "xxhash64(*) AS owner", "size(shingles) AS size")
-        held = docs.withColumn("shingle", F.explode("shingles")).drop("shingles")
-
-        bridges = held.groupBy("shingle").agg(
-            F.expr("min(component) != max(component) AS bridges"),
-            F.expr("if(sum(weight) <= 1, try_sum(shiftright(owner, 16)), NULL) AS rare_list"),
-            F.expr(_HOLDERS),
-        )
-        bridges = store(bridges.where("bridges"), "bridges")
-        summaries = summary_join(held, bridges, "shingle", ["doc_id"])
-        summaries = summaries.groupBy("doc_id", "component", "owner", "size").agg(
-            F.expr("least(size, count_if(rare_list IS NULL)) AS common"),
-            F.collect_set("rare_list").alias("rare_lists"),
-        )
-        summaries = store(summaries, "bridging")
-        rare_tiles = summaries.selectExpr(
-            "-1 row", "0 column", "explode(rare_lists) pivot", "doc_id", "component", "true asks"
+        docs = docs.withColumn("version", F.xxhash64("shingles"))
+        lists = _rare_lists(docs)
+        rare_tiles = lists.where("size(array_distinct(docs.component)) > 1").selectExpr(
+            "-1 AS row", "0 AS column", "xxhash64(docs) AS pivot", "true AS asks", "inline(docs)"
         )
 
-        members = members.join(summaries.select("doc_id", "size", "common"), "doc_id")
-        fewest = members.groupBy("pivot").agg(F.expr("min(size - common) others"), F.expr(_HOLDERS))
+        rare = lists.select(F.inline("docs"), "count").groupBy("doc_id", "version")
+        sizes = docs.select("doc_id", "version", F.size("shingles").alias("size"))
+        sizes = sizes.join(rare.agg(F.sum("count").alias("rare")), ["doc_id", "version"], "left")
+        members = store(members.join(sizes.fillna(0, ["rare"]), "doc_id"), "rare-counts")
+        fewest = members.groupBy("pivot").agg(F.min("rare").alias("fewest"), F.expr(_HOLDERS))
         bounded = summary_join(members, store(fewest, "fewest"), "pivot", ["doc_id"])
-        hopeful = bounded.where(f"100 * common >= {self.percent} * (size + others)")
+        hopeful = bounded.where(f"100 * (size - rare) >= {self.percent} * (size + fewest)")
         hopeful = hopeful.select("pivot", "doc_id", "weight", "component").distinct()
-        return rare_tiles.unionByName(_stray_tiles(store(hopeful, "hopeful")))
+        return rare_tiles.drop("version").unionByName(_stray_tiles(store(hopeful, "hopeful")))
 
     def _links(self, tiled: DataFrame, sets: DataFrame) -> DataFrame:
         needed = self._needed_overlap(F.size("shingles").cast("long"))
@@ -291,6 +281,20 @@ def _merged_lists(entries: DataFrame) -> DataFrame:
     return store(members.select("pivot", "doc_id", "weight").distinct(), "members")
 
 
+def _rare_lists(docs: DataFrame) -> DataFrame:
+    """Each set of ``docs`` that fits a tile, with the ``count`` of shingles that just these have.
+
+    The common shingles, which are most of a family's, are dropped before any holder is gathered.
+    """
+    doc = F.struct("doc_id", "version", "component").alias("doc")
+    held = docs.select(doc, "weight", F.explode("shingles").alias("shingle"))
+    counts = held.groupBy("shingle").agg(F.sum("weight").alias("tiles"), F.expr(_HOLDERS))
+    common = store(counts.where("tiles > 1"), "common-shingles")
+    rare = summary_join(held, common, "shingle", ["doc"], "left_anti").groupBy("shingle")
+    lists = rare.agg(F.sort_array(F.collect_set("doc")).alias("docs")).groupBy("docs").count()
+    return store(lists, "rare-lists")
+
+
 def _stray_tiles(members: DataFrame) -> DataFrame:
     """Tiles in which each member outside its list's largest component meets every other member."""
     parts = members.groupBy("pivot", "component").agg(F.expr("sum(weight) AS w"), F.expr(_HOLDERS))
