@@ -122,7 +122,7 @@ class HotKeys:
     def join(
         self, many: DataFrame, one: DataFrame, keys: Sequence[str], by: Sequence[str], how: str
     ) -> DataFrame:
-        """An inner or left join to a table with one row per key, lane by lane."""
+        """An inner, left or anti join to a table with one row per key, lane by lane."""
         if not self:
             return many.join(one, list(keys), how)
         scattered, copied = self.scatter(many, "_lane", by), self.replicate(one, "_lane")
