@@ -57,8 +57,8 @@ class LanguageModel:
         is the ``landmark_grams`` shortest n-grams of its text, which bounds the model's size.
         """
         examples = _examples(labelled, max_examples, max_landmarks)
-        rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
-        chosen = examples.withColumn("rank", rank).orderBy("rank", "lang").limit(max_landmarks)
+        turns = examples.orderBy("rank", "lang").select("example").limit(max_landmarks)
+        chosen = examples.join(F.broadcast(turns), "example")
 
         def shortest(texts: pa.Array) -> pa.Array:
             sets = gram_sets(as_strings(texts))
@@ -159,16 +159,22 @@ def _columns(vocabulary: np.ndarray, grams: np.ndarray) -> np.ndarray:
 
 
 def _examples(labelled: DataFrame, max_examples: int, max_languages: int) -> DataFrame:
-    """A sample of whole texts that have a letter, with an equal share for each language."""
+    """An equal share of whole texts with a letter for each language, with their ``rank`` in it."""
     labelled = labelled.select("doc_id", "text", "lang").where(F.col("lang").isNotNull())
     sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages)
     entries = (F.lit(value) for row in sizes for value in row)
     size_of = F.create_map(*entries).cast("map<string,long>")
     draw = uniform("doc_id") * size_of[F.col("lang")] * len(sizes)
     drawn = labelled.select("lang", "text", draw.alias("draw")).where(F.col("draw") < max_examples)
-    lettered = drawn.where(F.col("text").rlike(r"\pL"))
-    examples = lettered.orderBy("draw", "lang", "text").limit(max_examples)
-    return store(examples.repartition(_TRAINING_TASKS), "language-examples")
+    lettered = drawn.where(F.col("text").rlike(r"\pL")).repartition(_TRAINING_TASKS)
+    names = {"version": F.xxhash64("text"), "example": F.monotonically_increasing_id()}
+    lettered = store(lettered.withColumns(names), "language-examples")
+
+    # The texts stay where they are. Only the keys of the sample meet in one task.
+    keys = lettered.drop("text").orderBy("draw", "lang", "version").limit(max_examples)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "version"))
+    ranks = store(keys.select("example", rank.alias("rank")), "language-ranks")
+    return lettered.join(F.broadcast(ranks), "example")
 
 
 def _normal_equations(

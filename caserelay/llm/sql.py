@@ -124,7 +124,8 @@ scored AS (
     SELECT doc_id, count(gain) AS n_features, coalesce(sum(gain), 0)::BIGINT AS weight,
            ('0x' || sha256('2024:' || doc_id)[:8])::BIGINT::DOUBLE AS h,
            weight + floor(-1000 * ln(-ln((h + 0.5) / 4294967296)))::BIGINT AS score
-    FROM documents LEFT JOIN features USING (doc_id) LEFT JOIN gains USING (bucket) GROUP BY doc_id),
+    FROM documents LEFT JOIN features USING (doc_id) LEFT JOIN gains USING (bucket)
+    GROUP BY doc_id),
 drawn AS (
     SELECT doc_id, row_number() OVER (ORDER BY score DESC, doc_id) AS rank
     FROM scored WHERE n_features >= 20 QUALIFY rank <= count(*) OVER () // 10)

@@ -56,7 +56,7 @@ def test_each_stage_takes_out_its_own_case(spark, tmp_path):
     assert packed.where("piece = 0").count() == len(ids) + 1
 
 
-def test_an_unlabelled_corpus_is_not_lost_and_other_texts_of_an_id_are_no_originals(spark, tmp_path):
+def test_an_unlabelled_corpus_stays_and_other_texts_of_an_id_are_no_originals(spark, tmp_path):
     data_dir = write_corpus(spark, tmp_path, [(1, "one\ntwo", None, None), (2, "six", None, None)])
     docs = read_corpus(spark, data_dir, "documents")
     assert corpus_pipeline.keep_known_languages(spark, docs, data_dir).count() == 2
