@@ -69,7 +69,8 @@ def test_a_bad_load_is_named_and_changes_nothing(spark, tmp_path):
     pq.write_table(pa.table({"id": [1]}), tmp_path / "desks.parquet")
     with pytest.raises(SourceError, match="desks lacks updated_at"):
         store.load(str(tmp_path), 2)
-    assert rows_of(store.read("desks")) == [(1, day(1), "front", 1)] and "least" not in store.types()
+    assert rows_of(store.read("desks")) == [(1, day(1), "front", 1)]
+    assert "least" not in store.types()
 
 
 def test_only_lossless_widenings_are_allowed():

@@ -1,4 +1,4 @@
-"""The receiver's star schema and scrubbed archive. All bodies and keys are made up for the tests."""
+"""The receiver's star schema and scrubbed archive. Bodies and keys are made up for the tests."""
 
 from __future__ import annotations
 
