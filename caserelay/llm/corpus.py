@@ -28,6 +28,8 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 SLICE_BYTES = 256 << 10
 _ROW_BYTES = 64
 _DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A batch of texts is held several times over outside the heap, in buffers that are not given back.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20)}
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,7 +46,7 @@ def store(rows: DataFrame, label: str) -> DataFrame:
 def store_step(spark: SparkSession, step: Callable[[], DataFrame], label: str) -> DataFrame:
     """Store a step's result, and remove the working tables that the step wrote on the way."""
     path = f"{fresh_folder(spark, label)}/rows"
-    with scratch_scope(spark):
+    with scratch_scope(spark), session_settings(spark, _SMALL_BATCHES):
         rows = step()
         with session_settings(spark, _DROP_FINISHED_SHUFFLES):
             return write_table(rows, path)
