@@ -34,6 +34,11 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
 
 
+def activate(spark: SparkSession) -> None:
+    """Make a session this thread's active one, which is where Spark looks for data sources."""
+    getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many ways the session divides a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import timedelta
 from pathlib import Path
@@ -91,6 +92,11 @@ def test_no_page_waits_for_an_answer_even_with_fewer_cores_than_pages(spark, tmp
     assert inbox.copies() == Counter(range(1, pages + 1))
 
 
+def test_a_drain_can_run_in_any_thread(spark, tmp_path):
+    with ThreadPoolExecutor(1) as pool:
+        assert pool.submit(poster(spark, Inbox(tmp_path), [1], wave_pages=1).run).result() == 1
+
+
 def test_a_lost_task_aborts_the_wave_without_passing_its_page(spark, tmp_path):
     broken = poster(spark, Inbox(tmp_path, fatal_id=4), [1, 2, 3, 4], wave_pages=2)
     with pytest.raises(Exception, match="the task is lost") as failure:
