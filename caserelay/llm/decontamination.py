@@ -6,17 +6,17 @@ overlap by e, so one band has them all. Regions with that many hits are verified
 confined to the band. The filter loses nothing (Rasmussen, Stoye and Myers, "Efficient q-gram
 filters for finding all ε-matches over a given length", 2006).
 
-The benchmark is indexed in shards of bounded size, and the corpus is scanned once per shard
-without a shuffle.
+The corpus is scanned once and never shuffled. A benchmark that is counted and fits one shard has
+its index broadcast. A larger one is stored in the shared folder, and each task holds a bounded
+amount of text while it reads, indexes and searches the shards in turn.
 """
 
 from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 from itertools import pairwise, takewhile
 from operator import eq
 
@@ -35,7 +35,16 @@ from caserelay.llm.arrays import (
     slots,
     window_hashes,
 )
-from caserelay.llm.corpus import filter_by_ids, map_texts, read_corpus, store, text_function
+from caserelay.llm.corpus import (
+    SLICE_BYTES,
+    filter_by_ids,
+    map_texts,
+    read_corpus,
+    slices,
+    store,
+    text_function,
+)
+from caserelay.shipping import ship_library
 
 _log = logging.getLogger(__name__)
 
@@ -44,6 +53,7 @@ _TABLE_BITS = 22
 _BAND = 16
 _HITS_AT_ONCE = 1 << 19
 _REGIONS_AT_ONCE = 1 << 11
+_ITEMS_AT_ONCE = 1 << 8
 
 
 @dataclass(frozen=True)
@@ -61,8 +71,11 @@ class Decontaminator:
 
     One changed word can touch every window of an item under ``2 * window_words`` words. Such an
     item is also found with any one word replaced, dropped or added, if its other words have more
-    than ``4 * q`` characters. At most ``shard_chars`` characters, or one item, are broadcast at a
-    time.
+    than ``4 * q`` characters.
+
+    An index covers at most ``shard_chars`` characters, or one item. With several shards, a task
+    searches ``held_bytes`` of text, or one document, for each index that it builds, and reads the
+    shared folder through Arrow, so that must be a mounted disk, HDFS or a cloud store.
     """
 
     window_chars: int = 80
@@ -72,6 +85,7 @@ class Decontaminator:
     shard_chars: int = 2_000_000
     window_words: int = 13
     verbatim_short_items: bool = False
+    held_bytes: int = 64 << 20
 
     def leaks(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """One row per row of ``docs`` and item found in it.
@@ -81,18 +95,13 @@ class Decontaminator:
         length of the changed word. Null and empty texts on either side match nothing. Ids are
         passed on as they are, null or repeated.
         """
-        spark = docs.sparkSession
         texts = docs.select(F.col("doc_id").cast("long"), "text")
-        found = []
-        for items in self._shards(benchmark):
-            built = _Index(self, items)
-            if built.short and not self.verbatim_short_items:
-                _log.warning("%d benchmark texts are too short to be searched", len(built.short))
-            index = spark.sparkContext.broadcast(built)
-            searched = map_texts(texts, lambda rows: index.value.search(rows), _LEAKS)
-            found.append(store(searched, "leaks"))
-            index.destroy()
-        return reduce(DataFrame.unionByName, found) if found else spark.createDataFrame([], _LEAKS)
+        items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text")
+        chars = items.agg(F.sum(F.length("text") + 1)).first()[0]
+        if chars is None:
+            return docs.sparkSession.createDataFrame([], _LEAKS)
+        search = self._search_at_once if chars <= self.shard_chars else self._search_in_turns
+        return search(texts, items)
 
     def report(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """For each row: ``doc_id``, ``contaminated`` and its ``leaks``, possibly none.
@@ -135,17 +144,58 @@ class Decontaminator:
         stretches = (length - self.stride + 1) // apart
         return stretches * (self.budget(np.array(self.window_chars)) + 1) > self.budget(length)
 
-    def _shards(self, benchmark: DataFrame) -> Iterator[list[Row]]:
-        items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text")
-        shard, chars = [], 0
-        for item in items.toLocalIterator():
-            if shard and chars + len(item.text) > self.shard_chars:
-                yield shard
-                shard, chars = [], 0
-            shard.append(item)
-            chars += len(item.text) + 1
-        if shard:
-            yield shard
+    def _search_at_once(self, texts: DataFrame, items: DataFrame) -> DataFrame:
+        built = _Index(self, items.collect())
+        self._warn_of_short_items(len(built.short))
+        index = texts.sparkSession.sparkContext.broadcast(built)
+        found = store(map_texts(texts, lambda rows: index.value.search(rows), _LEAKS), "leaks")
+        index.destroy()
+        return found
+
+    def _search_in_turns(self, texts: DataFrame, items: DataFrame) -> DataFrame:
+        """An index is many times the size of its items, so tasks build it instead of reading it."""
+        items = store(items, "benchmark")
+        self._warn_of_short_items(self.short_items(items).count())
+        files = items.inputFiles()
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = (rows[part] for rows in batches for part in slices(rows["text"], SLICE_BYTES))
+            for held in _portions(parts, lambda rows: rows.nbytes, self.held_bytes):
+                stored = _stored_items(files)
+                for shard in _portions(stored, lambda item: len(item.text) + 1, self.shard_chars):
+                    yield from map(_Index(self, shard).search, held)
+
+        ship_library(texts.sparkSession)
+        return store(texts.mapInArrow(search, _LEAKS), "leaks")
+
+    def _warn_of_short_items(self, count: int) -> None:
+        if count and not self.verbatim_short_items:
+            _log.warning("%d benchmark texts are too short to be searched", count)
+
+
+def _portions[T](things: Iterable[T], size: Callable[[T], int], most: int) -> Iterator[list[T]]:
+    """Runs of things whose sizes add up to ``most`` or less. A larger thing goes alone."""
+    portion, total = [], 0
+    for thing in things:
+        if portion and total + size(thing) > most:
+            yield portion
+            portion, total = [], 0
+        portion.append(thing)
+        total += size(thing)
+    if portion:
+        yield portion
+
+
+def _stored_items(files: list[str]) -> Iterator[Row]:
+    # Imported here, so that workers with a broadcast index need no memory for the file readers.
+    from pyarrow.fs import FileSystem
+    from pyarrow.parquet import ParquetFile
+
+    for file in files:
+        system, path = FileSystem.from_uri(file.replace("s3a://", "s3://", 1))
+        with ParquetFile(path, filesystem=system) as table:
+            for batch in table.iter_batches(_ITEMS_AT_ONCE):
+                yield from (Row(**item) for item in batch.to_pylist())
 
 
 class _Index:

@@ -9,7 +9,9 @@ from random import Random
 import numpy as np
 import pytest
 
-from caserelay.llm.decontamination import Decontaminator
+from caserelay.llm import decontamination
+from caserelay.llm.corpus import read_corpus
+from caserelay.llm.decontamination import Decontaminator, find_benchmark_leaks
 from tests.llm.texts import ODD_TEXTS, prose, table, with_clashes
 
 ITEMS = [(1, prose(1, 25)), (2, prose(2, 14, "ru")), (3, prose(3, 7)), (4, "too short"), (5, None)]
@@ -78,6 +80,36 @@ def test_finds_exactly_the_windows_within_the_budget(spark, shard_chars):
     assert sorted(leaks.select("doc_id", "item_id", "edits").collect()) == expected
 
 
+@pytest.mark.parametrize("held_bytes", [1, 1 << 20])
+def test_ten_shards_cost_one_scan_and_no_index_on_the_driver(spark, monkeypatch, held_bytes):
+    items = [(n, prose(n, 40)[:149]) for n in range(20)]
+    rows = [(n, f"{prose(n, 5_000, 'de')} {items[n % 20][1]}") for n in range(60)]
+    docs, scanned = table(spark, [*rows, *enumerate(ODD_TEXTS)]), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(decontamination._Index, "__init__", None)
+    leaks = Decontaminator(shard_chars=300, held_bytes=held_bytes).leaks(
+        docs.mapInArrow(counted, docs.schema), table(spark, items, "item_id text")
+    )
+    assert sorted(leaks.select("doc_id", "item_id").collect()) == [(n, n % 20) for n in range(60)]
+    assert scanned.value == len(rows) + len(ODD_TEXTS)
+
+
+def test_the_job_finds_every_item_that_a_realistic_document_quotes(spark, small_dir):
+    docs, items = (
+        {row[0]: folded(row.text) for row in read_corpus(spark, small_dir, name).collect()}
+        for name in ("documents", "benchmark")
+    )
+    quoted = {(d, i) for d, i in product(docs, items) if items[i][19:] and items[i] in docs[d]}
+    report = find_benchmark_leaks(spark, small_dir).collect()
+    assert sorted(row.doc_id for row in report) == sorted(docs)
+    assert quoted and quoted <= {(row.doc_id, leak.item_id) for row in report for leak in row.leaks}
+
+
 def test_a_leak_is_located_at_the_end_of_a_long_text_despite_case_and_punctuation(spark):
     before, leak = f"😀 {prose(9, 100_000, 'de')} ", ITEMS[0][1].upper().replace(" ", "!! ")
     docs = table(spark, [(1, f"{before}{leak}."), (2, before), (3, f"{ITEMS[0][1]} " * 6_000)])
