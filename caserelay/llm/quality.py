@@ -2,8 +2,8 @@
 
 What is an odd word length for English is normal for German, and a forum has more symbols than a
 newspaper. So each signal's distribution is sketched per language and source, and a document fails
-where it lies far outside the quartiles of its own kind. Unlike a cut at a fixed percentile, this
-takes nothing from a source that is clean throughout.
+where it lies far outside the tails of its own kind. Unlike a cut at a fixed percentile, this takes
+nothing from a source that is clean throughout.
 
 The sketch is a histogram with logarithmic buckets (Masson, Rim and Lee, "DDSketch", 2019), held as
 rows. Sketches merge by adding counts, exactly and in any order: within tasks before the shuffle,
@@ -47,23 +47,24 @@ _SMALLEST_VALUE = 1e-6
 class Rule:
     """A signal, as SQL over the counts of ``measure``, that must not be unusually high.
 
-    ``least_spread`` stands in for the distance between the quartiles where that is smaller, as it
-    is for signals that are 0 in most documents.
+    ``grain`` is what one occurrence, such as a symbol or a phone number, adds to the signal of a
+    short text. It is added to the sketched spread, so that the first occurrence in a source that
+    has none is no failure.
     """
 
     name: str
     signal: str
-    least_spread: float
+    grain: float
     also_low: bool = False
 
 
 RULES = (
-    Rule("word_length", "try_divide(word_chars, n_words)", 0.6, also_low=True),
-    Rule("symbols", "try_divide(n_symbols, n_words)", 0.04),
+    Rule("word_length", "try_divide(word_chars, n_words)", 0.1, also_low=True),
+    Rule("symbols", "try_divide(n_symbols, n_words)", 0.02),
     Rule("repeated_lines", "try_divide(n_dup_lines, n_lines)", 0.12),
     Rule("repeated_words", "try_divide(n_repeat_words, n_words)", 0.12),
-    Rule("capitals", "try_divide(n_capitals, word_chars)", 0.08),
-    Rule("digits", "try_divide(n_digits, word_chars)", 0.08),
+    Rule("capitals", "try_divide(n_capitals, word_chars)", 0.02),
+    Rule("digits", "try_divide(n_digits, word_chars)", 0.04),
 )
 
 
@@ -83,10 +84,14 @@ def measure(docs: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class AdaptiveQuality:
-    """Keeps documents whose signals are within ``reach`` quartile distances of the quartiles.
+    """Keeps documents whose signals are within ``reach`` tail lengths of the quartiles.
 
-    A source starts from its language's quartiles, and each of its documents moves them a step
-    towards its own, which they reach at ``min_documents``. Quartiles are right to within
+    A tail runs from the median to a quantile that has one of the ``tail_shares`` beyond it. It
+    starts at the quartile and moves out share by share, as long as the next quantile would pass
+    the cutoff so far. A long tail thus widens its own margin, and a heap of junk far out does not.
+
+    A source starts from its language's quantiles, and each of its documents moves them a step
+    towards its own, which they reach at ``min_documents``. Quantiles are right to within
     ``relative_error``.
     """
 
@@ -94,6 +99,7 @@ class AdaptiveQuality:
     reach: float = 3.0
     min_documents: int = 30
     relative_error: float = 0.01
+    tail_shares: Sequence[float] = (0.1, 0.05, 0.02)
 
     def judge(self, docs: DataFrame, earlier: Sequence[DataFrame] = ()) -> DataFrame:
         """The rows of ``measure``, with the names of the ``failed_rules`` and ``kept``.
@@ -138,49 +144,70 @@ class AdaptiveQuality:
         """Per ``lang``, ``source`` and ``rule``: its ``documents``, ``low`` and ``high``."""
         sketch = store(sketch, "quality-sketch")
         by_language = sketch.groupBy("lang", "rule", "bucket").agg(F.sum("count").alias("count"))
-        own = self._quartiles(sketch, "lang", "source", "rule").alias("own")
-        wider = broadcast_if_small(store(self._quartiles(by_language, "lang", "rule"), "quartiles"))
+        own = self._quantiles(sketch, "lang", "source", "rule").alias("own")
+        wider = broadcast_if_small(store(self._quantiles(by_language, "lang", "rule"), "quantiles"))
         both = own.join(
             wider.alias("wider"), F.expr("own.lang <=> wider.lang AND own.rule = wider.rule")
         )
-
-        trust = F.least(F.col("own.documents") / self.min_documents, F.lit(1))
-        first, third = (
-            trust * F.col(f"own.{q}") + (1 - trust) * F.col(f"wider.{q}")
-            for q in ("first", "third")
-        )
         name = F.col("own.rule")
-        least_spread = F.coalesce(
-            *(F.when(name == rule.name, rule.least_spread) for rule in self.rules)
-        )
-        margin = self.reach * F.greatest(third - first, least_spread)
+        trust = F.least(F.col("own.documents") / self.min_documents, F.lit(1))
+        grain = F.coalesce(*(F.when(name == rule.name, rule.grain) for rule in self.rules))
+
+        def blend(own: Column, wider: Column) -> Column:
+            return trust * own + (1 - trust) * wider
+
+        median = blend(F.col("own.median"), F.col("wider.median"))
+
+        def allowed(side: str) -> Column:
+            steps = F.zip_with(f"own.{side}", f"wider.{side}", blend)
+            return self._allowed_distance(F.transform(steps, lambda at: F.abs(at - median)), grain)
+
         two_sided = name.isin([rule.name for rule in self.rules if rule.also_low])
-        low = F.when(two_sided, first - margin).otherwise(float("-inf"))
         return both.select(
             "own.lang",
             "source",
             name,
             "own.documents",
-            low.alias("low"),
-            (third + margin).alias("high"),
+            F.when(two_sided, median - allowed("lower")).otherwise(float("-inf")).alias("low"),
+            (median + allowed("upper")).alias("high"),
         )
 
+    def _allowed_distance(self, distances: Column, grain: Column) -> Column:
+        """How far from the median a cutoff lies, given how far the quartile and the tail do."""
+
+        def cutoff(tail: Column) -> Column:
+            return distances[0] + self.reach * (tail + grain)
+
+        def move_out(tail: Column, further: Column) -> Column:
+            return F.when(further <= cutoff(tail), further).otherwise(tail)
+
+        return F.aggregate(distances, distances[0], move_out, cutoff)
+
     @property
     def _bucket_width(self) -> float:
         return log((1 + self.relative_error) / (1 - self.relative_error))
 
-    def _quartiles(self, sketch: DataFrame, *keys: str) -> DataFrame:
-        """Read quartiles off sketches. A window here holds buckets, of which there are few."""
+    def _quantiles(self, sketch: DataFrame, *keys: str) -> DataFrame:
+        """Each sketch's ``median``, and its ``lower`` and ``upper`` quantiles from there outwards.
+
+        A window here holds buckets, of which there are few.
+        """
         group = Window.partitionBy(*keys)
-        share = F.sum("count").over(group.orderBy("bucket")) / F.sum("count").over(group)
+        reached = F.sum("count").over(group.orderBy("bucket")) / F.sum("count").over(group)
         value = F.exp(F.col("bucket") * self._bucket_width) * (1 - self.relative_error)
+        shares = sorted({0.25, *self.tail_shares}, reverse=True)
+
+        def quantile(share: float) -> Column:
+            return F.min(F.when(F.col("reached") >= share, value))
+
         return (
-            sketch.withColumn("share", share)
+            sketch.withColumn("reached", reached)
             .groupBy(*keys)
             .agg(
                 F.sum("count").alias("documents"),
-                F.min(F.when(F.col("share") >= 0.25, value)).alias("first"),
-                F.min(F.when(F.col("share") >= 0.75, value)).alias("third"),
+                quantile(0.5).alias("median"),
+                F.array(*map(quantile, shares)).alias("lower"),
+                F.array(*(quantile(1 - share) for share in shares)).alias("upper"),
             )
         )
 

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
+from math import ceil, inf, log, nextafter
 from random import Random
 
 import numpy as np
 import pytest
 
-from caserelay.llm.quality import AdaptiveQuality, measure, merge_sketches
+from caserelay.llm.corpus import read_corpus
+from caserelay.llm.quality import (
+    RULES,
+    AdaptiveQuality,
+    Rule,
+    judge_quality,
+    measure,
+    merge_sketches,
+)
 from tests.llm.texts import ODD_TEXTS, prose, table, with_clashes, words, words_of
 
 COLUMNS = "doc_id text lang source"
@@ -28,6 +37,32 @@ def plain_counts(text: str | None) -> tuple:
     return len(own), sum(map(len, own)), symbols, dup_lines, len(repeated), failed
 
 
+def plain_signals(text: str) -> list[float]:
+    n_words, chars, symbols, dup_lines, repeated, _ = plain_counts(text)
+    lines = sum(bool(words_of(line)) for line in text.split("\n"))
+    capitals, digits = (sum(low <= sign <= high for sign in text) for low, high in ("AZ", "09"))
+    by_words = chars / n_words, symbols / n_words, dup_lines / lines, repeated / n_words
+    return [*by_words, capitals / chars, digits / chars]
+
+
+def plain_cutoff(own: list[float], wider: list[float], grain: float, shares: list[float]) -> float:
+    def rounded_quantile(values: list[float], share: float) -> float:
+        exact = next(x for n, x in enumerate(sorted(values), 1) if n / len(values) >= share)
+        return 0.99 * (1.01 / 0.99) ** ceil(log(max(exact, 1e-6), 1.01 / 0.99))
+
+    trust = min(len(own) / 30, 1)
+    median, quartile, *further = (
+        trust * rounded_quantile(own, share) + (1 - trust) * rounded_quantile(wider, share)
+        for share in (0.5, *shares)
+    )
+    margin = 3 * (abs(quartile - median) + grain)
+    for tail in further:
+        if abs(tail - quartile) > margin:
+            break
+        margin = 3 * (abs(tail - median) + grain)
+    return quartile + margin if shares[0] > 0.5 else quartile - margin
+
+
 def tagged(seed: int) -> str:
     return " ".join(f"#{word}" if at % 3 == 0 else word for at, word in enumerate(words(seed, 90)))
 
@@ -88,6 +123,50 @@ def test_a_growing_source_moves_to_its_own_cutoff_in_equal_steps(spark):
     assert found == pytest.approx(expected, rel=0.0101)
 
 
+def test_every_verdict_of_the_job_matches_cutoffs_from_sorted_lists(spark, medium_dir):
+    docs = read_corpus(spark, medium_dir, "documents").collect()
+    signals = {doc: plain_signals(doc.text) for doc in docs if words_of(doc.text)}
+    failed = defaultdict(list)
+    for at, rule in enumerate(RULES):
+        for lang, source in {(doc.lang, doc.source) for doc in signals}:
+            wider = {doc: values[at] for doc, values in signals.items() if doc.lang == lang}
+            own = {doc: value for doc, value in wider.items() if doc.source == source}
+            low, high = (
+                plain_cutoff(list(own.values()), list(wider.values()), rule.grain, shares)
+                for shares in ([0.25, 0.1, 0.05, 0.02], [0.75, 0.9, 0.95, 0.98])
+            )
+            for doc, value in own.items():
+                if value > high or (rule.also_low and value < low):
+                    failed[doc].append(rule.name)
+    assert 0.02 < len(failed) / len(docs) < 0.2
+    judged = judge_quality(spark, medium_dir).select("doc_id", "failed_rules", "kept")
+    assert sorted(judged.collect()) == sorted(
+        (doc.doc_id, failed[doc], not failed[doc] and not plain_counts(doc.text)[-1])
+        for doc in docs
+    )
+
+
+def test_a_long_tail_widens_the_margin_and_junk_far_out_does_not(spark):
+    body = [9, 10, 11] * 28
+    tails = {"short": [11] * 16, "long": [13] * 8 + [16] * 4 + [24] * 4, "junk": [90] * 16}
+    rows = [(0, "x" * size, "en", name) for name, tail in tails.items() for size in body + tail]
+    quality = AdaptiveQuality()
+    cutoffs = quality.cutoffs(quality.sketch(measure(table(spark, rows, COLUMNS))))
+    found = dict(cutoffs.where("rule = 'word_length'").select("source", "high").collect())
+    assert found == pytest.approx({"short": 14.3, "long": 53.3, "junk": 14.3}, rel=0.05)
+
+
+def test_a_value_on_the_cutoff_passes(spark):
+    def quality(first: float, second: float) -> AdaptiveQuality:
+        signal = f"CASE doc_id WHEN 0 THEN {first!r}D WHEN 1 THEN {second!r}D ELSE 1D END"
+        return AdaptiveQuality([Rule("given", signal, 0.5)])
+
+    docs = table(spark, [(n, "x", "en", "web") for n in range(200)], COLUMNS)
+    high = quality(9, 9).cutoffs(quality(9, 9).sketch(measure(docs))).first().high
+    judged = quality(high, nextafter(high, inf)).judge(docs).collect()
+    assert [row.doc_id for row in judged if row.failed_rules] == [1]
+
+
 def test_repeated_rows_and_clashing_columns(spark):
     rows = [(1, prose(1, 90), "en", "web")] * 2 + [
         (2, "short", "en", "web"),
