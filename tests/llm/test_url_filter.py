@@ -2,13 +2,27 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from math import exp, log
 from random import Random
+from urllib.parse import urlsplit
+from zlib import crc32
 
+import numpy as np
 import pytest
 
-from caserelay.llm.url_filter import SITE_RULES, UrlModel, apply_rules, filter_urls, seed_examples
+from caserelay.llm.corpus import read_corpus, uniform
+from caserelay.llm.url_filter import (
+    SITE_RULES,
+    UNWANTED_WORDS,
+    UrlModel,
+    UrlRule,
+    apply_rules,
+    filter_urls,
+    judge_urls,
+    seed_examples,
+)
 from tests.llm.texts import table, with_clashes
 
 # Made-up host names.
@@ -50,6 +64,87 @@ def plain_log_likelihood(training: list[str], url: str, order: int) -> float:
     return total / (len(url) + 1)
 
 
+def pruned_log_likelihoods(training: list[str], urls: list[str]) -> np.ndarray:
+    """The same formula over n-grams seen twice; the share of the others goes to the backoff."""
+
+    def grams_by_symbol(url: str) -> list[list[str]]:
+        framed = f"\x02{url}\x03"
+        places = range(1, len(framed))
+        return [[framed[at - n : at + 1] for n in range(min(5, at) + 1)] for at in places]
+
+    seen = Counter(gram for url in training for grams in grams_by_symbol(url) for gram in grams)
+    followers = defaultdict(Counter)
+    for gram, count in seen.items():
+        if count > 1:
+            followers[gram[:-1]][gram] = count
+
+    def log_chance(grams: list[str]) -> float:
+        chance = 1 / 256
+        for gram in grams:
+            if known := followers[gram[:-1]]:
+                total = (seen[gram[:-1]] or known.total()) + len(known)
+                chance = (known[gram] + (total - known.total()) * chance) / total
+        return log(chance)
+
+    return np.array([np.mean(list(map(log_chance, grams_by_symbol(url)))) for url in urls])
+
+
+def plain_ruling(url: str) -> tuple[str | None, str]:
+    """The rule of a well-formed URL, and the verdict that it is learned under."""
+    host, path = urlsplit(url).netloc.lower(), urlsplit(url).path
+    fitting = [
+        (rule.host + rule.path, rule.verdict)
+        for rule in SITE_RULES
+        if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+    ]
+    by_words = "block" if set(re.findall("[a-z]+", host)) & set(UNWANTED_WORDS) else "allow"
+    return max(fitting, key=lambda ruling: len(ruling[0]), default=(None, by_words))
+
+
+def test_the_whole_job_matches_plain_counting_and_is_calibrated(spark, medium_dir):
+    pages = read_corpus(spark, medium_dir, "pages").orderBy("page_id")
+    urls, held_out = zip(*pages.select("url", uniform("url") < 0.2).collect())
+    rules, labels = zip(*map(plain_ruling, urls))
+    urls, held_out, blocked = np.array(urls), np.array(held_out), np.array(labels) == "block"
+    rejected, accepted = (
+        pruned_log_likelihoods(urls[side & ~held_out], urls) for side in (blocked, ~blocked)
+    )
+    ratio, judged = rejected - accepted, sorted(judge_urls(spark, medium_dir).collect())
+
+    # Platt's curve by plain gradient descent, on scores in the steps of the histogram.
+    inputs = np.column_stack([np.round(ratio * 200) / 200, np.ones(len(urls))])[held_out]
+    sizes = Counter(blocked[held_out])
+    target = np.where(blocked[held_out], 1 - 1 / (sizes[True] + 2), 1 / (sizes[False] + 2))
+    curve = np.zeros(2)
+    for _ in range(20_000):
+        curve -= 2 * inputs.T @ (1 / (1 + np.exp(-inputs @ curve)) - target) / len(target)
+    chances = 1 / (1 + np.exp(-curve[0] * ratio - curve[1]))
+
+    assert [row.block_probability for row in judged] == pytest.approx(chances, abs=1e-6)
+    assert [(row.rule, row.verdict) for row in judged] == [
+        (rule, label if rule else "block" if chance >= 0.9 else "allow")
+        for rule, label, chance in zip(rules, labels, chances)
+    ]
+
+
+def test_precision_and_recall_on_hosts_that_were_held_out(spark):
+    taught, unseen = [], []
+    for example in made_up_urls(10, 3_000):
+        (taught if crc32(urlsplit(example[0]).netloc.encode()) % 4 else unseen).append(example)
+    model = UrlModel.fit(table(spark, taught, "url verdict"), min_count=2)
+    judged = filter_urls(table(spark, unseen, "url truth"), [], model).collect()
+    caught = sum(row.verdict == row.truth == "block" for row in judged)
+    assert caught / sum(row.verdict == "block" for row in judged) >= 0.99
+    assert caught / sum(row.truth == "block" for row in judged) >= 0.9
+
+
+def test_the_first_of_two_equally_long_rules_decides(spark):
+    rules = [UrlRule("a.test", "/", "allow"), UrlRule("test", "/b/", "block")]
+    pages = table(spark, [("http://a.test/b/",)], "url")
+    verdicts = [apply_rules(pages, listed).first().verdict for listed in (rules, rules[::-1])]
+    assert verdicts == ["allow", "block"]
+
+
 def test_the_longest_fitting_rule_decides(spark):
     expected = {
         "HTTP://Blog.Example.NET/en/1?x=/#y": (
