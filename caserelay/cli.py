@@ -34,7 +34,7 @@ from caserelay.plans.receiver.erasures import notices_of
 from caserelay.plans.receiver.mart import StatisticsMart
 from caserelay.plans.receiver.metadata import ReceivedLookups
 from caserelay.plans.receiver.records import ReceivedRecords, ingest_records
-from caserelay.schema import DATA_START, RECORD_CAP, TABLE_SCHEMAS
+from caserelay.schema import DATA_START, META_START, RECORD_CAP, TABLE_SCHEMAS
 from caserelay.session import build_session
 from caserelay.sinks.http import TIMEOUT_SECONDS, Receiver
 from caserelay.sources.bucketed import BucketedCases
@@ -164,6 +164,20 @@ def _drain(spark: SparkSession, options: Namespace) -> None:
     poster.run(options.page_size, options.max_pages, until)
 
 
+def _drain_lookups(spark: SparkSession, options: Namespace) -> None:
+    """Post the backlog of geography and lookups, many pages at once."""
+    poster = ParallelPoster(
+        _source(spark, options),
+        _receiver(options),
+        options.destination,
+        options.wave_pages or WAVE_PAGES,
+        options.since,
+        MetadataFeed(),
+    )
+    until = utc_now() - timedelta(minutes=options.lag_minutes)
+    poster.run(options.page_size, options.max_pages, until)
+
+
 def _catch_up(spark: SparkSession, options: Namespace) -> None:
     """Work through the backlog of records in pages."""
     until = utc_now() - timedelta(minutes=options.lag_minutes)
@@ -327,14 +341,16 @@ def build_parser() -> ArgumentParser:
 
     catch_up = command("catch-up", _catch_up, source=True)
     drain = command("drain", _drain, source=True)
+    drain_lookups = command("drain-lookups", _drain_lookups, source=True)
     for paged in (catch_up, drain):
-        paged.add_argument("--since", type=parse_cursor, default=DATA_START, help="first cursor")
         paged.add_argument("--after-backfill", help="a backfill's destination, in place of --since")
+    for paged, start in ((catch_up, DATA_START), (drain, DATA_START), (drain_lookups, META_START)):
+        paged.add_argument("--since", type=parse_cursor, default=start, help="first cursor")
         paged.add_argument("--wave-pages", type=int, help="pages delivered between two commits")
         paged.add_argument("--page-size", type=int, default=RECORD_CAP)
         paged.add_argument("--max-pages", type=int)
         paged.add_argument("--lag-minutes", type=int, default=5, help="leave newer changes")
-    for posting in (post, drain):
+    for posting in (post, drain, drain_lookups):
         posting.add_argument("--site", required=True, help="this site's name at the receiver")
         posting.add_argument("--receiver", required=True, help="the receiver's base URL")
         posting.add_argument("--timeout", type=float, default=TIMEOUT_SECONDS, help="in seconds")
