@@ -12,7 +12,7 @@ from caserelay.sinks.http import Receiver
 from caserelay.storage.ledger import Ledger
 from tests.building import body, day, land, posted, wire, write_tables
 from tests.test_posting import SECRET, URL, FileReceiver
-from tests.worked_example import CASES
+from tests.worked_example import CASES, GEOGRAPHY
 
 
 @pytest.fixture
@@ -124,6 +124,15 @@ def test_drain_posts_a_local_source_in_utc(spark, run, tmp_path, monkeypatch):
     )
 
 
+def test_drain_lookups_posts_the_oldest_page_of_the_bundle(run, tmp_path, monkeypatch):
+    remote = FileReceiver(tmp_path)
+    write_tables(tmp_path / "source", **GEOGRAPHY)
+    monkeypatch.setenv(SECRET_VARIABLE, SECRET)
+    monkeypatch.setattr("caserelay.cli.Receiver", partial(Receiver, transport=remote))
+    run(f"drain-lookups --source SOURCE --site site --receiver {URL} --page-size 2 --max-pages 1")
+    assert [[row["name"] for row in rows] for rows in remote.held("meta")] == [["South", "North"]]
+
+
 def test_records_are_extracted_from_a_bucketed_copy(spark, run, tmp_path):
     copy = run("bucket --source SOURCE --buckets 3")
     main(f"extract --copy {copy} --since 2022-01-04 --destination {tmp_path}/records".split())
