@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -13,16 +14,21 @@ from urllib.error import HTTPError
 from urllib.request import Request
 from uuid import uuid4
 
+import pyarrow as pa
 import pytest
 
+from caserelay.plans.audits.deliveries import possible_arrivals
+from caserelay.plans.feeds.cursors import cursors_by_table
 from caserelay.plans.feeds.extracts import RecordFeed
+from caserelay.plans.feeds.journal import DeliveryJournal
 from caserelay.plans.feeds.parallel_posting import ParallelPoster
 from caserelay.schema import DATA_START
 from caserelay.sinks.http import Answer, DeliveryError, Receiver
-from caserelay.sinks.waves import Answers, WaveWriter
+from caserelay.sinks.waves import Answers, WaveWriter, read_attempts
 from caserelay.sources.tables import FolderSource
 from caserelay.storage.ledger import Ledger, OverlappingRunError
 from tests.building import day, write_tables
+from tests.comparing import rows_of
 from tests.test_posting import SECRET, URL
 
 
@@ -34,6 +40,7 @@ class Inbox:
     refused_id: int | None = None
     fatal_id: int | None = None
     together: int = 0
+    killing_id: int | None = None
 
     def __call__(self, request: Request, timeout: float) -> Answer:
         envelope = json.loads(request.data)
@@ -46,6 +53,8 @@ class Inbox:
             time.sleep(0.05)
         if self.refused_id in ids:
             raise HTTPError(request.full_url, 503, "busy", {}, None)
+        if self.killing_id in ids:
+            os._exit(1)
         if self.fatal_id in ids:
             raise MemoryError("the task is lost")
         (self.folder / f"{uuid4().hex}.accepted").write_text(" ".join(map(str, ids)))
@@ -61,13 +70,14 @@ def at(number: int):
     return day(number) + timedelta(microseconds=7)
 
 
-def poster(spark, inbox: Inbox, days: list[int], wave_pages: int) -> ParallelPoster:
+def poster(spark, inbox: Inbox, days: list[int], wave_pages: int, **options) -> ParallelPoster:
     """Report n is saved on the n-th of the days, and travels in an envelope of its own."""
     reports = [{"id": number, "updated_at": at(when)} for number, when in enumerate(days, 1)]
     source = FolderSource(spark, write_tables(inbox.folder / "source", incident_reports=reports))
     receiver = Receiver(URL, "site", SECRET, timeout_seconds=120, transport=inbox)
     state = str(inbox.folder / "posting state")
-    return ParallelPoster(source, receiver, state, wave_pages, feed=RecordFeed(capacity=1))
+    feed = RecordFeed(capacity=1)
+    return ParallelPoster(source, receiver, state, wave_pages, feed=feed, **options)
 
 
 def test_a_restart_resumes_before_the_page_of_which_one_envelope_was_refused(spark, tmp_path):
@@ -114,3 +124,46 @@ def test_an_abort_keeps_the_pages_that_finished_tasks_vouch_for(spark, tmp_path)
     assert (notes["page_no"], notes["cursor"]) == pages[0][:2]
     with pytest.raises(OverlappingRunError):
         writer.commit([Answers(Counter({1: 10, 2: 10, 3: 10}))])
+
+
+def test_the_journal_has_every_attempt_and_its_cursor_stops_at_the_refused_page(spark, tmp_path):
+    journal, days = DeliveryJournal(spark, str(tmp_path / "journal")), [1, 2, 3, 4, 5, 6, 7]
+    refused = poster(spark, Inbox(tmp_path, refused_id=5), days, 3, journal=journal, pauses=[0])
+    with pytest.raises(DeliveryError):
+        refused.run(page_size=1)
+    columns = "case_id", "page_id", "chunk_no", "chunk_count", "http_status"
+    assert rows_of(journal.read(), *columns) == [
+        *[(1, 1, 1, 3, 201), (2, 1, 2, 3, 201), (3, 1, 3, 3, 201)],
+        *[(4, 3, 1, 1, 201), (5, 4, 1, 2, 503), (5, 4, 1, 2, 503), (6, 4, 2, 2, 201)],
+    ]
+    assert cursors_by_table(journal.read())["incident_reports"] == refused.cursor() == at(4)
+
+
+def test_what_a_killed_worker_may_have_sent_is_logged_as_unanswered(spark, tmp_path):
+    journal = DeliveryJournal(spark, str(tmp_path / "journal"))
+    killed = poster(spark, Inbox(tmp_path, killing_id=1), [1, 2, 3], 2, journal=journal)
+    with pytest.raises(Exception, match="exited unexpectedly"):
+        killed.run(page_size=1)
+    assert rows_of(possible_arrivals(journal.read()), "case_id") == [(1,), (2,)]
+    assert rows_of(journal.read().where("case_id = 1"), "http_status") == [(None,)]
+    assert cursors_by_table(journal.read())["incident_reports"] == killed.cursor() == DATA_START
+
+
+@pytest.mark.parametrize(
+    ("statuses", "posts", "accepted"),
+    [([429, None, 201], 3, 1), ([503, 503, 503, 201], 3, 0), ([400, 201], 1, 0), ([201], 1, 1)],
+)
+def test_only_a_busy_or_silent_receiver_is_asked_again(spark, tmp_path, statuses, posts, accepted):
+    answers = iter(statuses)
+
+    def transport(request: Request, timeout: float) -> Answer:
+        if (status := next(answers)) == 201:
+            return Answer(status, b"{}")
+        raise HTTPError(request.full_url, status, "no", {}, None) if status else TimeoutError
+
+    receiver = Receiver(URL, "site", SECRET, transport=transport)
+    writer = WaveWriter(receiver, "", 1, {}, [], 1, "data", [0, 0.01], tmp_path.as_uri())
+    envelope = {"page_no": 1, "request_id": "page-1-0-0", "records": 1, "payload": "[]"}
+    assert writer.write(iter([pa.RecordBatch.from_pylist([envelope])])).accepted[1] == accepted
+    attempts = rows_of(read_attempts(spark, str(tmp_path)), "sent_at", "http_status")
+    assert [status for _, status in attempts] == statuses[:posts]
