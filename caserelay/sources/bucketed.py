@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 
 from caserelay.functions.quoting import text_sql
 from caserelay.operators.changes import stack
-from caserelay.operators.skew import HOT_KEY_ROWS, HotKeys
+from caserelay.operators.skew import HOT_KEY_ROWS, HotKeys, lookup_join
 from caserelay.schema import CASE_TABLES, TABLE_SCHEMAS
 from caserelay.session import shuffle_partitions, side_by_side
 from caserelay.sources.tables import Cases
 from caserelay.storage.files import Folder
-from caserelay.storage.ledger import Ledger
+from caserelay.storage.ledger import Commit, Draft, Ledger
+from caserelay.storage.scratch import materialize, scratch_scope
 
 
 class BucketedCases:
@@ -32,7 +34,41 @@ class BucketedCases:
 
     def load(self, cases: Cases, buckets: int | None = None, hot_rows: int = HOT_KEY_ROWS) -> None:
         """Replace the copy, whole or not at all. A bucket is one task of every later read."""
-        buckets, draft = buckets or shuffle_partitions(self._spark), self._ledger.begin()
+        buckets = buckets or shuffle_partitions(self._spark)
+        self._publish(self._ledger.begin(), cases, {}, buckets, hot_rows)
+
+    def refresh(
+        self, changed: Cases, deleted: DataFrame | None = None, hot_rows: int = HOT_KEY_ROWS
+    ) -> None:
+        """Replace the changed reports with all their children, and drop the ``deleted`` ids.
+
+        Only the changes and the crowded reports are shuffled. The other rows are copied bucket by
+        bucket, so the source is not read for them. A report both changed and deleted is kept as
+        changed. The copy changes whole or not at all, and a repeated refresh changes nothing.
+        """
+        draft = self._ledger.begin()
+        bucketed, *apart = self._parts(draft.previous)
+        with scratch_scope(self._spark):
+            changed = changed.with_reports(materialize(changed.reports, "changed")).narrowed()
+            ids = changed.reports.select("id")
+            stale = ids if deleted is None else ids.union(deleted.select("id")).distinct()
+            stale = materialize(stale, "stale")
+
+            def own(child: DataFrame) -> DataFrame:
+                reports = ids.toDF("case_id")
+                return lookup_join(child, reports, ["case_id"], child.columns, "semi", hot_rows)
+
+            moving = [_tables(changed.with_children(own))]
+            moving += (_without(part, stale) for part in apart)
+            fresh = Cases(*(stack(tables[name] for tables in moving) for name in CASE_TABLES))
+            # Behind a broadcast join, Spark would no longer read the copy bucket by bucket.
+            kept = _without(bucketed, stale.hint("merge"))
+            self._publish(draft, fresh, kept, draft.previous.notes["buckets"], hot_rows)
+
+    def _publish(
+        self, draft: Draft, cases: Cases, kept: Mapping[str, DataFrame], buckets: int, hot_rows: int
+    ) -> None:
+        """Deal cases into buckets, beside ``kept`` rows that are in their buckets already."""
         links = stack(child.selectExpr("case_id AS report") for child in cases.children)
         crowded = HotKeys.find(links.dropna(), ["report"], hot_rows)
 
@@ -44,17 +80,21 @@ class BucketedCases:
                 apart.write.parquet(f"{draft.folder}/crowded/{name}")
                 rows = rows.where(~crowded.is_hot())
             # With a task for each bucket, a bucket is one sorted file.
-            writer = rows.drop("report").repartition(buckets, key).write.bucketBy(buckets, key)
+            rows = rows.drop("report").repartition(buckets, key)
+            writer = (kept[name].unionByName(rows) if kept else rows).write.bucketBy(buckets, key)
             writer = writer.sortBy(key).option("path", self._place(draft.write_id, name))
             writer.saveAsTable(_catalog_name(draft.write_id, name), "parquet")
 
-        tables = zip(CASE_TABLES, (cases.reports, *cases.children))
+        tables = _tables(cases).items()
         side_by_side(self._spark, *(partial(write, name, rows) for name, rows in tables))
         draft.commit(replaces=True, buckets=buckets, crowded=bool(crowded))
 
     def parts(self, chosen: Column) -> list[Cases]:
         """The chosen reports with their children: the bucketed ones, and any crowded ones."""
-        commit = self._ledger.latest()
+        parts = self._parts(self._ledger.latest())
+        return [part.with_reports(part.reports.where(chosen)) for part in parts]
+
+    def _parts(self, commit: Commit | None) -> list[Cases]:
         if commit is None:
             raise FileNotFoundError(f"nothing has been published to {self._ledger.path}")
 
@@ -76,12 +116,25 @@ class BucketedCases:
         parts = [Cases(*map(bucketed, CASE_TABLES), co_located=True)]
         if commit.notes["crowded"]:
             parts.append(Cases(*map(crowded, CASE_TABLES)))
-        return [part.with_reports(part.reports.where(chosen)) for part in parts]
+        return parts
 
     def _place(self, write_id: str, name: str) -> str:
         """In full, because the catalog would look for a relative path in its warehouse."""
         return Folder(self._spark, f"{self._ledger.folder(write_id)}/{name}").full_path()
 
 
+def _tables(cases: Cases) -> dict[str, DataFrame]:
+    return dict(zip(CASE_TABLES, (cases.reports, *cases.children)))
+
+
+def _without(cases: Cases, ids: DataFrame) -> dict[str, DataFrame]:
+    """The four tables by name, less the rows of some reports."""
+    keys = {name: TABLE_SCHEMAS[name].names[0] for name in CASE_TABLES}
+    return {
+        name: rows.join(ids.toDF(keys[name]), keys[name], "left_anti")
+        for name, rows in _tables(cases).items()
+    }
+
+
 def _catalog_name(write_id: str, name: str) -> str:
     return f"{name}_{write_id.replace('-', '_')}"

@@ -14,7 +14,7 @@ from caserelay.plans.feeds.records import bucketed_records, build_records
 from caserelay.session import session_settings
 from caserelay.sources.bucketed import BucketedCases
 from caserelay.sources.tables import Cases, FolderSource
-from tests.building import plan_of, write_tables
+from tests.building import day, plan_of, write_tables
 from tests.comparing import rows_of
 from tests.worked_example import CASES
 
@@ -64,6 +64,35 @@ def test_a_crowded_report_stays_out_of_the_buckets(spark, tmp_path):
     assert rows_of(bucketed_records(copy, F.lit(True))) == rows_of(build_records(cases))
 
 
+def test_a_refresh_replaces_changed_reports_with_all_their_children(spark, tmp_path):
+    def crowded(report: int) -> list[dict]:
+        return CASES["survivor_details"] + [{"case_id": report, "ward_id": n} for n in range(50)]
+
+    earlier = CASES | {"survivor_details": crowded(2)}
+    copy = BucketedCases(spark, str(tmp_path / "copy"))
+    copy.load(FolderSource(spark, write_tables(tmp_path / "earlier", **earlier)).cases(), 3, 20)
+
+    # Report 1 loses its natures, the crowd moves from 2 to 3, 4 goes and 99 joins its orphan.
+    saved = [{"id": report, "updated_at": day(9)} for report in (1, 2, 3, 99)]
+    later = CASES | {
+        "incident_reports": saved + CASES["incident_reports"][4:],
+        "survivor_details": crowded(3),
+        "case_natures": CASES["case_natures"][2:],
+    }
+    source = FolderSource(spark, write_tables(tmp_path / "later", **later))
+    expected = rows_of(build_records(source.cases()))
+    for cursor in (day(8), day(8), day(9)):
+        copy.refresh(source.changed_cases(cursor), deleted=spark.range(4, 5), hot_rows=20)
+        records = bucketed_records(copy, F.lit(True))
+        assert rows_of(records) == expected
+    bucketed, apart = copy.parts(F.lit(True))
+    assert rows_of(apart.reports, "id") == [(3,)]
+    assert "Exchange" not in plan_of(build_records(bucketed))
+
+    with pytest.raises(FileNotFoundError):
+        BucketedCases(spark, str(tmp_path / "no copy")).refresh(source.cases())
+
+
 @pytest.mark.parametrize(("most_bytes", "most_foreign"), [(1 << 20, 0.01), (10_000, 0.2)])
 def test_a_bloom_filter_loses_no_key_and_admits_few_others(spark, most_bytes, most_foreign):
     numbers = spark.range(-100_000, 100_000)
