@@ -152,27 +152,27 @@ def _post(spark: SparkSession, options: Namespace) -> None:
 
 def _drain(spark: SparkSession, options: Namespace) -> None:
     """Post the backlog of records, many pages at once. The destination keeps the cursor."""
-    poster = ParallelPoster(
-        _source(spark, options),
-        _receiver(options),
-        options.destination,
-        options.wave_pages or WAVE_PAGES,
-        _loaded_until(spark, options) or options.since,
-        RecordFeed(collation=options.collation),
-    )
-    until = utc_now() - timedelta(minutes=options.lag_minutes)
-    poster.run(options.page_size, options.max_pages, until)
+    start = _loaded_until(spark, options) or options.since
+    _drain_feed(spark, options, RecordFeed(collation=options.collation), start)
 
 
 def _drain_lookups(spark: SparkSession, options: Namespace) -> None:
     """Post the backlog of geography and lookups, many pages at once."""
+    _drain_feed(spark, options, MetadataFeed(), options.since)
+
+
+def _drain_feed(
+    spark: SparkSession, options: Namespace, feed: RecordFeed | MetadataFeed, start: datetime
+) -> None:
     poster = ParallelPoster(
         _source(spark, options),
         _receiver(options),
         options.destination,
         options.wave_pages or WAVE_PAGES,
-        options.since,
-        MetadataFeed(),
+        start,
+        feed,
+        options.journal and DeliveryJournal(spark, options.journal),
+        options.retry_after,
     )
     until = utc_now() - timedelta(minutes=options.lag_minutes)
     poster.run(options.page_size, options.max_pages, until)
@@ -204,8 +204,11 @@ def _export(spark: SparkSession, options: Namespace) -> None:
 
 def _bucket(spark: SparkSession, options: Namespace) -> None:
     """Copy the case tables, bucketed by report, so that later extracts need no shuffle."""
-    cases = _case_source(spark, options).cases()
-    BucketedCases(spark, options.destination).load(cases, options.buckets)
+    source, copy = _case_source(spark, options), BucketedCases(spark, options.destination)
+    if options.since is None:
+        copy.load(source.cases(), options.buckets)
+    else:
+        copy.refresh(source.changed_cases(options.since))
 
 
 def _extract(spark: SparkSession, options: Namespace) -> None:
@@ -350,6 +353,11 @@ def build_parser() -> ArgumentParser:
         paged.add_argument("--page-size", type=int, default=RECORD_CAP)
         paged.add_argument("--max-pages", type=int)
         paged.add_argument("--lag-minutes", type=int, default=5, help="leave newer changes")
+    for parallel in (drain, drain_lookups):
+        parallel.add_argument("--journal", help="folder in which to keep a log of these deliveries")
+        parallel.add_argument(
+            "--retry-after", type=float, nargs="+", default=(), help="seconds before each retry"
+        )
     for posting in (post, drain, drain_lookups):
         posting.add_argument("--site", required=True, help="this site's name at the receiver")
         posting.add_argument("--receiver", required=True, help="the receiver's base URL")
@@ -362,7 +370,9 @@ def build_parser() -> ArgumentParser:
     export.add_argument("--since", type=parse_cursor, default=DATA_START, help="cursor")
     export.add_argument("--consented", action="store_true")
 
-    command("bucket", _bucket, source=True).add_argument("--buckets", type=int)
+    bucket = command("bucket", _bucket, source=True).add_mutually_exclusive_group()
+    bucket.add_argument("--buckets", type=int)
+    bucket.add_argument("--since", type=parse_cursor, help="refresh a copy with later changes")
     extract = command("extract", _extract)
     extract.add_argument("--copy", required=True, help="the destination of a bucket command")
     extract.add_argument("--since", type=parse_cursor, default=DATA_START, help="cursor")

@@ -124,17 +124,22 @@ def test_drain_posts_a_local_source_in_utc(spark, run, tmp_path, monkeypatch):
     )
 
 
-def test_drain_lookups_posts_the_oldest_page_of_the_bundle(run, tmp_path, monkeypatch):
+def test_drain_lookups_posts_the_oldest_page_of_the_bundle(spark, run, tmp_path, monkeypatch):
     remote = FileReceiver(tmp_path)
     write_tables(tmp_path / "source", **GEOGRAPHY)
     monkeypatch.setenv(SECRET_VARIABLE, SECRET)
     monkeypatch.setattr("caserelay.cli.Receiver", partial(Receiver, transport=remote))
-    run(f"drain-lookups --source SOURCE --site site --receiver {URL} --page-size 2 --max-pages 1")
+    options = f"--page-size 2 --max-pages 1 --retry-after 1 5 --journal {tmp_path}/journal"
+    run(f"drain-lookups --source SOURCE --site site --receiver {URL} {options}")
     assert [[row["name"] for row in rows] for rows in remote.held("meta")] == [["South", "North"]]
+    main(f"export-log --journal {tmp_path}/journal --destination {tmp_path}/log".split())
+    logged = spark.read.parquet(f"{tmp_path}/log").select("feed", "table_name", "case_id")
+    assert logged.collect() == [("meta", "counties", None)] * 2
 
 
 def test_records_are_extracted_from_a_bucketed_copy(spark, run, tmp_path):
     copy = run("bucket --source SOURCE --buckets 3")
+    main(f"bucket --source {tmp_path}/source --since 2022-01-05 --destination {copy}".split())
     main(f"extract --copy {copy} --since 2022-01-04 --destination {tmp_path}/records".split())
     assert spark.read.parquet(f"{tmp_path}/records").count() == 3
 
