@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from caserelay.operators.membership import BloomFilter, KeySieve
@@ -24,14 +24,17 @@ PLAIN_SHUFFLES = {
 }
 
 
-def shuffled_bytes(frame: DataFrame) -> int:
-    """What the exchanges of a frame wrote when it was collected."""
-    nodes, total = [frame._jdf.queryExecution().executedPlan()], 0
+def exchanges(frame: DataFrame) -> list:
+    """The shuffles in a frame's physical plan."""
+    nodes = [frame._jdf.queryExecution().executedPlan()]
     for node in nodes:
         nodes += [node.children().apply(at) for at in range(node.children().size())]
-        if node.nodeName() == "Exchange":
-            total += node.metrics().apply("shuffleBytesWritten").value()
-    return total
+    return [node for node in nodes if node.nodeName() == "Exchange"]
+
+
+def shuffled_bytes(frame: DataFrame) -> int:
+    """What the exchanges of a frame wrote when it was collected."""
+    return sum(node.metrics().apply("shuffleBytesWritten").value() for node in exchanges(frame))
 
 
 def test_a_bucketed_copy_gives_the_same_records_without_an_exchange(spark, tmp_path):
@@ -93,6 +96,29 @@ def test_a_refresh_replaces_changed_reports_with_all_their_children(spark, tmp_p
         BucketedCases(spark, str(tmp_path / "no copy")).refresh(source.cases())
 
 
+def test_a_refresh_shuffles_no_stored_row_and_keeps_a_file_per_bucket(
+    spark, small_dir, tmp_path, monkeypatch
+):
+    source, copy = FolderSource(spark, small_dir), BucketedCases(spark, str(tmp_path))
+    copy.load(source.cases(), buckets=3)
+    shuffled, save = [], DataFrameWriter.saveAsTable
+
+    def watched(writer: DataFrameWriter, *arguments) -> None:
+        with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            shuffled.extend(node.toString() for node in exchanges(writer._df))
+        save(writer, *arguments)
+
+    def one_by_one(_, *actions) -> list:
+        return [action() for action in actions]
+
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", watched)
+    monkeypatch.setattr("caserelay.sources.bucketed.side_by_side", one_by_one)
+    copy.refresh(source.changed_cases(day(800)))
+    assert shuffled and not any("spark_catalog" in plan for plan in shuffled)
+    [stored] = copy.parts(F.lit(True))
+    assert [len(table.inputFiles()) for table in (stored.reports, *stored.children)] == [3] * 4
+
+
 @pytest.mark.parametrize(("most_bytes", "most_foreign"), [(1 << 20, 0.01), (10_000, 0.2)])
 def test_a_bloom_filter_loses_no_key_and_admits_few_others(spark, most_bytes, most_foreign):
     numbers = spark.range(-100_000, 100_000)
