@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from caserelay.functions.quoting import text_sql
 from caserelay.operators.changes import stack
+from caserelay.operators.membership import KeySieve
 from caserelay.operators.skew import HOT_KEY_ROWS, HotKeys, lookup_join
 from caserelay.schema import CASE_TABLES, TABLE_SCHEMAS
 from caserelay.session import shuffle_partitions, side_by_side
@@ -45,24 +46,28 @@ class BucketedCases:
         Only the changes and the crowded reports are shuffled. The other rows are copied bucket by
         bucket, so the source is not read for them. A report both changed and deleted is kept as
         changed. The copy changes whole or not at all, and a repeated refresh changes nothing.
+        Of the changed ids, Spark's driver holds only a Bloom filter of bounded size.
         """
         draft = self._ledger.begin()
         bucketed, *apart = self._parts(draft.previous)
         with scratch_scope(self._spark):
-            changed = changed.with_reports(materialize(changed.reports, "changed")).narrowed()
+            changed = changed.with_reports(materialize(changed.reports, "changed"))
+            changed = changed.narrowed(sieve=KeySieve(broadcast_keys=0))
             ids = changed.reports.select("id")
             stale = ids if deleted is None else ids.union(deleted.select("id")).distinct()
-            stale = materialize(stale, "stale")
+            # Ids are so small on disk that Spark would broadcast millions, once for every join.
+            # Behind a broadcast join, it would also no longer read the copy bucket by bucket.
+            stale = materialize(stale, "stale").hint("merge")
 
             def own(child: DataFrame) -> DataFrame:
-                reports = ids.toDF("case_id")
+                reports = ids.toDF("case_id").hint("merge")
                 return lookup_join(child, reports, ["case_id"], child.columns, "semi", hot_rows)
 
             moving = [_tables(changed.with_children(own))]
             moving += (_without(part, stale) for part in apart)
-            fresh = Cases(*(stack(tables[name] for tables in moving) for name in CASE_TABLES))
-            # Behind a broadcast join, Spark would no longer read the copy bucket by bucket.
-            kept = _without(bucketed, stale.hint("merge"))
+            stacked = {name: stack(tables[name] for tables in moving) for name in CASE_TABLES}
+            fresh = Cases(*(materialize(rows, name) for name, rows in stacked.items()))
+            kept = _without(bucketed, stale)
             self._publish(draft, fresh, kept, draft.previous.notes["buckets"], hot_rows)
 
     def _publish(

@@ -10,7 +10,7 @@ from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from caserelay.schema import TABLE_SCHEMAS
@@ -69,3 +69,15 @@ def posted(*envelopes: tuple[str, str | None], first_id: int = 1) -> list[dict]:
 def plan_of(frame: DataFrame) -> str:
     """The text of a frame's physical plan."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def written_plans(monkeypatch) -> list[str]:
+    """A list that gets the physical plan of every frame that is written from now on."""
+    plans, begin = [], DataFrameWriter.__init__
+
+    def noting(writer: DataFrameWriter, frame: DataFrame) -> None:
+        plans.append(plan_of(frame))
+        begin(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", noting)
+    return plans

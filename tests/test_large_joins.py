@@ -14,7 +14,7 @@ from caserelay.plans.feeds.records import bucketed_records, build_records
 from caserelay.session import session_settings
 from caserelay.sources.bucketed import BucketedCases
 from caserelay.sources.tables import Cases, FolderSource
-from tests.building import day, plan_of, write_tables
+from tests.building import day, plan_of, write_tables, written_plans
 from tests.comparing import rows_of
 from tests.worked_example import CASES
 
@@ -119,6 +119,18 @@ def test_a_refresh_shuffles_no_stored_row_and_keeps_a_file_per_bucket(
     assert [len(table.inputFiles()) for table in (stored.reports, *stored.children)] == [3] * 4
 
 
+def test_a_refresh_broadcasts_no_ids(spark, tmp_path, monkeypatch):
+    crowd = [{"case_id": 0, "ward_id": n} for n in range(50)]
+    tables = CASES | {"survivor_details": CASES["survivor_details"] + crowd}
+    source = FolderSource(spark, write_tables(tmp_path / "source", **tables))
+    copy = BucketedCases(spark, str(tmp_path / "copy"))
+    copy.load(source.cases(), buckets=2, hot_rows=20)
+    plans = written_plans(monkeypatch)
+    copy.refresh(source.changed_cases(day(2)), hot_rows=20)
+    assert any("SortMergeJoin" in plan for plan in plans)
+    assert not any("BroadcastExchange" in plan for plan in plans)
+
+
 @pytest.mark.parametrize(("most_bytes", "most_foreign"), [(1 << 20, 0.01), (10_000, 0.2)])
 def test_a_bloom_filter_loses_no_key_and_admits_few_others(spark, most_bytes, most_foreign):
     numbers = spark.range(-100_000, 100_000)
