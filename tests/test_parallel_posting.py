@@ -15,6 +15,7 @@ from urllib.request import Request
 from uuid import uuid4
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from caserelay.plans.audits.deliveries import possible_arrivals
@@ -23,11 +24,12 @@ from caserelay.plans.feeds.extracts import RecordFeed
 from caserelay.plans.feeds.journal import DeliveryJournal
 from caserelay.plans.feeds.parallel_posting import ParallelPoster
 from caserelay.schema import DATA_START
+from caserelay.sinks.envelopes import stage_envelopes
 from caserelay.sinks.http import Answer, DeliveryError, Receiver
 from caserelay.sinks.waves import Answers, WaveWriter, read_attempts
 from caserelay.sources.tables import FolderSource
 from caserelay.storage.ledger import Ledger, OverlappingRunError
-from tests.building import day, write_tables
+from tests.building import day, write_tables, written_plans
 from tests.comparing import rows_of
 from tests.test_posting import SECRET, URL
 
@@ -167,3 +169,19 @@ def test_only_a_busy_or_silent_receiver_is_asked_again(spark, tmp_path, statuses
     assert writer.write(iter([pa.RecordBatch.from_pylist([envelope])])).accepted[1] == accepted
     attempts = rows_of(read_attempts(spark, str(tmp_path)), "sent_at", "http_status")
     assert [status for _, status in attempts] == statuses[:posts]
+
+
+def test_logging_a_wave_shuffles_nothing(spark, tmp_path, monkeypatch):
+    journal, plans = DeliveryJournal(spark, str(tmp_path / "journal")), written_plans(monkeypatch)
+    poster(spark, Inbox(tmp_path), [1, 2], 2, journal=journal).run(page_size=1)
+    [logged] = (plan for plan in plans if "row_updated_at" in plan)
+    assert "hashpartitioning" not in logged
+    assert rows_of(journal.read(), "case_id", "chunk_no") == [(1, 1), (2, 2)]
+
+
+def test_large_payloads_are_staged_a_few_to_a_row_group(spark):
+    payloads = [os.urandom(1 << 19).hex() for _ in range(8)]
+    envelopes = spark.createDataFrame(pa.table({"lane": [0] * 8, "payload": payloads}))
+    staged = stage_envelopes(envelopes.coalesce(1), "envelopes", "lane")
+    assert pq.read_metadata(*staged.inputFiles()).num_row_groups >= 4
+    assert sorted(row.payload for row in staged.collect()) == sorted(payloads)
