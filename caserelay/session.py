@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from math import ceil
 from typing import Any
 
 import pyarrow as pa
@@ -25,6 +26,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+ROWS_PER_TASK = 125_000
+
 
 def build_session(
     app_name: str = "caserelay", settings: Mapping[str, str] | None = None
@@ -44,6 +47,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int | None = None) -> int:
+    """Enough tasks for every core, and for none to get more rows when the input grows."""
+    return max(spark.sparkContext.defaultParallelism, ceil(rows / (rows_per_task or ROWS_PER_TASK)))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block and then put back what was there."""

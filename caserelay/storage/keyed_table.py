@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
+from itertools import accumulate
+from math import ceil
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caserelay.operators.changes import newest_per_key
+from caserelay.operators.membership import KeySieve
 from caserelay.operators.skew import few_keys
+from caserelay.schema import INT, struct_of
+from caserelay.session import small_frame, tasks_for
 from caserelay.storage.files import Folder
 from caserelay.storage.ledger import WRITE_ID, Draft, Ledger
 
@@ -19,8 +25,11 @@ Transform = Callable[[DataFrame], DataFrame]
 LOADS_BETWEEN_COMPACTIONS = 24
 ID_RANGES = "id div 100000"
 MAX_RANGES = 4_096
+SLOT = "_slot"
 
 _RANGE = "key_range"
+_SLOT_ROWS = 500_000
+_SLOTS = struct_of(**{_RANGE: INT}, _first_slot=INT, _slots=INT)
 
 
 class KeyedTable:
@@ -94,6 +103,33 @@ class KeyedTable:
         draft, stored = self.ledger.begin(), self.stored_for(load)
         self._publish(draft, combine(load if stored is None else load.unionByName(stored)), notes)
 
+    def merge_in_slots(
+        self,
+        load: DataFrame,
+        counts: DataFrame,
+        combine: Transform,
+        together: Sequence[str],
+        **notes: Any,
+    ) -> DataFrame:
+        """``merge`` in a single shuffle, for a table with one integer key; returns what it wrote.
+
+        ``counts`` has each key of the load with about its ``count`` of rows. ``combine`` gets the
+        rows dealt by range and must group by ``SLOT`` too, which is the same for rows of a key
+        that agree in ``together``. Beside a large load, the rows of a few other keys come along,
+        so it must also leave combined rows as they are.
+        """
+        draft, key_range = self.ledger.begin(), F.expr(self._range)
+        ranges = counts.groupBy(key_range).agg(F.count("*"), F.sum("count")).collect()
+        sizes = Counter({number: rows for number, _, rows in ranges})
+        if draft.previous:
+            sift = KeySieve().of(counts.select(*self.keys), sum(keys for _, keys, _ in ranges))
+            stored = self._current([f"{_RANGE}={number}" for number in sizes], sift)
+            sizes.update(dict(stored.groupBy(key_range).count().collect()))
+            load = load.unionByName(stored)
+        combined = combine(self._in_slots(load, sizes, together)).drop(SLOT)
+        self._publish(draft, combined, notes, dealt=True)
+        return draft.read().drop(_RANGE)
+
     def remove(self, keys: DataFrame) -> None:
         """Rewrite the ranges that hold any of some keys, without them."""
         stored = self.stored_for(keys)
@@ -138,6 +174,16 @@ class KeyedTable:
         sizes = rows.groupBy(F.expr(self._range)).count().collect()
         return {f"{_RANGE}={number}": size for number, size in sizes}
 
+    def _in_slots(self, rows: DataFrame, sizes: Counter[int], together: Sequence[str]) -> DataFrame:
+        """Give each range its share of the tasks, so that a task writes to few folders."""
+        spark, total = self.ledger.spark, sizes.total()
+        tasks = tasks_for(spark, total, _SLOT_ROWS)
+        shares = [ceil(tasks * size / total) for size in sizes.values()]
+        slots = small_frame(spark, zip(sizes, accumulate(shares, initial=0), shares), _SLOTS)
+        slot = (F.col("_first_slot") + F.pmod(F.hash(*self.keys, *together), "_slots")) % tasks
+        placed = rows.withColumn(_RANGE, F.expr(self._range)).join(F.broadcast(slots), _RANGE)
+        return placed.select(*rows.columns, slot.alias(SLOT)).repartitionById(tasks, SLOT)
+
     def _current(self, parts: Collection[str], narrow: Transform) -> DataFrame:
         """Narrowing comes first, so that the anti-join shuffles only what is left."""
         latest = self.ledger.latest()
@@ -155,8 +201,10 @@ class KeyedTable:
             rows = rows.join(later, [*replaced, rows[WRITE_ID] < later.replaced_by], "left_anti")
         return rows.select(*(name for name in schema.names if name != _RANGE))
 
-    def _publish(self, draft: Draft, rows: DataFrame, notes: dict[str, Any]) -> None:
-        self._write(draft, rows, draft.previous.parts if draft.previous else {}, notes)
+    def _publish(
+        self, draft: Draft, rows: DataFrame, notes: dict[str, Any], dealt: bool = False
+    ) -> None:
+        self._write(draft, rows, draft.previous.parts if draft.previous else {}, notes, dealt)
         crowded = [
             part for part, writes in draft.parts.items() if len(writes) > self._compact_after
         ]
@@ -171,9 +219,15 @@ class KeyedTable:
             self._write(draft, self._current(parts, narrow), others, draft.previous.notes)
 
     def _write(
-        self, draft: Draft, rows: DataFrame, kept: dict[str, list[str]], notes: dict
+        self,
+        draft: Draft,
+        rows: DataFrame,
+        kept: dict[str, list[str]],
+        notes: dict,
+        dealt: bool = False,
     ) -> None:
-        draft.write(rows.withColumn(_RANGE, F.expr(self._range)), [_RANGE, *self._partition_by])
+        ranged = rows.withColumn(_RANGE, F.expr(self._range))
+        draft.write(ranged, [_RANGE, *self._partition_by], dealt=dealt)
         written = self._parts_of(draft.write_id)
         self._own_folders.update(self._folder(draft.write_id, part) for part in written)
         draft.parts = kept | {part: [*kept.get(part, ()), draft.write_id] for part in written}

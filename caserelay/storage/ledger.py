@@ -169,14 +169,18 @@ class Draft:
         return self._last.number + 1 if self._last else 1
 
     def write(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), split_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        split_by: Sequence[str] = (),
+        dealt: bool = False,
     ) -> None:
         """Write the draft's rows as Parquet, in few files per division.
 
         Spark gives a large division to several tasks. ``split_by`` names columns that divide the
-        work further and are not stored.
+        work further and are not stored. Rows that are ``dealt`` by division are not moved again.
         """
-        if partition_by:
+        if partition_by and not dealt:
             rows = rows.hint("rebalance", *partition_by, *split_by).drop(*split_by)
         self._schema = rows.schema.jsonValue()
         rows.write.partitionBy(*partition_by).parquet(self.folder)

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caserelay.operators.changes import newest_per_key, stack
 from caserelay.operators.nesting import or_empty
+from caserelay.operators.skew import HotKeys, lookup_join
 from caserelay.plans.feeds.records import build_records
 from caserelay.schema import CASE_TABLES, CHANGE_ORDER, REPORT_COLUMNS
+from caserelay.session import ROWS_PER_TASK
 from caserelay.sources.tables import Cases
-from caserelay.storage.keyed_table import KeyedTable
+from caserelay.storage.keyed_table import SLOT, KeyedTable
 from caserelay.storage.scratch import materialize
 from caserelay.streaming.job import ONCE, Schedule, StreamJob
 
@@ -43,20 +47,33 @@ class CaseAssembly(StreamJob):
         return parts.where("id IS NOT NULL").withColumn("copies", F.lit(1).cast("long"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(_combined(batch), "landed-parts")
-        if not self._parts.ledger.has_batch(batch_id):
-            self._parts.merge(batch, _combined, batch_id=batch_id)
-        parts = materialize(self._parts.stored_for(batch), "touched-parts")
-        reports = parts.where("report IS NOT NULL").select("report.*")
+        touched = materialize(batch.groupBy("id").count(), "touched-ids")
+        parts = self._merge(batch, touched, batch_id)
+        merged = parts.where("report IS NOT NULL").select("report.*")
+        # Ids are so small on disk that Spark would broadcast millions of them.
+        reported = merged.select("id").hint("merge")
+        reports = merged.join(touched.hint("merge"), "id", "left_semi").select(merged.columns)
 
         def rows_of(table: str) -> DataFrame:
-            rows = parts.where(F.col(table).isNotNull()).join(reports, "id", "left_semi")
-            return rows.selectExpr(table, "explode(sequence(1, copies))").select(f"{table}.*")
+            rows = parts.where(F.col(table).isNotNull())
+            rows = lookup_join(rows, reported, ["id"], [table], "semi", ROWS_PER_TASK)
+            rows = rows.selectExpr("id", table, "explode(sequence(1, copies))")
+            # With the join's own key as ``case_id``, building the records needs no other shuffle.
+            return rows.select("id", f"{table}.*").withColumn("case_id", F.col("id")).drop("id")
 
         self._records.replace(
             build_records(Cases(reports, *map(rows_of, _CHILDREN))), batch_id=batch_id
         )
 
+    def _merge(self, batch: DataFrame, touched: DataFrame, batch_id: int) -> DataFrame:
+        """Merge a batch unless it is a replay; return all parts of at least the touched ids."""
+        if self._parts.ledger.has_batch(batch_id):
+            return materialize(self._parts.stored_for(touched), "touched-parts")
+        if busy := HotKeys.counted(touched, ["id"], "count"):
+            batch = stack([batch.where(~busy.is_hot()), _combined(batch.where(busy.is_hot()))])
+        combine = partial(_combined, keys=(SLOT, "id"))
+        return self._parts.merge_in_slots(batch, touched, combine, _CHILDREN, batch_id=batch_id)
+
     def read(self) -> DataFrame:
         """The current records, each with the ``change_id`` of its report."""
         return self._records.read()
@@ -80,9 +97,9 @@ class CaseAssembly(StreamJob):
         )
 
 
-def _combined(parts: DataFrame) -> DataFrame:
+def _combined(parts: DataFrame, keys: tuple[str, ...] = ("id",)) -> DataFrame:
     """Each id's newest report, and each distinct child row with its copies added up."""
     order = [f"report.{column}" for column in CHANGE_ORDER]
-    reports = newest_per_key(parts.where("report IS NOT NULL"), ["id"], order)
-    children = parts.where("report IS NULL").groupBy("id", *_CHILDREN)
+    reports = newest_per_key(parts.where("report IS NOT NULL"), keys, order)
+    children = parts.where("report IS NULL").groupBy(*keys, *_CHILDREN)
     return stack([reports, children.agg(F.sum("copies").alias("copies"))])
