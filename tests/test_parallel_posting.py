@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -185,3 +186,11 @@ def test_large_payloads_are_staged_a_few_to_a_row_group(spark):
     staged = stage_envelopes(envelopes.coalesce(1), "envelopes", "lane")
     assert pq.read_metadata(*staged.inputFiles()).num_row_groups >= 4
     assert sorted(row.payload for row in staged.collect()) == sorted(payloads)
+
+
+def test_a_longer_backlog_is_framed_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("caserelay.session.ROWS_PER_TASK", 2)
+    tasks, plans = spark.sparkContext.defaultParallelism + 9, written_plans(monkeypatch)
+    poster(spark, Inbox(tmp_path), list(range(2 * tasks)), 2).run(page_size=tasks)
+    assert any(re.search(rf"hashpartitioning\(lane#\d+, {tasks}\)", plan) for plan in plans)
+    assert Inbox(tmp_path).copies() == Counter(range(1, 2 * tasks + 1))
