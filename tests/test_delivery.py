@@ -244,6 +244,16 @@ def test_a_drain_of_many_waves_builds_its_records_once(spark, tmp_path, monkeypa
     assert len(builds) == 1
 
 
+def test_many_pages_share_one_write_and_are_still_handed_over_one_by_one(spark, tmp_path):
+    pages = 2 * spark.sparkContext.defaultParallelism + 1
+    reports = [{"id": number, "updated_at": day(number)} for number in range(pages)]
+    source = FolderSource(spark, write_tables(tmp_path, incident_reports=reports))
+    catch_up, cursors = PagedCatchUp(spark, str(tmp_path / "pages")), []
+    catch_up.run(source, page_size=1, hand_over=lambda page: cursors.append(catch_up.cursor()))
+    assert [*cursors, catch_up.cursor()] == [DATA_START, *map(day, range(pages))]
+    assert len(list((tmp_path / "pages" / "files").iterdir())) == 1
+
+
 def test_a_small_sync_pushes_its_id_ranges_into_the_child_scans(spark, source):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(RecordFeed().extract(source, {"incident_reports": day(3)}).pieces)
