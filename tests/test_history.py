@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from caserelay.plans.history.sql import FIELD_CHANGES_SQL, STATUS_MOVES_SQL, VALIDITY_PERIODS_SQL
@@ -39,3 +41,21 @@ def test_an_idle_save_starts_no_period_but_a_return_to_an_old_state_does(spark):
         (2, None, day(3), day(4)),
         (3, "open", day(4), None),
     ]
+
+
+def alternating_saves(count: int, reports: int) -> list[dict]:
+    """Saves of some reports in turn, each of which gives its report another status."""
+    return [
+        {"change_id": n, "id": n % reports, "updated_at": day(n), "status": str(n)}
+        for n in range(count)
+    ]
+
+
+def test_more_changes_are_compared_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("caserelay.session.ROWS_PER_TASK", 2)
+    tasks = spark.sparkContext.defaultParallelism + 9
+    log = field_changes(table(spark, "report_changes", alternating_saves(2 * tasks, tasks)))
+    assert re.search(rf"hashpartitioning\(id#\d+L, {tasks}\)", plan_of(log))
+    assert rows_of(log, "id", "old_value", "new_value") == (
+        [(n, str(n), str(n + tasks)) for n in range(tasks)]
+    )
