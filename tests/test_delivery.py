@@ -17,7 +17,7 @@ from caserelay.plans.audits.blind_spots import hard_page_losses
 from caserelay.plans.feeds import backfill
 from caserelay.plans.feeds import catch_up as catch_up_module
 from caserelay.plans.feeds import sync as sync_module
-from caserelay.plans.feeds.catch_up import PagedCatchUp
+from caserelay.plans.feeds.catch_up import Backlog, PagedCatchUp
 from caserelay.plans.feeds.cursors import cursors_by_table
 from caserelay.plans.feeds.extracts import MetadataFeed, RecordFeed
 from caserelay.plans.feeds.journal import DeliveryJournal
@@ -254,6 +254,22 @@ def test_many_pages_share_one_write_and_are_still_handed_over_one_by_one(spark,
     assert len(list((tmp_path / "pages" / "files").iterdir())) == 1
 
 
+def test_records_find_their_pages_without_a_shuffle_as_they_do_by_a_join(spark, monkeypatch):
+    monkeypatch.setattr(catch_up_module, "_PART_RECORDS", 4)
+    stamps = [day(at) for at in (*range(20), *[7] * 11)]
+    rows = spark.createDataFrame(list(enumerate(stamps)), "id bigint, updated_at timestamp_ntz")
+    backlog = Backlog(rows, page_size=3, wave_pages=2, pages_before=10, most=5)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        searched = backlog.records()
+        assert "hashpartitioning" not in plan_of(searched)
+    monkeypatch.setattr(catch_up_module, "_LISTED_PAGES", 4)
+    joined = backlog.records()
+    assert searched.dtypes == joined.dtypes and rows_of(searched) == rows_of(joined)
+    assert rows_of(searched.groupBy("page_no", "wave_no").count()) == (
+        [(11, 0, 3), (12, 0, 3), (13, 1, 13), (14, 1, 3), (15, 2, 3)]
+    )
+
+
 def test_a_small_sync_pushes_its_id_ranges_into_the_child_scans(spark, source):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(RecordFeed().extract(source, {"incident_reports": day(3)}).pieces)
