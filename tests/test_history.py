@@ -59,3 +59,15 @@ def test_more_changes_are_compared_by_more_tasks(spark, monkeypatch):
     assert rows_of(log, "id", "old_value", "new_value") == (
         [(n, str(n), str(n + tasks)) for n in range(tasks)]
     )
+
+
+def test_a_longer_history_of_one_report_is_sliced_for_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("caserelay.session.ROWS_PER_TASK", 2)
+    tasks = spark.sparkContext.defaultParallelism + 9
+    changes = table(spark, "report_changes", alternating_saves(2 * tasks, reports=1))
+    periods = validity_periods(changes, hot_rows=5)
+    assert re.search(rf"hashpartitioning\(id#\d+L, time_slice#\d+, {tasks}\)", plan_of(periods))
+    starts = [day(n) for n in range(2 * tasks)]
+    assert rows_of(periods, "version_no", "valid_from", "valid_to") == (
+        list(zip(range(1, 2 * tasks + 1), starts, [*starts[1:], None]))
+    )
