@@ -199,7 +199,7 @@ def _export(spark: SparkSession, options: Namespace) -> None:
     if options.consented:
         export_with_consent(cases, options.destination, _secret())
     else:
-        write_json_lines(build_records(cases), options.destination, cases.zone)
+        write_json_lines(build_records(cases), options.destination, cases.zone, options.gzip)
 
 
 def _bucket(spark: SparkSession, options: Namespace) -> None:
@@ -368,7 +368,9 @@ def build_parser() -> ArgumentParser:
 
     export = command("export", _export, source=True)
     export.add_argument("--since", type=parse_cursor, default=DATA_START, help="cursor")
-    export.add_argument("--consented", action="store_true")
+    form = export.add_mutually_exclusive_group()
+    form.add_argument("--consented", action="store_true")
+    form.add_argument("--gzip", action="store_true", help="compress the JSON lines")
 
     bucket = command("bucket", _bucket, source=True).add_mutually_exclusive_group()
     bucket.add_argument("--buckets", type=int)

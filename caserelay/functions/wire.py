@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +24,12 @@ def wire_json(fields: Iterable[str]) -> Column:
     return F.to_json(row_of(fields), WIRE_OPTIONS)
 
 
+def text_writer(lines: DataFrame, gzip: bool) -> DataFrameWriter:
+    """A writer for wire text. Every record repeats its field names, so the fastest gzip will do."""
+    packed = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+    return lines.write.options(**packed) if gzip else lines.write
+
+
 def wire_values(rows: DataFrame, zone: str = "UTC") -> DataFrame:
     """Decimals, nested ones too, as text with all their places; dates as midnight in a zone.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from caserelay.functions.cleaning import is_code, with_yes_flags
 from caserelay.functions.quoting import name_sql
 from caserelay.functions.times import stamp
-from caserelay.functions.wire import wire_json, wire_values
+from caserelay.functions.wire import text_writer, wire_json, wire_values
 from caserelay.operators.changes import oldest_first, stack
 from caserelay.operators.membership import KeySieve
 from caserelay.operators.nesting import repeat_codes
@@ -178,9 +178,11 @@ def bucketed_records(
     return stack(build_records(part.collated(collation)) for part in copy.parts(chosen))
 
 
-def write_json_lines(records: DataFrame, folder: str, zone: str = "UTC") -> None:
-    """Write records into a new folder as UTF-8 JSON lines in the wire format."""
-    wire_values(records, zone).select(wire_json(RECORD_COLUMNS)).write.text(folder)
+def write_json_lines(
+    records: DataFrame, folder: str, zone: str = "UTC", gzip: bool = False
+) -> None:
+    """Write records into a new folder as UTF-8 JSON lines in the wire format, plain or gzipped."""
+    text_writer(wire_values(records, zone).select(wire_json(RECORD_COLUMNS)), gzip).text(folder)
 
 
 def denormalize_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,6 +215,6 @@ def topk_oldest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the changed records for bulk loading; return each written line with its report."""
     folder = f"{fresh_folder(spark, 'json-lines')}/records"
-    write_json_lines(denormalize_records(spark, data_dir), folder)
+    write_json_lines(denormalize_records(spark, data_dir), folder, gzip=True)
     report_id = F.regexp_extract("value", r'\A\{"id":(-?\d+)', 1).cast("bigint")
     return spark.read.text(folder).select(report_id.alias("id"), F.col("value").alias("record"))

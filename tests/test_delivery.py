@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import logging
 from datetime import date, timedelta
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -21,6 +23,7 @@ from caserelay.plans.feeds.catch_up import Backlog, PagedCatchUp
 from caserelay.plans.feeds.cursors import cursors_by_table
 from caserelay.plans.feeds.extracts import MetadataFeed, RecordFeed
 from caserelay.plans.feeds.journal import DeliveryJournal
+from caserelay.plans.feeds.records import build_records, encode_json_records, write_json_lines
 from caserelay.plans.feeds.stages import scan_incremental
 from caserelay.plans.feeds.sync import FolderSync
 from caserelay.schema import CASE_TABLES, DATA_START, META_START, RECORD_COLUMNS
@@ -69,6 +72,16 @@ def test_every_line_is_one_compact_envelope(spark, small_dir, tmp_path):
     assert sum(len(envelope["data"]) for envelope in envelopes) == progress.rows_delivered
 
 
+def test_a_bulk_export_is_the_same_lines_in_gzip_files(spark, source, tmp_path):
+    write_json_lines(build_records(source.changed_cases(DATA_START)), str(tmp_path / "plain"))
+    plain = b"".join(file.read_bytes() for file in (tmp_path / "plain").glob("part-*"))
+    exported = encode_json_records(spark, source.folder)
+    packed = b"".join(Path(urlsplit(file).path).read_bytes() for file in exported.inputFiles())
+    lines = sorted(row.record.encode() for row in exported.collect())
+    assert len(lines) == 9
+    assert sorted(gzip.decompress(packed).splitlines()) == sorted(plain.splitlines()) == lines
+
+
 def test_every_bundle_has_every_key(sync):
     sync.deliver(MetadataFeed(capacity=2))
     bundles = [envelope["data"] for envelope in envelopes_in(*sync.envelope_folders("meta"))]
