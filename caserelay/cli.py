@@ -133,6 +133,7 @@ def _sync(spark: SparkSession, options: Namespace) -> None:
         _delivery_log(spark, options),
         _loaded_until(spark, options),
         options.journal and _journal(spark, options, options.journal),
+        options.gzip,
     )
     if options.resend:
         sync.resend(spark.read.parquet(options.resend), records)
@@ -337,6 +338,7 @@ def build_parser() -> ArgumentParser:
     sync.add_argument("--resend-skipped", help="first send skipped metadata; folder for orphans")
     sync.add_argument("--after-backfill", help="a backfill's destination, to start where it ends")
     sync.add_argument("--journal", help="folder in which to keep a log of these deliveries")
+    sync.add_argument("--gzip", action="store_true", help="compress the envelope files")
 
     post = command("post", _post, source=True)
     post.add_argument("--connections", type=int, default=1, help="requests in flight at once")

@@ -82,6 +82,17 @@ def test_a_bulk_export_is_the_same_lines_in_gzip_files(spark, source, tmp_path):
     assert sorted(gzip.decompress(packed).splitlines()) == sorted(plain.splitlines()) == lines
 
 
+@pytest.mark.parametrize("journalled", [False, True])
+def test_gzip_files_hold_the_same_envelopes(spark, source, sync, tmp_path, journalled):
+    journal = DeliveryJournal(spark, str(tmp_path / "journal")) if journalled else None
+    packed = FolderSync(source, str(tmp_path / "gzip"), "site", SECRET, journal=journal, gzip=True)
+    assert packed.deliver(RecordFeed()) == sync.deliver(RecordFeed())
+    files = Path(*packed.envelope_folders("data")).glob("part-*.gz")
+    lines = [line for file in files for line in gzip.decompress(file.read_bytes()).splitlines()]
+    assert list(map(json.loads, lines)) == envelopes_in(*sync.envelope_folders("data"))
+    assert rows_of(packed.records()) == rows_of(sync.records())
+
+
 def test_every_bundle_has_every_key(sync):
     sync.deliver(MetadataFeed(capacity=2))
     bundles = [envelope["data"] for envelope in envelopes_in(*sync.envelope_folders("meta"))]
